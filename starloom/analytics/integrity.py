@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.model.facts import Fact
+from starloom.model.facts import FACTS, Fact
 from starloom.model.schema import DIMENSION_TABLES, UNRESOLVED
 from starloom.operators.columns import labelled
 from starloom.operators.joins import lookup, union_all
@@ -32,17 +32,25 @@ def table_sizes(star: TableSource, tables: Iterable[Table]) -> DataFrame:
     return union_all(map(size, tables))
 
 
-def foreign_key_health(star: TableSource, facts: Table) -> DataFrame:
+def foreign_key_health(star: TableSource, tables: Iterable[Table]) -> DataFrame:
     """Per foreign key and batch: the facts that are unresolved, dangling or on expired versions."""
-    dimensions = (d for d in DIMENSION_TABLES if d.id_column in facts.columns)
-    return union_all(_key_health(star, facts, dimension) for dimension in dimensions)
+    return union_all(
+        _key_health(star, facts, dimension)
+        for facts in tables
+        for dimension in DIMENSION_TABLES
+        if dimension.id_column in facts.columns
+    )
 
 
-def reconcile(star: TableSource, fact: Fact) -> DataFrame:
-    """Row count and main measure of staging and of both builds, each also as a share of staging.
+def reconcile(star: TableSource) -> DataFrame:
+    """Per fact, the rows and main measure of staging and of both builds, also as a share of staging.
 
     The build under the coarse rules is labelled ``as_written``.
     """
+    return union_all(_reconcile(star, fact) for fact in FACTS)
+
+
+def _reconcile(star: TableSource, fact: Fact) -> DataFrame:
     staging = star.read(fact.staging)
     variants = {
         "staging": staging,

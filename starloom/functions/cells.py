@@ -6,7 +6,7 @@ are too lenient for this: they read ``450d`` as 450 and ``NaN`` as a number.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,14 @@ def is_blank(name: str, tokens: Sequence[str] = BLANK_TOKENS) -> Column:
     return F.expr(f"array_contains({text_array(tokens)}, string({quoted(name)})) IS NOT FALSE")
 
 
+def none_blank(names: Iterable[str], tokens: Sequence[str] = BLANK_TOKENS) -> Column:
+    """True where none of the named cells is null or one of the ``tokens``; never null."""
+    cells = ", ".join(f"string({quoted(name)})" for name in names)
+    if not tokens:
+        return F.expr(f"concat({cells}) IS NOT NULL")
+    return F.expr(f"arrays_overlap(array({cells}), {text_array(tokens)}) IS FALSE")
+
+
 def is_marker(name: str, markers: Sequence[str] = MARKERS) -> Column:
     """True for a cell that is exactly one of the ``markers``; never null."""
     return F.expr(f"array_contains({text_array(markers)}, string({quoted(name)})) IS TRUE")

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from starloom.functions.cells import parse_amount, parse_code, parse_number
 from starloom.functions.dates import calendar_date, calendar_fields, parse_date
+from starloom.functions.names import record
 from starloom.model.schema import AMOUNTS, COST_COLUMNS, COST_STAGING, FINANCIAL_STAGING
 from starloom.operators.columns import conform
 from starloom.operators.dedup import distinct_rows, mark_repeats
-from starloom.operators.screening import RAW, Check, Screening
+from starloom.operators.screening import Check, Screening
+from starloom.session import on_all_cores
 
 _CHECKS = (
     *(Check(name, parse_amount, "bad_number") for name in AMOUNTS),
@@ -28,7 +30,8 @@ _IDENTITY = ("batch_year", *COST_COLUMNS, "begin_date_text")
 def screen_reports(raw: DataFrame) -> Screening:
     """Judge raw reports. A provider number that is still text must be 1 to 18 digits."""
     provider_is_text = dict(raw.dtypes)["provider_ccn"] == "string"
-    return Screening(raw, COST_COLUMNS, (_PROVIDER_CHECK, *_CHECKS) if provider_is_text else _CHECKS)
+    checks = (_PROVIDER_CHECK, *_CHECKS) if provider_is_text else _CHECKS
+    return Screening(on_all_cores(raw, "src_seq"), COST_COLUMNS, checks)
 
 
 def typed_reports(raw: DataFrame, strict: bool = False) -> DataFrame:
@@ -68,16 +71,14 @@ def rejected_reports(raw: DataFrame) -> DataFrame:
     A faulty row names its first fault in ``column_name`` and ``cell_text``. A sound row that
     repeats an earlier one has the reason duplicate and names that row in ``duplicate_of``.
     """
-    rows = screen_reports(_with_date_text(raw)).all_rows()
-    marked = mark_repeats(rows, _IDENTITY, "src_seq", "duplicate_of")
-    sound = F.col("reason").isNull()
-    return marked.filter(~sound | F.col("duplicate_of").isNotNull()).select(
-        *(F.col(RAW)[name].alias(name) for name in raw.columns),
-        F.coalesce("reason", F.lit("duplicate")).alias("reason"),
-        "column_name",
-        "cell_text",
-        F.when(sound, F.col("duplicate_of")).alias("duplicate_of"),
+    sound = screen_reports(_with_date_text(raw.withColumn("raw", record(raw.columns)))).accepted()
+    compared = sound.select("src_seq", "raw", record(_IDENTITY).alias("identity"))
+    duplicates = (
+        mark_repeats(compared, ["identity"], "src_seq", "duplicate_of")
+        .filter("duplicate_of IS NOT NULL")
+        .select("raw.*", F.lit("duplicate").alias("reason"), "duplicate_of")
     )
+    return screen_reports(raw).rejected().unionByName(duplicates, allowMissingColumns=True)
 
 
 def total_revenue() -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,9 +15,10 @@ from starloom.model.schema import (
     WAGE_MEASURES,
     WAGE_STAGING,
 )
-from starloom.operators.columns import conform
+from starloom.operators.columns import conform, with_columns_once
 from starloom.operators.medians import fill_with_medians
 from starloom.operators.screening import Check, Screening
+from starloom.session import on_all_cores
 
 # The names that a wage row's labels take in the warehouse.
 OCCUPATION_NAMES = {
@@ -38,30 +39,22 @@ def screen_estimates(raw: DataFrame) -> Screening:
     return Screening(raw, WAGE_COLUMNS, [_INDUSTRY_CHECK])
 
 
-def typed_estimates(raw: DataFrame, figures: Iterable[str] = WAGE_FIGURES) -> DataFrame:
+def typed_estimates(raw: DataFrame, figures: Sequence[str] = WAGE_FIGURES) -> DataFrame:
     """The accepted rows, repeats included, with the chosen figures parsed.
 
     A figure that is no number is a gap, and null here. So is a label that is only a marker.
     """
-    return (
-        screen_estimates(raw)
-        .accepted()
-        .select(
-            "src_seq",
-            "batch_year",
-            "naics",
-            *(without_marker(name).alias(name) for name in WAGE_LABELS),
-            *(parse_number(name).alias(name) for name in figures),
-        )
-    )
-
-
-def clean_estimates(raw: DataFrame, figures: Iterable[str] = WAGE_FIGURES) -> DataFrame:
+    labels = (without_marker(name).alias(name) for name in WAGE_LABELS)
+    rows = screen_estimates(on_all_cores(raw, "src_seq") if figures else raw).accepted()
+    rows = rows.select("src_seq", "batch_year", "naics", *labels, *figures)
+    return with_columns_once(rows, {name: parse_number(name) for name in figures})
+
+
+def clean_estimates(raw: DataFrame, figures: Sequence[str] = WAGE_FIGURES) -> DataFrame:
     """Typed estimates in which each gap holds the exact median of its figure in its batch.
 
     Medians cost two passes per figure, so ask only for the figures that are needed.
     """
-    figures = tuple(figures)
     return fill_with_medians(typed_estimates(raw, figures), ["batch_year"], figures)
 
 

@@ -33,13 +33,16 @@ def labelled(rows: DataFrame, **labels: object) -> DataFrame:
 
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add new, costly columns so that each is computed once per row.
+    """Like ``withColumns``, but each is computed once per row, and replaced columns move last.
 
     A filter on a column from ``withColumns`` is pushed below it with a copy of the expression,
     which makes parse-then-filter several times slower. Filters stay above a generator.
     """
+    if not columns:
+        return rows
     fields = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(fields)))
+    replaced = ", ".join(quoted(name) for name in rows.columns if name in columns)
+    return rows.select(F.expr(f"* EXCEPT ({replaced})") if replaced else "*", F.inline(F.array(fields)))
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:

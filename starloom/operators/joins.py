@@ -80,7 +80,7 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> Da
     side of a join before finding out that the summary has a handful of rows.
     """
     summary = checkpoint(summary)
-    return F.broadcast(summary) if summary.count() <= max_rows else summary
+    return F.broadcast(summary) if summary.offset(max_rows).isEmpty() else summary
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -8,12 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.cells import BLANK_TOKENS, is_blank
-from starloom.functions.names import quoted, record, text_array
+from starloom.functions.cells import BLANK_TOKENS, is_blank, none_blank
+from starloom.functions.names import quoted, text_array
 from starloom.operators.columns import with_columns_once
 
 FAULT_COLUMNS = ("reason", "column_name", "cell_text")
-RAW = "raw"
 
 
 @dataclass(frozen=True)
@@ -25,59 +24,46 @@ class Check:
     reason: str
 
 
-def is_complete(required: Sequence[str], tokens: Sequence[str] = BLANK_TOKENS) -> Column:
-    """True where none of the ``required`` cells is blank."""
-    return ~F.array_contains(F.array(*(is_blank(name, tokens) for name in required)), True)
-
-
 def drop_incomplete(
     rows: DataFrame, required: Sequence[str], tokens: Sequence[str] = BLANK_TOKENS
 ) -> DataFrame:
     """Keep the rows in which none of the ``required`` cells is blank."""
-    return rows.filter(is_complete(required, tokens))
+    judged = with_columns_once(rows, {"_complete": none_blank(required, tokens)})
+    return judged.filter("_complete").drop("_complete")
 
 
 class Screening:
     """Raw rows, each judged by its first fault: a blank required cell, else a failed check."""
 
     def __init__(self, raw: DataFrame, required: Sequence[str], checks: Sequence[Check]):
-        parsed = {check.column: f"_parsed_{check.column}" for check in checks}
-        self._raw_columns = raw.columns
-        self._typed = [f"{quoted(parsed.get(c, c))} AS {quoted(c)}" for c in raw.columns]
-
-        suspects = [*required, *parsed]
-        reasons = ["blank"] * len(required) + [check.reason for check in checks]
-        cells = ", ".join(f"string({quoted(name)})" for name in suspects)
-        choices = (text_array(reasons), text_array(suspects), f"array({cells})")
-        self._fault = {
-            name: f"get({options}, _fault - 1)" for name, options in zip(FAULT_COLUMNS, choices)
-        }
-
-        faults = F.array(*map(is_blank, required), *map(F.isnull, parsed.values()))
-        rows = with_columns_once(raw, {parsed[c.column]: c.parse(c.column) for c in checks})
-        self._rows = with_columns_once(rows, {"_fault": F.array_position(faults, True).cast("int")})
+        self._required, self._checks, self._columns = required, checks, raw.columns
+        self._parsed = {check.column: f"_parsed_{i}" for i, check in enumerate(checks)}
+        self._passed = " AND ".join(["true", *(f"{p} IS NOT NULL" for p in self._parsed.values())])
+        judgements = {self._parsed[check.column]: check.parse(check.column) for check in checks}
+        self._rows = with_columns_once(raw, {"_complete": none_blank(required), **judgements})
 
     def accepted(self, strict: bool = False) -> DataFrame:
         """The faultless rows, with the checked columns parsed.
 
         With ``strict``, a complete row that fails a check fails the job and names the cell.
         """
-        keep = "_fault = 0"
+        keep = F.expr(f"_complete AND {self._passed}")
         if strict:
-            reason, column, cell = self._fault.values()
-            error = f"raise_error(concat({reason}, ' in ', {column}, ': ', {cell}))"
-            keep = f"CASE WHEN {keep} THEN true WHEN {reason} = 'blank' THEN false ELSE {error} END"
-        return self._rows.filter(keep).selectExpr(*self._typed)
+            error = F.raise_error(F.format_string("%s in %s: '%s'", *self._first_fault()))
+            keep = F.when(F.col("_complete") & ~keep, error).otherwise(keep)
+        parsed = {name: f"{value} AS {quoted(name)}" for name, value in self._parsed.items()}
+        return self._rows.filter(keep).selectExpr(*(parsed.get(c, quoted(c)) for c in self._columns))
 
     def rejected(self) -> DataFrame:
         """The faulty rows as they came, with ``reason``, ``column_name`` and ``cell_text``."""
-        faulty = self._rows.filter("_fault > 0")
-        return faulty.selectExpr(*map(quoted, self._raw_columns), *self._fault_columns())
-
-    def all_rows(self) -> DataFrame:
-        """Every row: parsed, with its fault (null if none) and as it came in the struct ``raw``."""
-        rows = self._rows.withColumn(RAW, record(self._raw_columns))
-        return rows.selectExpr(*self._typed, *self._fault_columns(), RAW)
-
-    def _fault_columns(self) -> list[str]:
-        return [f"{expression} AS {name}" for name, expression in self._fault.items()]
+        faulty = self._rows.filter(f"NOT (_complete AND {self._passed})")
+        described = faulty.withColumns(dict(zip(FAULT_COLUMNS, self._first_fault())))
+        return described.drop("_complete", *self._parsed.values())
+
+    def _first_fault(self) -> list[Column]:
+        suspects = [*self._required, *self._parsed]
+        reasons = ["blank"] * len(self._required) + [check.reason for check in self._checks]
+        cells = f"array({', '.join(f'string({quoted(name)})' for name in suspects)})"
+        faults = F.array(*map(is_blank, self._required), *map(F.isnull, self._parsed.values()))
+        first = F.array_position(faults, True).cast("int") - 1
+        return [F.get(F.expr(a), first) for a in (text_array(reasons), text_array(suspects), cells)]

@@ -16,12 +16,13 @@ from starloom.sources.tables import Table, TableSource
 def export_flat(star: TableSource, facts: Table, folder: str) -> DataFrame:
     """Write facts with their dimensions' columns by batch year, and return what was written.
 
-    An earlier extract in the folder is replaced.
+    The extract is ``<folder>/flat_<table>``. It replaces an earlier one and touches nothing else
+    in the folder.
     """
-    rows = flatten(star, facts)
+    rows, extract = flatten(star, facts), f"{folder}/flat_{facts.name}"
     writer = rows.write.partitionBy("batch_year").option("partitionOverwriteMode", "static")
-    writer.parquet(folder, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)
+    writer.parquet(extract, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(extract).select(rows.columns)
 
 
 def publish_tables(

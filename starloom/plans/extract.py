@@ -65,12 +65,12 @@ def extract_feed(files: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
 def store_extracts(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Store each feed's complete rows and the rejected files, and report on every file.
 
-    The batches among the files replace what was stored for them.
+    A feed's files of one year replace what was stored for that feed and year.
     """
     warehouse.ensure(*REJECTED_FILES.values(), *EXTRACTED_ROWS.values())
-    years = batch_years(files)
 
     def store(feed: str) -> DataFrame:
+        years = batch_years(files.filter(F.col("feed") == feed))
         scan = scan_feed(files, feed).materialized()
         warehouse.replace_partitions(EXTRACTED_ROWS[feed], scan.complete_rows(), years)
         warehouse.replace_partitions(REJECTED_FILES[feed], scan.rejected_files(), years)

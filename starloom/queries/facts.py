@@ -94,14 +94,12 @@ def refresh_fact_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fact table, foreign key and batch: facts that are unresolved, dangling or expired."""
     star = ParquetFolder(spark, data_dir)
-    tables = (schema.COST_FACTS, schema.WAGE_FACTS)
-    return union_all(integrity.foreign_key_health(star, facts) for facts in tables)
+    return integrity.foreign_key_health(star, [schema.COST_FACTS, schema.WAGE_FACTS])
 
 
 def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and sums of both kinds of fact build beside those of staging."""
-    star = _with_financial_staging(ParquetFolder(spark, data_dir))
-    return union_all(integrity.reconcile(star, fact) for fact in FACTS)
+    return integrity.reconcile(_with_financial_staging(ParquetFolder(spark, data_dir)))
 
 
 def _with_financial_staging(source: TableSource) -> TableSource:

@@ -84,13 +84,13 @@ def replace_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_cost_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write cost facts with their hospital, place and date as one flat extract, and return it."""
-    folder = f"{scratch_folder(spark, 'export')}/costs"
+    folder = scratch_folder(spark, "export")
     return export_flat(ParquetFolder(spark, data_dir), COST_FACTS, folder)
 
 
 def export_wage_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write wage facts with their occupation and date as one flat extract, and return it."""
-    folder = f"{scratch_folder(spark, 'export')}/wages"
+    folder = scratch_folder(spark, "export")
     return export_flat(ParquetFolder(spark, data_dir), schema.WAGE_FACTS, folder)
 
 

@@ -18,12 +18,17 @@ Result = TypeVar("Result")
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# In bytes: the least that Spark gives a scan task by default, and the least that is worth a task.
+_SMALLEST_SPLIT = 4 << 20
+_SMALLEST_TASK = 192 << 10
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -70,9 +75,16 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the size of the rows, which runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def on_all_cores(rows: DataFrame, key: str, split_bytes: int = _SMALLEST_SPLIT) -> DataFrame:
+    """Deal rows out by a unique ``key`` if their scan has too few splits to keep all cores busy.
+
+    This is for steps that cost far more than reading. Larger inputs pass through unshuffled.
+    """
+    if rows.isStreaming:
+        return rows
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_TASK)
+    return rows.repartition(tasks, key) if tasks > 1 + size // split_bytes else rows
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:

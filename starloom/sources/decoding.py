@@ -9,10 +9,14 @@ from __future__ import annotations
 import csv
 import io
 import posixpath
+import re
 import zipfile
 import zlib
+from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+from contextlib import suppress
+from itertools import chain, groupby, islice
+from operator import itemgetter
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -20,6 +24,9 @@ import pyarrow as pa
 OK, UNREADABLE, MISSING_COLUMN = "ok", "unreadable", "missing_column"
 
 _ROWS_PER_BATCH = 10_000
+_PROBES = pa.list_(pa.struct({"ends_quoted": pa.bool_(), "records": pa.int64()}))
+_FIELD = rb'(?:"[^"]*+")*+[^,\n]*+'
+_FIRST_RECORD = re.compile(rb"[\r\n]*+%b(?:,%b)*+\n" % (_FIELD, _FIELD))
 
 # What the readers below raise on bytes that aren't in their format.
 _FORMAT_ERRORS = (
@@ -36,27 +43,49 @@ _FORMAT_ERRORS = (
 
 
 def decode_batches(
-    batches: Iterable[pa.RecordBatch], columns: Sequence[str]
+    batches: Iterable[pa.RecordBatch], labels: Sequence[str], columns: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """For each file, yield its data rows from ``row_no`` 1, and a row 0 with its ``status``.
+    """For each file, yield a row 0 with its ``status`` and its data rows from ``row_no`` 1.
 
-    Every input column but ``file_bytes`` is repeated on all the rows of its file.
+    Every row repeats its file's ``labels``. A later part of a file has a ``first_row_no``, and
+    yields only data rows.
     """
+    names = [*labels, "status", "row_no", *columns]
+    status_row = [pa.nulls(1, pa.string())] * len(columns)
     for batch in batches:
-        labels = batch.drop_columns("file_bytes")
-        names = [*labels.schema.names, "status", "row_no", *columns]
-        for index, file_name in enumerate(batch["file_name"].to_pylist()):
-            status, blocks = decode_file(file_name, batch["file_bytes"][index].as_py(), columns)
-            row_no = 0
-            for cells in [[pa.nulls(1, pa.string())] * len(columns), *blocks]:
+        for file in batch.to_struct_array():
+            name, row_no = file["file_name"].as_py(), file["first_row_no"].as_py() or 0
+            status, blocks = decode_file(name, file["file_bytes"].as_py(), columns)
+            constants = [*(file[label] for label in labels), status]
+            for cells in blocks if row_no else [status_row, *blocks]:
                 size = len(cells[0])
-                constants = [*(label[index] for label in labels.columns), status]
                 numbers = pa.array(range(row_no, row_no + size), pa.int64())
                 repeated = (pa.repeat(constant, size) for constant in constants)
                 yield pa.record_batch([*repeated, numbers, *cells], names)
                 row_no += size
 
 
+def chunk_lines(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join the lines of each block of a CSV file into chunks of about ``chunk_bytes``.
+
+    Each comes with two probes: as if it began outside a quoted field, and as if inside one.
+    """
+    lines = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+    for (file_name, block_start), block in groupby(lines, key=itemgetter(0, 1)):
+        for chunk_no, content in enumerate(_joined(map(itemgetter(2), block), chunk_bytes)):
+            first_record = _FIRST_RECORD.match(content)
+            yield pa.record_batch(
+                {
+                    "file_name": [file_name],
+                    "block_start": [block_start],
+                    "chunk_no": [chunk_no],
+                    "content": [content],
+                    "first_record": pa.array([first_record and first_record[0]], pa.binary()),
+                    "probes": pa.array([[_probe(b"\n" + content), _probe(b'"' + content)]], _PROBES),
+                }
+            )
+
+
 def decode_file(
     file_name: str, content: bytes, columns: Sequence[str]
 ) -> tuple[str, list[list[pa.Array]]]:
@@ -67,6 +96,7 @@ def decode_file(
         if not header:
             return UNREADABLE, []
         if not set(columns) <= set(header):
+            deque(records, maxlen=0)  # Damage further on takes precedence.
             return MISSING_COLUMN, []
         places = [header.index(name) for name in columns]
         blocks = []
@@ -104,6 +134,26 @@ def sheet_records(content: bytes) -> Iterator[list[str]]:
                 yield cells
 
 
+def _joined(lines: Iterable[bytes], size: int) -> Iterator[bytes]:
+    chunk = bytearray()
+    for line in lines:
+        chunk += line + b"\n"
+        if len(chunk) >= size:
+            yield bytes(chunk)
+            chunk.clear()
+    if chunk:
+        yield bytes(chunk)
+
+
+def _probe(content: bytes) -> tuple[bool, int] | None:
+    """Whether CSV text ends inside a quoted field, and its finished records. None if it's no CSV."""
+    for ends_quoted in (False, True):
+        with suppress(*_FORMAT_ERRORS):
+            records = sum(1 for _ in csv_records(content + b'"' * ends_quoted))
+            return ends_quoted, records - ends_quoted
+    return None
+
+
 def _cells_at(records: list[list[str]], place: int) -> pa.Array:
     cells = [record[place] or None if place < len(record) else None for record in records]
     return pa.array(cells, pa.string())

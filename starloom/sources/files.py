@@ -6,6 +6,7 @@ So files travel as rows of ``file_name`` and ``file_bytes``, and each task decod
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -14,22 +15,40 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.cells import none_blank
 from starloom.functions.names import quoted
-from starloom.operators.screening import drop_incomplete, is_complete
-from starloom.session import estimated_bytes, materialize
+from starloom.operators.joins import union_all
+from starloom.operators.screening import drop_incomplete
+from starloom.session import materialize, on_all_cores
 from starloom.sources import decoding
+from starloom.sources.splitting import split_csv_files
 
 cloudpickle.register_pickle_by_value(decoding)
 
-_BYTES_PER_SCAN_TASK = 128 * 1024 * 1024
+# A table of files splits no finer than its Parquet row groups.
+_ROW_GROUP_BYTES = 128 << 20
+_PART_BYTES = 32 << 20
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` and ``file_bytes`` of a file, a glob, or every file in a folder."""
+def read_files(spark: SparkSession, path: str, part_bytes: int = _PART_BYTES) -> DataFrame:
+    """The ``file_name`` and ``file_bytes`` of a file, a glob, or every file in a folder.
+
+    A CSV file of more than twice ``part_bytes`` comes as several rows, so that no task holds it
+    whole. Workbooks can't be cut, but their format bounds the rows of a sheet.
+    """
     files = spark.read.format("binaryFile").load(str(path))
-    return files.select(
-        F.substring_index("path", "/", -1).alias("file_name"), F.col("content").alias("file_bytes")
-    )
+    if repeated := _with_bytes(files).groupBy("file_name").count().filter("count > 1").first():
+        raise ValueError(f"More than one file in {path} is named {repeated.file_name}")
+
+    # Spark reads a file whole before it applies any condition but one on the length.
+    is_small = F.col("length") <= 2 * part_bytes
+    large = [_literal(row.path) for row in files.filter(~is_small).select("path").collect()]
+    found = [_with_bytes(files.filter(is_small))]
+    if texts := [name for name in large if name.endswith(".csv")]:
+        found.append(split_csv_files(spark, texts, part_bytes))
+    if workbooks := [name for name in large if not name.endswith(".csv")]:
+        found.append(_with_bytes(spark.read.format("binaryFile").load(workbooks)))
+    return union_all(found)
 
 
 @dataclass(frozen=True)
@@ -63,7 +82,7 @@ class Scan:
         """One row per file, with its ``status``, ``rows_read`` and complete ``rows_kept``."""
         return self.decoded.groupBy(*self.labels, "status").agg(
             F.max("row_no").alias("rows_read"),
-            F.count_if(is_complete(self.columns)).alias("rows_kept"),
+            F.count_if(none_blank(self.columns)).alias("rows_kept"),
         )
 
 
@@ -74,12 +93,14 @@ def scan_files(files: DataFrame, columns: Sequence[str]) -> Scan:
     Column order may vary by file, and of repeated headers the first counts. A file that is
     unreadable or lacks a column gives no rows and doesn't stop the others.
     """
-    labels = files.drop("file_bytes").dtypes
-    fields = [*labels, ("status", "string"), ("row_no", "bigint")]
-    fields += [(name, "string") for name in columns]
-    schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in fields)
-    decode = partial(decoding.decode_batches, columns=tuple(columns))
-    return Scan(_on_all_cores(files).mapInArrow(decode, schema), list(dict(labels)), columns)
+    if "first_row_no" not in files.columns:
+        files = files.withColumn("first_row_no", F.lit(None).cast("bigint"))
+    labels = dict(files.drop("file_bytes", "first_row_no").dtypes)
+    fields = labels | {"status": "string", "row_no": "bigint"} | dict.fromkeys(columns, "string")
+    schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in fields.items())
+    decode = partial(decoding.decode_batches, labels=list(labels), columns=list(columns))
+    decoded = on_all_cores(files, "file_name", _ROW_GROUP_BYTES).mapInArrow(decode, schema)
+    return Scan(decoded, list(labels), columns)
 
 
 def scan_folder(spark: SparkSession, path: str, columns: Sequence[str]) -> Scan:
@@ -87,9 +108,14 @@ def scan_folder(spark: SparkSession, path: str, columns: Sequence[str]) -> Scan:
     return scan_files(read_files(spark, path), columns)
 
 
-def _on_all_cores(files: DataFrame) -> DataFrame:
-    """Decoding costs far more than reading, so deal out a delivery that would leave cores idle."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(files) >= cores * _BYTES_PER_SCAN_TASK:
-        return files
-    return files.repartition(cores, "file_name")
+def _with_bytes(files: DataFrame) -> DataFrame:
+    return files.selectExpr(
+        "substring_index(path, '/', -1) AS file_name",
+        "content AS file_bytes",
+        "bigint(NULL) AS first_row_no",
+    )
+
+
+def _literal(path: str) -> str:
+    """A glob that matches only this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
