@@ -11,7 +11,7 @@ from starloom.operators.scd import CHANGED, NEW, UNCHANGED, Merge
 
 def change_set(result: Merge) -> DataFrame:
     """The new and the changed keys of every batch, with their incoming value."""
-    return result.log.filter(F.col("outcome") != UNCHANGED).select(
+    return result.outcomes.filter(F.col("outcome") != UNCHANGED).select(
         *_origin(result),
         F.col("outcome").alias("change_type"),
         key_label(result.dimension.key).alias("key_label"),
@@ -38,7 +38,7 @@ def batch_summary(result: Merge) -> DataFrame:
         F.count("*"), F.count_if(dimension.is_current())
     ).first()
     outcomes = {f"{name}_keys": F.col("outcome") == name for name in (NEW, CHANGED, UNCHANGED)}
-    batches = result.log.groupBy("batch_year").agg(
+    batches = result.outcomes.groupBy("batch_year").agg(
         F.count("*").alias("incoming_keys"),
         *(F.count_if(holds).alias(name) for name, holds in outcomes.items()),
         F.count("new_id").alias("added"),

@@ -43,7 +43,7 @@ def foreign_key_health(star: TableSource, tables: Iterable[Table]) -> DataFrame:
 
 
 def reconcile(star: TableSource) -> DataFrame:
-    """Per fact, the rows and main measure of staging and of both builds, also as a share of staging.
+    """Per fact, the rows and main measure of staging and both builds, and their ratio to staging.
 
     The build under the coarse rules is labelled ``as_written``.
     """

@@ -42,9 +42,13 @@ def yearly_cost_trend(star: TableSource) -> DataFrame:
 
 def yearly_provider_trend(star: TableSource) -> DataFrame:
     """``yearly_cost_trend`` with the number of distinct providers behind each total."""
-    versions = costs_by_state_and_year(star).groupBy(*_STATE_YEAR, "hospital_id")
+    versions = (
+        costs_by_state_and_year(star)
+        .groupBy(*_STATE_YEAR, "hospital_id")
+        .agg(_count("reports"), _costs())
+    )
     totals = (
-        attach(versions.agg(_count("reports"), _costs()), star, HOSPITAL, "provider_ccn", how="left")
+        attach(versions, star, HOSPITAL, "provider_ccn", how="left")
         .groupBy(_STATE_YEAR)
         .agg(*_sums("reports"), F.count_distinct("provider_ccn").alias("providers"), _costs())
     )
@@ -54,7 +58,7 @@ def yearly_provider_trend(star: TableSource) -> DataFrame:
 def cost_percentiles(
     star: TableSource, percents: Sequence[int] = (10, 25, 50, 75, 90), accuracy: int = 1_000
 ) -> DataFrame:
-    """Estimated percentiles of costs per state and year, off by at most ``1 / accuracy`` in rank."""
+    """Percentiles of costs per state and year, estimated to within ``1 / accuracy`` in rank."""
     sketch = F.percentile_approx("total_costs", [percent / 100 for percent in percents], accuracy)
     estimates = (F.col("sketch")[i].alias(f"pct{percent}") for i, percent in enumerate(percents))
     return (

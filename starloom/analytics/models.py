@@ -69,7 +69,7 @@ def excess_costs(star: TableSource, reports: DataFrame, turning_year: int) -> Da
 
 
 def predict_latest_wages(estimates: DataFrame) -> DataFrame:
-    """The latest batch's estimates with a ``predicted_wage``, learnt from the earlier batches.
+    """A ``predicted_wage`` for each estimate of the latest batch, learnt from the earlier ones.
 
     The annual mean wage is modelled as a product of factors for occupation, area and industry,
     with steady yearly growth. No figure of the latest batch is used. Without earlier wages the
@@ -80,15 +80,16 @@ def predict_latest_wages(estimates: DataFrame) -> DataFrame:
         "area": F.coalesce(_folded("area_title"), "prim_state"),
         "industry": F.col("naics"),
     }
-    rows = estimates.withColumns(factors)
-    is_latest = F.col("batch_year") == max_key(estimates, "batch_year")
+    shown = ["src_seq", "batch_year", "a_mean"]
+    rows = checkpoint(estimates.withColumns(factors).select(*shown, *factors))
+    is_latest = F.col("batch_year") == max_key(rows, "batch_year")
     known = rows.filter(~is_latest & (F.col("a_mean") > 0)).withColumn("log_wage", F.log("a_mean"))
     model = fit_additive_model(known, "log_wage", list(factors), trend="batch_year")
+    latest = rows.filter(is_latest)
     if model is None:
-        return estimates.filter(is_latest).withColumn("predicted_wage", F.lit(None).cast("double"))
+        return latest.select(*shown, F.lit(None).cast("double").alias("predicted_wage"))
     exponent = F.greatest(F.least("log_wage", F.lit(_MAX_EXPONENT)), F.lit(-_MAX_EXPONENT))
-    scored = model.predict(rows.filter(is_latest), "log_wage")
-    return scored.select(*estimates.columns, F.exp(exponent).alias("predicted_wage"))
+    return model.predict(latest, "log_wage").select(*shown, F.exp(exponent).alias("predicted_wage"))
 
 
 def _folded(name: str) -> Column:

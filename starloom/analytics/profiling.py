@@ -4,47 +4,44 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.cells import is_blank, is_marker
+from starloom.functions.cells import BLANK_TOKENS, MARKERS, is_blank, is_marker, none_blank
 from starloom.functions.names import text_array
+from starloom.operators.columns import with_columns_once
 from starloom.operators.scd import Dimension
 
 # A sketch of 2**14 registers has a standard error below 1%.
 _SKETCH_BITS = 14
 
-# The bits of a bigint, without its sign.
-_MAX_PROFILED_COLUMNS = 63
-
 
 def blank_profile(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per batch and column: its blanks, the rows that it alone costs, and its markers.
 
-    Each row is first reduced to two bit patterns and counted by them, so only the distinct
-    patterns are unfolded into columns.
+    Rows are first counted by which of their cells are blank or marked, so only these patterns are
+    unfolded into columns. The many rows with neither share the null pattern.
     """
-    if len(columns) > _MAX_PROFILED_COLUMNS:
-        raise ValueError(f"Can't profile more than {_MAX_PROFILED_COLUMNS} columns at once")
-
-    def pattern(flags: list[Column]) -> Column:
-        start = F.lit(0).cast("bigint")
-        return F.aggregate(F.array(flags[::-1]), start, lambda bits, f: bits * 2 + f.cast("int"))
-
-    patterns = raw.groupBy(
-        "batch_year",
-        pattern([is_blank(name) for name in columns]).alias("blank_bits"),
-        pattern([is_marker(name) for name in columns]).alias("marker_bits"),
-    ).agg(F.count("*").alias("n"))
-    return (
-        patterns.selectExpr("*", f"posexplode({text_array(columns)}) AS (bit, column_name)")
-        .groupBy("batch_year", "column_name")
-        .agg(
-            F.expr("sum(n) AS row_count"),
-            F.expr("sum(n * getbit(blank_bits, bit)) AS blanks"),
-            F.expr("sum(if(blank_bits = shiftleft(1L, bit), n, 0)) AS sole_blanks"),
-            F.expr("sum(n * getbit(marker_bits, bit)) AS markers"),
+    irregular = ~none_blank(columns, BLANK_TOKENS + MARKERS)
+    patterns = (
+        with_columns_once(raw, {"irregular": irregular})
+        .groupBy(
+            "batch_year",
+            F.when(F.col("irregular"), F.array(*map(is_blank, columns))).alias("blank"),
+            F.when(F.col("irregular"), F.array(*map(is_marker, columns))).alias("marked"),
         )
+        .agg(F.count("*").alias("n"))
+    )
+    cells = patterns.selectExpr(
+        "*",
+        "size(array_remove(blank, false)) = 1 AS one_blank",
+        f"posexplode({text_array(columns)}) AS (place, column_name)",
+    )
+    return cells.groupBy("batch_year", "column_name").agg(
+        F.expr("sum(n) AS row_count"),
+        F.expr("sum(if(blank[place], n, 0)) AS blanks"),
+        F.expr("sum(if(blank[place] AND one_blank, n, 0)) AS sole_blanks"),
+        F.expr("sum(if(marked[place], n, 0)) AS markers"),
     )
 
 
@@ -71,10 +68,11 @@ def estimated_key_counts(raw: DataFrame, key: Sequence[str]) -> DataFrame:
 
     The total merges the batches' sketches, so the rows are read once.
     """
+    sketch = F.hll_sketch_agg(F.xxhash64(*key), _SKETCH_BITS)
     sketches = (
         raw.dropna(subset=list(key))
         .groupBy("batch_year")
-        .agg(F.count("*").alias("n"), F.hll_sketch_agg(F.xxhash64(*key), _SKETCH_BITS).alias("keys"))
+        .agg(F.count("*").alias("n"), sketch.alias("keys"))
     )
     labels = F.array(F.col("batch_year").cast("string"), F.lit("all"))
     return (

@@ -16,7 +16,7 @@ _STORED_CURRENT, _STORED_EXPIRED = 0, -1
 
 
 def latest_reports(star: TableSource) -> DataFrame:
-    """Each provider's latest cost fact by calendar date, then batch, then id, over all its names."""
+    """Each provider's latest cost fact by date, then batch, then id, over all its names."""
     fact = F.struct("begin_date", "batch_year", "fact_id", "total_costs", "net_income")
     versions = (
         attach(star.read(COST_FACTS), star, DATE, "begin_date")

@@ -61,11 +61,12 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command(_load)
     load.add_argument("--year", type=int, required=True, help="the batch year")
-    load.add_argument("--cost", help="a file, glob or folder of cost reports")
-    load.add_argument("--wage", help="a file, glob or folder of wage tables")
-    load.add_argument("--date", type=datetime.date.fromisoformat, help="the load date; today if unset")
+    load.add_argument("--cost", required=True, help="a file, glob or folder of cost reports")
+    load.add_argument("--wage", required=True, help="a file, glob or folder of wage tables")
+    load.add_argument("--date", type=datetime.date.fromisoformat, help="default: today")
     load.add_argument("--rules", choices=[r.value for r in loads.FactRules], default="keyed")
     load.add_argument("--head", type=int, help="load only this many cleaned rows per feed")
+    load.add_argument("--audit", action="store_true", help="store the outcome of every key")
     command(_fix).add_argument("fixes", help="a Parquet file or folder of corrections")
     command(_repair).add_argument("dimension", choices=_DIMENSIONS)
     report = command(_report)
@@ -86,23 +87,24 @@ def _parser() -> argparse.ArgumentParser:
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Load one year's delivered files."""
     spark = warehouse.spark
-    paths = {feed: path for feed in schema.FEED_COLUMNS if (path := getattr(options, feed))}
     changes = loads.load_files(
         spark,
-        delivery(spark, options.year, **paths),
+        delivery(spark, options.year, cost=options.cost, wage=options.wage),
         options.year,
         options.date or datetime.date.today(),
         warehouse.location,
         loads.FactRules(options.rules),
         options.head,
     )
+    if options.audit:
+        dimensions.record_audit(warehouse, changes.values())
     union_all(map(batch_summary, changes.values())).show()
 
 
 def _fix(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Apply hand corrections of occupation codes."""
     result = dimensions.correct_occupations(warehouse, warehouse.spark.read.parquet(options.fixes))
-    result.log.groupBy("outcome").count().show()
+    result.outcomes.groupBy("outcome").count().show()
 
 
 def _repair(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -130,7 +132,7 @@ def _publish(warehouse: Warehouse, options: argparse.Namespace) -> None:
     if not database:
         raise SystemExit("Set spark.starloom.jdbc.url to the database to publish to")
     names = _TABLES if "all" in options.tables else options.tables
-    exports.publish_tables(warehouse.spark, warehouse, [_TABLES[n] for n in names], database)
+    database.copy_from(warehouse, *(_TABLES[name] for name in names))
 
 
 def _reset(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -144,4 +146,5 @@ def _reset(warehouse: Warehouse, options: argparse.Namespace) -> None:
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run a streaming job over what has arrived since it last ran."""
     job, table = _STREAMS[options.job]
-    job(warehouse, read_inbox(warehouse.spark, options.inbox, table), options.every).awaitTermination()
+    arrivals = read_inbox(warehouse.spark, options.inbox, table)
+    job(warehouse, arrivals, options.every).awaitTermination()

@@ -44,6 +44,9 @@ class FileSystem:
         self.make_folder(folder)
         self._hadoop.deleteOnExit(self._path(folder))
 
+    def remove_folder(self, folder: str) -> None:
+        self._hadoop.delete(self._path(folder), True)
+
     def rename(self, source: str, target: str) -> None:
         if not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}")

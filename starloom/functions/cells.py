@@ -19,8 +19,8 @@ BLANK_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
 # Signs that a publisher prints in place of a figure: above the top of the scale, and withheld.
 MARKERS = ("#", "*")
 
-# Possessive quantifiers keep matching linear in the length of the cell.
-_NUMERAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+# Characters that carry no meaning in a sum of money.
+_MONEY_SIGNS = "$,"
 
 
 def is_blank(name: str, tokens: Sequence[str] = BLANK_TOKENS) -> Column:
@@ -49,12 +49,12 @@ def without_marker(name: str, markers: Sequence[str] = MARKERS) -> Column:
 
 def parse_number(name: str) -> Column:
     """A finite decimal numeral as a double. Sign, point, exponent and outer spaces are optional."""
-    return _finite_double(quoted(name))
+    return _finite_double(name, ignored="")
 
 
 def parse_amount(name: str) -> Column:
     """A sum of money as a double: a numeral once every ``$`` and comma is removed."""
-    return _finite_double(f"replace(replace({quoted(name)}, '$'), ',')")
+    return _finite_double(name, ignored=_MONEY_SIGNS)
 
 
 def parse_code(name: str, max_digits: int) -> Column:
@@ -64,7 +64,20 @@ def parse_code(name: str, max_digits: int) -> Column:
     return F.expr(rf"{cast}(if({cell} RLIKE r'\A[0-9]{{1,{max_digits}}}\z', {cell}, NULL))")
 
 
-def _finite_double(text: str) -> Column:
+def _finite_double(name: str, ignored: str) -> Column:
+    cell = stripped = quoted(name)
+    for character in ignored:
+        stripped = f"replace({stripped}, '{character}')"
     # Adding zero turns -0.0 into 0.0, so equal values are also equal as keys of stream state.
-    number = f"double(if({text} RLIKE r'{_NUMERAL}', {text}, NULL)) + 0"
+    number = f"double(if({cell} RLIKE r'{_numeral(ignored)}', {stripped}, NULL)) + 0"
     return F.expr(f"nullif(nullif({number}, double('inf')), double('-inf'))")
+
+
+def _numeral(ignored: str) -> str:
+    """The pattern of a numeral with ``ignored`` characters anywhere in it. It never backtracks."""
+    skip = f"[{ignored}]*+" if ignored else ""
+    spaces, sign = f"[ {ignored}]*+", f"[+-]?+{skip}"
+    any_digits = f"[0-9{ignored}]*+"
+    digits = f"[0-9]{any_digits}"
+    mantissa = rf"(?:{digits}\.?+{any_digits}|\.{skip}{digits})"
+    return rf"\A{spaces}{sign}{mantissa}(?:[eE]{skip}{sign}{digits})?+{spaces}\z"

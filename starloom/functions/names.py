@@ -24,6 +24,15 @@ def record(names: Iterable[str]) -> Column:
     return F.expr(f"struct({', '.join(map(quoted, names))})")
 
 
+def key_hash(key: Iterable[str]) -> Column:
+    """A hash to put in front of a key that Spark will sort by: the same groups, sorted faster.
+
+    Spark's sort looks at the start of the first column only, and compares whole rows on a tie.
+    Natural keys tend to begin alike, with an industry code, a state or a year.
+    """
+    return F.expr(f"xxhash64({', '.join(map(quoted, key))})")
+
+
 def key_label(names: Iterable[str]) -> Column:
     """A composite key as readable text, joined by ``_`` with nulls left empty.
 

@@ -11,10 +11,11 @@ from starloom.functions.cells import parse_amount, parse_code, parse_number
 from starloom.functions.dates import calendar_date, calendar_fields, parse_date
 from starloom.functions.names import record
 from starloom.model.schema import AMOUNTS, COST_COLUMNS, COST_STAGING, FINANCIAL_STAGING
-from starloom.operators.columns import conform
+from starloom.operators.columns import conform, with_columns_once
 from starloom.operators.dedup import distinct_rows, mark_repeats
+from starloom.operators.joins import matched_rows
 from starloom.operators.screening import Check, Screening
-from starloom.session import on_all_cores
+from starloom.session import checkpoint, on_all_cores
 
 _CHECKS = (
     *(Check(name, parse_amount, "bad_number") for name in AMOUNTS),
@@ -71,7 +72,8 @@ def rejected_reports(raw: DataFrame) -> DataFrame:
     A faulty row names its first fault in ``column_name`` and ``cell_text``. A sound row that
     repeats an earlier one has the reason duplicate and names that row in ``duplicate_of``.
     """
-    sound = screen_reports(_with_date_text(raw.withColumn("raw", record(raw.columns)))).accepted()
+    suspects = checkpoint(_possible_repeats(raw)).withColumn("raw", record(raw.columns))
+    sound = screen_reports(_with_date_text(suspects)).accepted()
     compared = sound.select("src_seq", "raw", record(_IDENTITY).alias("identity"))
     duplicates = (
         mark_repeats(compared, ["identity"], "src_seq", "duplicate_of")
@@ -132,5 +134,13 @@ def financial_summaries(staged_costs: DataFrame) -> DataFrame:
     )
 
 
+def _possible_repeats(raw: DataFrame) -> DataFrame:
+    """The reports that agree with another in a few telling cells, as every repeat must."""
+    cells = ("batch_year", "provider_ccn", parse_amount("total_costs"), parse_amount("net_income"))
+    rows = with_columns_once(raw, {"fingerprint": F.xxhash64(*cells)})
+    shared = rows.groupBy("fingerprint").count().filter("count > 1")
+    return matched_rows(rows, shared, ["fingerprint"]).drop("fingerprint")
+
+
 def _with_date_text(raw: DataFrame) -> DataFrame:
     return raw.withColumn("begin_date_text", F.col("fiscal_year_begin_date"))

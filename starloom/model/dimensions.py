@@ -11,7 +11,7 @@ from starloom.functions.dates import calendar_date, calendar_fields, new_year
 from starloom.model.schema import COST, DATE, GEOGRAPHY, HOSPITAL, OCCUPATION, WAGE
 from starloom.model.wages import OCCUPATION_NAMES
 from starloom.operators.dedup import first_per_key, mark_repeats
-from starloom.operators.scd import LOAD_DATE, Dimension, Merge, merge
+from starloom.operators.scd import Dimension, Merge, merge
 
 # The feed that supplies each dimension.
 FEED_OF = {HOSPITAL: COST, GEOGRAPHY: COST, OCCUPATION: WAGE, DATE: COST}
@@ -65,13 +65,11 @@ def merge_batches(
     With a ``load_date`` all the rows are one load. Without, each batch is a load of its own, dated
     1 January of its year.
     """
-    dated = F.lit(load_date) if load_date else new_year("batch_year")
-    incoming = mentions(dimension, rows).withColumn(LOAD_DATE, dated)
-    return merge(dimension, stored, incoming, "src_seq", last_id)
+    incoming, dates = mentions(dimension, rows), load_date or new_year("batch_year")
+    return merge(dimension, stored, incoming, "src_seq", dates, last_id)
 
 
 def merge_fixes(stored: DataFrame, fixes: DataFrame) -> Merge:
     """Merge hand corrections into the occupations. Each day of entry is a load of its own."""
-    entry_day = F.to_date("entered_at").alias(LOAD_DATE)
-    incoming = fixes.select("fix_id", entry_day, *OCCUPATION.key, *OCCUPATION.tracked)
-    return merge(OCCUPATION, stored, incoming, "fix_id")
+    incoming = fixes.select("fix_id", "entered_at", *OCCUPATION.key, *OCCUPATION.tracked)
+    return merge(OCCUPATION, stored, incoming, "fix_id", F.to_date("entered_at"))

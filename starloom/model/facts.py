@@ -43,8 +43,8 @@ def keyed_report_facts(staging: DataFrame, star: TableSource) -> DataFrame:
 
 
 def keyed_wage_facts(staging: DataFrame, star: TableSource) -> DataFrame:
-    """Add ``demographic_id``, and the highest ``date_id`` of the survey year, to each estimate."""
-    rows = lookup(staging, _survey_date_ids(star), ["batch_year"])
+    """Add ``demographic_id``, and the highest ``date_id`` of the batch year, to each estimate."""
+    rows = lookup(staging, _batch_date_ids(star), ["batch_year"])
     rows = _with_current_id(rows, OCCUPATION, star)
     return _unresolved_as_default(rows, "date_id", "demographic_id")
 
@@ -64,7 +64,7 @@ def dated_report_facts(staging: DataFrame, star: TableSource) -> DataFrame:
 
 
 def coarse_financial_facts(staging: DataFrame, star: TableSource) -> DataFrame:
-    """One report per hospital name, for each current hospital of that name and place in its state."""
+    """One report per hospital name, for each current namesake and each place in its state."""
     dated = lookup(staging, _highest_date_ids(star, ["cal_year"]), ["cal_year"], "inner")
     reports = _last_dated(dated, ["hospital_name"], ["state_code", *schema.FINANCIAL_MEASURES])
     hospitals = star.read(schema.HOSPITAL_INFO).filter("is_current")
@@ -88,7 +88,7 @@ def coarse_cost_facts(staging: DataFrame, star: TableSource) -> DataFrame:
 def coarse_wage_facts(staging: DataFrame, star: TableSource) -> DataFrame:
     """One estimate per occupation key, for each of its versions. A null matches nothing here."""
     complete = staging.dropna(subset=list(OCCUPATION.key))
-    dated = lookup(complete, _survey_date_ids(star), ["batch_year"], "inner")
+    dated = lookup(complete, _batch_date_ids(star), ["batch_year"], "inner")
     estimates = _last_dated(dated, OCCUPATION.key, list(schema.WAGE_MEASURES))
     return _for_every_version(estimates, OCCUPATION, star)
 
@@ -140,7 +140,7 @@ def _highest_date_ids(star: TableSource, fields: Sequence[str]) -> DataFrame:
     return star.read(schema.DATE_DIMENSION).groupBy(*fields).agg(F.max("date_id").alias("date_id"))
 
 
-def _survey_date_ids(star: TableSource) -> DataFrame:
+def _batch_date_ids(star: TableSource) -> DataFrame:
     return _highest_date_ids(star, ["cal_year"]).withColumnRenamed("cal_year", "batch_year")
 
 

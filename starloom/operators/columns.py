@@ -42,7 +42,8 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
         return rows
     fields = F.struct(*(column.alias(name) for name, column in columns.items()))
     replaced = ", ".join(quoted(name) for name in rows.columns if name in columns)
-    return rows.select(F.expr(f"* EXCEPT ({replaced})") if replaced else "*", F.inline(F.array(fields)))
+    others = F.expr(f"* EXCEPT ({replaced})") if replaced else "*"
+    return rows.select(others, F.inline(F.array(fields)))
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:

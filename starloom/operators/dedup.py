@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.names import record
+from starloom.functions.names import key_hash, record
 from starloom.operators.joins import lookup
 
 
@@ -47,4 +47,5 @@ def _one_per_key(
     rows: DataFrame, key: Sequence[str], pick: Callable[..., Column], order_by: str | Column
 ) -> DataFrame:
     others = record(name for name in rows.columns if name not in key)
-    return rows.groupBy(*key).agg(pick(others, order_by).alias("_row")).select(*key, "_row.*")
+    picked = rows.groupBy(key_hash(key), *key).agg(pick(others, order_by).alias("_row"))
+    return picked.select(*key, "_row.*")

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import broadcast_if_small, lookup
-from starloom.session import checkpoint
 
 
 @dataclass(frozen=True)
@@ -46,8 +45,8 @@ def fit_additive_model(
 
     In each sweep, every factor in turn takes the mean of what the rest leaves unexplained, and
     then the trend is refitted. ``shrinkage`` counts as that many rows of no effect at each level.
+    Every step reads the rows, so they should be stored or checkpointed.
     """
-    rows = checkpoint(rows.select(target, trend, *factors))
     mean = rows.agg(F.avg(target)).first()[0]
     if mean is None:
         return None

@@ -36,7 +36,9 @@ def latest_versions(dimension: Dimension, stored: DataFrame) -> DataFrame:
     return latest.select(*dimension.key, dimension.id_column, *dimension.tracked)
 
 
-def versions_as_of(dimension: Dimension, stored: DataFrame, rows: DataFrame, date: str) -> DataFrame:
+def versions_as_of(
+    dimension: Dimension, stored: DataFrame, rows: DataFrame, date: str
+) -> DataFrame:
     """For each key and ``date`` among the rows, the id and values of the version valid then.
 
     The range condition only ever meets a key's distinct dates with its distinct periods. The

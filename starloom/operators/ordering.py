@@ -23,6 +23,9 @@ INDEX = "_index"
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _INDEX_MASK = (1 << 33) - 1
 
+# The paths of this many files take a few hundred megabytes.
+_BROADCAST_FILES = 1_000_000
+
 
 def sort_into_slices(rows: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
     """Sort the rows and tag each with its ``SLICE`` and its ``INDEX`` in that slice, from 0.
@@ -36,15 +39,26 @@ def sort_into_slices(rows: DataFrame, order_by: Sequence[str | Column]) -> DataF
 
 
 def number_rows(
-    rows: DataFrame, name: str, order_by: Sequence[str | Column], after: int = 0
+    rows: DataFrame,
+    name: str,
+    order_by: Sequence[str | Column],
+    after: int = 0,
+    where: Column | None = None,
 ) -> DataFrame:
-    """Put the column ``name`` first: ``after + 1``, ``after + 2``, ... in the given order."""
-    sliced = sort_into_slices(rows, order_by)
-    slices = sliced.rdd.getNumPartitions()
-    sizes = dict(sliced.groupBy(SLICE).count().collect()) if slices > 1 else {}
-    starts = accumulate((sizes.get(index, 0) for index in range(slices - 1)), initial=after + 1)
-    number = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[{SLICE}] + {INDEX}")
-    return sliced.select(number.alias(name), "*").drop(SLICE, INDEX)
+    """Put the column ``name`` first: ``after + 1``, ``after + 2``, ... in an order without ties.
+
+    With ``where``, a condition that is never null, the other rows get null and aren't sorted.
+    """
+    rows = checkpoint(rows)
+    chosen = rows if where is None else rows.filter(where)
+    if rows.rdd.getNumPartitions() <= 1:
+        number = F.monotonically_increasing_id() + (after + 1)
+        numbered = chosen.sortWithinPartitions(*order_by).select(number.alias(name), "*")
+    else:
+        numbered = _number_slices(sort_into_slices(chosen, order_by), name, after)
+    if where is None:
+        return numbered
+    return numbered.unionByName(rows.filter(~where), allowMissingColumns=True)
 
 
 def number_within(
@@ -61,7 +75,7 @@ def number_stored_rows(stored: DataFrame, name: str, after: int = 0) -> DataFram
     """Number rows read straight from Parquet without gaps, in storage order.
 
     A row's number is its index in its file plus the rows of the files before it, so nothing is
-    sorted, shuffled or copied. The window and the broadcast hold one row per file.
+    sorted, shuffled or copied. The window holds one row per file.
     """
     located = stored.withColumns(
         {"_file": F.col("_metadata.file_path"), INDEX: F.col("_metadata.row_index")}
@@ -69,7 +83,8 @@ def number_stored_rows(stored: DataFrame, name: str, after: int = 0) -> DataFram
     rows_before = F.sum("count").over(Window.orderBy("_file")) - F.col("count")
     files = located.groupBy("_file").count().select("_file", rows_before.alias("_before"))
     number = F.col("_before") + F.col(INDEX) + (after + 1)
-    return located.join(F.broadcast(files), "_file").select(number.alias(name), *stored.columns)
+    joined = lookup(located, broadcast_if_small(files, _BROADCAST_FILES), ["_file"], "inner")
+    return joined.select(number.alias(name), *stored.columns)
 
 
 def max_key(rows: DataFrame, name: str) -> int:
@@ -122,3 +137,11 @@ def with_last_before(sliced: DataFrame, name: str, key: Sequence[str], value: Co
         .withColumn(name, F.coalesce(name, handed))
         .drop("_value", "_handed")
     )
+
+
+def _number_slices(sliced: DataFrame, name: str, after: int) -> DataFrame:
+    slices = sliced.rdd.getNumPartitions()
+    sizes = dict(sliced.groupBy(SLICE).count().collect()) if slices > 1 else {}
+    starts = accumulate((sizes.get(index, 0) for index in range(slices - 1)), initial=after + 1)
+    number = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[{SLICE}] + {INDEX}")
+    return sliced.select(number.alias(name), "*").drop(SLICE, INDEX)

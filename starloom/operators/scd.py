@@ -7,6 +7,7 @@ window, which holds one row per load however many incoming rows the key had.
 
 from __future__ import annotations
 
+import datetime
 from dataclasses import dataclass
 from enum import IntEnum
 
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import open_end
-from starloom.functions.names import record
+from starloom.functions.names import key_hash, record
 from starloom.operators.columns import differing_columns
 from starloom.operators.dedup import first_per_key
 from starloom.operators.joins import lookup
@@ -23,6 +24,8 @@ from starloom.operators.ordering import max_key, number_rows
 LOAD_DATE = "load_date"
 NEW, CHANGED, UNCHANGED = "new", "changed", "unchanged"
 
+_WORKING_COLUMNS = ("_in_force", "_stored_id", "_touched", "_superseded")
+
 
 class ScdType(IntEnum):
     """What happens to a stored key when it comes again with other values."""
@@ -60,106 +63,132 @@ class Dimension:
 
 @dataclass(frozen=True)
 class Merge:
-    """What a merge found and made.
-
-    ``log`` has one row per load and incoming key: the columns of the key's first incoming row,
-    ``outcome`` (new, changed or unchanged), ``old_id`` and ``old_<column>`` of the row in force
-    just before the load, ``changed_columns``, ``new_id`` if the load gave one, and ``closed_rows``,
-    the number of versions that it closed.
-    """
+    """A dimension ``before`` and ``after`` a merge, and what the merge found."""
 
     dimension: Dimension
     before: DataFrame
     after: DataFrame
-    log: DataFrame
+    _steps: DataFrame
+
+    @property
+    def outcomes(self) -> DataFrame:
+        """One row per load and incoming key: the key's first incoming row, with three additions.
+
+        ``outcome`` is new, changed or unchanged, ``new_id`` is the id that the load gave, if any,
+        and ``closed_rows`` counts the versions that it closed.
+        """
+        closes = F.lit(self.dimension.versioned) & (F.col("outcome") == CHANGED)
+        in_force = F.when(F.col("_touched"), 1).otherwise(F.col("_in_force"))
+        return self._steps.withColumn("closed_rows", F.when(closes, in_force).otherwise(0)).drop(
+            *_WORKING_COLUMNS
+        )
 
     @property
     def new_rows(self) -> DataFrame:
-        return self.log.filter(F.col("outcome") == NEW)
+        """The new keys, with their incoming values."""
+        return self.outcomes.filter(F.col("outcome") == NEW)
 
     @property
     def changed_rows(self) -> DataFrame:
+        """The changed keys as the ``log`` has them, with their old and their incoming values."""
         return self.log.filter(F.col("outcome") == CHANGED)
 
+    @property
+    def log(self) -> DataFrame:
+        """Every outcome beside the latest row in force just before its load.
+
+        That row gives ``old_id`` and ``old_<column>``; ``changed_columns`` names what differs.
+        """
+        differing = differing_columns({name: f"old_{name}" for name in self.dimension.tracked})
+        changed_columns = F.when(F.col("outcome") == CHANGED, differing).otherwise("")
+        steps = _with_old_row(self.dimension, self._steps, self.before)
+        return steps.withColumn("changed_columns", changed_columns).drop(*_WORKING_COLUMNS)
+
 
 def merge(
     dimension: Dimension,
     stored: DataFrame,
     incoming: DataFrame,
     position: str,
+    load_date: datetime.date | Column,
     last_id: int | None = None,
 ) -> Merge:
     """Merge incoming rows into a stored dimension, which may be empty.
 
-    ``incoming`` holds the key, the tracked columns, ``position`` and ``load_date``. Each load date
-    is one load, in which a key's lowest position counts. A key is new if it is in no stored row,
-    and changed if no row in force holds its values. Keys that don't come are left alone.
+    ``incoming`` holds the key, the tracked columns and ``position``. ``load_date`` is the date of
+    a single load, or a column of dates that are each a load. Within a load, a key's lowest
+    position counts. A key is new if it is in no stored row, and changed if no row in force holds
+    its values. Keys that don't come are left alone.
 
     Ids continue without gaps after ``last_id``, by default the highest stored: load by load, new
     keys before changed ones, each by position. Applying the last load again changes nothing.
     """
     if last_id is None:
         last_id = max_key(stored, dimension.id_column)
-    loads = first_per_key(incoming, [*dimension.key, LOAD_DATE], position)
-    judged = _judge(dimension, _with_stored_state(dimension, loads, stored))
+    if isinstance(load_date, datetime.date):
+        firsts = first_per_key(incoming, dimension.key, position)
+        judged = _judge_one_load(_with_stored_state(dimension, firsts, stored), load_date)
+    else:
+        dated = incoming.withColumn(LOAD_DATE, load_date)
+        firsts = first_per_key(dated, [*dimension.key, LOAD_DATE], position)
+        judged = _judge_loads(dimension, _with_stored_state(dimension, firsts, stored))
 
     outcome = F.col("outcome")
     takes_id = outcome != UNCHANGED if dimension.versioned else outcome == NEW
-    order = [~takes_id, LOAD_DATE, outcome != NEW, position]
-    steps = number_rows(judged, "new_id", order, after=last_id).withColumn(
-        "new_id", F.when(takes_id, F.col("new_id"))
-    )
-
+    order = [LOAD_DATE, outcome != NEW, position]
+    steps = number_rows(judged, "new_id", order, after=last_id, where=takes_id)
     apply = _open_versions if dimension.versioned else _overwrite
     after = apply(dimension, stored, steps.filter(outcome != UNCHANGED))
-    return Merge(dimension, stored, after, _log(dimension, steps, incoming.columns))
+    return Merge(dimension, stored, after, steps)
 
 
 def _with_stored_state(dimension: Dimension, loads: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add what the stored table says about each incoming key.
+    """Add the ``outcome`` that each incoming row would have against the stored table alone.
 
-    ``_in_force`` counts its rows in force (null for an unknown key), ``_stored`` is the latest of
-    them, and ``_held`` tells whether any holds the incoming values. A damaged history can have
-    several rows in force, or none.
+    ``_in_force`` counts the key's rows in force, and ``_stored_id`` is the latest of them. A
+    damaged history can have several, or none.
     """
     key, tracked, current = dimension.key, dimension.tracked, dimension.is_current()
-    latest = F.max_by(
-        record([dimension.id_column, *tracked]), F.when(current, F.col(dimension.id_column))
-    )
     members = stored.groupBy(*key).agg(
-        F.count_if(current).alias("_in_force"), latest.alias("_stored")
+        F.count_if(current).alias("_in_force"),
+        F.max(F.when(current, F.col(dimension.id_column))).alias("_stored_id"),
     )
-    loads = lookup(loads, members, key)
-    if not _can_change(dimension):
-        return loads.withColumn("_held", F.col("_in_force").isNotNull())
-    held = stored.filter(current).select(*key, *tracked, F.lit(True).alias("_held")).distinct()
-    return lookup(loads, held, [*key, *tracked]).withColumn("_held", F.col("_held").isNotNull())
+    loads, outcome = lookup(loads, members, key), F.when(F.isnull("_in_force"), NEW)
+    if _can_change(dimension):
+        held = stored.filter(current).select(*key, *tracked, F.lit(True).alias("_held"))
+        loads = lookup(loads, held.distinct(), [*key, *tracked])
+        outcome = outcome.when(F.isnull("_held"), CHANGED)
+    return loads.withColumn("outcome", outcome.otherwise(UNCHANGED)).drop("_held")
 
 
-def _judge(dimension: Dimension, loads: DataFrame) -> DataFrame:
-    """Add each load's ``outcome``, and ``_superseded``, the date of the key's next change.
+def _judge_one_load(loads: DataFrame, load_date: datetime.date) -> DataFrame:
+    never = F.lit(None).cast("date")
+    return loads.withColumns(
+        {LOAD_DATE: F.lit(load_date), "_touched": F.lit(False), "_superseded": never}
+    )
+
+
+def _judge_loads(dimension: Dimension, loads: DataFrame) -> DataFrame:
+    """Correct each ``outcome`` for the earlier loads, and add the date of the key's next change.
 
     The stored rows stay in force until a load brings values that none of them holds. From then on
-    (``_touched``) the one row in force holds the values of the load before.
+    the key is ``_touched``, and its one row in force holds the values of the load before.
     """
-    by_date = Window.partitionBy(*dimension.key).orderBy(LOAD_DATE)
-    touched = F.coalesce(F.max(~F.col("_held")).over(_earlier(by_date)), F.lit(False))
-    as_before = F.lit(True)
+    same_key = Window.partitionBy("_hash", *dimension.key)
+    by_date, later = same_key.orderBy(LOAD_DATE), _earlier(same_key.orderBy(F.desc(LOAD_DATE)))
+    writes = F.col("outcome") != UNCHANGED
+    touched = F.coalesce(F.max(writes).over(_earlier(by_date)), F.lit(False))
+    since_last_load = F.lit(UNCHANGED)
     if _can_change(dimension):
-        as_before = record(dimension.tracked) == F.lag(record(dimension.tracked)).over(by_date)
-    outcome = (
-        F.when(F.col("_touched"), F.when(F.col("_as_before"), UNCHANGED).otherwise(CHANGED))
-        .when(F.col("_in_force").isNull(), NEW)
-        .when(F.col("_held"), UNCHANGED)
-        .otherwise(CHANGED)
-    )
-    later = _earlier(Window.partitionBy(*dimension.key).orderBy(F.desc(LOAD_DATE)))
-    change_date = F.when(F.col("outcome") != UNCHANGED, F.col(LOAD_DATE))
+        values = record(dimension.tracked)
+        as_before = values == F.lag(values).over(by_date)
+        since_last_load = F.when(as_before, UNCHANGED).otherwise(CHANGED)
     return (
-        loads.withColumns({"_touched": touched, "_as_before": as_before})
-        .withColumn("outcome", outcome)
-        .withColumn("_superseded", F.min(change_date).over(later))
-        .drop("_held", "_as_before")
+        loads.withColumn("_hash", key_hash(dimension.key))
+        .withColumns({"_touched": touched, "_since_last_load": since_last_load})
+        .withColumn("outcome", F.expr("if(_touched, _since_last_load, outcome)"))
+        .withColumn("_superseded", F.min(F.when(writes, F.col(LOAD_DATE))).over(later))
+        .drop("_hash", "_since_last_load")
     )
 
 
@@ -204,25 +233,18 @@ def _overwrite(dimension: Dimension, stored: DataFrame, changes: DataFrame) -> D
     return lookup(rows, finals, dimension.key).withColumns(values).drop("_final")
 
 
-def _log(dimension: Dimension, steps: DataFrame, incoming_columns: list[str]) -> DataFrame:
+def _with_old_row(dimension: Dimension, steps: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add the id and values that an earlier load wrote, or else those of the stored row."""
     earlier = _earlier(Window.partitionBy(*dimension.key).orderBy(LOAD_DATE))
-    changed = F.col("outcome") == CHANGED
-    written = F.when(
-        F.col("outcome") != UNCHANGED,
-        F.struct(F.col("new_id").alias(dimension.id_column), *dimension.tracked),
-    )
-    old_row = F.coalesce(F.last(written, ignorenulls=True).over(earlier), "_stored")
-    old_id = F.coalesce(F.max("new_id").over(earlier), F.col("_stored")[dimension.id_column])
-    old_names = {name: f"old_{name}" for name in dimension.tracked}
-    in_force = F.when(F.col("_touched"), 1).otherwise(F.col("_in_force"))
-    return steps.select(
-        *incoming_columns,
-        "outcome",
-        old_id.alias("old_id"),
-        "new_id",
-        *(old_row[name].alias(old_name) for name, old_name in old_names.items()),
-        F.when(changed & F.lit(dimension.versioned), in_force).otherwise(0).alias("closed_rows"),
-    ).withColumn("changed_columns", F.when(changed, differing_columns(old_names)).otherwise(""))
+    old_id = F.coalesce(F.max("new_id").over(earlier), "_stored_id")
+    if not dimension.tracked:
+        return steps.withColumn("old_id", old_id)
+    values = record(dimension.tracked)
+    originals = stored.select(F.col(dimension.id_column).alias("_stored_id"), values.alias("_old"))
+    written = F.when(F.col("outcome") != UNCHANGED, values)
+    old = F.coalesce(F.last(written, ignorenulls=True).over(earlier), "_old")
+    old_row = {"old_id": old_id, **{f"old_{name}": old[name] for name in dimension.tracked}}
+    return lookup(steps, originals, ["_stored_id"]).withColumns(old_row).drop("_old")
 
 
 def _can_change(dimension: Dimension) -> bool:

@@ -52,7 +52,8 @@ class Screening:
             error = F.raise_error(F.format_string("%s in %s: '%s'", *self._first_fault()))
             keep = F.when(F.col("_complete") & ~keep, error).otherwise(keep)
         parsed = {name: f"{value} AS {quoted(name)}" for name, value in self._parsed.items()}
-        return self._rows.filter(keep).selectExpr(*(parsed.get(c, quoted(c)) for c in self._columns))
+        columns = [parsed.get(name, quoted(name)) for name in self._columns]
+        return self._rows.filter(keep).selectExpr(columns)
 
     def rejected(self) -> DataFrame:
         """The faulty rows as they came, with ``reason``, ``column_name`` and ``cell_text``."""

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from starloom.model import costs, dimensions, wages
 from starloom.model.schema import COST, FEED_COLUMNS, GEOGRAPHY, HOSPITAL, OCCUPATION, WAGE, typed
-from starloom.operators.joins import union_all
 from starloom.operators.ordering import top_rows
 from starloom.operators.screening import FAULT_COLUMNS
 from starloom.plans.extract import REJECTED_FILES, batch_years, extract_feed
@@ -32,10 +31,14 @@ MALFORMED_ROWS = {
 }
 
 _SCREEN = {COST: costs.screen_reports, WAGE: wages.screen_estimates}
-_CLEAN = {
-    COST: costs.clean_reports,
-    WAGE: partial(wages.clean_estimates, figures=wages.STAGED_FIGURES),
-}
+_UNSTORED_REPORT_COLUMNS = (
+    "medicare_cbsa_number",
+    "total_other_expenses",
+    "fiscal_year_end_date",
+    "total_revenue",
+    "profit_margin",
+    "cost_to_revenue",
+)
 
 
 @dataclass(frozen=True)
@@ -44,6 +47,7 @@ class Batches:
 
     feeds: dict[str, DataFrame]
     years: Sequence[int]
+    whole: bool = True
 
     def rows(self, feed: str, year: int) -> DataFrame:
         return self.feeds[feed].filter(F.col("batch_year") == year)
@@ -51,7 +55,7 @@ class Batches:
     def head(self, count: int) -> Batches:
         """The first ``count`` cleaned rows of each feed and year, for a trial load."""
         heads = {feed: materialize(first_rows(rows, count)) for feed, rows in self.feeds.items()}
-        return Batches(heads, self.years)
+        return Batches(heads, self.years, whole=False)
 
 
 def first_rows(rows: DataFrame, count: int) -> DataFrame:
@@ -61,7 +65,9 @@ def first_rows(rows: DataFrame, count: int) -> DataFrame:
 
 def clean_feed(feed: str, raw: DataFrame) -> DataFrame:
     """Clean a feed once, for the many tables that are built from it."""
-    return materialize(_CLEAN[feed](raw), ["batch_year"])
+    if feed == WAGE:
+        return wages.clean_estimates(raw, wages.STAGED_FIGURES)
+    return materialize(costs.clean_reports(raw).drop(*_UNSTORED_REPORT_COLUMNS), ["batch_year"])
 
 
 def store_star_inputs(

@@ -46,12 +46,13 @@ LOAD_AUDIT = Table(
 
 
 def dimension_feeds(cost_rows: DataFrame, wage_rows: DataFrame) -> dict[str, DataFrame]:
-    """What the dimensions need of the raw feeds: sound rows, with neither figures nor de-duplication.
+    """What the dimensions need of the raw feeds: the keys and values of their sound rows.
 
     Reports supply three dimensions, so they are parsed once and checkpointed.
     """
     needed = ["src_seq", "batch_year", "provider_ccn", "hospital_name", *PLACE_KEY]
-    reports = typed_reports(cost_rows).select(*needed, "rural_versus_urban", "fiscal_year_begin_date")
+    needed += ["rural_versus_urban", "fiscal_year_begin_date"]
+    reports = typed_reports(cost_rows).select(needed)
     return {COST: checkpoint(reports), WAGE: typed_estimates(wage_rows, figures=())}
 
 

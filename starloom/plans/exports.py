@@ -1,15 +1,10 @@
-"""Handing the star to other tools: flat extracts for dashboards, and SQL databases."""
+"""Flat extracts of the star, for dashboard tools."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from starloom.analytics.star import flatten
-from starloom.session import run_together
-from starloom.sources.database import Database
 from starloom.sources.tables import Table, TableSource
 
 
@@ -23,10 +18,3 @@ def export_flat(star: TableSource, facts: Table, folder: str) -> DataFrame:
     writer = rows.write.partitionBy("batch_year").option("partitionOverwriteMode", "static")
     writer.parquet(extract, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(extract).select(rows.columns)
-
-
-def publish_tables(
-    spark: SparkSession, source: TableSource, tables: Iterable[Table], database: Database
-) -> None:
-    """Replace the content of same-named tables in a SQL database, creating any that is missing."""
-    run_together(spark, (partial(database.publish, t.name, source.read(t)) for t in tables))

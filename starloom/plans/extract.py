@@ -55,11 +55,11 @@ def scan_feed(files: DataFrame, feed: str) -> Scan:
 
 def extract_feed(files: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
     """A feed's raw rows and its rejected files. ``src_seq`` orders rows by file name, then row."""
-    names = files.filter(F.col("feed") == feed).select("file_name").distinct()
-    numbers = broadcast_if_small(number_rows(names, "file_no", ["file_name"]))
-    scan = scan_feed(lookup(files, numbers, ["file_name"]), feed).materialized()
+    scan = scan_feed(files, feed).computed_once()
+    numbers = number_rows(scan.statuses().select("file_name").distinct(), "file_no", ["file_name"])
+    rows = lookup(scan.rows(), broadcast_if_small(numbers), ["file_name"])
     position = F.col("file_no") * _POSITIONS_PER_FILE + F.col("row_no")
-    return scan.rows().withColumn("src_seq", position), scan.rejected_files()
+    return rows.withColumn("src_seq", position), scan.rejected_files()
 
 
 def store_extracts(warehouse: Warehouse, files: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def store_extracts(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
     def store(feed: str) -> DataFrame:
         years = batch_years(files.filter(F.col("feed") == feed))
-        scan = scan_feed(files, feed).materialized()
+        scan = scan_feed(files, feed).computed_once()
         warehouse.replace_partitions(EXTRACTED_ROWS[feed], scan.complete_rows(), years)
         warehouse.replace_partitions(REJECTED_FILES[feed], scan.rejected_files(), years)
         return scan.report()

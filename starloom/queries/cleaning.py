@@ -74,7 +74,7 @@ def parse_currency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_fiscal_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every report's fiscal begin date with its calendar fields, and how many years late it came."""
+    """Every report's begin date with its calendar fields, and how many years late it came."""
     raw = ParquetFolder(spark, data_dir).read(COST_REPORTS)
     status = (
         F.when(is_blank("fiscal_year_begin_date"), "blank")

@@ -15,7 +15,7 @@ def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
 def _number(text: str) -> str:
     numeral = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{numeral}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({text}, '{numeral}') AND isfinite({value}), {value}, NULL)"
 
 
 _BLANK = "(@ IS NULL OR @::VARCHAR IN ('', 'NA', 'N/A', 'NULL', 'NaN'))"

@@ -19,7 +19,7 @@ from starloom.operators.columns import differing_columns, labelled
 from starloom.operators.dedup import first_per_key, last_per_key
 from starloom.operators.joins import lookup, union_all, unmatched_rows
 from starloom.operators.ordering import max_key
-from starloom.operators.scd import Dimension, Merge, ScdType
+from starloom.operators.scd import CHANGED, Dimension, Merge, ScdType
 from starloom.plans import dimensions as jobs
 from starloom.session import run_together
 from starloom.sources.tables import ParquetFolder, Table
@@ -58,7 +58,7 @@ def scd1_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     table = Table.like("latest_hospital_names", names, snapshots=True)
     stored = Warehouse.temporary(spark).save(table, result.after)
-    overwrites = result.changed_rows.groupBy(*HOSPITAL.key).count()
+    overwrites = result.outcomes.filter(F.col("outcome") == CHANGED).groupBy(*HOSPITAL.key).count()
     return lookup(stored, overwrites, HOSPITAL.key).select(
         *table.columns, F.zeroifnull("count").alias("overwrites")
     )
@@ -108,7 +108,7 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def changed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each report of a known provider and place, the tracked columns that differ from storage."""
+    """For each report of a known provider and place, the tracked columns that it would change."""
     source = ParquetFolder(spark, data_dir)
     rows = costs.clean_reports(source.read(schema.COST_REPORTS))
     rows = rows.withColumnRenamed("rural_versus_urban", "rural_vs_urban")

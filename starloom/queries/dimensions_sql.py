@@ -140,7 +140,8 @@ MERGED_DATES = f"SELECT * EXCLUDE (since) FROM ({DATES_BY_ARRIVAL})"
 
 _DATE_AUDIT = f"""
 WITH dates AS MATERIALIZED ({DATES_BY_ARRIVAL})
-SELECT *, old_id AS last_before, (SELECT count(*) FROM dates WHERE since <= batch_year) AS rows_after
+SELECT *, old_id AS last_before,
+    (SELECT count(*) FROM dates WHERE since <= batch_year) AS rows_after
 FROM (
     SELECT 'date' AS dimension_name, batch_year, src_seq,
         max(date_id) FILTER (since < batch_year) AS old_id, max(date_id) AS last_after
@@ -231,7 +232,9 @@ SELECT src_seq, batch_year, hospital_id, geographic_id,
     ) AS changed_columns
 FROM ({CLEAN_COST_REPORTS}) r
 JOIN (
-    SELECT DISTINCT ON (provider_ccn) * FROM hospital_info ORDER BY is_current DESC, hospital_id DESC
+    SELECT DISTINCT ON (provider_ccn) *
+    FROM hospital_info
+    ORDER BY is_current DESC, hospital_id DESC
 ) h USING (provider_ccn)
 JOIN (
     SELECT DISTINCT ON (state_code, county, city) *

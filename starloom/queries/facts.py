@@ -9,7 +9,14 @@ from starloom.analytics import integrity
 from starloom.analytics.star import fact_amounts
 from starloom.model import schema
 from starloom.model.costs import financial_staging
-from starloom.model.facts import COST_FACT, FACTS, FINANCIAL_FACT, WAGE_FACT, Fact, dated_report_facts
+from starloom.model.facts import (
+    COST_FACT,
+    FACTS,
+    FINANCIAL_FACT,
+    WAGE_FACT,
+    Fact,
+    dated_report_facts,
+)
 from starloom.operators.joins import union_all
 from starloom.plans.facts import rebuild_coarse_facts, refresh_fact_years
 from starloom.sources.tables import Frames, ParquetFolder, TableSource

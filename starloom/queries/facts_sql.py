@@ -50,7 +50,9 @@ SELECT src_seq, batch_year,
 FROM cost_staging s
 """
 
-KEYED_FINANCIAL_FACTS = f"SELECT * EXCLUDE ({_COSTS}), {FINANCIAL_COLUMNS} FROM ({KEYED_COST_FACTS})"
+KEYED_FINANCIAL_FACTS = f"""
+SELECT * EXCLUDE ({_COSTS}), {FINANCIAL_COLUMNS} FROM ({KEYED_COST_FACTS})
+"""
 
 KEYED_WAGE_FACTS = f"""
 SELECT src_seq, batch_year,
@@ -124,7 +126,8 @@ WITH totals (fact_name, variant, row_count, amount_sum) AS (
     FROM (SELECT {FINANCIAL_COLUMNS} FROM cost_staging)
     UNION ALL SELECT 'financial', 'as_written', count(*), sum(total_income)
     FROM ({COARSE_FINANCIAL_FACTS})
-    UNION ALL SELECT 'financial', 'keyed', count(*), sum(total_income) FROM ({KEYED_FINANCIAL_FACTS})
+    UNION ALL SELECT 'financial', 'keyed', count(*), sum(total_income)
+    FROM ({KEYED_FINANCIAL_FACTS})
     UNION ALL SELECT 'cost', 'staging', count(*), sum(total_costs) FROM cost_staging
     UNION ALL SELECT 'cost', 'as_written', count(*), sum(total_costs) FROM ({COARSE_COST_FACTS})
     UNION ALL SELECT 'cost', 'keyed', count(*), sum(total_costs) FROM ({KEYED_COST_FACTS})

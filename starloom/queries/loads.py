@@ -43,8 +43,8 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_trend_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """From delivered cost files, through a stored star, to total costs by state and year."""
-    files, warehouse = ParquetFolder(spark, data_dir).read(LANDING_FILES), Warehouse.temporary(spark)
-    loads.backfill_costs(warehouse, files)
+    warehouse = Warehouse.temporary(spark)
+    loads.backfill_costs(warehouse, ParquetFolder(spark, data_dir).read(LANDING_FILES))
     return yearly_provider_trend(warehouse)
 
 
@@ -118,9 +118,8 @@ def _facts_with_members(warehouse: Warehouse, *member_columns: str) -> DataFrame
             *member_columns,
         )
         described.append(lookup(fact_amounts(warehouse, fact), members, ["member_id"]))
-    return union_all(described).select(
-        "fact_name", "member_id", "member_name", "geographic_id", "date_id", "amount", *member_columns
-    )
+    shown = ["fact_name", "member_id", "member_name", "geographic_id", "date_id", "amount"]
+    return union_all(described).select(*shown, *member_columns)
 
 
 def _table_summaries(warehouse: Warehouse) -> DataFrame:
@@ -139,5 +138,8 @@ def _table_summaries(warehouse: Warehouse) -> DataFrame:
         summary(table, d.id_column, f"coalesce(max({d.id_column}), 0)", "NULL")
         for d, table in DIMENSION_TABLES.items()
     ]
-    facts = [summary(f.table, "fact_id", "NULL", f"sum({f.amount})") for f in (COST_FACT, WAGE_FACT)]
+    facts = [
+        summary(fact.table, "fact_id", "NULL", f"sum({fact.amount})")
+        for fact in (COST_FACT, WAGE_FACT)
+    ]
     return union_all(dimensions + facts)

@@ -94,8 +94,7 @@ def excess_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def wage_gap_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted annual wage for every estimate of the latest batch, withheld or not."""
     estimates = wages.typed_estimates(ParquetFolder(spark, data_dir).read(WAGE_ROWS), ["a_mean"])
-    predicted = models.predict_latest_wages(estimates)
-    return predicted.select("src_seq", "batch_year", "a_mean", "predicted_wage")
+    return models.predict_latest_wages(estimates)
 
 
 def _reports(source: ParquetFolder) -> DataFrame:

@@ -65,6 +65,13 @@ def financial_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.financial_summaries(stage_costs(spark, data_dir))
 
 
+def wage_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The occupation key of every cleaned estimate, without the cost of parsing its figures."""
+    raw = ParquetFolder(spark, data_dir).read(WAGE_ROWS)
+    mentions = dimensions.mentions(OCCUPATION, wages.typed_estimates(raw, figures=()))
+    return mentions.drop(*OCCUPATION.tracked)
+
+
 def split_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the four dimension inputs and three staging outputs, and sum up each by batch."""
     source = ParquetFolder(spark, data_dir)
@@ -73,7 +80,10 @@ def split_star(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     rows = joins.union_all(
         labelled(output, output_name=name).selectExpr(
-            "output_name", "batch_year", "src_seq", f"double({_MAIN_MEASURES.get(name, 'NULL')}) amount"
+            "output_name",
+            "batch_year",
+            "src_seq",
+            f"double({_MAIN_MEASURES.get(name, 'NULL')}) AS amount",
         )
         for name, output in stored.items()
     )
@@ -107,9 +117,10 @@ def merge_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged report's financial measures with every stored row of its exact begin date."""
     source = ParquetFolder(spark, data_dir)
     summaries = costs.financial_summaries(source.read(schema.COST_STAGING))
-    dates = source.read(schema.DATE_DIMENSION).select("date_id", calendar_date().alias("begin_date"))
+    dates = source.read(schema.DATE_DIMENSION).withColumn("begin_date", calendar_date())
     kept = summaries.drop("src_seq", "batch_year", "state_code").columns
-    return joins.lookup(summaries, dates, ["begin_date"], "inner").select("src_seq", "date_id", *kept)
+    dated = joins.lookup(summaries, dates, ["begin_date"], "inner")
+    return dated.select("src_seq", "date_id", *kept)
 
 
 def merge_costs_natural(spark: SparkSession, data_dir: str) -> DataFrame:

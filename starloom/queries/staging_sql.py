@@ -66,6 +66,8 @@ SELECT src_seq, batch_year, naics, occ_title AS occupation_title, area_title AS
 FROM ({WAGES_WITH_GAPS})
 """
 
+WAGE_KEYS = f"SELECT * EXCLUDE (industry_group, is_first) FROM ({BATCH_OCCUPATIONS})"
+
 FINANCIAL_MEASURES = f"""
 SELECT src_seq, batch_year, provider_ccn, state_code, fiscal_year_begin_date AS begin_date,
     medicaid_charges, stand_alone_chip_charges, total_revenue AS total_income,

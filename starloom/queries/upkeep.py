@@ -12,7 +12,7 @@ from starloom.model import costs, schema
 from starloom.model.schema import COST_FACTS, COST_STAGING, HOSPITAL_INFO
 from starloom.operators.columns import labelled
 from starloom.operators.joins import lookup, union_all
-from starloom.plans.exports import export_flat, publish_tables
+from starloom.plans.exports import export_flat
 from starloom.plans.extract import batch_years
 from starloom.session import checkpoint, materialize, run_together, scratch_folder
 from starloom.sources.database import Database
@@ -102,11 +102,11 @@ def database_roundtrip(
     The database is the one given, else the one in the session's settings, else an embedded one.
     """
     database = database or Database.from_settings(spark) or Database.embedded(spark)
-    publish_tables(spark, ParquetFolder(spark, data_dir), [COST_FACTS, HOSPITAL_INFO], database)
-    hospitals = database.read(spark, HOSPITAL_INFO.name, "hospital_id").select(
+    database.copy_from(ParquetFolder(spark, data_dir), COST_FACTS, HOSPITAL_INFO)
+    hospitals = database.read(HOSPITAL_INFO).select(
         "hospital_id", "hospital_name", "expiration_date", "is_current"
     )
-    return lookup(database.read(spark, COST_FACTS.name, "fact_id"), hospitals, ["hospital_id"])
+    return lookup(database.read(COST_FACTS), hospitals, ["hospital_id"])
 
 
 def _shape(source: TableSource, table: Table) -> DataFrame:

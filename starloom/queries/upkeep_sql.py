@@ -10,7 +10,8 @@ WITH sizes (table_name, row_count, highest, current_rows) AS (
     FROM hospital_info
     UNION ALL SELECT 'geographic_info', count(*), max(geographic_id), count(*) FILTER (is_current)
     FROM geographic_info
-    UNION ALL SELECT 'occupational_info', count(*), max(demographic_id), count(*) FILTER (is_current)
+    UNION ALL SELECT 'occupational_info', count(*), max(demographic_id),
+        count(*) FILTER (is_current)
     FROM occupational_info
     UNION ALL SELECT 'date_dimension', count(*), max(date_id), NULL FROM date_dimension
     UNION ALL SELECT 'cost_staging', count(*), max(src_seq), NULL FROM cost_staging

@@ -16,12 +16,15 @@ from starloom.filesystem import FileSystem
 Result = TypeVar("Result")
 
 SETTINGS = {
+    # Split hot join keys, even where that takes another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load runs the same few hundred stages for every batch, so compile each only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
@@ -75,6 +78,11 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of the rows, which takes no job to find."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def on_all_cores(rows: DataFrame, key: str, split_bytes: int = _SMALLEST_SPLIT) -> DataFrame:
     """Deal rows out by a unique ``key`` if their scan has too few splits to keep all cores busy.
 
@@ -82,7 +90,7 @@ def on_all_cores(rows: DataFrame, key: str, split_bytes: int = _SMALLEST_SPLIT)
     """
     if rows.isStreaming:
         return rows
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = estimated_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_TASK)
     return rows.repartition(tasks, key) if tasks > 1 + size // split_bytes else rows
 

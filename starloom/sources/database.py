@@ -1,20 +1,29 @@
-"""Publishing tables to a SQL database over JDBC, and reading them back."""
+"""Publishing tables to a SQL database over JDBC, and reading them from it."""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-_SETTING_PREFIX = "spark.starloom.jdbc."
+from starloom.operators.columns import conform
+from starloom.session import run_together
+from starloom.sources.tables import Table, TableSource
+
+_PREFIX = "spark.starloom.jdbc."
 
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC address with its connection ``properties``, such as user, password and driver."""
+    """A JDBC address with its connection ``properties``, such as user and password.
+
+    It is also a table source, so a warehouse can be copied from it and reports can run on it.
+    """
 
+    spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
@@ -27,54 +36,60 @@ class Database:
         Other settings with that prefix become connection properties.
         """
         settings = {
-            name.removeprefix(_SETTING_PREFIX): value
+            name.removeprefix(_PREFIX): value
             for name, value in spark.conf.getAll.items()
-            if name.startswith(_SETTING_PREFIX)
+            if name.startswith(_PREFIX)
         }
         url = settings.pop("url", None)
-        return cls(url, settings) if url else None
+        return cls(spark, url, settings) if url else None
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
         """A new in-memory Derby database for trials. Only this process can see it."""
         if spark.sparkContext.master.partition("[")[0] != "local":
-            raise ValueError(f"Executors can't reach an embedded database; set {_SETTING_PREFIX}url")
+            raise ValueError(f"Executors can't reach an embedded database; set {_PREFIX}url")
         no_log_file = "java.io.OutputStream.nullOutputStream"
         spark._jvm.System.setProperty("derby.stream.error.method", no_log_file)
-        return cls(f"jdbc:derby:memory:starloom_{uuid.uuid4().hex};create=true")
+        return cls(spark, f"jdbc:derby:memory:starloom_{uuid.uuid4().hex};create=true")
 
-    def publish(self, name: str, rows: DataFrame, attempts: int = 3) -> None:
+    def replace(self, table: Table, rows: DataFrame, attempts: int = 3) -> None:
         """Replace a table's content, creating the table if it is missing.
 
         Each task commits on its own, so one that is lost just after its commit runs again and
         doubles its rows. The count is therefore checked, and the table rewritten if it is off.
         """
         expected = rows.count()
-        writer = rows.write.options(
+        writer = conform(rows, table.columns, table.defaults).write.options(
             truncate=True, numPartitions=self.connections, batchsize=self.batch_size
         )
         for _ in range(attempts):
-            writer.jdbc(self.url, name, "overwrite", dict(self.properties))
-            if self._first(rows.sparkSession, f"SELECT COUNT(*) AS n FROM {name}")[0] == expected:
+            writer.jdbc(self.url, table.name, "overwrite", dict(self.properties))
+            if self._first(f"SELECT COUNT(*) AS n FROM {table.name}")[0] == expected:
                 return
-        raise RuntimeError(f"Table {name} doesn't hold the {expected} rows that were published")
-
-    def read(self, spark: SparkSession, name: str, id_column: str) -> DataFrame:
-        """Read a table over parallel connections, each taking a range of ``id_column``."""
-        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        column = dialect.quoteIdentifier(id_column)
-        bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {name}"
-        lowest, highest = (bound or 0 for bound in self._first(spark, bounds))
-        return spark.read.option("fetchsize", self.batch_size).jdbc(
+        raise RuntimeError(f"Table {table.name} doesn't hold the {expected} rows written to it")
+
+    def copy_from(self, source: TableSource, *tables: Table) -> None:
+        """Publish tables of another source, replacing what they held here."""
+        run_together(self.spark, (partial(self.replace, t, source.read(t)) for t in tables))
+
+    def read(self, table: Table) -> DataFrame:
+        """Read a table over parallel connections, each taking a range of its first column."""
+        key = next(iter(table.columns))
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        column = dialect.quoteIdentifier(key)
+        bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table.name}"
+        lowest, highest = (bound or 0 for bound in self._first(bounds))
+        rows = self.spark.read.option("fetchsize", self.batch_size).jdbc(
             self.url,
-            name,
-            column=id_column,
+            table.name,
+            column=key,
             lowerBound=lowest,
             upperBound=highest,
             numPartitions=self.connections,
             properties=dict(self.properties),
         )
+        return conform(rows, table.columns, table.defaults)
 
-    def _first(self, spark: SparkSession, query: str) -> Row:
-        reader = spark.read.format("jdbc").options(**self.properties, url=self.url, query=query)
-        return reader.load().first()
+    def _first(self, query: str) -> Row:
+        options = {**self.properties, "url": self.url, "query": query}
+        return self.spark.read.format("jdbc").options(**options).load().first()

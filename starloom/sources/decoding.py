@@ -18,6 +18,7 @@ from contextlib import suppress
 from itertools import chain, groupby, islice
 from operator import itemgetter
 from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 
@@ -74,6 +75,7 @@ def chunk_lines(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator
     for (file_name, block_start), block in groupby(lines, key=itemgetter(0, 1)):
         for chunk_no, content in enumerate(_joined(map(itemgetter(2), block), chunk_bytes)):
             first_record = _FIRST_RECORD.match(content)
+            probes = [_probe(b"\n" + content), _probe(b'"' + content)]
             yield pa.record_batch(
                 {
                     "file_name": [file_name],
@@ -81,7 +83,7 @@ def chunk_lines(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator
                     "chunk_no": [chunk_no],
                     "content": [content],
                     "first_record": pa.array([first_record and first_record[0]], pa.binary()),
-                    "probes": pa.array([[_probe(b"\n" + content), _probe(b'"' + content)]], _PROBES),
+                    "probes": pa.array([probes], _PROBES),
                 }
             )
 
@@ -89,7 +91,7 @@ def chunk_lines(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator
 def decode_file(
     file_name: str, content: bytes, columns: Sequence[str]
 ) -> tuple[str, list[list[pa.Array]]]:
-    """A file's status and its cells of the given columns, in blocks. Damage voids the whole file."""
+    """A file's status and its cells of the given columns, in blocks. Damage voids the file."""
     records = (csv_records if file_name.endswith(".csv") else sheet_records)(content)
     try:
         header = [column_name(cell) for cell in next(records, [])]
@@ -123,12 +125,12 @@ def sheet_records(content: bytes) -> Iterator[list[str]]:
     """The rows of a workbook's first sheet that have any text, with absent cells as ``''``."""
     with zipfile.ZipFile(io.BytesIO(content)) as package:
         book = _related(package, "", "Type")["officeDocument"]
-        sheets = list(_elements(package, book, "sheet"))
+        sheets = list(_children(package, book, "*/{*}sheets"))
         attributes = {name.rpartition("}")[2]: value for name, value in sheets[0].items()}
         sheet = _related(package, book, "Id")[attributes["id"]]
         strings = _related(package, book, "Type").get("sharedStrings")
-        shared = [_text(item) for item in _elements(package, strings, "si")] if strings else []
-        for row in _elements(package, sheet, "row"):
+        shared = [_text(item) for item in _children(package, strings)] if strings else []
+        for row in _children(package, sheet, "*/{*}sheetData"):
             cells = _row_cells(row, shared)
             if any(cells):
                 yield cells
@@ -146,7 +148,7 @@ def _joined(lines: Iterable[bytes], size: int) -> Iterator[bytes]:
 
 
 def _probe(content: bytes) -> tuple[bool, int] | None:
-    """Whether CSV text ends inside a quoted field, and its finished records. None if it's no CSV."""
+    """Whether the text ends inside a quoted field, and its finished records; None if not CSV."""
     for ends_quoted in (False, True):
         with suppress(*_FORMAT_ERRORS):
             records = sum(1 for _ in csv_records(content + b'"' * ends_quoted))
@@ -162,7 +164,7 @@ def _cells_at(records: list[list[str]], place: int) -> pa.Array:
 def _related(package: zipfile.ZipFile, part: str, by: str) -> dict[str, str]:
     """The parts that a part refers to, by relationship ``Id`` or by the last word of ``Type``."""
     folder, name = posixpath.split(part)
-    links = _elements(package, posixpath.join(folder, "_rels", f"{name}.rels"), "Relationship")
+    links = _children(package, posixpath.join(folder, "_rels", f"{name}.rels"))
     targets = {link.attrib[by].rpartition("/")[2]: link.attrib["Target"] for link in links}
     return {
         label: posixpath.normpath(posixpath.join(folder, target)).lstrip("/")
@@ -170,47 +172,53 @@ def _related(package: zipfile.ZipFile, part: str, by: str) -> dict[str, str]:
     }
 
 
-def _elements(package: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    """Stream the elements of one name, in any namespace, releasing their content as it goes."""
-    suffix = "}" + tag
+def _children(package: zipfile.ZipFile, part: str, path: str = "*") -> Iterator[Element]:
+    """Stream the children of a part's element at ``path``, letting go of each once it is whole."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with package.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element
-                del element[:]
+        while block := stream.read(1 << 16):
+            parser.feed(block)
+            for parent in document.findall(path):
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.findall(f"{path}/*")
 
 
-def _row_cells(row: ElementTree.Element, shared: list[str]) -> list[str]:
+def _row_cells(row: Element, shared: list[str]) -> list[str]:
     namespace = row.tag.removesuffix("row")
+    value = namespace + "v"
     cells: list[str] = []
     for cell in row.findall(namespace + "c"):
-        kind = cell.get("t")
-        text = cell.findtext(namespace + "v", "")
+        kind, text = cell.get("t"), cell.findtext(value, "")
         if kind == "inlineStr":
             text = "".join(map(_text, cell.findall(namespace + "is")))
         elif kind == "s" and text:
             text = shared[int(text)]
         elif kind == "b" and text:
             text = "FALSE" if text == "0" else "TRUE"
-        number = _column_number(cell.get("r", "")) or len(cells) + 1
+        number = _column_number(cell.get("r", "").rstrip("0123456789")) or len(cells) + 1
         cells += [""] * (number - len(cells))
         cells[number - 1] = text
     return cells
 
 
-def _text(item: ElementTree.Element) -> str:
+def _text(item: Element) -> str:
     """The text of a string item, plain or in formatted runs, without phonetic hints."""
     namespace = item.tag[: item.tag.rfind("}") + 1]
-    runs = [item, *item.findall(namespace + "r")]
-    return "".join(run.findtext(namespace + "t", "") for run in runs)
+    text = item.findtext(namespace + "t", "")
+    for run in item.findall(namespace + "r"):
+        text += run.findtext(namespace + "t", "")
+    return text
 
 
-def _column_number(reference: str) -> int:
-    """The column of a cell reference, counted from 1: ``AB7`` gives 28, no reference gives 0."""
-    letters = reference.rstrip("0123456789")
+def _column_number(letters: str) -> int:
+    """A sheet column counted from 1: ``AB`` gives 28, and no letters give 0."""
     if len(letters) > 3:
-        raise ValueError(f"Not a cell reference: {reference}")
+        raise ValueError(f"Not a column: {letters}")
     number = 0
     for letter in letters:
-        number = number * 26 + int(letter, 36) - 9
+        number = number * 26 + ord(letter) % 32
     return number

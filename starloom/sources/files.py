@@ -7,7 +7,7 @@ So files travel as rows of ``file_name`` and ``file_bytes``, and each task decod
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -59,9 +59,9 @@ class Scan:
     labels: Sequence[str]
     columns: Sequence[str]
 
-    def materialized(self) -> Scan:
+    def computed_once(self, keep: Callable[[DataFrame], DataFrame] = materialize) -> Scan:
         """The same scan, decoded once for any number of readers."""
-        return replace(self, decoded=materialize(self.decoded))
+        return replace(self, decoded=keep(self.decoded))
 
     def rows(self) -> DataFrame:
         """Every data row, with ``row_no`` counting from 1 in its file. Empty cells are null."""

@@ -37,6 +37,7 @@ class Warehouse:
         self.location = str(location).rstrip("/")
         self._files = FileSystem(spark, self.location)
         self._definitions: dict[str, Table] = {}
+        self._own_snapshots: dict[str, list[str]] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -92,6 +93,7 @@ class Warehouse:
         folder = f"{self.location}/{table.name}/v{number:06d}"
         _writer(table, rows).parquet(folder)
         self._files.write_text(f"{folder}/{_COMPLETE}", "")
+        self._own_snapshots.setdefault(table.name, []).append(folder)
 
     def replace_partitions(self, table: Table, rows: DataFrame, also: Iterable[int] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and leave the others untouched.
@@ -133,6 +135,16 @@ class Warehouse:
         for table in self.tables():
             self.read(table).createOrReplaceTempView(table.name)
 
+    def prune(self, table: Table) -> None:
+        """Remove the snapshots that this object wrote itself, but for the latest two.
+
+        This keeps a long-running job from piling up copies. The snapshot before the latest stays
+        for readers that are still on it, and those of other runs are never touched.
+        """
+        written = self._own_snapshots.get(table.name, [])
+        while len(written) > 2:
+            self._files.remove_folder(written.pop(0))
+
     def superseded_snapshots(self) -> list[str]:
         """Folders that no new reader will open. Removing them is left to a retention policy."""
         superseded = []

@@ -67,13 +67,15 @@ LATEST_FIXES = Table(
 )
 
 
-def ingest_files(warehouse: Warehouse, files: DataFrame, every: str | None = None) -> StreamingQuery:
+def ingest_files(
+    warehouse: Warehouse, files: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Append the complete rows of each delivered file to its feed's table, and list the rejects."""
     warehouse.ensure(*STREAMED_ROWS.values(), *STREAMED_REJECTS.values())
 
     def store(delivered: DataFrame, portion: int) -> None:
         def store_feed(feed: str) -> None:
-            scan = scan_feed(delivered, feed).materialized()
+            scan = scan_feed(delivered, feed).computed_once(checkpoint)
             _append_once(warehouse, STREAMED_ROWS[feed], scan.complete_rows(), portion)
             _append_once(warehouse, STREAMED_REJECTS[feed], scan.rejected_files(), portion)
 
@@ -99,6 +101,7 @@ def total_costs(warehouse: Warehouse, raw: DataFrame, every: str | None = None)
 
     def store(all_totals: DataFrame, _: int) -> None:
         warehouse.replace(COST_TOTALS, all_totals)
+        warehouse.prune(COST_TOTALS)
 
     return start(warehouse, "total_costs", totals, store, "complete", every)
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.filesystem import FileSystem
 from starloom.operators.joins import unmatched_rows
-from starloom.session import scratch_folder
+from starloom.session import estimated_bytes, scratch_folder
 from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
 
 StreamJob = Callable[[Warehouse, DataFrame], StreamingQuery]
 
+_STARTING = threading.RLock()
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -41,26 +45,22 @@ def start(
     ``store`` must be idempotent. No job here drops late rows, so state never expires. It is kept
     in RocksDB and not on the heap, unless the session chooses a state store itself.
     """
-    conf = stream.sparkSession.conf
     writer = (
         stream.writeStream.foreachBatch(store)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.location}/_streams/{name}")
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    if conf.get(_STATE_STORE, None):
+    spark = stream.sparkSession
+    with _setting(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKS_DB)):
         return writer.start()
-    conf.set(_STATE_STORE, _ROCKS_DB)
-    try:
-        return writer.start()
-    finally:
-        conf.unset(_STATE_STORE)
 
 
 def upsert(warehouse: Warehouse, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     """Replace the stored rows of every key that occurs in ``rows``, which are read twice."""
     untouched = unmatched_rows(warehouse.read(table), rows, key)
     warehouse.replace(table, untouched.unionByName(rows))
+    warehouse.prune(table)
 
 
 def replay(
@@ -69,9 +69,12 @@ def replay(
     """Feed stored rows through a streaming job, to backfill its tables or rehearse its recovery.
 
     All the rows are dealt at random into portions. The job stops after each portion and resumes
-    from its saved progress for the next.
+    from its saved progress for the next. Spark never merges the partitions of a stream's state, so
+    a small table gets no more of them than it has megabytes or the cluster has cores.
     """
     spark = warehouse.spark
+    useful = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) >> 20)
+    partitions = min(int(spark.conf.get(_PARTITIONS)), useful)
     folder = scratch_folder(spark, "replay")
     files, waiting, inbox = FileSystem(spark, folder), f"{folder}/waiting", f"{folder}/inbox"
     dealt = rows.withColumn("portion", F.floor(F.rand(seed=0) * portions))
@@ -80,4 +83,21 @@ def replay(
     for portion in (f"portion={number}" for number in range(portions)):
         if files.exists(f"{waiting}/{portion}"):
             files.rename(f"{waiting}/{portion}", f"{inbox}/{portion}")
-        job(warehouse, read_inbox(spark, inbox, table)).awaitTermination()
+        with _setting(spark, _PARTITIONS, str(partitions)):
+            query = job(warehouse, read_inbox(spark, inbox, table))
+        query.awaitTermination()
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting while a query starts. The query keeps a copy of the settings it saw."""
+    with _STARTING:
+        before = spark.conf.get(name, None)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)

@@ -81,7 +81,7 @@ def arrow_table(table: Table, rows: Iterable[Mapping | Sequence]) -> pa.Table:
 
 
 def frame(spark: SparkSession, table: Table | str, rows: Iterable[Mapping | Sequence]) -> DataFrame:
-    """Rows, as mappings or tuples, with the columns of a table or of a text like ``a int, b date``."""
+    """Mappings or tuples as rows of a table, or of columns written like ``a int, b date``."""
     if isinstance(table, str):
         table = Table("rows", dict(column.split() for column in table.split(",")))
     return spark.createDataFrame(arrow_table(table, rows))
@@ -89,7 +89,7 @@ def frame(spark: SparkSession, table: Table | str, rows: Iterable[Mapping | Sequ
 
 def grid(columns: Sequence[str], rows: Iterable[Mapping]) -> list[list]:
     """A header in the publishers' style, followed by the rows' cells."""
-    header = [name.replace("stand_alone", "stand-alone").replace("_", " ").title() for name in columns]
+    header = [name.replace("d_alone", "d-alone").replace("_", " ").title() for name in columns]
     return [header, *([row.get(name) for name in columns] for row in rows)]
 
 
@@ -103,11 +103,11 @@ def xlsx_bytes(records: Iterable[Sequence], shared: bool = True) -> bytes:
     """A workbook of text cells, shared or inline. Cells that are None are left out."""
     strings: dict[str, int] = {}
 
-    def cell(reference: str, value: object) -> str:
+    def cell(place: str, value: object) -> str:
         text = f'<t xml:space="preserve">{escape(str(value), {chr(13): "&#13;"})}</t>'
         if shared:
-            return f'<c r="{reference}" t="s"><v>{strings.setdefault(text, len(strings))}</v></c>'
-        return f'<c r="{reference}" t="inlineStr"><is>{text}</is></c>'
+            return f'<c r="{place}" t="s"><v>{strings.setdefault(text, len(strings))}</v></c>'
+        return f'<c r="{place}" t="inlineStr"><is>{text}</is></c>'
 
     rows = []
     for number, record in enumerate(records, 1):
@@ -136,7 +136,9 @@ def workbook(rows_xml: str, strings_xml: str = "", sheet_target: str = "sheets/b
         '<sheet name="Figures" sheetId="7" r:id="rId2"/>'
         '<sheet name="About" sheetId="1" r:id="rId1"/></sheets></workbook>',
         "xl/_rels/workbook.xml.rels": links(
-            ("worksheet", "sheets/a.xml"), ("worksheet", sheet_target), ("sharedStrings", "text.xml")
+            ("worksheet", "sheets/a.xml"),
+            ("worksheet", sheet_target),
+            ("sharedStrings", "text.xml"),
         ),
         "xl/sheets/a.xml": sheet('<row r="1"><c r="A1"><v>1</v></c></row>'),
         "xl/sheets/b.xml": sheet(rows_xml),

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime
 import random
+from collections.abc import Callable
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,17 +18,20 @@ from starloom.sources.tables import Table
 from tests.builders import OPEN_END, arrow_table, csv_bytes, estimate, grid, report, xlsx_bytes
 
 BLANKS = [None, "", "NA", "N/A", "NULL", "NaN"]
-NOT_NUMBERS = ["(5)", "450d", "$-", " ", "1e999", "Infinity", "12\n", "\t7", "١٢", "0x10", "1 2", "."]
+NOT_NUMBERS = ["(5)", "450d", "$-", " ", ".", "1 2"]
+NOT_NUMBERS += ["1e999", "Infinity", "12\n", "\t7", "١٢", "0x10"]
 NOT_DATES = ["02/30/2020", "13/1/2020", "2020-7-1", "7/1/20", " 7/1/2020", "1/1/0000", "7/1/2020\n"]
 NAMES = ["MERCY", "Mercy", "MERCY ", "CLÍNICA", "CLÍNICA", 'O"NEIL,\nEAST', "LONG" * 70]
-PLACES = [("AL", "A_B", "C"), ("AL", "A", "B_C"), ("al", "A", "C"), ("GA", "A", "C"), ("#", "*", "C")]
+STORED_PLACES = [("AL", "A_B", "C"), ("AL", "A", "B_C"), ("al", "A", "C"), ("GA", "A", "C")]
+PLACES = [*STORED_PLACES, ("#", "*", "C")]
 TITLES = ["Nurses", "nurses", "Clerks", "\U0001f9ea" * 200, "T" * 256]
 
 
 def write_odd_tables(folder: Path, seed: int = 0, size: int = 1) -> None:
     """Write every table as ``<name>.parquet``. A ``size`` of 0 leaves them all empty."""
     for table, rows in _OddRows(seed, size).tables():
-        pq.write_table(arrow_table(table, rows), folder / f"{table.name}.parquet", row_group_size=64)
+        path = folder / f"{table.name}.parquet"
+        pq.write_table(arrow_table(table, rows), path, row_group_size=64)
 
 
 class _OddRows:
@@ -38,14 +42,15 @@ class _OddRows:
     def tables(self) -> list[tuple[Table, list]]:
         ids, pick = self.ids, self.pick
         fixes = [(i, self.moment(), *self.occupation(), self.code()) for i in ids(120)]
+        occupations = self.versions(90, lambda: (*self.occupation(), self.code()))
         return [
             (schema.COST_REPORTS, self.reports(500)),
             (schema.WAGE_ROWS, self.estimates(400)),
             (schema.LANDING_FILES, self.files() if self.size else []),
             (schema.OCCUPATION_FIXES, fixes + fixes[::4]),
-            (schema.HOSPITAL_INFO, [(i, self.provider(), pick(NAMES), *self.period()) for i in ids(50)]),
-            (schema.GEOGRAPHIC_INFO, [(i, *pick(PLACES[:4]), pick("RU"), *self.period()) for i in ids(9)]),
-            (schema.OCCUPATIONAL_INFO, [(i, *self.occupation(), self.code(), *self.period()) for i in ids(90)]),
+            (schema.HOSPITAL_INFO, self.versions(50, lambda: (self.provider(), pick(NAMES)))),
+            (schema.GEOGRAPHIC_INFO, self.versions(9, lambda: (*pick(STORED_PLACES), pick("RU")))),
+            (schema.OCCUPATIONAL_INFO, occupations),
             (schema.DATE_DIMENSION, [(i, *self.calendar()) for i in ids(20)]),
             (schema.COST_STAGING, [self.staged_report(seq) for seq in self.positions(150)]),
             (schema.WAGE_STAGING, [self.staged_estimate(seq) for seq in self.positions(150)]),
@@ -63,7 +68,8 @@ class _OddRows:
         return self.pick([7, self.random.randrange(30), self.random.randrange(30) + 10**17])
 
     def day(self) -> datetime.date:
-        return datetime.date(self.random.randint(2017, 2022), self.pick([1, 12]), self.pick([1, 31]))
+        year = self.random.randint(2017, 2022)
+        return datetime.date(year, self.pick([1, 12]), self.pick([1, 31]))
 
     def moment(self) -> datetime.datetime:
         return datetime.datetime(2019, 12, self.random.randint(25, 31), self.pick([0, 23]))
@@ -75,6 +81,9 @@ class _OddRows:
     def period(self) -> tuple:
         return self.day(), self.pick([OPEN_END, self.day()]), self.random.random() < 0.6
 
+    def versions(self, count: int, cells: Callable[[], tuple]) -> list[tuple]:
+        return [(row_id, *cells(), *self.period()) for row_id in self.ids(count)]
+
     def occupation(self) -> tuple:
         cells = [[0, 62], TITLES[:3], ["North"], ["AL", "GA", "al"]]
         return tuple(self.pick([*options, *options, None]) for options in cells)
@@ -83,7 +92,8 @@ class _OddRows:
         return self.pick(["00-0000", "29-1141", "99-9999", None])
 
     def measures(self, count: int) -> list[float | None]:
-        return [self.pick([None, 0.0, -5.0, 5.0, *self.random.sample(range(900), 4)]) for _ in range(count)]
+        special = [None, 0.0, -5.0, 5.0]
+        return [self.pick(special + self.random.sample(range(900), 4)) for _ in range(count)]
 
     def staged_report(self, seq: int) -> tuple:
         names = (self.provider(), self.pick(NAMES), *self.pick(PLACES))
@@ -153,10 +163,10 @@ class _OddRows:
         return rows
 
     def files(self) -> list[tuple]:
-        files = []
+        files, spellings = [], ["{}", "{}", "0{}", "{}T"]
         for number, year in enumerate([2023, 2020, 2021, 2020, 2023, 2020]):
             costs = [
-                row | {"provider_ccn": self.pick(["{}", "{}", "0{}", "{}T"]).format(row["provider_ccn"])}
+                row | {"provider_ccn": self.pick(spellings).format(row["provider_ccn"])}
                 for row in self.reports(40)
             ]
             for feed, rows in {"cost": costs, "wage": self.estimates(40)}.items():

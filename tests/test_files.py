@@ -83,7 +83,8 @@ def test_every_kind_of_workbook_cell(target):
         "<rPh><t>hint</t></rPh></si>"
     )
     rows = (
-        '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="AB1" t="inlineStr"><is><t>B</t></is></c></row>'
+        '<row r="1"><c r="A1" t="s"><v>0</v></c>'
+        '<c r="AB1" t="inlineStr"><is><t>B</t></is></c></row>'
         '<row r="2"><c r="A2" t="s"><v>1</v></c><c r="AB2"><v>1.50E+3</v></c></row>'
         '<row r="3"><c r="A3" s="1"/></row>'
         '<row r="9"><c r="AA9"/><c t="str"><f>A1</f><v>formula</v></c></row>'
@@ -99,7 +100,8 @@ def test_a_folder_is_read_past_its_bad_files(spark, tmp_path):
     (tmp_path / "two.xlsx").write_bytes(xlsx_bytes(["ba", "45"]))
     (tmp_path / "bad.xlsx").write_bytes(b"no workbook")
     scan = scan_folder(spark, tmp_path, ["a", "b"])
-    assert rows_of(scan.complete_rows()) == [("one 100%.csv", 1, "1", "2"), ("two.xlsx", 1, "5", "4")]
+    expected = [("one 100%.csv", 1, "1", "2"), ("two.xlsx", 1, "5", "4")]
+    assert rows_of(scan.complete_rows()) == expected
     assert rows_of(scan.rejected_files()) == [("bad.xlsx", "unreadable")]
 
 
@@ -126,11 +128,11 @@ def test_a_large_csv_file_reads_the_same_in_parts(spark, settings, tmp_path):
     }
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
-    whole = scan_folder(spark, tmp_path, ["a", "b"]).materialized()
+    whole = scan_folder(spark, tmp_path, ["a", "b"]).computed_once()
 
     settings({"spark.sql.files.maxPartitionBytes": "9000"})
     parts = read_files(spark, tmp_path, part_bytes=40)
-    split = scan_files(parts, ["a", "b"]).materialized()
+    split = scan_files(parts, ["a", "b"]).computed_once()
     assert parts.filter("file_name LIKE 'sound%'").count() > 20
     assert rows_of(split.rows()) == rows_of(whole.rows())
     assert rows_of(split.statuses()) == rows_of(whole.statuses())

@@ -49,8 +49,10 @@ def test_two_years_through_the_command_line(spark, warehouse, first_delivery, tm
     def run(*arguments):
         main(["--warehouse", warehouse.location, *map(str, arguments)])
 
-    paths = [f"--{feed}={path}" for feed, path in first_delivery.items()]
-    run("load", "--year", 2020, "--date", "2021-03-01", *paths)
+    def flags(paths):
+        return [f"--{feed}={path}" for feed, path in paths.items()]
+
+    run("load", "--year", 2020, "--date", "2021-03-01", *flags(first_delivery))
     assert rows_of(warehouse.read(REJECTED_FILES["cost"])) == [("c.csv", "missing_column", 2020)]
     assert rows_of(warehouse.read(MALFORMED_ROWS["cost"]), "file_name", "row_no", "reason") == [
         ("b.csv", 2, "bad_provider"),
@@ -59,7 +61,9 @@ def test_two_years_through_the_command_line(spark, warehouse, first_delivery, tm
     assert rows_of(warehouse.read(MALFORMED_ROWS["wage"]), "cell_text") == [("31-33",)]
 
     later = deliver(tmp_path / "2021", [report(0, 2021, hospital_name="MERCY II")], [])
-    run("load", "--year", 2021, "--date", "2022-03-01", "--cost", later["cost"])
+    run("load", "--year", 2021, "--date", "2022-03-01", "--audit", *flags(later))
+    audit = warehouse.read(dimensions.LOAD_AUDIT)
+    assert ("changed", "MERCY") in rows_of(audit, "outcome", "old_value")
     first, second = datetime.date(2021, 3, 1), datetime.date(2022, 3, 1)
     assert rows_of(warehouse.read(schema.HOSPITAL_INFO)) == [
         (1, 2, "LAKESIDE", first, OPEN_END, True),
@@ -93,6 +97,7 @@ def test_a_trial_load_takes_only_the_first_rows(spark, warehouse, first_delivery
     changes = loads.load_files(spark, files, 2020, new_year(2020), warehouse.location, head=1)
     assert rows_of(changes["hospital"].new_rows, "hospital_name") == [("LAKESIDE",)]
     assert warehouse.read(schema.COST_FACTS).count() == 1
+    assert loads.finished_batches(warehouse) == {}
 
 
 def test_extracting_again_replaces_rows_and_rejects(spark, warehouse, first_delivery):
@@ -159,7 +164,8 @@ def test_a_replay_leaves_the_audit_of_the_real_load(spark, warehouse):
     raw = frame(spark, schema.COST_REPORTS, [report(1)]), frame(spark, schema.WAGE_ROWS, [])
     feeds = dimensions.dimension_feeds(*raw)
     for _ in range(2):
-        dimensions.record_audit(warehouse, dimensions.load_all_dimensions(warehouse, feeds).values())
+        merges = dimensions.load_all_dimensions(warehouse, feeds)
+        dimensions.record_audit(warehouse, merges.values())
     audit = rows_of(warehouse.read(dimensions.LOAD_AUDIT), "dimension_name", "outcome", "new_id")
     assert audit == [(name, "new", 1) for name in ("date", "geography", "hospital")]
 
@@ -167,7 +173,8 @@ def test_a_replay_leaves_the_audit_of_the_real_load(spark, warehouse):
 def test_appending_members_rewrites_no_stored_file(spark, warehouse):
     stored = (7, 1, "MERCY", new_year(2016), OPEN_END, True)
     before = warehouse.save(schema.HOSPITAL_INFO, frame(spark, schema.HOSPITAL_INFO, [stored]))
-    rows = frame(spark, "hospital_name string, provider_ccn bigint, seq int", [("B", 3, 2), ("A", 2, 1)])
+    columns = "hospital_name string, provider_ccn bigint, seq int"
+    rows = frame(spark, columns, [("B", 3, 2), ("A", 2, 1)])
     dimensions.append_members(warehouse, schema.HOSPITAL, rows, "seq", new_year(2020))
     after = warehouse.read(schema.HOSPITAL_INFO)
     assert set(before.inputFiles()) < set(after.inputFiles())

@@ -72,7 +72,8 @@ def star(spark, reports, estimates):
     tables = {}
     for dimension, table in schema.DIMENSION_TABLES.items():
         rows = estimates if dimension is schema.OCCUPATION else reports
-        tables[table.name] = checkpoint(merge_batches(dimension, frame(spark, table, []), rows).after)
+        result = merge_batches(dimension, frame(spark, table, []), rows)
+        tables[table.name] = checkpoint(result.after)
     return Frames(tables)
 
 
@@ -160,7 +161,7 @@ def test_coarse_rules_share_reports_among_namesakes_and_places(reports, star):
     ]
 
 
-def test_a_survey_year_without_dates_is_lost_or_unresolved(estimates, star):
+def test_a_wage_year_without_dates_is_lost_or_unresolved(estimates, star):
     staged = wages.wage_staging(estimates)
     assert rows_of(WAGE_FACT.coarse(staged, star), "date_id") == [(3,)] * 5
     later = staged.replace(2020, 2023, "batch_year")
@@ -169,7 +170,8 @@ def test_a_survey_year_without_dates_is_lost_or_unresolved(estimates, star):
 
 
 def test_a_fix_closes_its_own_occupation_and_no_other_of_its_industry(spark, star):
-    fix = (1, datetime.datetime(2022, 6, 1, 23, 59), 0, "All Occupations", "Alabama", "AL", "99-9999")
+    entered_at = datetime.datetime(2022, 6, 1, 23, 59)
+    fix = (1, entered_at, 0, "All Occupations", "Alabama", "AL", "99-9999")
     fixes = frame(spark, schema.OCCUPATION_FIXES, [fix, fix])
     result = merge_fixes(star.read(schema.OCCUPATIONAL_INFO), fixes)
     assert rows_of(result.log, "outcome", "old_id", "new_id") == [("changed", 1, 6)]
@@ -200,9 +202,12 @@ def test_wage_predictions_ignore_the_latest_figures(spark):
         titles = ["Nurses", " NURSES", "Clerks", "Unseen", "*"]
         latest = [estimate(n, 2021, occ_title=t, a_mean=latest_wage) for n, t in enumerate(titles)]
         rows = wages.typed_estimates(raw_estimates(spark, earlier + latest), ["a_mean"])
-        return [wage for _, wage in rows_of(models.predict_latest_wages(rows), "src_seq", "predicted_wage")]
+        return [wage for *_, wage in rows_of(models.predict_latest_wages(rows))]
 
-    earlier = [estimate(8, occ_title="Nurses", a_mean="80"), estimate(9, occ_title="Clerks", a_mean="20")]
+    earlier = [
+        estimate(8, occ_title="Nurses", a_mean="80"),
+        estimate(9, occ_title="Clerks", a_mean="20"),
+    ]
     nurse, same_nurse, clerk, unseen, untitled = first = predicted(earlier, "1e9")
     assert nurse == same_nurse > unseen == untitled > clerk > 0
     assert all(map(math.isclose, first, predicted(earlier, "*")))

@@ -19,9 +19,9 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 
 def skewed_rows(count=600):
     """Rows of (key, position, value) in which one key holds half, and positions are sparse."""
-    rng = random.Random(1)
+    rng, keys = random.Random(1), ["hot"] * 6 + [None, *"abcde"]
     return [
-        (rng.choice(["hot", rng.choice([None, *"abcde"])]), position, rng.choice([None, rng.random()]))
+        (rng.choice(keys), position, rng.choice([None, rng.random()]))
         for position in rng.sample(range(-(2**61), 2**61), count)
     ]
 
@@ -40,7 +40,8 @@ def skewed(spark):
 
 def test_conform_matches_by_name_and_fills_defaults(spark):
     rows = frame(spark, "b string, a int, extra int", [("x", 1, 9)])
-    result = columns.conform(rows, {"a": "bigint", "b": "string", "c": "int"}, {"a": "5", "c": "-1"})
+    types = {"a": "bigint", "b": "string", "c": "int"}
+    result = columns.conform(rows, types, defaults={"a": "5", "c": "-1"})
     assert result.dtypes == [("a", "bigint"), ("b", "string"), ("c", "int")]
     assert rows_of(result) == [(1, "x", -1)]
     with pytest.raises(ValueError, match="no default for: c"):
@@ -49,13 +50,14 @@ def test_conform_matches_by_name_and_fills_defaults(spark):
 
 def test_differing_columns_treats_null_as_a_value(spark):
     rows = frame(spark, "a int, a0 int, b int, b0 int", [(None, None, 1, 1), (1, None, 1, 2)])
-    assert rows_of(rows.select(columns.differing_columns({"a": "a0", "b": "b0"}))) == [("",), ("a,b",)]
+    differing = columns.differing_columns({"a": "a0", "b": "b0"})
+    assert rows_of(rows.select(differing)) == [("",), ("a,b",)]
 
 
 def test_first_and_last_per_key(skewed):
     groups = by_key(skewed_rows()).values()
-    assert rows_of(dedup.first_per_key(skewed, ["key"], "position")) == in_order(g[0] for g in groups)
-    assert rows_of(dedup.last_per_key(skewed, ["key"], "position")) == in_order(g[-1] for g in groups)
+    for pick, place in [(dedup.first_per_key, 0), (dedup.last_per_key, -1)]:
+        assert rows_of(pick(skewed, ["key"], "position")) == in_order(g[place] for g in groups)
 
 
 def test_repeats_point_at_the_first_row(skewed):
@@ -85,7 +87,8 @@ def test_numbers_restart_in_each_group(skewed):
 
 def test_stored_rows_are_numbered_without_gaps(spark, skewed, tmp_path):
     skewed.repartition(3).write.partitionBy("key").parquet(str(tmp_path / "rows"))
-    numbered = ordering.number_stored_rows(spark.read.parquet(str(tmp_path / "rows")), "n", after=10)
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    numbered = ordering.number_stored_rows(stored, "n", after=10)
     assert rows_of(numbered, "n") == [(n,) for n in range(11, 611)]
     assert rows_of(numbered, *skewed.columns) == rows_of(skewed)
 
@@ -93,7 +96,8 @@ def test_stored_rows_are_numbered_without_gaps(spark, skewed, tmp_path):
 @pytest.mark.parametrize("threshold", ["1000", "5"])
 def test_top_rows_below_and_above_the_group_limit_threshold(skewed, settings, threshold):
     settings({"spark.sql.optimizer.windowGroupLimitThreshold": threshold})
-    expected = [(n, *row) for g in by_key(skewed_rows()).values() for n, row in enumerate(g[:55], 1)]
+    groups = by_key(skewed_rows()).values()
+    expected = [(n, *row) for group in groups for n, row in enumerate(group[:55], 1)]
     assert rows_of(ordering.top_rows(skewed, "n", ["key"], ["position"], 55)) == in_order(expected)
 
 
@@ -164,12 +168,14 @@ def test_components_of_a_long_chain_a_crowd_and_loners(spark):
     rows = [(node, index + step) for index, node in enumerate(chain) for step in (0, 1)]
     rows += [(node, None) for node in crowd * 2] + [(node, 5_000 + node) for node in loners]
     groups = [chain, crowd, *([node] for node in loners)]
-    result = link_by_shared_values(frame(spark, "node int, site int", rows), "node", ["site"], "root")
+    sightings = frame(spark, "node int, site int", rows)
+    result = link_by_shared_values(sightings, "node", ["site"], "root")
     assert rows_of(result) == sorted((node, min(group)) for group in groups for node in group)
 
 
 def test_year_before_never_reaches_further_back(spark):
-    rows = frame(spark, "k int, y int, v int", [(1, 2018, 1), (1, 2019, 2), (1, 2021, 4), (2, 2020, 8)])
+    figures = [(1, 2018, 1), (1, 2019, 2), (1, 2021, 4), (2, 2020, 8)]
+    rows = frame(spark, "k int, y int, v int", figures)
     result = rows.select("y", year_before("v", ["k"], "y"))
     assert rows_of(result) == [(2018, None), (2019, 1), (2020, None), (2021, None)]
 
@@ -180,5 +186,6 @@ def test_additive_model_recovers_its_terms(spark):
     training = frame(spark, "a int, b int, year int, y double", rows)
     model = fit_additive_model(training, "y", ["a", "b"], "year", sweeps=1, shrinkage=0)
     asked = frame(spark, "a int, b int, year int", [(None, 1, 2024), (99, 0, 2020)])
-    assert_same_rows(rows_of(model.predict(asked, "y")), [(None, 1, 2024, 12.0), (99, 0, 2020, 1.0)])
+    expected = [(None, 1, 2024, 12.0), (99, 0, 2020, 1.0)]
+    assert_same_rows(rows_of(model.predict(asked, "y")), expected)
     assert fit_additive_model(training.filter("false"), "y", ["a"], "year") is None

@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from starloom.operators import history
 from starloom.operators.scd import Dimension, ScdType, merge
@@ -46,11 +47,12 @@ def row_by_row(scd_type, stored, incoming):
     return in_order(map(tuple, rows)), in_order(log)
 
 
-def merged(spark, scd_type, stored, incoming):
+def merged(spark, scd_type, stored, incoming, load_date=None):
     table = frame(spark, STORED, stored)
     if scd_type is not ScdType.VERSIONED:
         table = table.select("id", "key", "a", "b")
-    return merge(replace(THING, scd_type=scd_type), table, frame(spark, INCOMING, incoming), "seq")
+    dimension, rows = replace(THING, scd_type=scd_type), frame(spark, INCOMING, incoming)
+    return merge(dimension, table, rows, "seq", load_date or F.col("load_date"))
 
 
 def yearly(sequences):
@@ -92,19 +94,24 @@ def test_unversioned_types_keep_one_row_and_id_per_key(spark, scd_type, letters)
 
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("scd_type", ScdType)
-def test_one_pass_equals_load_by_load_on_damaged_histories(spark, scd_type):
+@pytest.mark.parametrize("load_date", [None, new_year(2020)], ids=["many loads", "one load"])
+def test_one_pass_equals_load_by_load_on_damaged_histories(spark, scd_type, load_date):
     rng = random.Random(4)
 
     def values():
-        return rng.choice([None, *range(250)]), rng.choice([None, "A", "a"]), rng.choice([0, 0, None])
+        return map(rng.choice, ([None, *range(250)], [None, "A", "a"], [0, 0, None]))
 
     stored = [
         (row_id, *values(), new_year(2015), OPEN_END, rng.random() < 0.7)
         for row_id in rng.sample(range(1, 10**6), 350)
     ]
-    incoming = [(seq, *values(), new_year(rng.randint(2020, 2026))) for seq in range(1_500)]
-    result = merged(spark, scd_type, stored, incoming)
-    assert (rows_of(result.after), rows_of(result.log, *LOG)) == row_by_row(scd_type, stored, incoming)
+    incoming = [
+        (seq, *values(), load_date or new_year(rng.randint(2020, 2026))) for seq in range(1_500)
+    ]
+    result = merged(spark, scd_type, stored, incoming, load_date)
+    table, log = row_by_row(scd_type, stored, incoming)
+    assert rows_of(result.after) == table
+    assert rows_of(result.log, *LOG) == log
 
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
@@ -115,7 +122,8 @@ def test_one_pass_equals_load_by_load_on_damaged_histories(spark, scd_type):
 def test_replaying_the_last_load_changes_nothing(spark, scd_type, mentions):
     last_load = [(100 + n, key, a, 0, new_year(2023)) for n, (key, a) in enumerate(mentions)]
     first = merged(spark, scd_type, [], SEQUENCES + last_load)
-    again = merge(first.dimension, first.after, frame(spark, INCOMING, last_load), "seq")
+    replayed = frame(spark, INCOMING, last_load)
+    again = merge(first.dimension, first.after, replayed, "seq", new_year(2023))
     assert rows_of(again.after) == rows_of(first.after)
     assert again.log.filter("outcome != 'unchanged'").isEmpty()
 

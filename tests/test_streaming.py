@@ -31,7 +31,8 @@ def feed(spark, warehouse, tmp_path, monkeypatch):
         pq.write_table(arrow_table(table, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
         stream = runtime.read_inbox(spark, inbox, table)
         if crash:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+            fails = pytest.raises(StreamingQueryException, match="made-up crash")
+            with monkeypatch.context() as patch, fails:
                 patch.setattr(jobs, "start", start_and_crash)
                 job(warehouse, stream).awaitTermination()
         job(warehouse, stream).awaitTermination()
@@ -93,7 +94,8 @@ def test_files_are_ingested_once_and_rejects_are_recorded(warehouse, feed):
     run = partial(feed, jobs.ingest_files, schema.LANDING_FILES)
     run([("new.csv", "cost", 2021, content)])
     run([("late.csv", "cost", 2020, content), ("wrong.csv", "wage", 2020, content)], crash=True)
-    stored = rows_of(warehouse.read(jobs.STREAMED_ROWS["cost"]), "file_name", "row_no", "batch_year")
+    rows = warehouse.read(jobs.STREAMED_ROWS["cost"])
+    stored = rows_of(rows, "file_name", "row_no", "batch_year")
     assert stored == [("late.csv", 2, 2020), ("new.csv", 2, 2021)]
     rejects = rows_of(warehouse.read(jobs.STREAMED_REJECTS["wage"]), "file_name", "status")
     assert rejects == [("wrong.csv", "missing_column")]

@@ -83,7 +83,18 @@ def test_earlier_snapshots_stay_readable_and_are_listed(spark, warehouse):
     first = warehouse.save(KEPT, years(spark, 1))
     warehouse.replace(KEPT, years(spark, 2))
     assert rows_of(first) == [(1, "x")]
-    assert [Path(folder).name for folder in warehouse.superseded_snapshots()] == ["v000000", "v000001"]
+    superseded = [Path(folder).name for folder in warehouse.superseded_snapshots()]
+    assert superseded == ["v000000", "v000001"]
+
+
+def test_pruning_removes_only_old_snapshots_of_its_own(spark, warehouse):
+    warehouse.save(KEPT, years(spark, 1))
+    later_run = Warehouse(spark, warehouse.location)
+    for year in (2, 3, 4):
+        later_run.replace(KEPT, years(spark, year))
+        later_run.prune(KEPT)
+    left = sorted(folder.name for folder in Path(warehouse.location).glob("kept/v*"))
+    assert left == ["v000000", "v000001", "v000003", "v000004"]
 
 
 def test_tables_can_be_queried_in_sql(spark, warehouse):
@@ -109,17 +120,18 @@ def test_a_failure_is_raised_after_the_other_steps_have_ended(spark):
     assert counts == [9]
 
 
-def test_publishing_replaces_the_table_and_loses_nothing(spark):
+def test_publishing_replaces_the_table_and_loses_nothing(spark, warehouse):
     rows = [
         (2**63 - 1, " Clínica\n\U0001f9ea " * 9_000, 0.1 + 0.2, OPEN_END, True),
         (-(2**62), "", 1e-300, datetime.date(2020, 2, 29), False),
         (5, None, None, None, None),
     ]
-    table = frame(spark, "id bigint, name string, amount double, day date, flag boolean", rows)
-    database = Database.embedded(spark)
-    for content in (table, table.filter("id = 5"), table.filter("false")):
-        database.publish("things", content)
-        assert rows_of(database.read(spark, "things", "id")) == rows_of(content)
+    things = frame(spark, "id bigint, name string, amount double, day date, flag boolean", rows)
+    database, table = Database.embedded(spark), Table.like("things", things)
+    for content in (things, things.filter("id = 5"), things.filter("false")):
+        database.replace(table, content)
+        warehouse.copy_from(database, table)
+        assert rows_of(warehouse.read(table)) == rows_of(content)
 
 
 def test_rows_doubled_by_a_repeated_task_are_published_again(spark, monkeypatch):
@@ -132,9 +144,9 @@ def test_rows_doubled_by_a_repeated_task_are_published_again(spark, monkeypatch)
             write(writer, url, name, "append", properties)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
-    database = Database.embedded(spark)
-    database.publish("things", spark.range(3))
-    assert rows_of(database.read(spark, "things", "id")) == [(0,), (1,), (2,)]
+    database, table = Database.embedded(spark), Table("things", {"id": "bigint"})
+    database.replace(table, spark.range(3))
+    assert rows_of(database.read(table)) == [(0,), (1,), (2,)]
 
 
 def test_database_settings_are_read_and_never_shown(spark, settings):
