@@ -44,7 +44,7 @@ def batch_summary(result: Merge) -> DataFrame:
         F.count("new_id").alias("added"),
         F.sum("closed_rows").alias("closed"),
     )
-    so_far = Window.orderBy("batch_year")
+    so_far = Window.orderBy("batch_year")  # One row per batch is left by now.
     added, closed = F.sum("added").over(so_far), F.sum("closed").over(so_far)
     return batches.select(
         F.lit(dimension.name).alias("dimension_name"),

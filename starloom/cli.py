@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import datetime
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -18,7 +19,7 @@ from starloom.session import build_session
 from starloom.sources.database import Database
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming import jobs
-from starloom.streaming.runtime import read_inbox
+from starloom.streaming.runtime import read_deliveries, read_inbox
 
 _TABLES = {table.name: table for table in schema.STAR_TABLES}
 _DIMENSIONS = {dimension.name: dimension for dimension in schema.VERSIONED_DIMENSIONS}
@@ -35,17 +36,20 @@ _REPORTS = {
     "wage-trend": kpis.wage_trend,
     "latest-reports": providers.latest_reports,
 }
+_REPORT_INBOX = partial(read_inbox, table=schema.COST_REPORTS)
 _STREAMS = {
-    "files": (jobs.ingest_files, schema.LANDING_FILES),
-    "cost-totals": (jobs.total_costs, schema.COST_REPORTS),
-    "hospital-names": (jobs.track_hospital_names, schema.COST_REPORTS),
-    "occupation-fixes": (jobs.track_occupation_fixes, schema.OCCUPATION_FIXES),
-    "cost-facts": (jobs.append_cost_facts, schema.COST_STAGING),
+    "files": (jobs.ingest_files, read_deliveries),
+    "cost-totals": (jobs.total_costs, _REPORT_INBOX),
+    "hospital-names": (jobs.track_hospital_names, _REPORT_INBOX),
+    "fixes": (jobs.track_occupation_fixes, partial(read_inbox, table=schema.OCCUPATION_FIXES)),
+    "cost-facts": (jobs.append_cost_facts, partial(read_inbox, table=schema.COST_STAGING)),
 }
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("starloom").setLevel(logging.INFO)
     options.run(Warehouse(build_session(), options.warehouse), options)
 
 
@@ -79,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_reset).add_argument("tables", nargs="+", choices=[*_TABLES, "all"])
     stream = command(_stream)
     stream.add_argument("job", choices=_STREAMS)
-    stream.add_argument("inbox", help="the folder in which Parquet files arrive")
+    stream.add_argument("inbox", help="where Parquet rows arrive, or files as FEED/YEAR/NAME")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     return parser
 
@@ -145,6 +149,5 @@ def _reset(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run a streaming job over what has arrived since it last ran."""
-    job, table = _STREAMS[options.job]
-    arrivals = read_inbox(warehouse.spark, options.inbox, table)
-    job(warehouse, arrivals, options.every).awaitTermination()
+    job, read = _STREAMS[options.job]
+    job(warehouse, read(warehouse.spark, options.inbox), options.every).awaitTermination()

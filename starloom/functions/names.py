@@ -13,10 +13,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(value: str) -> str:
+    """SQL for a constant string."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def text_array(values: Iterable[str]) -> str:
     """SQL for a constant array of strings."""
-    escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in values)
-    return "array(" + ", ".join(f"'{value}'" for value in escaped) + ")"
+    return f"array({', '.join(map(text_literal, values))})"
 
 
 def record(names: Iterable[str]) -> Column:

@@ -50,7 +50,7 @@ def clean_reports(raw: DataFrame, strict: bool = False) -> DataFrame:
     Amounts compare by value, so ``$1,200`` repeats ``1200``; dates compare as written. With
     ``strict``, a malformed amount or date fails the job instead of costing the row.
     """
-    reports = distinct_rows(comparable_reports(raw, strict), "src_seq")
+    reports = distinct_rows(_comparable_reports(raw, strict), "src_seq")
     return reports.select(
         "src_seq",
         "batch_year",
@@ -61,9 +61,10 @@ def clean_reports(raw: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def comparable_reports(raw: DataFrame, strict: bool = False) -> DataFrame:
-    """Typed reports in which a repeat equals its original in every column but ``src_seq``."""
-    return screen_reports(_with_date_text(raw)).accepted(strict).select("src_seq", *_IDENTITY)
+def reports_with_digest(raw: DataFrame) -> DataFrame:
+    """Typed reports with a SHA-256 ``digest`` that only a report and its repeats have in common."""
+    digest = F.unhex(F.sha2(F.to_json(record(_IDENTITY)), 256))
+    return _comparable_reports(raw).withColumn("digest", digest)
 
 
 def rejected_reports(raw: DataFrame) -> DataFrame:
@@ -134,6 +135,11 @@ def financial_summaries(staged_costs: DataFrame) -> DataFrame:
     )
 
 
+def _comparable_reports(raw: DataFrame, strict: bool = False) -> DataFrame:
+    """Typed reports in which a repeat equals its original in every column but ``src_seq``."""
+    return screen_reports(_with_date_text(raw)).accepted(strict).select("src_seq", *_IDENTITY)
+
+
 def _possible_repeats(raw: DataFrame) -> DataFrame:
     """The reports that agree with another in a few telling cells, as every repeat must."""
     cells = ("batch_year", "provider_ccn", parse_amount("total_costs"), parse_amount("net_income"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-from starloom.session import checkpoint
+from starloom.session import checkpoint, materialize
 
 
 def link_by_shared_values(
@@ -35,10 +35,14 @@ def link_by_shared_values(
 
 
 def _flatten(links: DataFrame) -> DataFrame:
-    """Rewire links from ``high`` to ``low`` until each points at its component's lowest node."""
-    links = checkpoint(links.distinct())
+    """Rewire links from ``high`` to ``low`` until each points at its component's lowest node.
+
+    Each pass ends in a written table. A checkpoint would keep the plan's size estimate, which every
+    self-join squares until planning spends all its time multiplying.
+    """
+    links = materialize(links.distinct())
     while not _are_stars(links):
-        links = checkpoint(_small_star(checkpoint(_large_star(links))))
+        links = materialize(_small_star(checkpoint(_large_star(links))))
     return links
 
 

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from starloom.functions.names import quoted
 from starloom.session import checkpoint
 
+# The most rows to broadcast: of any summary, and of a list of files (a few hundred megabytes).
 BROADCAST_ROWS = 100_000
+BROADCAST_FILES = 1_000_000
+
 PARTNERS_PER_BLOCK = 1_000
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.names import quoted, text_array
+from starloom.functions.names import quoted, text_array, text_literal
 from starloom.operators.joins import broadcast_if_small, lookup
 
 # A quantile sketch of this accuracy is off by at most one rank in 10,000.
@@ -50,8 +50,11 @@ def column_medians(
 
 def exact_medians(rows: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per group with the exact median of each column, null if it has no value."""
-    medians = column_medians(rows, group, columns)
-    return medians.groupBy(*group).pivot("column_name", list(columns)).max("median_value")
+    picks = (
+        f"max(if(column_name = {text_literal(name)}, median_value, NULL)) AS {quoted(name)}"
+        for name in columns
+    )
+    return column_medians(rows, group, columns).groupBy(*group).agg(*map(F.expr, picks))
 
 
 def approximate_medians(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.names import record
-from starloom.operators.joins import broadcast_if_small, lookup
+from starloom.operators.joins import BROADCAST_FILES, broadcast_if_small, lookup
 from starloom.session import checkpoint
 
 SLICE = "_slice"
@@ -23,9 +23,6 @@ INDEX = "_index"
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _INDEX_MASK = (1 << 33) - 1
 
-# The paths of this many files take a few hundred megabytes.
-_BROADCAST_FILES = 1_000_000
-
 
 def sort_into_slices(rows: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
     """Sort the rows and tag each with its ``SLICE`` and its ``INDEX`` in that slice, from 0.
@@ -83,7 +80,7 @@ def number_stored_rows(stored: DataFrame, name: str, after: int = 0) -> DataFram
     rows_before = F.sum("count").over(Window.orderBy("_file")) - F.col("count")
     files = located.groupBy("_file").count().select("_file", rows_before.alias("_before"))
     number = F.col("_before") + F.col(INDEX) + (after + 1)
-    joined = lookup(located, broadcast_if_small(files, _BROADCAST_FILES), ["_file"], "inner")
+    joined = lookup(located, broadcast_if_small(files, BROADCAST_FILES), ["_file"], "inner")
     return joined.select(number.alias(name), *stored.columns)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,9 +22,10 @@ from starloom.model.schema import (
 )
 from starloom.model.wages import typed_estimates
 from starloom.operators.history import repair
-from starloom.operators.joins import union_all, unmatched_rows
+from starloom.operators.joins import union_all
 from starloom.operators.ordering import max_key, number_rows
 from starloom.operators.scd import UNCHANGED, Dimension, Merge
+from starloom.plans.extract import batch_years
 from starloom.session import checkpoint, run_together
 from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
@@ -85,18 +86,19 @@ def load_all_dimensions(
     return {result.dimension.name: result for result in run_together(warehouse.spark, steps)}
 
 
-def record_audit(warehouse: Warehouse, merges: Iterable[Merge]) -> None:
+def record_audit(warehouse: Warehouse, merges: Collection[Merge]) -> None:
     """Store what the merges did with every incoming key, holding each batch once.
 
     A batch that is already on record is replaced only if this load changed something in it, so a
     mere replay doesn't erase the account of the load that made the changes.
     """
     warehouse.ensure(LOAD_AUDIT)
-    entries = checkpoint(union_all(map(audit_entries, merges)))
-    effective = entries.filter(F.col("outcome") != UNCHANGED)
-    recorded = warehouse.read(LOAD_AUDIT).select("batch_year").distinct()
-    settled = unmatched_rows(recorded, effective, ["batch_year"])
-    warehouse.replace_partitions(LOAD_AUDIT, unmatched_rows(entries, settled, ["batch_year"]))
+    settled = set(warehouse.partitions(LOAD_AUDIT))
+    if settled:
+        changes = (result.outcomes.filter(F.col("outcome") != UNCHANGED) for result in merges)
+        settled -= set(batch_years(*changes))
+    entries = union_all(map(audit_entries, merges))
+    warehouse.replace_partitions(LOAD_AUDIT, entries.filter(~F.col("batch_year").isin(settled)))
 
 
 def correct_occupations(warehouse: Warehouse, fixes: DataFrame) -> Merge:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.model.schema import FEED_COLUMNS, typed
 from starloom.operators.columns import labelled
-from starloom.operators.joins import broadcast_if_small, lookup, union_all
+from starloom.operators.joins import BROADCAST_FILES, broadcast_if_small, lookup, union_all
 from starloom.operators.ordering import number_rows
 from starloom.session import run_together
 from starloom.sources.files import Scan, read_files, scan_files
@@ -55,9 +55,14 @@ def scan_feed(files: DataFrame, feed: str) -> Scan:
 
 def extract_feed(files: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
     """A feed's raw rows and its rejected files. ``src_seq`` orders rows by file name, then row."""
-    scan = scan_feed(files, feed).computed_once()
-    numbers = number_rows(scan.statuses().select("file_name").distinct(), "file_no", ["file_name"])
-    rows = lookup(scan.rows(), broadcast_if_small(numbers), ["file_name"])
+
+    def number_files() -> DataFrame:
+        names = files.filter(F.col("feed") == feed).select("file_name").distinct()
+        return broadcast_if_small(number_rows(names, "file_no", ["file_name"]), BROADCAST_FILES)
+
+    steps = [scan_feed(files, feed).computed_once, number_files]
+    scan, numbers = run_together(files.sparkSession, steps)
+    rows = lookup(scan.rows(), numbers, ["file_name"])
     position = F.col("file_no") * _POSITIONS_PER_FILE + F.col("row_no")
     return rows.withColumn("src_seq", position), scan.rejected_files()
 

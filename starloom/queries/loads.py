@@ -27,7 +27,7 @@ _MEMBER_NAMES = {schema.HOSPITAL: "hospital_name", schema.OCCUPATION: "occupatio
 
 def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the first year's files into an empty warehouse by the coarse rules; list the facts."""
-    files, warehouse = ParquetFolder(spark, data_dir).read(LANDING_FILES), _empty_star(spark)
+    files, warehouse = _landing_files(spark, data_dir), Warehouse.temporary(spark)
     for year in batch_years(files)[:1]:
         load_date = datetime.date(year, 1, 1)
         loads.load_files(spark, files, year, load_date, warehouse.location, FactRules.COARSE)
@@ -36,7 +36,7 @@ def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every year's files in turn by the coarse rules, and list the facts that remain."""
-    files, warehouse = ParquetFolder(spark, data_dir).read(LANDING_FILES), _empty_star(spark)
+    files, warehouse = _landing_files(spark, data_dir), Warehouse.temporary(spark)
     loads.load_pending_files(warehouse, files, FactRules.COARSE)
     return _facts_with_members(warehouse, "effective_date", "is_current")
 
@@ -44,7 +44,7 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def cost_trend_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """From delivered cost files, through a stored star, to total costs by state and year."""
     warehouse = Warehouse.temporary(spark)
-    loads.backfill_costs(warehouse, ParquetFolder(spark, data_dir).read(LANDING_FILES))
+    loads.backfill_costs(warehouse, _landing_files(spark, data_dir))
     return yearly_provider_trend(warehouse)
 
 
@@ -92,10 +92,8 @@ class _StopsAfterHospitals(Warehouse):
         super().replace(table, rows)
 
 
-def _empty_star(spark: SparkSession) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
-    loads.ensure_star(warehouse, FactRules.COARSE)
-    return warehouse
+def _landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ParquetFolder(spark, data_dir).read(LANDING_FILES)
 
 
 def _copy_of_star(source: ParquetFolder) -> Warehouse:
@@ -110,6 +108,7 @@ def _raw_feeds(source: ParquetFolder) -> list[DataFrame]:
 
 
 def _facts_with_members(warehouse: Warehouse, *member_columns: str) -> DataFrame:
+    warehouse.ensure(*schema.STAR_TABLES)  # Without any file, no load has created them.
     described = []
     for fact in FACTS:
         members = warehouse.read(DIMENSION_TABLES[fact.member]).select(

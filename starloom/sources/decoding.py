@@ -1,7 +1,6 @@
 """Turning the bytes of one CSV or XLSX file into cells.
 
-This is the only Python that runs on executors. It is sent along with each task, so it imports
-nothing from the rest of the package.
+This runs on executors and is sent along with each task, so it imports nothing from the package.
 """
 
 from __future__ import annotations
@@ -9,14 +8,11 @@ from __future__ import annotations
 import csv
 import io
 import posixpath
-import re
 import zipfile
 import zlib
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import suppress
-from itertools import chain, groupby, islice
-from operator import itemgetter
+from itertools import islice
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -25,9 +21,6 @@ import pyarrow as pa
 OK, UNREADABLE, MISSING_COLUMN = "ok", "unreadable", "missing_column"
 
 _ROWS_PER_BATCH = 10_000
-_PROBES = pa.list_(pa.struct({"ends_quoted": pa.bool_(), "records": pa.int64()}))
-_FIELD = rb'(?:"[^"]*+")*+[^,\n]*+'
-_FIRST_RECORD = re.compile(rb"[\r\n]*+%b(?:,%b)*+\n" % (_FIELD, _FIELD))
 
 # What the readers below raise on bytes that aren't in their format.
 _FORMAT_ERRORS = (
@@ -66,28 +59,6 @@ def decode_batches(
                 row_no += size
 
 
-def chunk_lines(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Join the lines of each block of a CSV file into chunks of about ``chunk_bytes``.
-
-    Each comes with two probes: as if it began outside a quoted field, and as if inside one.
-    """
-    lines = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
-    for (file_name, block_start), block in groupby(lines, key=itemgetter(0, 1)):
-        for chunk_no, content in enumerate(_joined(map(itemgetter(2), block), chunk_bytes)):
-            first_record = _FIRST_RECORD.match(content)
-            probes = [_probe(b"\n" + content), _probe(b'"' + content)]
-            yield pa.record_batch(
-                {
-                    "file_name": [file_name],
-                    "block_start": [block_start],
-                    "chunk_no": [chunk_no],
-                    "content": [content],
-                    "first_record": pa.array([first_record and first_record[0]], pa.binary()),
-                    "probes": pa.array([probes], _PROBES),
-                }
-            )
-
-
 def decode_file(
     file_name: str, content: bytes, columns: Sequence[str]
 ) -> tuple[str, list[list[pa.Array]]]:
@@ -125,8 +96,8 @@ def sheet_records(content: bytes) -> Iterator[list[str]]:
     """The rows of a workbook's first sheet that have any text, with absent cells as ``''``."""
     with zipfile.ZipFile(io.BytesIO(content)) as package:
         book = _related(package, "", "Type")["officeDocument"]
-        sheets = list(_children(package, book, "*/{*}sheets"))
-        attributes = {name.rpartition("}")[2]: value for name, value in sheets[0].items()}
+        first, *_ = _children(package, book, "*/{*}sheets")
+        attributes = {name.rpartition("}")[2]: value for name, value in first.items()}
         sheet = _related(package, book, "Id")[attributes["id"]]
         strings = _related(package, book, "Type").get("sharedStrings")
         shared = [_text(item) for item in _children(package, strings)] if strings else []
@@ -136,26 +107,6 @@ def sheet_records(content: bytes) -> Iterator[list[str]]:
                 yield cells
 
 
-def _joined(lines: Iterable[bytes], size: int) -> Iterator[bytes]:
-    chunk = bytearray()
-    for line in lines:
-        chunk += line + b"\n"
-        if len(chunk) >= size:
-            yield bytes(chunk)
-            chunk.clear()
-    if chunk:
-        yield bytes(chunk)
-
-
-def _probe(content: bytes) -> tuple[bool, int] | None:
-    """Whether the text ends inside a quoted field, and its finished records; None if not CSV."""
-    for ends_quoted in (False, True):
-        with suppress(*_FORMAT_ERRORS):
-            records = sum(1 for _ in csv_records(content + b'"' * ends_quoted))
-            return ends_quoted, records - ends_quoted
-    return None
-
-
 def _cells_at(records: list[list[str]], place: int) -> pa.Array:
     cells = [record[place] or None if place < len(record) else None for record in records]
     return pa.array(cells, pa.string())

@@ -99,8 +99,8 @@ def scan_files(files: DataFrame, columns: Sequence[str]) -> Scan:
     fields = labels | {"status": "string", "row_no": "bigint"} | dict.fromkeys(columns, "string")
     schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in fields.items())
     decode = partial(decoding.decode_batches, labels=list(labels), columns=list(columns))
-    decoded = on_all_cores(files, "file_name", _ROW_GROUP_BYTES).mapInArrow(decode, schema)
-    return Scan(decoded, list(labels), columns)
+    dealt = on_all_cores(files, "file_name", "first_row_no", split_bytes=_ROW_GROUP_BYTES)
+    return Scan(dealt.mapInArrow(decode, schema), list(labels), columns)
 
 
 def scan_folder(spark: SparkSession, path: str, columns: Sequence[str]) -> Scan:

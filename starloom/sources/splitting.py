@@ -7,20 +7,33 @@ window over one small row per chunk then settles which assumption held.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+import sys
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
 from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.session import checkpoint, materialize
 from starloom.sources import decoding
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(decoding)
+
 _CHUNK = ["file_name", "block_start", "chunk_no"]
 _CHUNK_SCHEMA = (
     "file_name string, block_start bigint, chunk_no bigint, content binary, first_record binary, "
     "probes array<struct<ends_quoted: boolean, records: bigint>>"
 )
+_PROBES = pa.list_(pa.struct({"ends_quoted": pa.bool_(), "records": pa.int64()}))
+_FIELD = rb'(?:"[^"]*+")*+[^,\n]*+'
+_FIRST_RECORD = re.compile(rb"[\r\n]*+%b(?:,%b)*+\n" % (_FIELD, _FIELD))
 
 
 def split_csv_files(spark: SparkSession, paths: Sequence[str], chunk_bytes: int) -> DataFrame:
@@ -34,7 +47,7 @@ def split_csv_files(spark: SparkSession, paths: Sequence[str], chunk_bytes: int)
         "_metadata.file_block_start AS block_start",
         "binary(value) AS line",
     )
-    chunk = partial(decoding.chunk_lines, chunk_bytes=chunk_bytes)
+    chunk = partial(_chunk_lines, chunk_bytes=chunk_bytes)
     chunks = materialize(lines.mapInArrow(chunk, _CHUNK_SCHEMA))
     layout = checkpoint(_layout(chunks.drop("content")))
 
@@ -80,3 +93,45 @@ def _layout(chunks: DataFrame) -> DataFrame:
             F.max("part_start").over(so_far).alias("records_before"),
         )
     )
+
+
+def _chunk_lines(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join the lines of each block of a CSV file into chunks of about ``chunk_bytes``.
+
+    Each comes with two probes: as if it began outside a quoted field, and as if inside one.
+    """
+    lines = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+    for (file_name, block_start), block in groupby(lines, key=itemgetter(0, 1)):
+        for chunk_no, content in enumerate(_joined(map(itemgetter(2), block), chunk_bytes)):
+            first_record = _FIRST_RECORD.match(content)
+            probes = [_probe(b"\n" + content), _probe(b'"' + content)]
+            yield pa.record_batch(
+                {
+                    "file_name": [file_name],
+                    "block_start": [block_start],
+                    "chunk_no": [chunk_no],
+                    "content": [content],
+                    "first_record": pa.array([first_record and first_record[0]], pa.binary()),
+                    "probes": pa.array([probes], _PROBES),
+                }
+            )
+
+
+def _joined(lines: Iterable[bytes], size: int) -> Iterator[bytes]:
+    chunk = bytearray()
+    for line in lines:
+        chunk += line + b"\n"
+        if len(chunk) >= size:
+            yield bytes(chunk)
+            chunk.clear()
+    if chunk:
+        yield bytes(chunk)
+
+
+def _probe(content: bytes) -> tuple[bool, int] | None:
+    """Whether the text ends inside a quoted field, and its finished records; None if not CSV."""
+    for ends_quoted in (False, True):
+        with suppress(*_FORMAT_ERRORS):
+            records = sum(1 for _ in decoding.csv_records(content + b'"' * ends_quoted))
+            return ends_quoted, records - ends_quoted
+    return None

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.dates import new_year
 from starloom.model import schema
-from starloom.model.costs import comparable_reports, total_revenue, typed_reports
+from starloom.model.costs import reports_with_digest, total_revenue, typed_reports
 from starloom.model.dimensions import members
 from starloom.model.facts import keyed_report_facts
 from starloom.model.schema import HOSPITAL, OCCUPATION
@@ -85,17 +85,21 @@ def ingest_files(
 
 
 def total_costs(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep totals per state and year over raw cost reports, counting a resent report once."""
+    """Keep totals per state and year over raw cost reports, counting a resent report once.
+
+    A repeat may come at any time, so the state remembers every report, but only by its digest.
+    """
     warehouse.ensure(COST_TOTALS)
     totals = (
-        comparable_reports(raw)
-        .drop("src_seq")
-        .dropDuplicates()
-        .groupBy("state_code", F.year("fiscal_year_begin_date").alias("cal_year"))
+        reports_with_digest(raw)
+        .withColumns({"cal_year": F.year("fiscal_year_begin_date"), "revenue": total_revenue()})
+        .select("digest", "state_code", "cal_year", "total_costs", "revenue")
+        .dropDuplicates(["digest"])
+        .groupBy("state_code", "cal_year")
         .agg(
             F.count("*").alias("reports"),
             F.sum("total_costs").alias("total_costs"),
-            F.sum(total_revenue()).alias("total_revenue"),
+            F.sum("revenue").alias("total_revenue"),
         )
     )
 

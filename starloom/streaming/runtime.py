@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +20,12 @@ StreamJob = Callable[[Warehouse, DataFrame], StreamingQuery]
 
 _STARTING = threading.RLock()
 _PARTITIONS = "spark.sql.shuffle.partitions"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_inbox(spark: SparkSession, folder: str, table: Table, **options: str) -> DataFrame:
@@ -30,6 +34,18 @@ def read_inbox(spark: SparkSession, folder: str, table: Table, **options: str) -
     return reader.parquet(str(folder))
 
 
+def read_deliveries(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """Stream the CSV and XLSX files that arrive as ``<folder>/<feed>/<year>/<file>``."""
+    columns = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(columns).options(**options)
+    return reader.load(f"{folder}/*/[0-9][0-9][0-9][0-9]").selectExpr(
+        "split_part(path, '/', -1) AS file_name",
+        "split_part(path, '/', -3) AS feed",
+        "int(split_part(path, '/', -2)) AS batch_year",
+        "content AS file_bytes",
+    )
+
+
 def start(
     warehouse: Warehouse,
     name: str,
@@ -52,7 +68,8 @@ def start(
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     spark = stream.sparkSession
-    with _setting(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKS_DB)):
+    state_store = {name: spark.conf.get(name, default) for name, default in _STATE_STORE.items()}
+    with _settings(spark, state_store):
         return writer.start()
 
 
@@ -83,21 +100,23 @@ def replay(
     for portion in (f"portion={number}" for number in range(portions)):
         if files.exists(f"{waiting}/{portion}"):
             files.rename(f"{waiting}/{portion}", f"{inbox}/{portion}")
-        with _setting(spark, _PARTITIONS, str(partitions)):
+        with _settings(spark, {_PARTITIONS: str(partitions)}):
             query = job(warehouse, read_inbox(spark, inbox, table))
         query.awaitTermination()
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting while a query starts. The query keeps a copy of the settings it saw."""
+def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings while a query starts. The query keeps a copy of those it saw."""
     with _STARTING:
-        before = spark.conf.get(name, None)
-        spark.conf.set(name, value)
+        before = {name: spark.conf.get(name, None) for name in values}
         try:
+            for name, value in values.items():
+                spark.conf.set(name, value)
             yield
         finally:
-            if before is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, before)
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -163,10 +163,10 @@ def test_natural_join_loses_no_pair_when_it_splits_a_key(spark, block_size):
 
 
 def test_components_of_a_long_chain_a_crowd_and_loners(spark):
-    nodes = random.Random(3).sample(range(-500, 500), 400)
-    chain, crowd, loners = nodes[:70], nodes[70:390], nodes[390:]
+    nodes = random.Random(3).sample(range(-30_000, 30_000), 21_000)
+    chain, crowd, loners = nodes[:20_000], nodes[20_000:-10], nodes[-10:]
     rows = [(node, index + step) for index, node in enumerate(chain) for step in (0, 1)]
-    rows += [(node, None) for node in crowd * 2] + [(node, 5_000 + node) for node in loners]
+    rows += [(node, None) for node in crowd * 2] + [(node, 100_000 + node) for node in loners]
     groups = [chain, crowd, *([node] for node in loners)]
     sightings = frame(spark, "node int, site int", rows)
     result = link_by_shared_values(sightings, "node", ["site"], "root")

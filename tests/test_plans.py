@@ -71,6 +71,7 @@ def test_parsers_are_small_enough_to_be_compiled(spark, tables, settings, plan_o
         costs.clean_reports(source.read(schema.COST_REPORTS)),
         wages.clean_estimates(source.read(schema.WAGE_ROWS)),
         cleaning.parse_currency(spark, tables),
+        cleaning.missing_value_profile(spark, tables),
         cleaning.approx_median_fill(spark, tables),
     ):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))

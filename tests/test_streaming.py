@@ -7,10 +7,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starloom.cli import main
 from starloom.model import schema
 from starloom.sources.tables import Frames
 from starloom.streaming import jobs, runtime
-from tests.builders import OPEN_END, arrow_table, csv_bytes, frame, grid, new_year, report
+from tests.builders import (
+    OPEN_END,
+    arrow_table,
+    csv_bytes,
+    frame,
+    grid,
+    new_year,
+    report,
+    xlsx_bytes,
+)
 from tests.helpers import rows_of
 
 
@@ -99,3 +109,17 @@ def test_files_are_ingested_once_and_rejects_are_recorded(warehouse, feed):
     assert stored == [("late.csv", 2, 2020), ("new.csv", 2, 2021)]
     rejects = rows_of(warehouse.read(jobs.STREAMED_REJECTS["wage"]), "file_name", "status")
     assert rejects == [("wrong.csv", "missing_column")]
+
+
+def test_files_are_picked_up_from_a_folder_by_the_command_line(warehouse, tmp_path):
+    deliveries = {
+        "cost/2021/new one.csv": csv_bytes(grid(schema.COST_COLUMNS, [report(0)])),
+        "cost/2020/late.xlsx": xlsx_bytes(grid(schema.COST_COLUMNS, [report(0)])),
+    }
+    for name, content in deliveries.items():
+        path = tmp_path / "landing" / name
+        path.parent.mkdir(parents=True)
+        path.write_bytes(content)
+        main(["--warehouse", warehouse.location, "stream", "files", str(tmp_path / "landing")])
+    stored = rows_of(warehouse.read(jobs.STREAMED_ROWS["cost"]), "file_name", "batch_year")
+    assert stored == [("late.xlsx", 2020), ("new one.csv", 2021)]
