@@ -7,6 +7,7 @@ window over one small row per chunk then settles which assumption held.
 
 from __future__ import annotations
 
+import csv
 import re
 import sys
 from collections.abc import Iterable, Iterator, Sequence
@@ -131,7 +132,7 @@ def _joined(lines: Iterable[bytes], size: int) -> Iterator[bytes]:
 def _probe(content: bytes) -> tuple[bool, int] | None:
     """Whether the text ends inside a quoted field, and its finished records; None if not CSV."""
     for ends_quoted in (False, True):
-        with suppress(*_FORMAT_ERRORS):
+        with suppress(csv.Error, UnicodeDecodeError):
             records = sum(1 for _ in decoding.csv_records(content + b'"' * ends_quoted))
             return ends_quoted, records - ends_quoted
     return None
