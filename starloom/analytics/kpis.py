@@ -25,7 +25,7 @@ from starloom.model.schema import (
     WAGE_FACTS,
 )
 from starloom.operators.dedup import first_per_key
-from starloom.operators.medians import exact_medians
+from starloom.operators.medians import group_medians
 from starloom.operators.ordering import top_rows
 from starloom.operators.trends import year_before
 from starloom.session import checkpoint
@@ -56,7 +56,7 @@ def yearly_provider_trend(star: TableSource) -> DataFrame:
 
 
 def cost_percentiles(
-    star: TableSource, percents: Sequence[int] = (10, 25, 50, 75, 90), accuracy: int = 1_000
+    star: TableSource, percents: Sequence[int] = (10, 25, 50, 75, 90), accuracy: int = 300
 ) -> DataFrame:
     """Percentiles of costs per state and year, estimated to within ``1 / accuracy`` in rank."""
     sketch = F.percentile_approx("total_costs", [percent / 100 for percent in percents], accuracy)
@@ -142,7 +142,7 @@ def rural_urban_margins(reports: DataFrame) -> DataFrame:
     totals = rows.groupBy(group).agg(
         _count("reports"), *_sums("total_income", "profit"), F.avg("loss").alias("loss_share")
     )
-    return totals.join(exact_medians(rows, group, ["median_margin"]), group)
+    return totals.join(group_medians(rows, group, ["median_margin"]), group)
 
 
 def medicaid_rollup(star: TableSource) -> DataFrame:

@@ -18,7 +18,7 @@ from starloom.model.schema import (
 from starloom.operators.columns import conform, with_columns_once
 from starloom.operators.medians import fill_with_medians
 from starloom.operators.screening import Check, Screening
-from starloom.session import materialize, on_all_cores
+from starloom.session import on_all_cores
 
 # The names that a wage row's labels take in the warehouse.
 OCCUPATION_NAMES = {
@@ -53,11 +53,9 @@ def typed_estimates(raw: DataFrame, figures: Sequence[str] = WAGE_FIGURES) -> Da
 def clean_estimates(raw: DataFrame, figures: Sequence[str] = WAGE_FIGURES) -> DataFrame:
     """Typed estimates in which each gap holds the exact median of its figure in its batch.
 
-    The typed rows are stored by batch, since finding the medians takes two more passes over the
-    figures. Ask only for the figures that are needed.
+    Each figure adds to the cost of finding the medians, so ask only for those that are needed.
     """
-    typed = materialize(typed_estimates(raw, figures), ["batch_year"])
-    return fill_with_medians(typed, ["batch_year"], figures)
+    return fill_with_medians(typed_estimates(raw, figures), ["batch_year"], figures)
 
 
 def wage_staging(estimates: DataFrame) -> DataFrame:

@@ -1,97 +1,109 @@
-"""Medians of very large groups, and filling gaps with them."""
+"""Medians of very large groups, and filling gaps with them.
+
+Spark's ``median`` gathers all of a group's values in one task, and ``percentile_approx`` a sketch
+from every task. Here values are counted in fine buckets instead, which is an ordinary aggregate
+that spreads over all tasks. The bucket in the middle is then cut finer until it settles the median.
+Figures on a grid, such as cents, usually take one pass, and no doubles take more than four.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.names import quoted, text_array, text_literal
 from starloom.operators.joins import broadcast_if_small, lookup
+from starloom.session import checkpoint
 
-# A quantile sketch of this accuracy is off by at most one rank in 10,000.
-SKETCH_ACCURACY = 10_000
+# Buckets per factor of e in the first pass, and across the middle bucket in each later one.
+_BUCKETS = 1 << 14
 
 
 def column_medians(
-    rows: DataFrame, group: Sequence[str], columns: Sequence[str], accuracy: int = SKETCH_ACCURACY
+    rows: DataFrame, group: Sequence[str], columns: Sequence[str], tolerance: float = 0.0
 ) -> DataFrame:
-    """Per group and ``column_name``: its ``numbers``, its ``gaps`` and its exact ``median_value``.
+    """Per group and ``column_name``: its ``numbers``, its ``gaps`` and its ``median_value``.
 
-    An even count averages the middle two. Spark's ``median`` holds all of a group's values in the
-    memory of one task; this takes two passes instead. A sketch first brackets the middle. Then all
-    values below the bracket count as one and all above as another, which leaves only the distinct
-    values of a few ten-thousandths of the ranks to shuffle and sort. ``accuracy`` sets the width
-    of the bracket and never changes the result.
+    The median is exact, and an even count averages the middle two. With a ``tolerance`` it may be
+    off by that share of the ranks, which can save the later passes.
     """
-    column = Window.partitionBy(*group, "_column")
-    middle = "if(2 * _upto >= _total AND 2 * (_upto - _copies) <= _total, _value, NULL)"
-    return (
-        _collapse_tails(rows, group, columns, accuracy)
-        .groupBy(*group, "_column", "_value")
-        .agg(F.count("*").alias("_cells"), F.count("_value").alias("_copies"))
-        .withColumns(
-            {
-                "_upto": F.sum("_copies").over(column.orderBy("_value")),
-                "_total": F.sum("_copies").over(column),
-            }
-        )
-        .groupBy(*group, "_column")
-        .agg(
-            F.expr(f"{text_array(columns)}[_column] AS column_name"),
-            F.expr("sum(_copies) AS numbers"),
-            F.expr("sum(_cells - _copies) AS gaps"),
-            F.expr(f"min({middle}) / 2 + max({middle}) / 2 AS median_value"),
-        )
-        .drop("_column")
+    key, value = [*group, "_column"], F.col("_value")
+    unfolded = f"posexplode(array({', '.join(map(quoted, columns))})) AS (_column, _value)"
+    cells = rows.selectExpr(*map(quoted, group), unfolded)
+
+    magnitude = F.rint(F.log(F.abs(value)) * _BUCKETS)
+    buckets = cells.groupBy(*key, F.signum(value), magnitude).agg(
+        *_bucket_summary(), F.count_if(value.isNull()).alias("_nulls")
     )
+    whole = Window.partitionBy(key)
+    totals = {"numbers": F.sum("_size").over(whole), "gaps": F.sum("_nulls").over(whole)}
+    found = _middle(buckets.withColumns({**totals, "_below": F.lit(0)}), key, tolerance)
+
+    settled = found.filter("_settled")
+    while not (pending := found.filter("NOT _settled")).isEmpty():
+        inside = lookup(cells, broadcast_if_small(pending), key, "inner")
+        place = F.rint((value - F.col("_low")) / (F.col("_high") - F.col("_low")) * _BUCKETS)
+        buckets = (
+            inside.filter("_value BETWEEN _low AND _high")
+            .groupBy(*key, "numbers", "gaps", "_below", place)
+            .agg(*_bucket_summary())
+        )
+        found = _middle(buckets, key, tolerance)
+        settled = settled.unionByName(found.filter("_settled"))
+    column_name = F.expr(f"{text_array(columns)}[_column] AS column_name")
+    return settled.select(*group, column_name, "numbers", "gaps", "median_value")
 
 
-def exact_medians(rows: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per group with the exact median of each column, null if it has no value."""
+def group_medians(
+    rows: DataFrame, group: Sequence[str], columns: Sequence[str], tolerance: float = 0.0
+) -> DataFrame:
+    """One row per group with the median of each column, null if it has no value."""
     picks = (
-        f"max(if(column_name = {text_literal(name)}, median_value, NULL)) AS {quoted(name)}"
+        F.expr(f"max(if(column_name = {text_literal(name)}, median_value, NULL)) AS {quoted(name)}")
         for name in columns
     )
-    return column_medians(rows, group, columns).groupBy(*group).agg(*map(F.expr, picks))
-
-
-def approximate_medians(
-    rows: DataFrame, group: Sequence[str], columns: Sequence[str], accuracy: int = SKETCH_ACCURACY
-) -> DataFrame:
-    """Like ``exact_medians`` in one pass, each within ``1 / accuracy`` of the middle rank."""
-    sketches = (f"percentile_approx({c}, 0.5, {accuracy}) AS {c}" for c in map(quoted, columns))
-    return rows.groupBy(*group).agg(*map(F.expr, sketches))
+    return column_medians(rows, group, columns, tolerance).groupBy(*group).agg(*picks)
 
 
 def fill_with_medians(
-    rows: DataFrame, group: Sequence[str], columns: Sequence[str], exact: bool = True
+    rows: DataFrame, group: Sequence[str], columns: Sequence[str], tolerance: float = 0.0
 ) -> DataFrame:
     """Replace each null in ``columns`` with the median of its column within its group."""
-    medians = (exact_medians if exact else approximate_medians)(rows, group, columns)
     fills = {name: f"_fill_{name}" for name in columns}
+    medians = group_medians(rows, group, columns, tolerance).withColumnsRenamed(fills)
     filled = {
         name: F.expr(f"coalesce({quoted(name)}, {quoted(fill)})") for name, fill in fills.items()
     }
-    joined = lookup(rows, broadcast_if_small(medians.withColumnsRenamed(fills)), group)
+    joined = lookup(rows, broadcast_if_small(medians), group)
     return joined.withColumns(filled).drop(*fills.values())
 
 
-def _collapse_tails(
-    rows: DataFrame, group: Sequence[str], columns: Sequence[str], accuracy: int
-) -> DataFrame:
-    """One row per cell, with the values outside the middle bracket moved out to infinity."""
-    margin = min(3 / accuracy, 0.5)
-    ends = f"array({0.5 - margin}D, {0.5 + margin}D)"
-    sketches, cells = [], []
-    for index, name in enumerate(map(quoted, columns)):
-        sketches.append(F.expr(f"percentile_approx({name}, {ends}, {accuracy}) AS _ends{index}"))
-        cells.append(
-            f"CASE WHEN {name} < _ends{index}[0] THEN double('-inf') "
-            f"WHEN {name} > _ends{index}[1] THEN double('inf') ELSE {name} END"
+def _bucket_summary() -> list[Column]:
+    return [
+        F.count("_value").alias("_size"),
+        F.min("_value").alias("_low"),
+        F.max("_value").alias("_high"),
+    ]
+
+
+def _middle(buckets: DataFrame, key: Sequence[str], tolerance: float) -> DataFrame:
+    """Per key, the bucket at the middle rank, and how many numbers lie ``_below`` it.
+
+    If the middle falls between two buckets, their facing ends are the two middle values.
+    """
+    upto = F.col("_below") + F.sum("_size").over(Window.partitionBy(*key).orderBy("_low"))
+    close_enough = F.sum("_size") <= tolerance * F.col("numbers")
+    return checkpoint(
+        buckets.withColumn("_upto", upto)
+        .filter("2 * _upto >= numbers AND 2 * (_upto - _size) <= numbers")
+        .groupBy(*key, "numbers", "gaps")
+        .agg(
+            F.expr("min(_upto - _size) AS _below"),
+            F.expr("min(_high) / 2 + max(_low) / 2 AS median_value"),
+            (F.expr("count(*) > 1 OR min(_low) = max(_high)") | close_enough).alias("_settled"),
+            F.min("_low").alias("_low"),
+            F.max("_high").alias("_high"),
         )
-    brackets = broadcast_if_small(rows.groupBy(*group).agg(*sketches))
-    return lookup(rows, brackets, group, "inner").selectExpr(
-        *map(quoted, group), f"posexplode(array({', '.join(cells)})) AS (_column, _value)"
     )

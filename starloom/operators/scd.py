@@ -83,6 +83,10 @@ class Merge:
             *_WORKING_COLUMNS
         )
 
+    def changes_anything(self) -> bool:
+        """Whether ``after`` differs from ``before``."""
+        return not self._steps.filter(F.col("outcome") != UNCHANGED).isEmpty()
+
     @property
     def new_rows(self) -> DataFrame:
         """The new keys, with their incoming values."""

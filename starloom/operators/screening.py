@@ -47,13 +47,14 @@ class Screening:
 
         With ``strict``, a complete row that fails a check fails the job and names the cell.
         """
-        keep = F.expr(f"_complete AND {self._passed}")
+        rows, keep = self._rows, F.expr(f"_complete AND {self._passed}")
         if strict:
             error = F.raise_error(F.format_string("%s in %s: '%s'", *self._first_fault()))
-            keep = F.when(F.col("_complete") & ~keep, error).otherwise(keep)
+            checked = F.when(F.col("_complete") & ~keep, error).otherwise(keep)
+            rows, keep = with_columns_once(rows, {"_keep": checked}), F.col("_keep")
         parsed = {name: f"{value} AS {quoted(name)}" for name, value in self._parsed.items()}
         columns = [parsed.get(name, quoted(name)) for name in self._columns]
-        return self._rows.filter(keep).selectExpr(columns)
+        return rows.filter(keep).selectExpr(columns)
 
     def rejected(self) -> DataFrame:
         """The faulty rows as they came, with ``reason``, ``column_name`` and ``cell_text``."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.model import costs, dimensions, wages
 from starloom.model.schema import COST, FEED_COLUMNS, GEOGRAPHY, HOSPITAL, OCCUPATION, WAGE, typed
+from starloom.operators.medians import fill_with_medians
 from starloom.operators.ordering import top_rows
 from starloom.operators.screening import FAULT_COLUMNS
 from starloom.plans.extract import REJECTED_FILES, batch_years, extract_feed
@@ -43,7 +44,10 @@ _UNSTORED_REPORT_COLUMNS = (
 
 @dataclass(frozen=True)
 class Batches:
-    """The cleaned rows of both feeds for some years, stored so that each year is read alone."""
+    """The cleaned rows of both feeds for some years, stored so that each year is read alone.
+
+    They aren't ``whole`` once cut for a trial load.
+    """
 
     feeds: dict[str, DataFrame]
     years: Sequence[int]
@@ -66,7 +70,8 @@ def first_rows(rows: DataFrame, count: int) -> DataFrame:
 def clean_feed(feed: str, raw: DataFrame) -> DataFrame:
     """Clean a feed once, for the many tables that are built from it."""
     if feed == WAGE:
-        return wages.clean_estimates(raw, wages.STAGED_FIGURES)
+        estimates = materialize(wages.typed_estimates(raw, wages.STAGED_FIGURES), ["batch_year"])
+        return fill_with_medians(estimates, ["batch_year"], wages.STAGED_FIGURES)
     return materialize(costs.clean_reports(raw).drop(*_UNSTORED_REPORT_COLUMNS), ["batch_year"])
 
 

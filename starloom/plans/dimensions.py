@@ -65,12 +65,14 @@ def load_dimension(
 ) -> Merge:
     """Merge reports or wage estimates into a stored dimension, which is created if missing.
 
-    The dimension's previous state stays readable until the next is complete.
+    The dimension's previous state stays readable until the next is complete, and a load that
+    changes nothing writes nothing.
     """
     table = DIMENSION_TABLES[dimension]
     warehouse.ensure(table)
     result = merge_batches(dimension, warehouse.read(table), rows, load_date)
-    warehouse.replace(table, result.after)
+    if result.changes_anything():
+        warehouse.replace(table, result.after)
     return result
 
 

@@ -22,6 +22,9 @@ from starloom.sources.warehouse import Warehouse
 
 TRIAL_ROWS = 100
 
+# The share of a batch's ranks by which an approximate median may miss the middle.
+MEDIAN_TOLERANCE = 0.001
+
 
 def clean_cost_reports(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Complete, typed, distinct cost reports. With ``strict``, a malformed cell fails the job."""
@@ -38,7 +41,7 @@ def approx_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     estimates = wages.typed_estimates(ParquetFolder(spark, data_dir).read(WAGE_ROWS))
     gaps = len(WAGE_FIGURES) - F.size(F.array_compact(F.array(*WAGE_FIGURES)))
     figures = estimates.select("src_seq", "batch_year", *WAGE_FIGURES, gaps.alias("gaps"))
-    return fill_with_medians(figures, ["batch_year"], WAGE_FIGURES, exact=False)
+    return fill_with_medians(figures, ["batch_year"], WAGE_FIGURES, MEDIAN_TOLERANCE)
 
 
 def wage_medians(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,12 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from starloom.operators.columns import conform
-from starloom.session import run_together
+from starloom.session import run_together, scratch_folder
 from starloom.sources.tables import Table, TableSource
 
 _PREFIX = "spark.starloom.jdbc."
@@ -45,12 +46,14 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
-        """A new in-memory Derby database for trials. Only this process can see it."""
+        """A new, temporary Derby database for trials. Only this process can see it."""
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError(f"Executors can't reach an embedded database; set {_PREFIX}url")
         no_log_file = "java.io.OutputStream.nullOutputStream"
         spark._jvm.System.setProperty("derby.stream.error.method", no_log_file)
-        return cls(spark, f"jdbc:derby:memory:starloom_{uuid.uuid4().hex};create=true")
+        folder = scratch_folder(spark, "database").removeprefix("file:")
+        home = f"memory:{uuid.uuid4().hex}" if urlparse(folder).scheme else f"{folder}/derby"
+        return cls(spark, f"jdbc:derby:{home};create=true")
 
     def replace(self, table: Table, rows: DataFrame, attempts: int = 3) -> None:
         """Replace a table's content, creating the table if it is missing.

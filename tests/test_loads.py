@@ -160,12 +160,13 @@ def test_a_restated_batch_replaces_its_facts_even_with_nothing(warehouse, rules)
     assert warehouse.read(schema.WAGE_FACTS).isEmpty()
 
 
-def test_a_replay_leaves_the_audit_of_the_real_load(spark, warehouse):
+def test_a_replay_writes_no_snapshot_and_leaves_the_audit_of_the_real_load(spark, warehouse):
     raw = frame(spark, schema.COST_REPORTS, [report(1)]), frame(spark, schema.WAGE_ROWS, [])
     feeds = dimensions.dimension_feeds(*raw)
     for _ in range(2):
         merges = dimensions.load_all_dimensions(warehouse, feeds)
         dimensions.record_audit(warehouse, merges.values())
+    assert len(list(Path(warehouse.location).glob("hospital_info/v*/_COMPLETE"))) == 1
     audit = rows_of(warehouse.read(dimensions.LOAD_AUDIT), "dimension_name", "outcome", "new_id")
     assert audit == [(name, "new", 1) for name in ("date", "geography", "hospital")]
 

@@ -1,5 +1,6 @@
 """The general operators, compared with plain Python on rows that include nulls and hot keys."""
 
+import math
 import random
 import statistics
 from collections import defaultdict
@@ -116,24 +117,48 @@ def test_values_are_carried_across_slices(skewed, least):
     assert rows_of(carried, "position", "last") == in_order(expected)
 
 
-@pytest.mark.parametrize("accuracy", [2, 20, 10_000])
-def test_medians_are_exact_whatever_the_sketch_accuracy(spark, accuracy):
+def awkward_numbers(spark):
+    """Groups of many sizes with columns of many shapes, and the cells of each."""
     rng = random.Random(2)
+    draws = {
+        "spread": lambda n: rng.lognormvariate(0, 9) - 1,
+        "tied": lambda n: float(n % 2),
+        "gappy": lambda n: rng.choice([None, 5.0, 1e308]),
+        "void": lambda n: None,
+        "signed": lambda n: rng.choice([-math.inf, -2.0, -1.0, 0.0, 1.0, 2.0, 3.0]),
+        "crowded": lambda n: -1 - rng.choice([-1, 1]) * 2.0 ** -rng.uniform(16, 53),
+    }
     sizes = {None: 1, "two": 2, "three": 3, "even": 4_000, "odd": 3_001}
     rows = [
-        (key, rng.lognormvariate(0, 9) - 1, float(index % 2), rng.choice([None, 5.0, 1e308]), None)
+        {"key": key} | {name: draw(n) for name, draw in draws.items()}
         for key, size in sizes.items()
-        for index in range(size)
+        for n in range(size)
     ]
-    names = ["spread", "tied", "gappy", "void"]
+    cells = {
+        (key, name): [row[name] for row in rows if row["key"] == key]
+        for key in sizes
+        for name in draws
+    }
+    table = frame(spark, "key string, " + ", ".join(f"{name} double" for name in draws), rows)
+    return table, list(draws), cells
+
+
+def test_medians_are_exact_however_the_numbers_lie(spark):
+    table, names, cells = awkward_numbers(spark)
     expected = []
-    for key, size in sizes.items():
-        for index, name in enumerate(names, 1):
-            halves = [row[index] / 2 for row in rows if row[0] == key and row[index] is not None]
-            median = statistics.median(halves) * 2 if halves else None
-            expected.append((key, name, len(halves), size - len(halves), median))
-    table = frame(spark, "key string, " + ", ".join(f"{name} double" for name in names), rows)
-    assert rows_of(medians.column_medians(table, ["key"], names, accuracy)) == in_order(expected)
+    for key, values in cells.items():
+        halves = [value / 2 for value in values if value is not None]
+        median = statistics.median(halves) * 2 if halves else None
+        expected.append((*key, len(halves), len(values) - len(halves), median))
+    assert rows_of(medians.column_medians(table, ["key"], names)) == in_order(expected)
+
+
+def test_approximate_medians_keep_within_their_tolerance(spark):
+    table, names, cells = awkward_numbers(spark)
+    for key, name, count, _, median in rows_of(medians.column_medians(table, ["key"], names, 0.4)):
+        numbers = sorted(value for value in cells[key, name] if value is not None)
+        if numbers:
+            assert numbers[count // 10] <= median <= numbers[-1 - count // 10]
 
 
 def test_gaps_take_their_own_groups_median(spark):
