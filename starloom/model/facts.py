@@ -137,7 +137,9 @@ FACTS = (FINANCIAL_FACT, COST_FACT, WAGE_FACT)
 
 
 def _highest_date_ids(star: TableSource, fields: Sequence[str]) -> DataFrame:
-    return star.read(schema.DATE_DIMENSION).groupBy(*fields).agg(F.max("date_id").alias("date_id"))
+    """One row per year or day. The calendar bounds their number, so they are always broadcast."""
+    dates = star.read(schema.DATE_DIMENSION)
+    return F.broadcast(dates.groupBy(*fields).agg(F.max("date_id").alias("date_id")))
 
 
 def _batch_date_ids(star: TableSource) -> DataFrame:

@@ -57,6 +57,8 @@ def natural_join(
         .agg(F.ceil(F.count("*") / block_size).alias("_blocks"))
         .filter("_blocks > 1")
     )
+    if crowded.isEmpty():
+        return lookup(left, right, on)
     blocks = F.coalesce("_blocks", F.lit(1))
     dealt = lookup(right, crowded, on).withColumn("_block", F.pmod(F.xxhash64(right_id), blocks))
     visiting = lookup(left, crowded, on).withColumn(

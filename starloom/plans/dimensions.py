@@ -12,14 +12,7 @@ from pyspark.sql import functions as F
 from starloom.analytics.changes import audit_entries
 from starloom.model.costs import typed_reports
 from starloom.model.dimensions import FEED_OF, merge_batches, merge_fixes
-from starloom.model.schema import (
-    COST,
-    DIMENSION_TABLES,
-    FACT_TABLES,
-    OCCUPATIONAL_INFO,
-    PLACE_KEY,
-    WAGE,
-)
+from starloom.model.schema import COST, DIMENSION_TABLES, OCCUPATIONAL_INFO, PLACE_KEY, WAGE
 from starloom.model.wages import typed_estimates
 from starloom.operators.history import repair
 from starloom.operators.joins import union_all
@@ -134,14 +127,15 @@ def repair_dimension(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     """Mend a dimension's history and repoint the facts. Returns the versions with their run sizes.
 
     Facts go first. The ids that they are given exist before and after the repair, so a job that
-    stops halfway leaves no fact dangling and can simply run again.
+    stops halfway leaves no fact dangling and can simply run again. Ids that are merged away at the
+    top of the range will be given out anew, so copies of the facts must be published again.
     """
     table = DIMENSION_TABLES[dimension]
     mended = repair(dimension, warehouse.read(table))
     steps = (
         partial(warehouse.replace_partitions, facts, mended.repoint(warehouse.read(facts)))
-        for facts in FACT_TABLES
-        if dimension.id_column in facts.columns and warehouse.definition(facts.name)
+        for facts in warehouse.tables()
+        if {"fact_id", dimension.id_column} <= facts.columns.keys()
     )
     versions, *_ = run_together(warehouse.spark, [partial(checkpoint, mended.versions), *steps])
     warehouse.replace(table, versions)

@@ -108,7 +108,7 @@ def matched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_occupations_natural(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged wage row with every stored version of its occupation, or with nulls."""
     staged, occupations = _wage_keys_and_occupations(spark, data_dir)
-    return joins.lookup(staged, occupations, OCCUPATION.key).select(
+    return joins.natural_join(staged, occupations, OCCUPATION.id_column).select(
         "src_seq", OCCUPATION.id_column, *OCCUPATION.key, *OCCUPATION.tracked
     )
 

@@ -10,6 +10,7 @@ from starloom.model import schema
 from starloom.plans import dimensions, loads
 from starloom.plans.batches import MALFORMED_ROWS, prepare_rows
 from starloom.plans.extract import EXTRACTED_ROWS, REJECTED_FILES, delivery, store_extracts
+from starloom.sources.database import Database
 from starloom.sources.warehouse import Warehouse
 from tests.builders import OPEN_END, csv_bytes, estimate, frame, grid, new_year, report, xlsx_bytes
 from tests.helpers import rows_of
@@ -92,6 +93,33 @@ def test_two_years_through_the_command_line(spark, warehouse, first_delivery, tm
     assert loads.finished_batches(warehouse) == {}
 
 
+def test_upkeep_through_the_command_line(spark, warehouse, settings, tmp_path):
+    def run(*arguments):
+        main(["--warehouse", warehouse.location, *map(str, arguments)])
+
+    key = (0, "Nurses", "Alabama", "AL")
+    twins = [(n, *key, "29-1111", new_year(2015 + n), OPEN_END, True) for n in (1, 2)]
+    fact = {"fact_id": 1, "batch_year": 2017, "demographic_id": 2, "date_id": -1}
+    warehouse.save(schema.OCCUPATIONAL_INFO, frame(spark, schema.OCCUPATIONAL_INFO, twins))
+    warehouse.save(schema.WAGE_FACTS, frame(spark, schema.WAGE_FACTS, [fact]))
+    fix = (1, datetime.datetime(2019, 1, 1, 12), *key, "29-1141")
+    frame(spark, schema.OCCUPATION_FIXES, [fix]).write.parquet(str(tmp_path / "fixes"))
+    database = Database.embedded(spark)
+
+    run("repair", "occupation")
+    run("fix", tmp_path / "fixes")
+    with pytest.raises(SystemExit, match="spark.starloom.jdbc.url"):
+        run("publish", "wage_facts")
+    settings({"spark.starloom.jdbc.url": database.url})
+    run("publish", "occupational_info", "wage_facts")
+
+    assert rows_of(database.read(schema.WAGE_FACTS), "demographic_id") == [(1,)]
+    assert rows_of(database.read(schema.OCCUPATIONAL_INFO)) == [
+        (1, *key, "29-1111", new_year(2016), new_year(2019), False),
+        (2, *key, "29-1141", new_year(2019), OPEN_END, True),
+    ]
+
+
 def test_a_trial_load_takes_only_the_first_rows(spark, warehouse, first_delivery):
     files = delivery(spark, 2020, **first_delivery)
     changes = loads.load_files(spark, files, 2020, new_year(2020), warehouse.location, head=1)
@@ -160,6 +188,18 @@ def test_a_restated_batch_replaces_its_facts_even_with_nothing(warehouse, rules)
     assert warehouse.read(schema.WAGE_FACTS).isEmpty()
 
 
+def test_coarse_facts_have_unique_ids_and_survive_a_replay(warehouse, many_partitions):
+    reports = [report(n, provider_ccn=n, city=f"CITY {n}") for n in range(20)]
+    batches = prepared(warehouse, reports, [estimate(n, occ_title=f"JOB {n}") for n in range(20)])
+    loads.load_batches(warehouse, batches, loads.FactRules.COARSE)
+    first = contents(warehouse)
+    changes = loads.load_batches(warehouse, batches, loads.FactRules.COARSE)[2020]
+    assert not any(merge.changes_anything() for merge in changes.values())
+    assert contents(warehouse) == first
+    ids = [set(rows_of(warehouse.read(table), "fact_id")) for table in schema.FACT_TABLES]
+    assert list(map(len, ids)) == [400, 20, 20]
+
+
 def test_a_replay_writes_no_snapshot_and_leaves_the_audit_of_the_real_load(spark, warehouse):
     raw = frame(spark, schema.COST_REPORTS, [report(1)]), frame(spark, schema.WAGE_ROWS, [])
     feeds = dimensions.dimension_feeds(*raw)

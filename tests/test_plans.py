@@ -104,5 +104,7 @@ def test_joins_are_equi_joins_and_rows_stay_in_the_jvm(spark, tables, plan_of, j
     assert not re.search("Cartesian|NestedLoop|Python|InArrow", plan_of(job(spark, tables)))
 
 
-def test_no_dimension_is_broadcast_regardless_of_its_size(spark, tables, many_partitions, plan_of):
-    assert "Broadcast" not in plan_of(facts.fact_reconciliation(spark, tables))
+def test_only_dates_are_broadcast_without_a_size_check(spark, tables, many_partitions, plan_of):
+    plan = plan_of(facts.fact_reconciliation(spark, tables))
+    first_keys = re.findall(r"BroadcastHashJoin \[(?:coalesce\()?(\w+)", plan)
+    assert set(first_keys) == {"cal_year", "batch_year"}
