@@ -84,7 +84,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def on_all_cores(rows: DataFrame, *key: str, split_bytes: int = _SMALLEST_SPLIT) -> DataFrame:
-    """Deal rows out by a unique ``key`` if their scan has too few splits to keep all cores busy.
+    """Deal rows out by a unique ``key`` if their scan would leave most of the cores idle.
 
     This is for steps that cost far more than reading. Larger inputs pass through unshuffled.
     """
@@ -92,7 +92,8 @@ def on_all_cores(rows: DataFrame, *key: str, split_bytes: int = _SMALLEST_SPLIT)
         return rows
     size = estimated_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_TASK)
-    return rows.repartition(tasks, *key) if tasks > 1 + size // split_bytes else rows
+    splits = 1 + size // split_bytes
+    return rows.repartition(tasks, *key) if tasks >= 2 * splits else rows
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:

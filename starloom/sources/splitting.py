@@ -33,6 +33,8 @@ _CHUNK_SCHEMA = (
     "probes array<struct<ends_quoted: boolean, records: bigint>>"
 )
 _PROBES = pa.list_(pa.struct({"ends_quoted": pa.bool_(), "records": pa.int64()}))
+
+# The bytes of a chunk's first record. In a file's first chunk, that is the header.
 _FIELD = rb'(?:"[^"]*+")*+[^,\n]*+'
 _FIRST_RECORD = re.compile(rb"[\r\n]*+%b(?:,%b)*+\n" % (_FIELD, _FIELD))
 

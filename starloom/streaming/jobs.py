@@ -28,7 +28,7 @@ from starloom.plans.extract import EXTRACTED_ROWS, REJECTED_FILES, scan_feed
 from starloom.session import checkpoint, run_together
 from starloom.sources.tables import Table, TableSource
 from starloom.sources.warehouse import Warehouse
-from starloom.streaming.runtime import start, upsert
+from starloom.streaming.runtime import first_arrivals, start, upsert
 
 
 def _by_portion(table: Table) -> Table:
@@ -90,17 +90,18 @@ def total_costs(warehouse: Warehouse, raw: DataFrame, every: str | None = None)
     A repeat may come at any time, so the state remembers every report, but only by its digest.
     """
     warehouse.ensure(COST_TOTALS)
+    reports = reports_with_digest(raw).select(
+        "digest",
+        "state_code",
+        F.year("fiscal_year_begin_date").alias("cal_year"),
+        "total_costs",
+        total_revenue().alias("total_revenue"),
+    )
+    sums = (F.sum(name).alias(name) for name in ("total_costs", "total_revenue"))
     totals = (
-        reports_with_digest(raw)
-        .withColumns({"cal_year": F.year("fiscal_year_begin_date"), "revenue": total_revenue()})
-        .select("digest", "state_code", "cal_year", "total_costs", "revenue")
-        .dropDuplicates(["digest"])
+        first_arrivals(reports, "digest")
         .groupBy("state_code", "cal_year")
-        .agg(
-            F.count("*").alias("reports"),
-            F.sum("total_costs").alias("total_costs"),
-            F.sum("revenue").alias("total_revenue"),
-        )
+        .agg(F.count("*").alias("reports"), *sums)
     )
 
     def store(all_totals: DataFrame, _: int) -> None:
@@ -147,7 +148,7 @@ def track_occupation_fixes(
     warehouse.ensure(LATEST_FIXES)
     latest = F.max(F.struct("entered_at", "fix_id", "industry_group"))
     winners = (
-        fixes.dropDuplicates(["fix_id"])
+        first_arrivals(fixes, "fix_id")
         .groupBy(*OCCUPATION.key)
         .agg(latest.alias("latest"), F.count("*").alias("fixes"))
         .select(*OCCUPATION.key, "latest.fix_id", "latest.industry_group", "fixes")

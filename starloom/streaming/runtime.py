@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -46,6 +48,20 @@ def read_deliveries(spark: SparkSession, folder: str, **options: str) -> DataFra
     )
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Keep one of the copies that share a ``key``, however far apart they arrive.
+
+    Spark's stream de-duplication sends every copy to its key's task. So copies are first thinned
+    out where they are read, and a row that is sent over and over doesn't swamp one task.
+    """
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def start(
     warehouse: Warehouse,
     name: str,
@@ -68,7 +84,7 @@ def start(
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     spark = stream.sparkSession
-    state_store = {name: spark.conf.get(name, default) for name, default in _STATE_STORE.items()}
+    state_store = {key: spark.conf.get(key, default) for key, default in _STATE_STORE.items()}
     with _settings(spark, state_store):
         return writer.start()
 

@@ -58,6 +58,26 @@ def test_a_resent_report_counts_once_per_batch(warehouse, feed):
     assert rows_of(warehouse.read(jobs.COST_TOTALS)) == [("AL", 2020, 2, 200, 600)]
 
 
+def test_a_running_job_thins_out_copies_and_keeps_few_snapshots(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    stream = runtime.read_inbox(spark, inbox, schema.COST_REPORTS)
+    query = jobs.total_costs(warehouse, stream, every="100 milliseconds")
+    try:
+        for number in range(3):
+            rows = [report(n) for n in range(5_000)] + [report(0, provider_ccn=number + 2)]
+            pq.write_table(arrow_table(schema.COST_REPORTS, rows), tmp_path / "portion")
+            (tmp_path / "portion").rename(inbox / f"{number}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    operators = [o for progress in query.recentProgress for o in progress.stateOperators]
+    shuffled_copies = sum(o.customMetrics.get("numDroppedDuplicateRows", 0) for o in operators)
+    assert rows_of(warehouse.read(jobs.COST_TOTALS), "reports") == [(4,)]
+    assert shuffled_copies == 2
+    assert len(warehouse.superseded_snapshots()) == 2
+
+
 def test_late_reports_split_and_merge_name_versions(warehouse, feed):
     def history():
         rows = rows_of(warehouse.read(jobs.NAME_HISTORY).filter("provider_ccn = 1"))
