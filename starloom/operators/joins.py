@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.names import quoted
-from starloom.session import checkpoint
+from starloom.session import checkpoint, useful_partitions
 
 # The most rows to broadcast: of any summary, and of a list of files (a few hundred megabytes).
 BROADCAST_ROWS = 100_000
@@ -64,20 +64,12 @@ def natural_join(
     visiting = lookup(left, crowded, on).withColumn(
         "_block", F.explode(F.sequence(F.lit(0), blocks - 1))
     )
-    pairs = lookup(spread(visiting), dealt.drop("_blocks"), [*on, "_block"])
+    spread = visiting.repartition(useful_partitions(visiting), *left.columns, "_block")
+    pairs = lookup(spread, dealt.drop("_blocks"), [*on, "_block"])
     empty_block = F.col("_blocks").isNotNull() & F.col(right_id).isNull()
     return pairs.filter(~empty_block).drop("_blocks", "_block")
 
 
-def spread(rows: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
-    """Deal rows over all shuffle partitions ahead of a step that multiplies them.
-
-    The explicit count stops Spark from merging partitions that only look small.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *(by or rows.columns))
-
-
 def broadcast_if_small(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Compute a narrow summary of a large table, and mark it for broadcast if its count allows.
 

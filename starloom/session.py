@@ -83,6 +83,16 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def useful_partitions(rows: DataFrame) -> int:
+    """The session's shuffle partitions, or as few as the cores if the rows can't fill them.
+
+    This is for the shuffles whose partitions Spark doesn't merge by itself.
+    """
+    spark = rows.sparkSession
+    filled = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _SMALLEST_TASK)
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), filled)
+
+
 def on_all_cores(rows: DataFrame, *key: str, split_bytes: int = _SMALLEST_SPLIT) -> DataFrame:
     """Deal rows out by a unique ``key`` if their scan would leave most of the cores idle.
 

@@ -14,14 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.filesystem import FileSystem
 from starloom.operators.joins import unmatched_rows
-from starloom.session import estimated_bytes, scratch_folder
+from starloom.session import scratch_folder, useful_partitions
 from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
 
 StreamJob = Callable[[Warehouse, DataFrame], StreamingQuery]
 
 _STARTING = threading.RLock()
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -102,12 +101,10 @@ def replay(
     """Feed stored rows through a streaming job, to backfill its tables or rehearse its recovery.
 
     All the rows are dealt at random into portions. The job stops after each portion and resumes
-    from its saved progress for the next. Spark never merges the partitions of a stream's state, so
-    a small table gets no more of them than it has megabytes or the cluster has cores.
+    from its saved progress for the next.
     """
     spark = warehouse.spark
-    useful = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) >> 20)
-    partitions = min(int(spark.conf.get(_PARTITIONS)), useful)
+    partitions = {"spark.sql.shuffle.partitions": str(useful_partitions(rows))}
     folder = scratch_folder(spark, "replay")
     files, waiting, inbox = FileSystem(spark, folder), f"{folder}/waiting", f"{folder}/inbox"
     dealt = rows.withColumn("portion", F.floor(F.rand(seed=0) * portions))
@@ -116,7 +113,7 @@ def replay(
     for portion in (f"portion={number}" for number in range(portions)):
         if files.exists(f"{waiting}/{portion}"):
             files.rename(f"{waiting}/{portion}", f"{inbox}/{portion}")
-        with _settings(spark, {_PARTITIONS: str(partitions)}):
+        with _settings(spark, partitions):
             query = job(warehouse, read_inbox(spark, inbox, table))
         query.awaitTermination()
 
