@@ -1,8 +1,9 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from starloom.session import build_session
+from starloom.session import build_session, checkpoint
 from starloom.sources.warehouse import Warehouse
 from tests.helpers import open_duckdb
 from tests.odd_tables import write_odd_tables
@@ -54,6 +55,22 @@ def data_dir(request, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def pending_results(request, spark, data_dir):
+    """The jobs of the selected tests, started a few at once, since one leaves most cores idle."""
+    items = (item for item in request.session.items if "result" in item.fixturenames)
+    jobs = dict.fromkeys(item.callspec.params["job"] for item in items)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {job: pool.submit(lambda run: checkpoint(run(spark, data_dir)), job) for job in jobs}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(pending_results, job):
+    """What the test's ``job`` returns for the tables in ``data_dir``."""
+    return pending_results[job].result()
+
+
 @pytest.fixture
 def duck(data_dir):
     with open_duckdb(data_dir) as connection:

@@ -61,8 +61,7 @@ def loaded_in_duckdb(delivered):
 @pytest.mark.parametrize(
     "job, feed, is_csv", [(files.scan_csv, "cost", True), (files.scan_workbooks, "wage", False)]
 )
-def test_scans_give_every_record_in_file_order(spark, data_dir, delivered, job, feed, is_csv):
-    result = job(spark, data_dir)
+def test_scans_give_every_record_in_file_order(result, delivered, feed, is_csv):
     expected = [
         (file.name, number, *row.values())
         for file in delivered
@@ -73,12 +72,14 @@ def test_scans_give_every_record_in_file_order(spark, data_dir, delivered, job,
     assert_same_rows(rows_of(result), expected)
 
 
-def test_extract_reports_on_every_file(spark, data_dir, delivered):
+@pytest.mark.parametrize("job", [files.extract_subset])
+def test_extract_reports_on_every_file(result, delivered):
     expected = [(f.name, f.feed, f.year, f.status, len(f.rows), len(f.kept)) for f in delivered]
-    assert_same_rows(rows_of(files.extract_subset(spark, data_dir)), expected)
+    assert_same_rows(rows_of(result), expected)
 
 
-def test_streamed_files_are_stored_once(spark, data_dir, delivered):
+@pytest.mark.parametrize("job", [streams.stream_landing_files])
+def test_streamed_files_are_stored_once(result, delivered):
     rows, sources = Counter(), Counter()
     for file in delivered:
         state = "state_code" if file.feed == "cost" else "prim_state"
@@ -86,22 +87,24 @@ def test_streamed_files_are_stored_once(spark, data_dir, delivered):
         rows.update(groups)
         sources.update(set(groups))
     expected = [(*group, rows[group], sources[group]) for group in rows]
-    assert_same_rows(rows_of(streams.stream_landing_files(spark, data_dir)), expected)
+    assert_same_rows(rows_of(result), expected)
 
 
-def test_initial_load_stores_the_first_years_facts(spark, data_dir, delivered):
+@pytest.mark.parametrize("job", [loads.initial_load])
+def test_initial_load_stores_the_first_years_facts(result, delivered):
     first_year = min((file.year for file in delivered), default=0)
     duck = loaded_in_duckdb([file for file in delivered if file.year == first_year])
     expected = f"SELECT * EXCLUDE (effective_date, is_current) FROM ({STORED_FACTS})"
-    assert_matches_sql(loads.initial_load(spark, data_dir), duck, expected)
+    assert_matches_sql(result, duck, expected)
 
 
-def test_incremental_load_leaves_the_last_years_facts(spark, data_dir, delivered):
-    result = loads.incremental_load(spark, data_dir)
+@pytest.mark.parametrize("job", [loads.incremental_load])
+def test_incremental_load_leaves_the_last_years_facts(result, delivered):
     assert_matches_sql(result, loaded_in_duckdb(delivered), STORED_FACTS)
 
 
-def test_cost_trend_counts_every_cleaned_report_once(spark, data_dir, delivered):
+@pytest.mark.parametrize("job", [loads.cost_trend_from_files])
+def test_cost_trend_counts_every_cleaned_report_once(result, delivered):
     expected = f"""
     WITH totals AS (
         SELECT state_code, cal_year, count(*) AS reports,
@@ -112,5 +115,4 @@ def test_cost_trend_counts_every_cleaned_report_once(spark, data_dir, delivered)
     SELECT t.*, t.total_costs - p.total_costs AS cost_change
     FROM totals t LEFT JOIN totals p ON p.state_code = t.state_code AND p.cal_year = t.cal_year - 1
     """
-    result = loads.cost_trend_from_files(spark, data_dir)
     assert_matches_sql(result, loaded_in_duckdb(delivered), expected)

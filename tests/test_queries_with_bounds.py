@@ -18,8 +18,9 @@ def assert_near_rank(estimate, values, fraction, slack):
     assert values[lowest - 1] <= estimate <= values[highest - 1]
 
 
-def test_approximate_fill_is_near_the_median_and_keeps_numbers(spark, data_dir, duck):
-    filled = {row.src_seq: row for row in cleaning.approx_median_fill(spark, data_dir).collect()}
+@pytest.mark.parametrize("job", [cleaning.approx_median_fill])
+def test_approximate_fill_is_near_the_median_and_keeps_numbers(result, duck):
+    filled = {row.src_seq: row for row in result.collect()}
     result = duck.sql(cleaning_sql.WAGES_WITH_GAPS)
     given = [dict(zip(result.columns, row)) for row in result.fetchall()]
     gaps = {row["src_seq"]: sum(row[name] is None for name in WAGE_FIGURES) for row in given}
@@ -39,20 +40,22 @@ def test_approximate_fill_is_near_the_median_and_keeps_numbers(spark, data_dir,
                 assert_near_rank(fills.pop(), numbers, 0.5, 0.001)
 
 
-def test_key_estimates_are_within_five_percent(spark, data_dir, duck):
+@pytest.mark.parametrize("job", [cleaning.approx_key_counts])
+def test_key_estimates_are_within_five_percent(result, duck):
     exact = sorted(duck.sql(cleaning_sql.EXACT_KEY_COUNTS).fetchall())
-    estimated = rows_of(cleaning.approx_key_counts(spark, data_dir))
+    estimated = rows_of(result)
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     for (*_, estimate), (*_, truth) in zip(estimated, exact):
         assert abs(estimate - truth) <= max(2, 0.05 * truth)
 
 
-def test_cost_percentiles_are_near_their_ranks(spark, data_dir, duck):
+@pytest.mark.parametrize("job", [reports.approx_cost_percentiles])
+def test_cost_percentiles_are_near_their_ranks(result, duck):
     groups = duck.sql(f"""
         SELECT state_code, cal_year, count(*), list(total_costs) FROM ({reports_sql.PLACED_COSTS})
         WHERE total_costs IS NOT NULL GROUP BY ALL
     """).fetchall()
-    estimated = rows_of(reports.approx_cost_percentiles(spark, data_dir))
+    estimated = rows_of(result)
     assert [row[:3] for row in estimated] == sorted(group[:3] for group in groups)
     for row, group in zip(estimated, sorted(groups)):
         assert list(row[3:]) == sorted(row[3:])
@@ -60,8 +63,8 @@ def test_cost_percentiles_are_near_their_ranks(spark, data_dir, duck):
             assert_near_rank(estimate, group[3], fraction, 0.01)
 
 
-def test_refresh_replaces_only_the_staged_years(spark, data_dir, duck):
-    result = facts.refresh_fact_year(spark, data_dir)
+@pytest.mark.parametrize("job", [facts.refresh_fact_year])
+def test_refresh_replaces_only_the_staged_years(result, duck):
     assert_matches_sql(result.drop("fact_id"), duck, facts_sql.REFRESHED_COST_FACTS)
 
     staying = duck.sql("FROM cost_facts ANTI JOIN cost_staging USING (batch_year)").fetchall()
@@ -72,8 +75,8 @@ def test_refresh_replaces_only_the_staged_years(spark, data_dir, duck):
     assert new_ids == list(range(1, len(new_ids) + 1))
 
 
-def test_streamed_facts_equal_keyed_facts_with_consecutive_ids(spark, data_dir, duck):
-    result = streams.stream_cost_facts(spark, data_dir)
+@pytest.mark.parametrize("job", [streams.stream_cost_facts])
+def test_streamed_facts_equal_keyed_facts_with_consecutive_ids(result, duck):
     assert_matches_sql(result.drop("fact_id"), duck, facts_sql.KEYED_COST_FACTS)
     assert rows_of(result, "fact_id") == [(number + 1,) for number in range(result.count())]
 
