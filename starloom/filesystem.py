@@ -17,6 +17,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def resolve(self, path: str) -> str:
+        """The full address of an existing path, with its scheme and with mount points followed."""
+        return self._hadoop.resolvePath(self._path(path)).toString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it is absent."""
         if not self.exists(folder):

@@ -30,13 +30,15 @@ def link_by_shared_values(
         .filter("nodes > 1")
     )
     links = lookup(sightings, hubs, shared, "inner").filter("high > low").select("high", "low")
-    nodes = lookup(sightings.select("high").distinct(), _flatten(links), ["high"])
+    nodes = lookup(sightings.select("high").distinct(), flatten_links(links), ["high"])
     return nodes.select(F.col("high").alias(node), F.coalesce("low", "high").alias(name))
 
 
-def _flatten(links: DataFrame) -> DataFrame:
+def flatten_links(links: DataFrame) -> DataFrame:
     """Rewire links from ``high`` to ``low`` until each points at its component's lowest node.
 
+    The result has one row for every linked node but the lowest of each component.
+
     Each pass ends in a written table. A checkpoint would keep the plan's size estimate, which every
     self-join squares until planning spends all its time multiplying.
     """
