@@ -1,11 +1,10 @@
-import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from starloom.session import build_session, checkpoint
 from starloom.sources.warehouse import Warehouse
-from tests.helpers import open_duckdb
+from tests.helpers import given_tables, open_duckdb
 from tests.odd_tables import write_odd_tables
 
 
@@ -46,7 +45,7 @@ def spark(tmp_path_factory):
 def data_dir(request, tmp_path_factory):
     name = request.param
     if name != "empty" and not name.startswith("made-up"):
-        return os.path.join(os.environ["TEST_DATA_DIR"], name)
+        return given_tables(name)
     folder = tmp_path_factory.mktemp("tables")
     if name == "empty":
         write_odd_tables(folder, size=0)

@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
 
+def given_tables(name: str) -> str:
+    """The path of one of the table sets in ``TEST_DATA_DIR``."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def open_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view for every Parquet table in the folder."""
     connection = duckdb.connect()

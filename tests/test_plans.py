@@ -1,6 +1,5 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
-import os
 import re
 
 import pytest
@@ -11,6 +10,7 @@ from starloom.operators.joins import broadcast_if_small, lookup
 from starloom.queries import cleaning, facts, reports, staging
 from starloom.session import on_all_cores
 from starloom.sources.tables import ParquetFolder
+from tests.helpers import given_tables
 
 # The JVM never compiles a method of more bytes than this, and interprets it for every row.
 LARGEST_COMPILED_METHOD = 8_000
@@ -18,7 +18,7 @@ LARGEST_COMPILED_METHOD = 8_000
 
 @pytest.fixture
 def tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return given_tables("sf0.001")
 
 
 @pytest.fixture

@@ -1,14 +1,13 @@
 """The jobs whose result isn't fixed: estimates, a fitted model and ids given in any order."""
 
 import math
-import os
 import statistics
 
 import pytest
 
 from starloom.model.schema import WAGE_FIGURES
 from starloom.queries import cleaning, cleaning_sql, facts, facts_sql, reports, reports_sql, streams
-from tests.helpers import assert_matches_sql, assert_same_rows, open_duckdb, rows_of
+from tests.helpers import assert_matches_sql, assert_same_rows, given_tables, open_duckdb, rows_of
 
 
 def assert_near_rank(estimate, values, fraction, slack):
@@ -83,7 +82,7 @@ def test_streamed_facts_equal_keyed_facts_with_consecutive_ids(result, duck):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_wage_model_halves_the_error_of_the_median_on_the_held_out_batch(spark, scale):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    data_dir = given_tables(scale)
     rows = reports.wage_gap_model(spark, data_dir).collect()
     with open_duckdb(data_dir) as duck:
         [(median, latest_rows)] = duck.sql(f"""
