@@ -1,3 +1,10 @@
 """Build and maintain a star-schema warehouse of hospital costs and wages on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
+# Task code travels with its job, so executors don't need the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +29,25 @@ class FileSystem:
         entries = self._hadoop.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def walk(self, pattern: str) -> Iterator[tuple[str, str, int]]:
+        """Every file that a path or glob matches or that lies in a folder it matches.
+
+        Each comes with its address, its path from the matched folder on, and its size.
+        """
+
+        def visit(entry, above: str | None) -> Iterator[tuple[str, str, int]]:
+            path = entry.getPath()
+            address = path.toString()
+            name = (above or "") + address.rpartition("/")[2]
+            if not entry.isDirectory():
+                yield address, name, entry.getLen()
+                return
+            for child in self._hadoop.listStatus(path):
+                yield from visit(child, "" if above is None else f"{name}/")
+
+        for match in self._hadoop.globStatus(self._path(pattern)) or ():
+            yield from visit(match, None)
+
     def any_data_file(self, folder: str) -> str | None:
         """The path of one data file in the folder, found without listing them all."""
         if self.exists(folder):

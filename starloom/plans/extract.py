@@ -33,7 +33,7 @@ EXTRACTED_ROWS = {
     for feed, names in FEED_COLUMNS.items()
 }
 
-# More than the rows of any file, so that positions in different files never meet.
+# A file must have fewer rows than this, so that positions in different files never meet.
 _POSITIONS_PER_FILE = 10**10
 
 
@@ -63,7 +63,9 @@ def extract_feed(files: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
     steps = [scan_feed(files, feed).computed_once, number_files]
     scan, numbers = run_together(files.sparkSession, steps)
     rows = lookup(scan.rows(), numbers, ["file_name"])
-    position = F.col("file_no") * _POSITIONS_PER_FILE + F.col("row_no")
+    too_long = F.raise_error(F.concat("file_name", F.lit(" has too many rows to number")))
+    row_no = F.when(F.col("row_no") < _POSITIONS_PER_FILE, F.col("row_no")).otherwise(too_long)
+    position = F.col("file_no") * _POSITIONS_PER_FILE + row_no
     return rows.withColumn("src_seq", position), scan.rejected_files()
 
 

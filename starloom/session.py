@@ -7,11 +7,13 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.filesystem import FileSystem
+from starloom.functions.names import quoted
 
 Result = TypeVar("Result")
 
@@ -32,6 +34,8 @@ SETTINGS = {
 _SMALLEST_SPLIT = 4 << 20
 _SMALLEST_TASK = 192 << 10
 
+_MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -73,9 +77,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, for wide rows whose readers each need only a part."""
     spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
+    folder = scratch_folder(spark, "table")
+    rows.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    stored = stored.select(*map(quoted, rows.columns))
+    _MATERIALIZED[stored] = folder
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Free the space of what ``materialize`` returned, once nothing will read it again.
+
+    Any other DataFrame is left alone.
+    """
+    if folder := _MATERIALIZED.pop(stored, None):
+        FileSystem(stored.sparkSession, folder).remove_folder(folder)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -83,6 +99,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def useful_partitions(rows: DataFrame) -> int:
     """The session's shuffle partitions, or as few as the cores if the rows can't fill them.
 
@@ -90,7 +110,7 @@ def useful_partitions(rows: DataFrame) -> int:
     """
     spark = rows.sparkSession
     filled = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _SMALLEST_TASK)
-    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), filled)
+    return min(shuffle_partitions(spark), filled)
 
 
 def on_all_cores(rows: DataFrame, *key: str, split_bytes: int = _SMALLEST_SPLIT) -> DataFrame:

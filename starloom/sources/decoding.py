@@ -1,11 +1,8 @@
-"""Turning the bytes of one CSV or XLSX file into cells.
-
-This runs on executors and is sent along with each task, so it imports nothing from the package.
-"""
+"""Turning the bytes of one CSV or XLSX file into cells, inside a task."""
 
 from __future__ import annotations
 
-import csv
+import codecs
 import io
 import posixpath
 import zipfile
@@ -16,15 +13,20 @@ from itertools import islice
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
+import numpy as np
 import pyarrow as pa
 
+from starloom.sources.csv_text import CsvText
+
 OK, UNREADABLE, MISSING_COLUMN = "ok", "unreadable", "missing_column"
 
 _ROWS_PER_BATCH = 10_000
 
+# A file's status, and its cells as blocks of one array per column.
+Decoded = tuple[str, list[list[pa.Array]]]
+
 # What the readers below raise on bytes that aren't in their format.
 _FORMAT_ERRORS = (
-    csv.Error,
     ElementTree.ParseError,
     EOFError,
     LookupError,
@@ -53,31 +55,18 @@ def decode_batches(
             constants = [*(file[label] for label in labels), status]
             for cells in blocks if row_no else [status_row, *blocks]:
                 size = len(cells[0])
-                numbers = pa.array(range(row_no, row_no + size), pa.int64())
+                numbers = pa.array(np.arange(row_no, row_no + size))
                 repeated = (pa.repeat(constant, size) for constant in constants)
                 yield pa.record_batch([*repeated, numbers, *cells], names)
                 row_no += size
 
 
-def decode_file(
-    file_name: str, content: bytes, columns: Sequence[str]
-) -> tuple[str, list[list[pa.Array]]]:
-    """A file's status and its cells of the given columns, in blocks. Damage voids the file."""
-    records = (csv_records if file_name.endswith(".csv") else sheet_records)(content)
+def decode_file(file_name: str, content: bytes, columns: Sequence[str]) -> Decoded:
+    """A file's status and its cells of the given columns. Damage anywhere voids the file."""
     try:
-        header = [column_name(cell) for cell in next(records, [])]
-        if not header:
-            return UNREADABLE, []
-        if not set(columns) <= set(header):
-            deque(records, maxlen=0)  # Damage further on takes precedence.
-            return MISSING_COLUMN, []
-        places = [header.index(name) for name in columns]
-        blocks = []
-        while block := list(islice(records, _ROWS_PER_BATCH)):
-            blocks.append([_cells_at(block, place) for place in places])
+        return (_decode_csv if file_name.endswith(".csv") else _decode_sheet)(content, columns)
     except _FORMAT_ERRORS:
         return UNREADABLE, []
-    return OK, blocks
 
 
 def column_name(header: str) -> str:
@@ -85,15 +74,35 @@ def column_name(header: str) -> str:
     return header.lower().replace(" ", "_").replace("-", "_")
 
 
-def csv_records(content: bytes) -> Iterator[list[str]]:
-    """The records of a UTF-8 CSV file. Empty lines aren't records."""
-    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
-    text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
-    return filter(None, csv.reader(text, strict=True))
+def _decode_csv(content: bytes, columns: Sequence[str]) -> Decoded:
+    text = CsvText(content.removeprefix(codecs.BOM_UTF8))
+    if text.ends_quoted:
+        return UNREADABLE, []
+    status, places = _places(text.header(), columns)
+    return status, [text.columns(places)] if places else []
+
+
+def _decode_sheet(content: bytes, columns: Sequence[str]) -> Decoded:
+    rows = _sheet_rows(content)
+    status, places = _places(next(rows, []), columns)
+    if not places:
+        deque(rows, maxlen=0)  # Damage further on takes precedence.
+    blocks = []
+    while block := list(islice(filter(any, rows), _ROWS_PER_BATCH)):
+        blocks.append([_cells_at(block, place) for place in places])
+    return status, blocks
+
+
+def _places(header: Sequence[str], columns: Sequence[str]) -> tuple[str, list[int]]:
+    """The status that a header gives its file and, if that is ok, where the columns are."""
+    names = [column_name(cell) for cell in header]
+    if not set(columns) <= set(names):
+        return MISSING_COLUMN if any(names) else UNREADABLE, []
+    return OK, [names.index(name) for name in columns]
 
 
-def sheet_records(content: bytes) -> Iterator[list[str]]:
-    """The rows of a workbook's first sheet that have any text, with absent cells as ``''``."""
+def _sheet_rows(content: bytes) -> Iterator[list[str]]:
+    """Row 1 of a workbook's first sheet and the later rows that it stores; absent cells are ''."""
     with zipfile.ZipFile(io.BytesIO(content)) as package:
         book = _related(package, "", "Type")["officeDocument"]
         first, *_ = _children(package, book, "*/{*}sheets")
@@ -101,10 +110,10 @@ def sheet_records(content: bytes) -> Iterator[list[str]]:
         sheet = _related(package, book, "Id")[attributes["id"]]
         strings = _related(package, book, "Type").get("sharedStrings")
         shared = [_text(item) for item in _children(package, strings)] if strings else []
-        for row in _children(package, sheet, "*/{*}sheetData"):
-            cells = _row_cells(row, shared)
-            if any(cells):
-                yield cells
+        for index, row in enumerate(_children(package, sheet, "*/{*}sheetData")):
+            if index == 0 and int(row.get("r", 1)) > 1:
+                yield []
+            yield _row_cells(row, shared)
 
 
 def _cells_at(records: list[list[str]], place: int) -> pa.Array:

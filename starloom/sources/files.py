@@ -7,14 +7,16 @@ So files travel as rows of ``file_name`` and ``file_bytes``, and each task decod
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark import cloudpickle
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.filesystem import FileSystem
 from starloom.functions.cells import none_blank
 from starloom.functions.names import quoted
 from starloom.operators.joins import union_all
@@ -22,32 +24,64 @@ from starloom.operators.screening import drop_incomplete
 from starloom.session import materialize, on_all_cores
 from starloom.sources import decoding
 from starloom.sources.splitting import split_csv_files
-
-cloudpickle.register_pickle_by_value(decoding)
+from starloom.task_files import tasks_can_open
 
 # A table of files splits no finer than its Parquet row groups.
 _ROW_GROUP_BYTES = 128 << 20
-_PART_BYTES = 32 << 20
+_PART_BYTES = 8 << 20
+
+# What Hadoop tools leave beside data, and the names that Spark's readers don't see.
+_MARKER = re.compile(r"(^|/)(_SUCCESS|\.[^/]*\.crc)$")
+_HIDDEN = re.compile(r"(^|/)[_.]|\._COPYING_$")
+
+
+def list_delivery(spark: SparkSession, path: str) -> tuple[dict[str, int], list[str]]:
+    """The sizes of the files under a path by address, and the hidden ones that Spark won't read.
+
+    Only ``_SUCCESS`` markers and ``.crc`` checksums are left out of both.
+    """
+    sizes, hidden = {}, []
+    for address, name, size in FileSystem(spark, path).walk(path):
+        if not _HIDDEN.search(name):
+            sizes[address] = size
+        elif not _MARKER.search(name):
+            hidden.append(address)
+    return sizes, hidden
 
 
 def read_files(spark: SparkSession, path: str, part_bytes: int = _PART_BYTES) -> DataFrame:
-    """The ``file_name`` and ``file_bytes`` of a file, a glob, or every file in a folder.
+    """The ``file_name`` and ``file_bytes`` of a file, a glob, or all in and below a folder.
 
-    A CSV file of more than twice ``part_bytes`` comes as several rows, so that no task holds it
-    whole. Workbooks can't be cut, but their format bounds the rows of a sheet.
+    No file is passed over: an empty one comes without bytes, and a delivery in which a name begins
+    with ``_`` or ``.``, or comes twice, is refused. A CSV file of more than twice ``part_bytes``
+    comes as several rows, so that no task holds it whole. Workbooks can't be cut, but their format
+    bounds the rows of a sheet.
     """
-    files = spark.read.format("binaryFile").load(str(path))
-    if repeated := _with_bytes(files).groupBy("file_name").count().filter("count > 1").first():
-        raise ValueError(f"More than one file in {path} is named {repeated.file_name}")
+    sizes, hidden = list_delivery(spark, str(path))
+    if hidden:
+        raise ValueError(f"Spark can't read hidden files; rename or remove {', '.join(hidden)}")
+    names = {address: address.rpartition("/")[2] for address in sizes}
+    if repeated := [name for name, count in Counter(names.values()).items() if count > 1]:
+        raise ValueError(f"More than one file in {path} is named {', '.join(repeated)}")
+
+    def whole_files(paths: list[str], condition: str) -> DataFrame:
+        files = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+        return files.filter(condition).selectExpr(
+            "substring_index(path, '/', -1) AS file_name",
+            "content AS file_bytes",
+            "bigint(NULL) AS first_row_no",
+        )
 
     # Spark reads a file whole before it applies any condition but one on the length.
-    is_small = F.col("length") <= 2 * part_bytes
-    large = [_literal(row.path) for row in files.filter(~is_small).select("path").collect()]
-    found = [_with_bytes(files.filter(is_small))]
-    if texts := [name for name in large if name.endswith(".csv")]:
+    found = [whole_files([str(path)], f"length BETWEEN 1 AND {2 * part_bytes}")]
+    large = {address: size for address, size in sizes.items() if size > 2 * part_bytes}
+    if texts := {a: size for a, size in large.items() if a.endswith(".csv") and tasks_can_open(a)}:
         found.append(split_csv_files(spark, texts, part_bytes))
-    if workbooks := [name for name in large if not name.endswith(".csv")]:
-        found.append(_with_bytes(spark.read.format("binaryFile").load(workbooks)))
+    if others := [_literal(address) for address in large if address not in texts]:
+        found.append(whole_files(others, "true"))
+    if empty := [names[address] for address, size in sizes.items() if size == 0]:
+        nothing = {"file_bytes": F.lit(b""), "first_row_no": F.lit(None)}
+        found.append(spark.createDataFrame(pa.table({"file_name": empty})).withColumns(nothing))
     return union_all(found)
 
 
@@ -94,13 +128,13 @@ def scan_files(files: DataFrame, columns: Sequence[str]) -> Scan:
     unreadable or lacks a column gives no rows and doesn't stop the others.
     """
     if "first_row_no" not in files.columns:
-        files = files.withColumn("first_row_no", F.lit(None).cast("bigint"))
+        dealt = on_all_cores(files, "file_name", split_bytes=_ROW_GROUP_BYTES)
+        files = dealt.withColumn("first_row_no", F.lit(None).cast("bigint"))
     labels = dict(files.drop("file_bytes", "first_row_no").dtypes)
     fields = labels | {"status": "string", "row_no": "bigint"} | dict.fromkeys(columns, "string")
     schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in fields.items())
     decode = partial(decoding.decode_batches, labels=list(labels), columns=list(columns))
-    dealt = on_all_cores(files, "file_name", "first_row_no", split_bytes=_ROW_GROUP_BYTES)
-    return Scan(dealt.mapInArrow(decode, schema), list(labels), columns)
+    return Scan(files.mapInArrow(decode, schema), list(labels), columns)
 
 
 def scan_folder(spark: SparkSession, path: str, columns: Sequence[str]) -> Scan:
@@ -108,14 +142,6 @@ def scan_folder(spark: SparkSession, path: str, columns: Sequence[str]) -> Scan:
     return scan_files(read_files(spark, path), columns)
 
 
-def _with_bytes(files: DataFrame) -> DataFrame:
-    return files.selectExpr(
-        "substring_index(path, '/', -1) AS file_name",
-        "content AS file_bytes",
-        "bigint(NULL) AS first_row_no",
-    )
-
-
 def _literal(path: str) -> str:
     """A glob that matches only this path."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

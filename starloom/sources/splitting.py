@@ -1,140 +1,111 @@
 """Cutting CSV files that are too large for one task into parts of whole records.
 
-Spark can split a text file at any line, but a line may begin inside a quoted field, and only the
-text before it can tell. So each chunk of lines is probed under both assumptions, in parallel. A
-window over one small row per chunk then settles which assumption held.
+A line may begin inside a quoted field, and only the text before it can tell. So tasks probe one
+byte range each under both assumptions, and one small row per range then settles which held. Other
+tasks read the parts by byte range. No content is shuffled or stored.
 """
 
 from __future__ import annotations
 
-import csv
-import re
-import sys
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import suppress
-from functools import partial
-from itertools import chain, groupby
-from operator import itemgetter
+import codecs
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from starloom.session import checkpoint, materialize
-from starloom.sources import decoding
+from starloom.session import shuffle_partitions
+from starloom.sources.csv_text import CsvText
+from starloom.task_files import TaskFolder
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-cloudpickle.register_pickle_by_value(decoding)
-
-_CHUNK = ["file_name", "block_start", "chunk_no"]
-_CHUNK_SCHEMA = (
-    "file_name string, block_start bigint, chunk_no bigint, content binary, first_record binary, "
-    "probes array<struct<ends_quoted: boolean, records: bigint>>"
+_PROBE = pa.struct(
+    {"ends_quoted": pa.bool_()} | dict.fromkeys(["records", "first_end", "last_end"], pa.int64())
+)
+_PROBED = pa.schema({"path": pa.string(), "start": pa.int64(), "probes": pa.list_(_PROBE)})
+_PLANNED = pa.schema(
+    {"path": pa.string()} | dict.fromkeys(["header", "start", "stop", "first_row_no"], pa.int64())
+)
+_PARTS = pa.schema(
+    {"file_name": pa.string(), "file_bytes": pa.binary(), "first_row_no": pa.int64()}
 )
-_PROBES = pa.list_(pa.struct({"ends_quoted": pa.bool_(), "records": pa.int64()}))
-
-# The bytes of a chunk's first record. In a file's first chunk, that is the header.
-_FIELD = rb'(?:"[^"]*+")*+[^,\n]*+'
-_FIRST_RECORD = re.compile(rb"[\r\n]*+%b(?:,%b)*+\n" % (_FIELD, _FIELD))
 
 
-def split_csv_files(spark: SparkSession, paths: Sequence[str], chunk_bytes: int) -> DataFrame:
-    """Parts of the files, each a CSV file of its own that starts with the header.
+def split_csv_files(spark: SparkSession, sizes: Mapping[str, int], part_bytes: int) -> DataFrame:
+    """Parts of the files with the given paths and sizes, each a CSV file with the header.
 
     ``first_row_no`` is the number that a part's first record has in its file, and null for the
     first part. A damaged file gives a single empty part, which reads as unreadable.
     """
-    lines = spark.read.text(list(paths), lineSep="\n").selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "_metadata.file_block_start AS block_start",
-        "binary(value) AS line",
-    )
-    chunk = partial(_chunk_lines, chunk_bytes=chunk_bytes)
-    chunks = materialize(lines.mapInArrow(chunk, _CHUNK_SCHEMA))
-    layout = checkpoint(_layout(chunks.drop("content")))
-
-    in_order = F.sort_array(F.collect_list(F.struct("block_start", "chunk_no", "content")))
-    header = F.when(F.col("records_before") > 0, F.first("header")).otherwise(F.lit(b""))
-    content = F.aggregate(in_order["content"], header, lambda done, more: F.concat(done, more))
-    parts = (
-        chunks.join(layout.filter("sound"), _CHUNK)
-        .groupBy("file_name", "records_before")
-        .agg(content.alias("file_bytes"))
-        .select("file_name", "file_bytes", F.nullifzero("records_before").alias("first_row_no"))
-    )
-    damaged = layout.filter("NOT sound").select("file_name", F.lit(b"").alias("file_bytes"))
-    return parts.unionByName(damaged.distinct(), allowMissingColumns=True)
-
-
-def _layout(chunks: DataFrame) -> DataFrame:
-    """Per chunk: whether its file is ``sound``, the ``header``, and the records before its part.
-
-    A chunk either ends the same way under both assumptions, or passes on how it began, or flips
-    that. So a chunk's beginning follows from the last chunk of the first kind and the flips since.
-    """
-    whole = Window.partitionBy("file_name")
-    so_far = whole.orderBy("block_start", "chunk_no")
-    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    from_outside, from_inside = (F.col("probes")[index]["ends_quoted"] for index in (0, 1))
-
-    flipped = F.count_if(from_outside & ~from_inside).over(before) % 2 == 1
-    either_end = F.coalesce(from_outside, from_inside)
-    fixed_end = F.when(from_outside != from_inside, None).otherwise(either_end)
-    anchor = F.last(fixed_end != F.col("flipped"), ignorenulls=True).over(before)
-    probe = F.col("probes")[F.col("begins_quoted").cast("int")]
-    part_start = F.when(~F.col("begins_quoted"), F.zeroifnull(F.sum(probe.records).over(before)))
-    left_open = F.max_by(probe.ends_quoted, F.struct("block_start", "chunk_no")).over(whole)
+    tasks = min(shuffle_partitions(spark), sum(size // part_bytes + 1 for size in sizes.values()))
+    files = spark.createDataFrame(pa.table({"path": list(sizes), "size": list(sizes.values())}))
+    ranges = files.withColumn("start", F.expr(f"explode(sequence(0L, size - 1, {part_bytes}L))"))
     return (
-        chunks.withColumn("flipped", flipped)
-        .withColumn("begins_quoted", F.coalesce(anchor, F.lit(False)) != F.col("flipped"))
-        .withColumn("part_start", part_start)
-        .select(
-            *_CHUNK,
-            (F.bool_and(probe.isNotNull()).over(whole) & ~left_open).alias("sound"),
-            F.first("first_record", ignorenulls=True).over(so_far).alias("header"),
-            F.max("part_start").over(so_far).alias("records_before"),
-        )
+        ranges.selectExpr("path", "start", f"least(start + {part_bytes}, size) AS stop")
+        .repartition(tasks)
+        .mapInArrow(_probe_ranges, from_arrow_schema(_PROBED))
+        .groupBy("path")
+        .applyInArrow(_plan_parts, from_arrow_schema(_PLANNED))
+        .repartition(tasks)
+        .mapInArrow(_read_parts, from_arrow_schema(_PARTS))
     )
 
 
-def _chunk_lines(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Join the lines of each block of a CSV file into chunks of about ``chunk_bytes``.
-
-    Each comes with two probes: as if it began outside a quoted field, and as if inside one.
-    """
-    lines = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
-    for (file_name, block_start), block in groupby(lines, key=itemgetter(0, 1)):
-        for chunk_no, content in enumerate(_joined(map(itemgetter(2), block), chunk_bytes)):
-            first_record = _FIRST_RECORD.match(content)
-            probes = [_probe(b"\n" + content), _probe(b'"' + content)]
-            yield pa.record_batch(
-                {
-                    "file_name": [file_name],
-                    "block_start": [block_start],
-                    "chunk_no": [chunk_no],
-                    "content": [content],
-                    "first_record": pa.array([first_record and first_record[0]], pa.binary()),
-                    "probes": pa.array([probes], _PROBES),
-                }
-            )
-
-
-def _joined(lines: Iterable[bytes], size: int) -> Iterator[bytes]:
-    chunk = bytearray()
-    for line in lines:
-        chunk += line + b"\n"
-        if len(chunk) >= size:
-            yield bytes(chunk)
-            chunk.clear()
-    if chunk:
-        yield bytes(chunk)
-
-
-def _probe(content: bytes) -> tuple[bool, int] | None:
-    """Whether the text ends inside a quoted field, and its finished records; None if not CSV."""
-    for ends_quoted in (False, True):
-        with suppress(csv.Error, UnicodeDecodeError):
-            records = sum(1 for _ in decoding.csv_records(content + b'"' * ends_quoted))
-            return ends_quoted, records - ends_quoted
-    return None
+def _probe_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Probe the lines that begin in each range, as if outside a quoted field and as if inside."""
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        address, _, name = row["path"].rpartition("/")
+        with TaskFolder(address) as folder:
+            start, stop = (_next_line(folder, name, row[edge]) for edge in ("start", "stop"))
+            lines = folder.read(name, start, stop - start)
+        if start == 0:
+            lines = lines.removeprefix(codecs.BOM_UTF8)
+        probes = [_probe(lines, stop - len(lines), quoted) for quoted in (False, True)]
+        yield pa.RecordBatch.from_pylist([row | {"probes": probes}], _PROBED)
+
+
+def _next_line(folder: TaskFolder, name: str, position: int) -> int:
+    """The first start of a line from a position on, or else the end of the file."""
+    if position == 0:
+        return 0
+    position -= 1
+    while (block := folder.read(name, position, 1 << 16)) and b"\n" not in block:
+        position += len(block)
+    return position + block.find(b"\n") + 1
+
+
+def _probe(lines: bytes, offset: int, begins_quoted: bool) -> dict | None:
+    """How the lines end, and the records that end in them; None if they can't be CSV."""
+    try:
+        text = CsvText(lines, begins_quoted)
+    except ValueError:
+        return None
+    ends = offset + text.record_ends
+    places = {"first_end": ends[0], "last_end": ends[-1]} if len(ends) else {}
+    return {"ends_quoted": text.ends_quoted, "records": len(ends), **places}
+
+
+def _plan_parts(ranges: pa.Table) -> pa.Table:
+    """Follow one file's probes from its start. A part holds the records that end in one range."""
+    first = {"path": ranges["path"][0].as_py(), "header": 0, "start": 0, "stop": 0}
+    parts, part, records, quoted = [], first, 0, False
+    for probes in ranges.sort_by("start")["probes"].to_pylist():
+        if not (probe := probes[quoted]):
+            break
+        quoted, records = probe["ends_quoted"], records + probe["records"]
+        if probe["records"]:
+            parts.append(part | {"stop": probe["last_end"]})
+            header = part["header"] or probe["first_end"]
+            part = first | {"header": header, "start": probe["last_end"], "first_row_no": records}
+    is_sound = parts and probe and not quoted
+    return pa.Table.from_pylist(parts if is_sound else [first], _PLANNED)
+
+
+def _read_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in (part for batch in batches for part in batch.to_pylist()):
+        address, _, name = part["path"].rpartition("/")
+        with TaskFolder(address) as folder:
+            header = folder.read(name, 0, part["header"])
+            content = header + folder.read(name, part["start"], part["stop"] - part["start"])
+        part |= {"file_name": name, "file_bytes": content}
+        yield pa.RecordBatch.from_pylist([part], _PARTS)

@@ -47,9 +47,15 @@ def _read(file_name: str, feed: str, batch_year: int, file_bytes: bytes) -> Plai
     return PlainFile(file_name, feed, batch_year, "ok", rows)
 
 
+def csv_records(content: bytes) -> list[list[str]]:
+    """The records as Python's reader finds them once lone CRs are hidden from it."""
+    text = re.sub("\r(?!\n)", "\ud800", content.decode("utf-8-sig"))
+    records = csv.reader(io.StringIO(text, newline=""), strict=True)
+    return [[cell.replace("\ud800", "\r") for cell in record] for record in records if record]
+
+
 def _csv(content: bytes) -> list[dict]:
-    records = csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""), strict=True)
-    return [dict(enumerate(record)) for record in records if record]
+    return [dict(enumerate(record)) for record in csv_records(content)]
 
 
 def _sheet(content: bytes) -> list[dict]:
@@ -74,8 +80,11 @@ def _sheet(content: bytes) -> list[dict]:
         return text(cell, "t") or text(cell, "v")
 
     first = find("workbook.xml", "sheet")[0].getAttribute("r:id")
-    records = [
+    rows = find(targets[first], "row")
+    header, *records = (
         {re.sub(r"\d", "", c.getAttribute("r")): value(c) for c in row.getElementsByTagName("c")}
-        for row in find(targets[first], "row")
-    ]
-    return [record for record in records if any(record.values())]
+        for row in rows
+    )
+    if rows[0].getAttribute("r") != "1" or not any(header.values()):
+        raise ValueError("The first row is empty")
+    return [header, *(record for record in records if any(record.values()))]

@@ -1,5 +1,6 @@
 """Decoding CSV and XLSX files. The damaged files here are made up for the tests."""
 
+import csv
 import random
 
 import pytest
@@ -10,8 +11,10 @@ from starloom.sources.decoding import decode_file
 from starloom.sources.files import read_files, scan_files, scan_folder
 from tests.builders import csv_bytes, workbook, xlsx_bytes
 from tests.helpers import rows_of
+from tests.plain_reader import csv_records
 
 CELLS = st.text(st.sampled_from('ab ,"\n\r<&é\U0001f9ea'), min_size=1, max_size=6)
+HEADER_CELLS = '<c t="str"><v>a</v></c><c t="str"><v>b</v></c>'
 
 
 def decoded(name, content, columns=("a", "b")):
@@ -38,6 +41,23 @@ def test_short_long_and_empty_records():
     assert decoded("f.csv", content) == ("ok", rows)
 
 
+def test_a_lone_carriage_return_is_text():
+    content = b'a,b\r\n1,MER\rCY\n\r\r\n"\r",x\r'
+    assert decoded("f.csv", content) == ("ok", [("1", "MER\rCY"), ("\r", None), ("\r", "x\r")])
+
+
+@settings(deadline=None, database=None, max_examples=1_000)
+@given(st.text('x"",,\n\ré', max_size=14))
+def test_any_text_is_read_as_a_plain_reader_would(body):
+    content = f"a,b\n{body}".encode()
+    try:
+        padded = ([*record, ""] for record in csv_records(content)[1:])
+        expected = "ok", [(first or None, second or None) for first, second, *_ in padded]
+    except csv.Error:
+        expected = "unreadable", []
+    assert decoded("f.csv", content) == expected
+
+
 def test_a_field_may_be_of_any_length():
     text = "line\n" * 100_000
     assert decoded("f.csv", csv_bytes([("a", "b"), (text, "x")])) == ("ok", [(text, "x")])
@@ -53,6 +73,10 @@ def test_a_field_may_be_of_any_length():
         ("f.csv", b"a,b\n" + b"1,2\n" * 30_000 + b'1,"cut', "unreadable"),
         ("f.csv", b'a,b\n"1"x,2\n', "unreadable"),
         ("f.csv", b"a,b\n\xff,2\n", "unreadable"),
+        ("f.csv", b"a,b,c\r1,2,3\r", "unreadable"),
+        ("f.xlsx", xlsx_bytes([[], "ab", "12"]), "unreadable"),
+        ("f.xlsx", workbook(f'<row r="2">{HEADER_CELLS}</row>'), "unreadable"),
+        ("f.xlsx", workbook(f'<row r="1">{HEADER_CELLS}</row>'), "ok"),
         ("f.CSV", b"a,b\n1,2\n", "unreadable"),
         ("f.xlsx", xlsx_bytes([]), "unreadable"),
         ("f.xlsx", xlsx_bytes(["ab", "12"])[:-30], "unreadable"),
@@ -105,6 +129,21 @@ def test_a_folder_is_read_past_its_bad_files(spark, tmp_path):
     assert rows_of(scan.rejected_files()) == [("bad.xlsx", "unreadable")]
 
 
+def test_every_file_of_a_folder_is_read_rejected_or_refused_by_name(spark, tmp_path):
+    (tmp_path / "sub").mkdir()
+    contents = {"ok.csv": b"a,b\n", "sub/deep.csv": b"b,a\n", "empty.csv": b"", "_SUCCESS": b""}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    statuses = rows_of(scan_folder(spark, tmp_path, ["a", "b"]).statuses())
+    assert statuses == [("deep.csv", "ok"), ("empty.csv", "unreadable"), ("ok.csv", "ok")]
+
+    for name in ("_late.csv", "sub/.later.csv"):
+        (tmp_path / name).write_bytes(b"a,b\n")
+        for path in (tmp_path, tmp_path / "*", tmp_path / name):
+            with pytest.raises(ValueError, match=name):
+                read_files(spark, path)
+
+
 def test_files_of_one_name_are_refused(spark, tmp_path):
     for folder in (tmp_path / "x", tmp_path / "y"):
         folder.mkdir()
@@ -113,9 +152,9 @@ def test_files_of_one_name_are_refused(spark, tmp_path):
         read_files(spark, tmp_path / "*")
 
 
-def test_a_large_csv_file_reads_the_same_in_parts(spark, settings, tmp_path):
+def test_a_large_csv_file_reads_the_same_in_parts(spark, tmp_path):
     rng = random.Random(6)
-    fields = ['5" pipe', '"\n"', '",\n,"', '"""\n"""', '""', "é", '"' + "x,y\n" * 60 + '"', "plain"]
+    fields = ['5" pipe', '"\n"', '",\n,"', '"""\n"""', '""', "é", '"' + "x,y\n" * 60 + '"', "c\rr"]
     lines = [f"{n},{rng.choice(fields)}" + rng.choice(["\n", "\r\n", "\n\n"]) for n in range(600)]
     text = '\ufeffa,b,"two\nlines"\n' + "".join(lines)
     files = {
@@ -123,6 +162,8 @@ def test_a_large_csv_file_reads_the_same_in_parts(spark, settings, tmp_path):
         "cut.csv": (text + '1,"never closed\n').encode(),
         "not_text.csv": text.encode() + b"\xff\n" + text.encode(),
         "other.csv": text.replace("a,b", "a,c").encode(),
+        "old_ending.csv": text.replace('"two\nlines"\n', "c\r").encode(),
+        "unended.csv": (text + "1,2\r").encode(),
         "small.csv": b"b,a\n1,2\n",
         "book.xlsx": xlsx_bytes(["ab", "12"]),
     }
@@ -130,7 +171,6 @@ def test_a_large_csv_file_reads_the_same_in_parts(spark, settings, tmp_path):
         (tmp_path / name).write_bytes(content)
     whole = scan_folder(spark, tmp_path, ["a", "b"]).computed_once()
 
-    settings({"spark.sql.files.maxPartitionBytes": "9000"})
     parts = read_files(spark, tmp_path, part_bytes=40)
     split = scan_files(parts, ["a", "b"]).computed_once()
     assert parts.filter("file_name LIKE 'sound%'").count() > 20
