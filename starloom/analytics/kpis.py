@@ -33,6 +33,9 @@ from starloom.sources.tables import TableSource
 
 _STATE_YEAR = ["state_code", "cal_year"]
 
+# The relative difference that summing in another order can make to a mean.
+_ROUNDING = 1e-12
+
 
 def yearly_cost_trend(star: TableSource) -> DataFrame:
     """Reports and total costs per state and year, with the change from the year before."""
@@ -241,18 +244,28 @@ def employment_trend(estimates: DataFrame) -> DataFrame:
 
 
 def cost_wage_correlation(reports: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Per year with three or more states, how their mean costs follow their mean annual wages."""
+    """Per year with three or more states, how their mean costs follow their mean annual wages.
+
+    Means that differ by no more than the rounding of their sums count as constant. Constant wages
+    leave all three figures null, and constant costs give a flat line without a correlation.
+    """
+
+    def mean(name: str) -> Column:
+        return F.when(F.min(name) == F.max(name), F.min(name)).otherwise(F.avg(name))
+
+    def varies(name: str) -> Column:
+        return F.max(name) - F.min(name) > _ROUNDING * F.max(F.abs(name))
+
+    def variance(name: str) -> Column:
+        return F.when(varies(name), F.var_pop(name))
+
     costs = reports.groupBy("state_code", F.year("fiscal_year_begin_date").alias("cal_year")).agg(
-        F.avg("total_costs").alias("cost")
+        mean("total_costs").alias("cost")
     )
     wages = estimates.groupBy(
         F.col("prim_state").alias("state_code"), F.col("batch_year").alias("cal_year")
-    ).agg(F.avg("a_mean").alias("wage"))
-
-    def variance(name: str) -> Column:
-        return F.when(F.min(name) < F.max(name), F.var_pop(name))
-
-    covariance = F.covar_pop("wage", "cost")
+    ).agg(mean("a_mean").alias("wage"))
+    covariance = F.when(varies("cost"), F.covar_pop("wage", "cost")).otherwise(0.0)
     slope = F.try_divide(covariance, variance("wage"))
     deviations = F.sqrt(variance("wage")) * F.sqrt(variance("cost"))
     return (

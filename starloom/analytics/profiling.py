@@ -12,8 +12,8 @@ from starloom.functions.names import text_array
 from starloom.operators.columns import with_columns_once
 from starloom.operators.scd import Dimension
 
-# A sketch of 2**14 registers has a standard error below 1%.
-_SKETCH_BITS = 14
+# Estimates from 2**14 buckets have a standard error below 1%.
+_BUCKETS = 1 << 14
 
 
 def blank_profile(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -66,21 +66,27 @@ def overlong_cells(raw: DataFrame, widths: Mapping[str, int]) -> DataFrame:
 def estimated_key_counts(raw: DataFrame, key: Sequence[str]) -> DataFrame:
     """Rows and estimated distinct keys of each batch, and of ``all``. Keys with a null don't count.
 
-    The total merges the batches' sketches, so the rows are read once.
+    Keys are hashed into buckets, each of which keeps its lowest hash. Gaps before those minima are
+    exponential with the rate of keys per bucket, and the estimate is the likeliest such rate. It
+    depends on the set of keys alone: not on repeats, order or partitioning. The rows are read once.
     """
-    sketch = F.hll_sketch_agg(F.xxhash64(*key), _SKETCH_BITS)
-    sketches = (
+    hashed = F.xxhash64(*key)
+    buckets = (
         raw.dropna(subset=list(key))
-        .groupBy("batch_year")
-        .agg(F.count("*").alias("n"), sketch.alias("keys"))
+        .groupBy("batch_year", F.pmod(hashed, F.lit(_BUCKETS)).alias("bucket"))
+        .agg(F.count("*").alias("n"), F.min(F.shiftrightunsigned(hashed, 32)).alias("lowest"))
     )
     labels = F.array(F.col("batch_year").cast("string"), F.lit("all"))
+    filled = F.count("*")
+    searched = F.sum("lowest") / 2.0**32 + (_BUCKETS - filled)
     return (
-        sketches.withColumn("batch_label", F.explode(labels))
+        buckets.withColumn("batch_label", F.explode(labels))
+        .groupBy("batch_label", "bucket")
+        .agg(F.sum("n").alias("n"), F.min("lowest").alias("lowest"))
         .groupBy("batch_label")
         .agg(
             F.sum("n").alias("row_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("keys")).alias("distinct_keys"),
+            F.round(_BUCKETS * filled / searched).cast("bigint").alias("distinct_keys"),
         )
     )
 

@@ -9,10 +9,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import broadcast_if_small, lookup
+from starloom.session import checkpoint
 
 
 @dataclass(frozen=True)
@@ -45,25 +46,31 @@ def fit_additive_model(
 
     In each sweep, every factor in turn takes the mean of what the rest leaves unexplained, and
     then the trend is refitted. ``shrinkage`` counts as that many rows of no effect at each level.
-    Every step reads the rows, so they should be stored or checkpointed.
+    The rows are read once, into a mean and a weight for each combination of levels and trend.
     """
-    mean = rows.agg(F.avg(target)).first()[0]
-    if mean is None:
+    cells = checkpoint(
+        rows.groupBy(*factors, trend).agg(F.avg(target).alias(target), F.count(target).alias("_n"))
+    )
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(F.col("_n") * value), F.sum("_n"))
+
+    level, centre = cells.agg(mean(F.col(target)), mean(F.col(trend))).first()
+    if level is None:
         return None
-    model = AdditiveModel(trend, mean, 0.0, {})
-    residual = F.col(target) - F.col("_fitted")
+    model = AdditiveModel(trend, level, 0.0, {})
+    residual, centred = F.col(target) - F.col("_fitted"), F.col(trend) - centre
+    effect = (F.sum(F.col("_n") * residual) / (F.sum("_n") + shrinkage)).alias("_effect")
     for _ in range(sweeps):
         for factor in factors:
             others = {name: table for name, table in model.effects.items() if name != factor}
-            levels = replace(model, effects=others).predict(rows, "_fitted").groupBy(factor)
-            effects = levels.agg((F.sum(residual) / (F.count("*") + shrinkage)).alias("_effect"))
-            model = replace(model, effects={**others, factor: broadcast_if_small(effects)})
-        line = model.predict(rows, "_fitted").agg(
-            F.try_divide(F.covar_pop(residual, trend), F.var_pop(trend)),
-            F.avg(trend),
-            F.avg(residual),
+            levels = replace(model, effects=others).predict(cells, "_fitted").groupBy(factor)
+            effects = {**others, factor: broadcast_if_small(levels.agg(effect))}
+            model = replace(model, effects=effects)
+        line = model.predict(cells, "_fitted").agg(
+            F.try_divide(mean(residual * centred), mean(centred * centred)), mean(residual)
         )
-        tilt, centre, offset = (value or 0.0 for value in line.first())
+        tilt, offset = (value or 0.0 for value in line.first())
         intercept = model.intercept + offset - tilt * centre
         model = replace(model, intercept=intercept, slope=model.slope + tilt)
     return model

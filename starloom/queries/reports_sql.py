@@ -1,6 +1,6 @@
 """DuckDB SQL that states the KPIs and models, to test them against."""
 
-from starloom.queries.cleaning_sql import CLEAN_COST_REPORTS, CLEAN_WAGES
+from starloom.queries.cleaning_sql import CLEAN_COST_REPORTS, CLEAN_WAGES, each
 from starloom.queries.staging_sql import STAGED_COSTS
 
 PLACED_COSTS = """
@@ -129,11 +129,13 @@ FROM (
 )
 """
 
+_VARIES = "stddev_pop(@) > 1e-12 * avg(abs(@))"
+
 COST_WAGE_CORRELATION = f"""
 SELECT cal_year, count(*) AS states,
-    if(min(x) < max(x) AND min(y) < max(y), corr(y, x), NULL) AS correlation,
-    if(min(x) < max(x), regr_slope(y, x), NULL) AS slope,
-    if(min(x) < max(x), regr_intercept(y, x), NULL) AS intercept
+    if({each(_VARIES, "xy", " AND ")}, corr(y, x), NULL) AS correlation,
+    if({each(_VARIES, "x")}, regr_slope(y, x), NULL) AS slope,
+    if({each(_VARIES, "x")}, regr_intercept(y, x), NULL) AS intercept
 FROM (SELECT state_code, cal_year, avg(total_costs) AS y FROM ({STAGED_COSTS}) GROUP BY ALL)
 JOIN (
     SELECT prim_state AS state_code, batch_year AS cal_year, avg(a_mean) AS x
