@@ -30,7 +30,8 @@ def attach(
     rows = star.read(DIMENSION_TABLES[dimension])
     if "begin_date" in columns:
         rows = rows.withColumn("begin_date", calendar_date())
-    return lookup(facts, rows.select(dimension.id_column, *columns), [dimension.id_column], how)
+    key = [dimension.id_column]
+    return lookup(facts, rows.select(*key, *columns), key, how, null_safe=False)
 
 
 def costs_by_state_and_year(star: TableSource) -> DataFrame:

@@ -14,7 +14,7 @@ from starloom.model.schema import AMOUNTS, COST_COLUMNS, COST_STAGING, FINANCIAL
 from starloom.operators.columns import conform, with_columns_once
 from starloom.operators.dedup import distinct_rows, mark_repeats
 from starloom.operators.joins import matched_rows
-from starloom.operators.screening import Check, Screening
+from starloom.operators.screening import FAULTY_CELLS, Check, Screening
 from starloom.session import checkpoint, on_all_cores
 
 _CHECKS = (
@@ -61,6 +61,12 @@ def clean_reports(raw: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
+def marked_reports(raw: DataFrame) -> DataFrame:
+    """The typed columns of ``clean_reports`` and, marked by ``FAULTY_CELLS``, all faulty rows."""
+    marked = screen_reports(_with_date_text(raw)).marked()
+    return distinct_rows(marked.select("src_seq", *_IDENTITY, FAULTY_CELLS), "src_seq")
+
+
 def reports_with_digest(raw: DataFrame) -> DataFrame:
     """Typed reports with a SHA-256 ``digest`` that only a report and its repeats have in common."""
     digest = F.unhex(F.sha2(F.to_json(record(_IDENTITY)), 256))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,11 +17,16 @@ FEED_OF = {HOSPITAL: COST, GEOGRAPHY: COST, OCCUPATION: WAGE, DATE: COST}
 _WAREHOUSE_NAMES = {"rural_versus_urban": "rural_vs_urban", **OCCUPATION_NAMES}
 
 
-def mentions(dimension: Dimension, rows: DataFrame) -> DataFrame:
-    """The dimension's key and tracked columns as each report or wage estimate gives them."""
+def with_warehouse_names(dimension: Dimension, rows: DataFrame) -> DataFrame:
+    """Reports or wage estimates, with the dimension's columns as its table names them."""
     if dimension.key == DATE.key:
         rows = rows.withColumns(calendar_fields("fiscal_year_begin_date"))
-    renamed = rows.withColumnsRenamed(_WAREHOUSE_NAMES)
+    return rows.withColumnsRenamed(_WAREHOUSE_NAMES)
+
+
+def mentions(dimension: Dimension, rows: DataFrame) -> DataFrame:
+    """The dimension's key and tracked columns as each report or wage estimate gives them."""
+    renamed = with_warehouse_names(dimension, rows)
     return renamed.select("src_seq", "batch_year", *dimension.key, *dimension.tracked)
 
 
@@ -53,23 +56,6 @@ def begin_dates(reports: DataFrame) -> DataFrame:
     )
 
 
-def merge_batches(
-    dimension: Dimension,
-    stored: DataFrame,
-    rows: DataFrame,
-    load_date: datetime.date | None = None,
-    last_id: int | None = None,
-) -> Merge:
-    """Merge reports or wage estimates into a dimension.
-
-    With a ``load_date`` all the rows are one load. Without, each batch is a load of its own, dated
-    1 January of its year.
-    """
-    incoming, dates = mentions(dimension, rows), load_date or new_year("batch_year")
-    return merge(dimension, stored, incoming, "src_seq", dates, last_id)
-
-
-def merge_fixes(stored: DataFrame, fixes: DataFrame) -> Merge:
-    """Merge hand corrections into the occupations. Each day of entry is a load of its own."""
-    incoming = fixes.select("fix_id", "entered_at", *OCCUPATION.key, *OCCUPATION.tracked)
-    return merge(OCCUPATION, stored, incoming, "fix_id", F.to_date("entered_at"))
+def merge_batches(dimension: Dimension, stored: DataFrame, rows: DataFrame) -> Merge:
+    """Merge reports or wage estimates into a dimension, each batch dated 1 January of its year."""
+    return merge(dimension, stored, mentions(dimension, rows), "src_seq", new_year("batch_year"))

@@ -24,7 +24,7 @@ from starloom.model import schema
 from starloom.model.schema import GEOGRAPHY, HOSPITAL, OCCUPATION, UNRESOLVED
 from starloom.operators.dedup import first_per_key
 from starloom.operators.history import current_ids, versions_as_of
-from starloom.operators.joins import lookup
+from starloom.operators.joins import broadcast_if_small, lookup
 from starloom.operators.scd import Dimension
 from starloom.session import useful_partitions
 from starloom.sources.tables import Table, TableSource
@@ -75,7 +75,7 @@ def coarse_financial_facts(staging: DataFrame, star: TableSource) -> DataFrame:
     places = star.read(schema.GEOGRAPHIC_INFO).select("state_code", "geographic_id")
     # The rows are about to multiply. A fixed count keeps Spark from merging their partitions.
     spread = named.repartition(useful_partitions(hospitals), "hospital_id")
-    return lookup(spread, places, ["state_code"], "inner")
+    return lookup(spread, broadcast_if_small(places), ["state_code"], "inner")
 
 
 def coarse_cost_facts(staging: DataFrame, star: TableSource) -> DataFrame:

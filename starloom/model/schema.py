@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from dataclasses import replace
 
 from starloom.functions.dates import CALENDAR_FIELDS, OPEN_END_SQL
-from starloom.operators.scd import Dimension, ScdType
+from starloom.operators.scd import UNDO_COLUMNS, Dimension, ScdType
 from starloom.sources.tables import Table
 
 # The foreign key of a fact whose dimension row wasn't found.
@@ -71,16 +71,25 @@ WAGE_COLUMNS = ("naics", *WAGE_LABELS, *WAGE_FIGURES)
 COST, WAGE = "cost", "wage"
 FEED_COLUMNS = {COST: COST_COLUMNS, WAGE: WAGE_COLUMNS}
 
-# The widths, in characters, of the SQL columns that incoming text is published to.
+# The widths of the text columns in a SQL database: the narrow ones, and all others.
+_NARROW_TEXT = {"state_code": 10, "area_code": 10, "rural_vs_urban": 50}
+_WIDE_TEXT = 255
+
+# The same widths by the incoming columns whose text is published.
 TEXT_WIDTHS = {
     COST: {
-        "hospital_name": 255,
-        "state_code": 10,
-        "county": 255,
-        "city": 255,
-        "rural_versus_urban": 50,
+        "hospital_name": _WIDE_TEXT,
+        "state_code": _NARROW_TEXT["state_code"],
+        "county": _WIDE_TEXT,
+        "city": _WIDE_TEXT,
+        "rural_versus_urban": _NARROW_TEXT["rural_vs_urban"],
+    },
+    WAGE: {
+        "area_title": _WIDE_TEXT,
+        "prim_state": _NARROW_TEXT["area_code"],
+        "occ_code": _WIDE_TEXT,
+        "occ_title": _WIDE_TEXT,
     },
-    WAGE: {"area_title": 255, "prim_state": 10, "occ_code": 255, "occ_title": 255},
 }
 
 # The measures of the three facts. Wage measures are mapped to the figure that they come from.
@@ -105,12 +114,18 @@ def typed(kind: str, names: Iterable[str]) -> dict[str, str]:
     return dict.fromkeys(names, kind)
 
 
-def _versioned_table(name: str, columns: dict[str, str]) -> Table:
+def sql_width(name: str) -> int:
+    """The width of a warehouse text column in a SQL database."""
+    return _NARROW_TEXT.get(name, _WIDE_TEXT)
+
+
+def dimension_table(name: str, columns: dict[str, str]) -> Table:
+    """Declare the table of a dimension of any type: the given columns and those of validity."""
     return Table(
         name,
         {**columns, "effective_date": "date", "expiration_date": "date", "is_current": "boolean"},
         {"effective_date": "current_date()", "expiration_date": OPEN_END_SQL, "is_current": "true"},
-        snapshots=True,
+        hidden=UNDO_COLUMNS,
     )
 
 
@@ -142,6 +157,7 @@ WAGE_ROWS = Table("wage_rows", {**_ORIGIN, **typed("string", WAGE_COLUMNS)}).wit
     o_group="string", annual_only="string"
 )
 RAW_TABLES = {COST: COST_REPORTS, WAGE: WAGE_ROWS}
+RESTATEMENTS = {feed: replace(t, name=f"{feed}_restatements") for feed, t in RAW_TABLES.items()}
 LANDING_FILES = Table(
     "landing_files",
     {"file_name": "string", "feed": "string", "batch_year": "int", "file_bytes": "binary"},
@@ -152,18 +168,18 @@ OCCUPATION_FIXES = Table(
 )
 
 # Dimensions. Despite its name, industry_group holds the occupation code.
-HOSPITAL_INFO = _versioned_table(
+HOSPITAL_INFO = dimension_table(
     "hospital_info", {"hospital_id": "bigint", "provider_ccn": "bigint", "hospital_name": "string"}
 )
-GEOGRAPHIC_INFO = _versioned_table(
+GEOGRAPHIC_INFO = dimension_table(
     "geographic_info",
     {"geographic_id": "bigint", **typed("string", (*PLACE_KEY, "rural_vs_urban"))},
 )
-OCCUPATIONAL_INFO = _versioned_table(
+OCCUPATIONAL_INFO = dimension_table(
     "occupational_info", {"demographic_id": "bigint", **_OCCUPATION, "industry_group": "string"}
 )
 DATE_DIMENSION = Table(
-    "date_dimension", {"date_id": "bigint", **typed("int", CALENDAR_FIELDS)}, snapshots=True
+    "date_dimension", {"date_id": "bigint", **typed("int", CALENDAR_FIELDS)}, hidden=UNDO_COLUMNS
 )
 
 # Staging tables: the natural keys and measures of the latest batch.

@@ -17,7 +17,7 @@ from starloom.model.schema import (
 )
 from starloom.operators.columns import conform, with_columns_once
 from starloom.operators.medians import fill_with_medians
-from starloom.operators.screening import Check, Screening
+from starloom.operators.screening import FAULTY_CELLS, Check, Screening
 from starloom.session import on_all_cores
 
 # The names that a wage row's labels take in the warehouse.
@@ -44,10 +44,13 @@ def typed_estimates(raw: DataFrame, figures: Sequence[str] = WAGE_FIGURES) -> Da
 
     A figure that is no number is a gap, and null here. So is a label that is only a marker.
     """
-    labels = (without_marker(name).alias(name) for name in WAGE_LABELS)
     rows = screen_estimates(on_all_cores(raw, "src_seq") if figures else raw).accepted()
-    rows = rows.select("src_seq", "batch_year", "naics", *labels, *figures)
-    return with_columns_once(rows, {name: parse_number(name) for name in figures})
+    return _typed(rows, figures)
+
+
+def marked_estimates(raw: DataFrame, figures: Sequence[str]) -> DataFrame:
+    """``typed_estimates`` and, marked by ``FAULTY_CELLS``, all faulty rows."""
+    return _typed(screen_estimates(on_all_cores(raw, "src_seq")).marked(), figures, FAULTY_CELLS)
 
 
 def clean_estimates(raw: DataFrame, figures: Sequence[str] = WAGE_FIGURES) -> DataFrame:
@@ -62,3 +65,9 @@ def wage_staging(estimates: DataFrame) -> DataFrame:
     """The occupation key and wage measures of each cleaned estimate."""
     measures = {figure: measure for measure, figure in WAGE_MEASURES.items()}
     return conform(estimates.withColumnsRenamed(OCCUPATION_NAMES | measures), WAGE_STAGING.columns)
+
+
+def _typed(rows: DataFrame, figures: Sequence[str], *others: str) -> DataFrame:
+    labels = (without_marker(name).alias(name) for name in WAGE_LABELS)
+    rows = rows.select("src_seq", "batch_year", "naics", *labels, *figures, *others)
+    return with_columns_once(rows, {name: parse_number(name) for name in figures})

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import open_end
 from starloom.functions.names import record
 from starloom.operators.dedup import last_per_key
-from starloom.operators.joins import lookup
+from starloom.operators.joins import broadcast_if_small, lookup
 from starloom.operators.ordering import sort_into_slices, with_last_before
 from starloom.operators.scd import Dimension
 from starloom.session import checkpoint
 
 _PERIOD = ("effective_date", "expiration_date")
+_FEW_PERIODS = 64
 
 
 def current_ids(dimension: Dimension, stored: DataFrame) -> DataFrame:
@@ -41,18 +42,46 @@ def versions_as_of(
 ) -> DataFrame:
     """For each key and ``date`` among the rows, the id and values of the version valid then.
 
-    The range condition only ever meets a key's distinct dates with its distinct periods. The
-    calendar bounds both, however many rows or versions the key has.
+    A key's distinct dates are compared with each of its periods only if those are few. Keys with
+    more are answered by equi-joins on blocks of days, which spread over all tasks.
     """
     key, wanted = dimension.key, [dimension.id_column, *dimension.tracked]
-    periods = last_per_key(
-        stored.select(*key, *_PERIOD, *wanted), [*key, *_PERIOD], dimension.id_column
-    )
-    asked = rows.select(*key, date).distinct()
-    valid = lookup(asked, periods, key, "inner").filter(_valid_on(F.col(date))).drop(*_PERIOD)
+    periods, asked = stored.select(*key, *_PERIOD, *wanted), rows.select(*key, date).distinct()
+
+    def compare(asked: DataFrame, periods: DataFrame) -> DataFrame:
+        return lookup(asked, periods, key, "inner").filter(_valid_on(F.col(date))).drop(*_PERIOD)
+
+    crowded = periods.groupBy(*key).count().filter(F.col("count") > _FEW_PERIODS).select(*key)
+    if (crowded := broadcast_if_small(crowded)).isEmpty():
+        valid = compare(asked, periods)
+    else:
+        few = [lookup(side, crowded, key, "left_anti") for side in (asked, periods)]
+        many = [lookup(side, crowded, key, "left_semi") for side in (asked, periods)]
+        valid = compare(*few).unionByName(_meet_in_blocks(dimension, *many, date))
     return last_per_key(valid, [*key, date], dimension.id_column)
 
 
+def _meet_in_blocks(
+    dimension: Dimension, asked: DataFrame, periods: DataFrame, date: str
+) -> DataFrame:
+    """Pair dates with periods that hold them, among them the one with the highest id.
+
+    As in a segment tree, a period is tiled by aligned blocks of 1, 2, 4, ... days, at most two of
+    each size, and a date lies in one block of each size. Each block keeps only its best period.
+    """
+    sizes = F.explode(F.lit([2.0**level for level in range(32)])).alias("_size")
+    first = F.ceil(F.unix_date("effective_date") / F.col("_size"))
+    stop = F.floor(F.unix_date("expiration_date") / F.col("_size"))
+    unpaired = F.array(F.when(first % 2 != 0, first), F.when(stop % 2 != 0, stop - 1))
+    tiles = periods.select("*", sizes).filter(first < stop)
+    tiles = tiles.withColumn("_block", F.explode(F.array_compact(unpaired))).drop(*_PERIOD)
+    block = [*dimension.key, "_size", "_block"]
+    visits = asked.select("*", sizes)
+    visits = visits.withColumn("_block", F.floor(F.unix_date(date) / F.col("_size")))
+    best = last_per_key(tiles, block, dimension.id_column)
+    return lookup(visits, best, block, "inner").drop("_size", "_block")
+
+
 def year_end_snapshots(dimension: Dimension, stored: DataFrame) -> DataFrame:
     """Each key's version on 31 December of every year in which some version took effect."""
     years = stored.agg(F.collect_set(F.year("effective_date"))).first()[0]
@@ -98,24 +127,16 @@ def damaged_keys(dimension: Dimension, stored: DataFrame) -> DataFrame:
 class Repair:
     """A mended history: its ``versions``, and the ``surviving_id`` of each id that was merged."""
 
-    dimension: Dimension
     versions: DataFrame
     merged_ids: DataFrame
 
-    def repoint(self, facts: DataFrame) -> DataFrame:
-        """Point facts at the surviving versions. Other ids stay as they are."""
-        id_column = self.dimension.id_column
-        joined = lookup(facts, self.merged_ids, [id_column])
-        return joined.withColumn(id_column, F.coalesce("surviving_id", id_column)).drop(
-            "surviving_id"
-        )
-
 
 def repair(dimension: Dimension, stored: DataFrame) -> Repair:
     """Rebuild each key's history from its effective dates and values alone.
 
     A run of neighbours with equal values becomes its first version, which counts the run in
     ``merged_versions``. Each version then ends where the next begins, and only the last is current.
+    Where loads are on record, it counts as closed by the load that opened the next.
     """
     id_column, opens_run = dimension.id_column, ~F.col("_repeats")
     rows = checkpoint(
@@ -126,9 +147,13 @@ def repair(dimension: Dimension, stored: DataFrame) -> Repair:
             F.when(opens_run, F.col(id_column)),
         )
     )
+    of_next, undo = {"_next_start": "effective_date"}, []
+    if "opened_by" in stored.columns:
+        of_next["closed_by"] = "opened_by"
+        undo = ["opened_by", "closed_by", open_end().alias("open_until")]
     runs = rows.groupBy(F.col("_last_opener").alias(id_column)).agg(
         F.count_if("_repeats").alias("_absorbed"),
-        F.max(F.when(opens_run, F.col("effective_date"))).alias("_next_start"),
+        *(F.max(F.when(opens_run, F.col(given))).alias(name) for name, given in of_next.items()),
     )
     versions = lookup(rows.filter(opens_run), runs, [id_column]).select(
         id_column,
@@ -137,9 +162,10 @@ def repair(dimension: Dimension, stored: DataFrame) -> Repair:
         "effective_date",
         *_ending_at(F.col("_next_start")),
         (F.coalesce("_absorbed", F.lit(0)) + 1).alias("merged_versions"),
+        *undo,
     )
     merged = rows.filter("_repeats").select(id_column, F.col("_last_opener").alias("surviving_id"))
-    return Repair(dimension, versions, merged)
+    return Repair(versions, merged)
 
 
 def versions_from_sightings(dimension: Dimension, sightings: DataFrame) -> DataFrame:

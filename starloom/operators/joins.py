@@ -18,16 +18,19 @@ BROADCAST_FILES = 1_000_000
 PARTNERS_PER_BLOCK = 1_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", null_safe: bool = True
+) -> DataFrame:
     """Join ``rows`` to ``table`` on same-named columns, with null equal to null.
 
     Spark broadcasts the table if its size allows, and otherwise splits the partitions of hot keys.
     It only splits when both sides come straight from a shuffle, and a table just aggregated by the
-    key doesn't under plain equality. The null-safe comparison gives it that shuffle.
+    key doesn't under plain equality. The null-safe comparison gives it that shuffle. For the ids of
+    a stored table, which are never null, plain equality is faster.
     """
-    twins = {name: f"_joined_{name}" for name in on}
-    equal = " AND ".join(f"{quoted(name)} <=> {quoted(twin)}" for name, twin in twins.items())
-    return rows.join(table.withColumnsRenamed(twins), F.expr(equal), how).drop(*twins.values())
+    twins, equals = {name: f"_joined_{name}" for name in on}, "<=>" if null_safe else "="
+    same = " AND ".join(f"{quoted(name)} {equals} {quoted(twin)}" for name, twin in twins.items())
+    return rows.join(table.withColumnsRenamed(twins), F.expr(same), how).drop(*twins.values())
 
 
 def unmatched_rows(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -24,6 +24,11 @@ from starloom.operators.ordering import max_key, number_rows
 LOAD_DATE = "load_date"
 NEW, CHANGED, UNCHANGED = "new", "changed", "unchanged"
 
+# In a table that has these columns, merges note what ``rolled_back`` needs: the stamps of the loads
+# that added and closed each row, and the expiration date that it had while in force.
+UNDO_COLUMNS = {"opened_by": "bigint", "closed_by": "bigint", "open_until": "date"}
+TURNS_PER_DAY = 10**9
+
 _WORKING_COLUMNS = ("_in_force", "_stored_id", "_touched", "_superseded")
 
 
@@ -40,7 +45,8 @@ class Dimension:
     """A dimension's surrogate id, natural key and tracked columns.
 
     The table of a versioned one also has ``effective_date``, ``expiration_date`` (exclusive) and
-    ``is_current``. Keys and values compare exactly, and null equals null.
+    ``is_current``, and that of any other may have them. Keys and values compare exactly, and null
+    equals null.
     """
 
     name: str
@@ -50,7 +56,8 @@ class Dimension:
     scd_type: ScdType = ScdType.VERSIONED
 
     def __post_init__(self) -> None:
-        object.__setattr__(self, "scd_type", ScdType(self.scd_type))
+        for name, kind in {"key": tuple, "tracked": tuple, "scd_type": ScdType}.items():
+            object.__setattr__(self, name, kind(getattr(self, name)))
 
     @property
     def versioned(self) -> bool:
@@ -116,6 +123,7 @@ def merge(
     position: str,
     load_date: datetime.date | Column,
     last_id: int | None = None,
+    turn: int = 0,
 ) -> Merge:
     """Merge incoming rows into a stored dimension, which may be empty.
 
@@ -126,6 +134,7 @@ def merge(
 
     Ids continue without gaps after ``last_id``, by default the highest stored: load by load, new
     keys before changed ones, each by position. Applying the last load again changes nothing.
+    ``turn`` tells merges of the same date apart in the ``UNDO_COLUMNS``.
     """
     if last_id is None:
         last_id = max_key(stored, dimension.id_column)
@@ -142,17 +151,37 @@ def merge(
     order = [LOAD_DATE, outcome != NEW, position]
     steps = number_rows(judged, "new_id", order, after=last_id, where=takes_id)
     apply = _open_versions if dimension.versioned else _overwrite
-    after = apply(dimension, stored, steps.filter(outcome != UNCHANGED))
+    after = apply(dimension, stored, steps.filter(outcome != UNCHANGED), turn)
     return Merge(dimension, stored, after, steps)
 
 
+def load_stamp(date: datetime.date, turn: int) -> int:
+    """A number for a load that is higher for every later one."""
+    return (date - datetime.date(1970, 1, 1)).days * TURNS_PER_DAY + turn
+
+
+def rolled_back(stored: DataFrame, stamp: int) -> DataFrame:
+    """A table with ``UNDO_COLUMNS`` as it stood before any load with a higher stamp.
+
+    Rows that those loads added go, and rows that they closed are in force again. Values that they
+    overwrote in place don't come back.
+    """
+    rows = stored.filter(F.isnull("opened_by") | (F.col("opened_by") <= stamp))
+    if "is_current" not in stored.columns:
+        return rows
+    reopened = {"expiration_date": "open_until", "is_current": "true", "closed_by": "NULL"}
+    return rows.withColumns(
+        {name: F.expr(f"if(closed_by > {stamp}L, {was}, {name})") for name, was in reopened.items()}
+    )
+
+
 def _with_stored_state(dimension: Dimension, loads: DataFrame, stored: DataFrame) -> DataFrame:
     """Add the ``outcome`` that each incoming row would have against the stored table alone.
 
     ``_in_force`` counts the key's rows in force, and ``_stored_id`` is the latest of them. A
     damaged history can have several, or none.
     """
-    key, tracked, current = dimension.key, dimension.tracked, dimension.is_current()
+    key, tracked, current = dimension.key, dimension.tracked, _is_in_force(stored)
     members = stored.groupBy(*key).agg(
         F.count_if(current).alias("_in_force"),
         F.max(F.when(current, F.col(dimension.id_column))).alias("_stored_id"),
@@ -161,7 +190,8 @@ def _with_stored_state(dimension: Dimension, loads: DataFrame, stored: DataFrame
     if _can_change(dimension):
         held = stored.filter(current).select(*key, *tracked, F.lit(True).alias("_held"))
         loads = lookup(loads, held.distinct(), [*key, *tracked])
-        outcome = outcome.when(F.isnull("_held"), CHANGED)
+        has_effect = F.lit(dimension.versioned) | (F.col("_in_force") > 0)
+        outcome = outcome.when(F.isnull("_held") & has_effect, CHANGED)
     return loads.withColumn("outcome", outcome.otherwise(UNCHANGED)).drop("_held")
 
 
@@ -196,34 +226,31 @@ def _judge_loads(dimension: Dimension, loads: DataFrame) -> DataFrame:
     )
 
 
-def _open_versions(dimension: Dimension, stored: DataFrame, changes: DataFrame) -> DataFrame:
+def _open_versions(
+    dimension: Dimension, stored: DataFrame, changes: DataFrame, turn: int
+) -> DataFrame:
     """Close the stored rows of each key at its first change, and open a version per change."""
     first_changes = changes.filter(~F.col("_touched") & (F.col("_in_force") > 0)).select(
         *dimension.key, F.col(LOAD_DATE).alias("_closed")
     )
     closes = F.col("is_current") & F.col("_closed").isNotNull()
+    closed = {
+        "expiration_date": F.col("_closed"),
+        "is_current": F.lit(False),
+        "closed_by": _stamp(F.col("_closed"), turn),
+        "open_until": F.col("expiration_date"),
+    }
     kept = lookup(stored, first_changes, dimension.key).withColumns(
-        {
-            "expiration_date": F.when(closes, F.col("_closed")).otherwise(F.col("expiration_date")),
-            "is_current": F.col("is_current") & ~closes,
-        }
-    )
-    opened = changes.select(
-        F.col("new_id").alias(dimension.id_column),
-        *dimension.key,
-        *dimension.tracked,
-        F.col(LOAD_DATE).alias("effective_date"),
-        F.coalesce("_superseded", open_end()).alias("expiration_date"),
-        F.col("_superseded").isNull().alias("is_current"),
+        {n: F.when(closes, closed[n]).otherwise(F.col(n)) for n in stored.columns if n in closed}
     )
+    opened = _new_rows(dimension, stored, changes, F.col("_superseded"), turn)
     return kept.drop("_closed").unionByName(opened, allowMissingColumns=True)
 
 
-def _overwrite(dimension: Dimension, stored: DataFrame, changes: DataFrame) -> DataFrame:
+def _overwrite(dimension: Dimension, stored: DataFrame, changes: DataFrame, turn: int) -> DataFrame:
     """Insert the new keys, then give every changed key the values of its last change."""
-    inserted = changes.filter(F.col("outcome") == NEW).select(
-        F.col("new_id").alias(dimension.id_column), *dimension.key, *dimension.tracked
-    )
+    new_keys, never = changes.filter(F.col("outcome") == NEW), F.lit(None).cast("date")
+    inserted = _new_rows(dimension, stored, new_keys, never, turn)
     rows = stored.unionByName(inserted, allowMissingColumns=True)
     if not _can_change(dimension):
         return rows
@@ -231,12 +258,40 @@ def _overwrite(dimension: Dimension, stored: DataFrame, changes: DataFrame) -> D
     finals = last_changes.select(*dimension.key, record(dimension.tracked).alias("_final"))
     final = F.col("_final")
     values = {
-        name: F.when(final.isNotNull(), final[name]).otherwise(F.col(name))
+        name: F.when(final.isNotNull() & _is_in_force(stored), final[name]).otherwise(F.col(name))
         for name in dimension.tracked
     }
     return lookup(rows, finals, dimension.key).withColumns(values).drop("_final")
 
 
+def _new_rows(
+    dimension: Dimension, stored: DataFrame, changes: DataFrame, closed_on: Column, turn: int
+) -> DataFrame:
+    """A row for each change, with those columns of validity and undoing that the table has."""
+    extras = {
+        "effective_date": F.col(LOAD_DATE),
+        "expiration_date": F.coalesce(closed_on, open_end()),
+        "is_current": closed_on.isNull(),
+        "opened_by": _stamp(F.col(LOAD_DATE), turn),
+        "closed_by": _stamp(closed_on, turn),
+        "open_until": open_end(),
+    }
+    return changes.select(
+        F.col("new_id").alias(dimension.id_column),
+        *dimension.key,
+        *dimension.tracked,
+        *(value.alias(name) for name, value in extras.items() if name in stored.columns),
+    )
+
+
+def _stamp(date: Column, turn: int) -> Column:
+    return F.unix_date(date).cast("bigint") * TURNS_PER_DAY + turn
+
+
+def _is_in_force(stored: DataFrame) -> Column:
+    return F.col("is_current") if "is_current" in stored.columns else F.lit(True)
+
+
 def _with_old_row(dimension: Dimension, steps: DataFrame, stored: DataFrame) -> DataFrame:
     """Add the id and values that an earlier load wrote, or else those of the stored row."""
     earlier = _earlier(Window.partitionBy(*dimension.key).orderBy(LOAD_DATE))
@@ -248,7 +303,11 @@ def _with_old_row(dimension: Dimension, steps: DataFrame, stored: DataFrame) ->
     written = F.when(F.col("outcome") != UNCHANGED, values)
     old = F.coalesce(F.last(written, ignorenulls=True).over(earlier), "_old")
     old_row = {"old_id": old_id, **{f"old_{name}": old[name] for name in dimension.tracked}}
-    return lookup(steps, originals, ["_stored_id"]).withColumns(old_row).drop("_old")
+    # New keys all have the same stored id, null, and would meet in one task of the join.
+    is_new = F.isnull("_stored_id")
+    known = lookup(steps.filter(~is_new), originals, ["_stored_id"], null_safe=False)
+    joined = known.unionByName(steps.filter(is_new), allowMissingColumns=True)
+    return joined.withColumns(old_row).drop("_old")
 
 
 def _can_change(dimension: Dimension) -> bool:

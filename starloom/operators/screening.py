@@ -13,6 +13,7 @@ from starloom.functions.names import quoted, text_array
 from starloom.operators.columns import with_columns_once
 
 FAULT_COLUMNS = ("reason", "column_name", "cell_text")
+FAULTY_CELLS = "faulty_cells"
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ class Screening:
     """Raw rows, each judged by its first fault: a blank required cell, else a failed check."""
 
     def __init__(self, raw: DataFrame, required: Sequence[str], checks: Sequence[Check]):
-        self._required, self._checks, self._columns = required, checks, raw.columns
+        self._required, self._checks, self._columns = required, checks, dict(raw.dtypes)
         self._parsed = {check.column: f"_parsed_{i}" for i, check in enumerate(checks)}
         self._passed = " AND ".join(["true", *(f"{p} IS NOT NULL" for p in self._parsed.values())])
         judgements = {self._parsed[check.column]: check.parse(check.column) for check in checks}
@@ -52,9 +53,23 @@ class Screening:
             error = F.raise_error(F.format_string("%s in %s: '%s'", *self._first_fault()))
             checked = F.when(F.col("_complete") & ~keep, error).otherwise(keep)
             rows, keep = with_columns_once(rows, {"_keep": checked}), F.col("_keep")
-        parsed = {name: f"{value} AS {quoted(name)}" for name, value in self._parsed.items()}
-        columns = [parsed.get(name, quoted(name)) for name in self._columns]
-        return rows.filter(keep).selectExpr(columns)
+        return rows.filter(keep).selectExpr(self._typed_columns())
+
+    def marked(self) -> DataFrame:
+        """All rows with the checked columns parsed, for those who need both kinds from one pass.
+
+        ``FAULTY_CELLS`` is null for a faultless row, and holds the cells of any other as text.
+        """
+        cells = ", ".join(f"string({quoted(name)})" for name in self._columns)
+        faulty = f"if(_complete AND {self._passed}, NULL, array({cells})) AS {FAULTY_CELLS}"
+        return self._rows.selectExpr(*self._typed_columns(), faulty)
+
+    def rejected_among(self, marked: DataFrame) -> DataFrame:
+        """What ``rejected`` gives, but from stored rows that still have their ``FAULTY_CELLS``."""
+        cells = F.col(FAULTY_CELLS)
+        raw = (cells[n].cast(t).alias(name) for n, (name, t) in enumerate(self._columns.items()))
+        faulty = marked.filter(cells.isNotNull()).select(*raw)
+        return Screening(faulty, self._required, self._checks).rejected()
 
     def rejected(self) -> DataFrame:
         """The faulty rows as they came, with ``reason``, ``column_name`` and ``cell_text``."""
@@ -62,6 +77,10 @@ class Screening:
         described = faulty.withColumns(dict(zip(FAULT_COLUMNS, self._first_fault())))
         return described.drop("_complete", *self._parsed.values())
 
+    def _typed_columns(self) -> list[str]:
+        parsed = {name: f"{value} AS {quoted(name)}" for name, value in self._parsed.items()}
+        return [parsed.get(name, quoted(name)) for name in self._columns]
+
     def _first_fault(self) -> list[Column]:
         suspects = [*self._required, *self._parsed]
         reasons = ["blank"] * len(self._required) + [check.reason for check in self._checks]

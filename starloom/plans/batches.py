@@ -13,9 +13,9 @@ from starloom.model import costs, dimensions, wages
 from starloom.model.schema import COST, FEED_COLUMNS, GEOGRAPHY, HOSPITAL, OCCUPATION, WAGE, typed
 from starloom.operators.medians import fill_with_medians
 from starloom.operators.ordering import top_rows
-from starloom.operators.screening import FAULT_COLUMNS
+from starloom.operators.screening import FAULT_COLUMNS, FAULTY_CELLS
 from starloom.plans.extract import REJECTED_FILES, batch_years, extract_feed
-from starloom.session import materialize, run_together
+from starloom.session import materialize, release, run_together
 from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
 
@@ -36,30 +36,44 @@ _UNSTORED_REPORT_COLUMNS = (
     "medicare_cbsa_number",
     "total_other_expenses",
     "fiscal_year_end_date",
-    "total_revenue",
-    "profit_margin",
-    "cost_to_revenue",
+    "begin_date_text",
 )
 
 
 @dataclass(frozen=True)
 class Batches:
-    """The cleaned rows of both feeds for some years, stored so that each year is read alone.
-
-    They aren't ``whole`` once cut for a trial load.
-    """
+    """The cleaned rows of both feeds for some years, stored so that each year is read alone."""
 
     feeds: dict[str, DataFrame]
     years: Sequence[int]
-    whole: bool = True
 
     def rows(self, feed: str, year: int) -> DataFrame:
         return self.feeds[feed].filter(F.col("batch_year") == year)
 
-    def head(self, count: int) -> Batches:
-        """The first ``count`` cleaned rows of each feed and year, for a trial load."""
-        heads = {feed: materialize(first_rows(rows, count)) for feed, rows in self.feeds.items()}
-        return Batches(heads, self.years, whole=False)
+
+class ScreenedFeed:
+    """A feed that is parsed once and stored, for the many tables that are built from it."""
+
+    def __init__(self, feed: str, raw: DataFrame):
+        kept = MALFORMED_ROWS[feed].columns
+        self._feed, self._raw = feed, raw.select([name for name in raw.columns if name in kept])
+        if feed == WAGE:
+            marked = wages.marked_estimates(self._raw, wages.STAGED_FIGURES)
+        else:
+            marked = costs.marked_reports(self._raw).drop(*_UNSTORED_REPORT_COLUMNS)
+        self._stored = materialize(marked, ["batch_year"])
+
+    def cleaned(self) -> DataFrame:
+        sound = self._stored.filter(F.isnull(FAULTY_CELLS)).drop(FAULTY_CELLS)
+        if self._feed == WAGE:
+            return fill_with_medians(sound, ["batch_year"], wages.STAGED_FIGURES)
+        return sound
+
+    def malformed(self) -> DataFrame:
+        return _SCREEN[self._feed](self._raw).rejected_among(self._stored)
+
+    def release(self) -> None:
+        release(self._stored)
 
 
 def first_rows(rows: DataFrame, count: int) -> DataFrame:
@@ -67,14 +81,6 @@ def first_rows(rows: DataFrame, count: int) -> DataFrame:
     return top_rows(rows, "_place", ["batch_year"], ["src_seq"], count).drop("_place")
 
 
-def clean_feed(feed: str, raw: DataFrame) -> DataFrame:
-    """Clean a feed once, for the many tables that are built from it."""
-    if feed == WAGE:
-        estimates = materialize(wages.typed_estimates(raw, wages.STAGED_FIGURES), ["batch_year"])
-        return fill_with_medians(estimates, ["batch_year"], wages.STAGED_FIGURES)
-    return materialize(costs.clean_reports(raw).drop(*_UNSTORED_REPORT_COLUMNS), ["batch_year"])
-
-
 def store_star_inputs(
     warehouse: Warehouse, cost_rows: DataFrame, wage_rows: DataFrame
 ) -> dict[str, DataFrame]:
@@ -100,9 +106,12 @@ def store_star_inputs(
         return name, warehouse.save(Table.like(name, rows, partition_by="batch_year"), rows)
 
     def split(feed: str, raw: DataFrame) -> list[tuple[str, DataFrame]]:
-        cleaned = clean_feed(feed, raw)
+        screened = ScreenedFeed(feed, raw)
+        cleaned = screened.cleaned()
         steps = (partial(store, name, build(cleaned)) for name, build in outputs[feed].items())
-        return run_together(warehouse.spark, steps)
+        stored = run_together(warehouse.spark, steps)
+        screened.release()
+        return stored
 
     of_costs, of_wages = run_together(
         warehouse.spark, [partial(split, COST, cost_rows), partial(split, WAGE, wage_rows)]
@@ -117,7 +126,7 @@ def prepare_rows(warehouse: Warehouse, cost_rows: DataFrame, wage_rows: DataFram
     """
     delivered = batch_years(cost_rows, wage_rows)
     raw = {COST: cost_rows, WAGE: wage_rows}
-    steps = (partial(_prepare, warehouse, feed, rows, delivered) for feed, rows in raw.items())
+    steps = (partial(prepare_feed, warehouse, *feed, delivered) for feed in raw.items())
     cleaned = run_together(warehouse.spark, steps)
     return Batches(dict(zip(raw, cleaned)), batch_years(*cleaned))
 
@@ -141,7 +150,7 @@ def prepare_files(
         cleaned, _ = run_together(
             warehouse.spark,
             [
-                partial(_prepare, warehouse, feed, raw, years),
+                partial(prepare_feed, warehouse, feed, raw, years),
                 partial(warehouse.replace_partitions, REJECTED_FILES[feed], rejected, years),
             ],
         )
@@ -151,10 +160,12 @@ def prepare_files(
     return Batches(dict(zip(feeds, cleaned)), years)
 
 
-def _prepare(warehouse: Warehouse, feed: str, raw: DataFrame, years: Sequence[int]) -> DataFrame:
-    def keep_malformed() -> None:
-        warehouse.ensure(MALFORMED_ROWS[feed])
-        warehouse.replace_partitions(MALFORMED_ROWS[feed], _SCREEN[feed](raw).rejected(), years)
-
-    cleaned, _ = run_together(warehouse.spark, [partial(clean_feed, feed, raw), keep_malformed])
+def prepare_feed(
+    warehouse: Warehouse, feed: str, raw: DataFrame, years: Sequence[int]
+) -> DataFrame:
+    """Clean a feed's raw rows, and let the malformed ones replace those stored for the years."""
+    screened = ScreenedFeed(feed, raw)
+    warehouse.ensure(MALFORMED_ROWS[feed])
+    keep = partial(warehouse.replace_partitions, MALFORMED_ROWS[feed], screened.malformed(), years)
+    cleaned, _ = run_together(warehouse.spark, [screened.cleaned, keep])
     return cleaned

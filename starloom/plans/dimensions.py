@@ -4,25 +4,38 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Collection, Mapping
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.analytics.changes import audit_entries
+from starloom.functions.dates import new_year
 from starloom.model.costs import typed_reports
-from starloom.model.dimensions import FEED_OF, merge_batches, merge_fixes
-from starloom.model.schema import COST, DIMENSION_TABLES, OCCUPATIONAL_INFO, PLACE_KEY, WAGE
+from starloom.model.dimensions import FEED_OF, with_warehouse_names
+from starloom.model.schema import (
+    COST,
+    DIMENSION_TABLES,
+    OCCUPATION,
+    PLACE_KEY,
+    WAGE,
+    dimension_table,
+)
 from starloom.model.wages import typed_estimates
 from starloom.operators.history import repair
 from starloom.operators.joins import union_all
 from starloom.operators.ordering import max_key, number_rows
-from starloom.operators.scd import UNCHANGED, Dimension, Merge
+from starloom.operators.scd import LOAD_DATE, UNCHANGED, UNDO_COLUMNS, Dimension, Merge, merge
 from starloom.plans.extract import batch_years
+from starloom.plans.facts import repoint_facts
+from starloom.plans.load_records import as_notes, loads_of, recorded_loads
 from starloom.session import checkpoint, run_together
 from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
 
+_BUILT_IN_TABLES = {(d.name, d.key, d.tracked): table for d, table in DIMENSION_TABLES.items()}
+
 LOAD_AUDIT = Table(
     "load_audit",
     {
@@ -39,34 +52,72 @@ LOAD_AUDIT = Table(
 )
 
 
-def dimension_feeds(cost_rows: DataFrame, wage_rows: DataFrame) -> dict[str, DataFrame]:
-    """What the dimensions need of the raw feeds: the keys and values of their sound rows.
+def dimension_feed(feed: str, raw: DataFrame) -> DataFrame:
+    """What the dimensions need of a raw feed: the keys and values of its sound rows.
 
     Reports supply three dimensions, so they are parsed once and checkpointed.
     """
+    if feed == WAGE:
+        return typed_estimates(raw, figures=())
     needed = ["src_seq", "batch_year", "provider_ccn", "hospital_name", *PLACE_KEY]
     needed += ["rural_versus_urban", "fiscal_year_begin_date"]
-    reports = typed_reports(cost_rows).select(needed)
-    return {COST: checkpoint(reports), WAGE: typed_estimates(wage_rows, figures=())}
+    return checkpoint(typed_reports(raw).select(needed))
+
+
+def dimension_feeds(cost_rows: DataFrame, wage_rows: DataFrame) -> dict[str, DataFrame]:
+    return {COST: dimension_feed(COST, cost_rows), WAGE: dimension_feed(WAGE, wage_rows)}
 
 
 def load_dimension(
     warehouse: Warehouse,
     dimension: Dimension,
     rows: DataFrame,
-    load_date: datetime.date | None = None,
+    load_date: datetime.date | Column | None = None,
+    table: Table | None = None,
+    position: str = "src_seq",
+    last_id: int | None = None,
 ) -> Merge:
-    """Merge reports or wage estimates into a stored dimension, which is created if missing.
+    """Merge rows into a stored dimension of any type, built in or the user's own.
 
-    The dimension's previous state stays readable until the next is complete, and a load that
-    changes nothing writes nothing.
+    ``rows`` hold the key, the tracked columns and ``position``; for a built-in dimension they may
+    be reports or wage estimates. They are one load if ``load_date`` is a date, and one per value if
+    it is a column, by default 1 January of ``batch_year``. The ``table`` is created if missing. It
+    defaults to the built-in one, or else to one named after the dimension and typed like the rows.
+
+    A load dated before the table's latest would end versions before they began. If it repeats an
+    earlier load exactly it is passed over, and otherwise all the rows are refused. So running a job
+    again changes nothing. The previous state stays readable until the next is complete.
     """
-    table = DIMENSION_TABLES[dimension]
+    built_in = _BUILT_IN_TABLES.get((dimension.name, dimension.key, dimension.tracked))
+    members = [*dimension.key, *dimension.tracked]
+    if built_in and not set(members) <= set(rows.columns):
+        rows = with_warehouse_names(dimension, rows)
+    if not (table := table or built_in):
+        columns = {dimension.id_column: "bigint", **dict(rows.select(members).dtypes)}
+        table = dimension_table(dimension.name, columns)
+    needed = [name for name in rows.columns if name in (position, "batch_year", *members)]
+    if not isinstance(load_date, datetime.date):
+        needed.append((new_year("batch_year") if load_date is None else load_date).alias(LOAD_DATE))
+        load_date = F.col(LOAD_DATE)
+    rows = rows.select(needed)
+
     warehouse.ensure(table)
-    result = merge_batches(dimension, warehouse.read(table), rows, load_date)
-    if result.changes_anything():
-        warehouse.replace(table, result.after)
-    return result
+    stored, known = warehouse.read(table, hidden=True), recorded_loads(warehouse, table)
+    apply = partial(merge, position=position, load_date=load_date, last_id=last_id, turn=len(known))
+    result = apply(dimension, stored, rows)
+    loads = loads_of(result, turn=len(known))
+    if early := [load for load in loads if known and load.date < known[-1].date]:
+        if late := [load.date for load in early if not any(map(load.repeats, known))]:
+            raise ValueError(f"Load date {late[0]} is before that of the last load of {table.name}")
+        result = apply(dimension, stored, rows.filter(F.lit(load_date) >= known[-1].date))
+        loads = loads_of(result, turn=len(known))
+
+    if any(loads.values()):
+        warehouse.replace(table, result.after, as_notes([*known, *loads]))
+    elif unseen := [load for load in loads if not any(map(load.repeats, known))]:
+        warehouse.annotate(table, as_notes([*known, *unseen]))
+    before, after = (state.drop(*UNDO_COLUMNS) for state in (result.before, result.after))
+    return replace(result, before=before, after=after)
 
 
 def load_all_dimensions(
@@ -98,9 +149,7 @@ def record_audit(warehouse: Warehouse, merges: Collection[Merge]) -> None:
 
 def correct_occupations(warehouse: Warehouse, fixes: DataFrame) -> Merge:
     """Apply hand corrections of occupation codes, keeping history by the day each was entered."""
-    result = merge_fixes(warehouse.read(OCCUPATIONAL_INFO), fixes)
-    warehouse.replace(OCCUPATIONAL_INFO, result.after)
-    return result
+    return load_dimension(warehouse, OCCUPATION, fixes, F.to_date("entered_at"), position="fix_id")
 
 
 def append_members(
@@ -126,17 +175,15 @@ def append_members(
 def repair_dimension(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     """Mend a dimension's history and repoint the facts. Returns the versions with their run sizes.
 
-    Facts go first. The ids that they are given exist before and after the repair, so a job that
-    stops halfway leaves no fact dangling and can simply run again. Ids that are merged away at the
-    top of the range will be given out anew, so copies of the facts must be published again.
+    Facts go first, and only years that use a merged version are rewritten. The ids that they are
+    given exist before and after the repair, so a job that stops halfway leaves no fact dangling and
+    can simply run again. Ids that are merged away at the top of the range will be given out anew,
+    so copies of the facts must be published again.
     """
     table = DIMENSION_TABLES[dimension]
-    mended = repair(dimension, warehouse.read(table))
-    steps = (
-        partial(warehouse.replace_partitions, facts, mended.repoint(warehouse.read(facts)))
-        for facts in warehouse.tables()
-        if {"fact_id", dimension.id_column} <= facts.columns.keys()
-    )
-    versions, *_ = run_together(warehouse.spark, [partial(checkpoint, mended.versions), *steps])
-    warehouse.replace(table, versions)
-    return versions
+    mended = repair(dimension, warehouse.read(table, hidden=True))
+    moves = mended.merged_ids.withColumnRenamed("surviving_id", "new_id")
+    repoint = partial(repoint_facts, warehouse, {dimension.id_column: moves})
+    versions, _ = run_together(warehouse.spark, [partial(checkpoint, mended.versions), repoint])
+    warehouse.replace(table, versions, warehouse.notes(table))
+    return versions.drop(*UNDO_COLUMNS)

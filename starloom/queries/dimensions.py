@@ -21,7 +21,8 @@ from starloom.operators.joins import lookup, union_all, unmatched_rows
 from starloom.operators.ordering import max_key
 from starloom.operators.scd import CHANGED, Dimension, Merge, ScdType
 from starloom.plans import dimensions as jobs
-from starloom.session import run_together
+from starloom.plans.extract import batch_years
+from starloom.session import materialize, run_together
 from starloom.sources.tables import ParquetFolder, Table
 from starloom.sources.warehouse import Warehouse
 
@@ -50,17 +51,12 @@ def scd1_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per provider with its latest name, and how many batches overwrote that name."""
     source = ParquetFolder(spark, data_dir)
     names = source.read(schema.HOSPITAL_INFO).select("hospital_id", "provider_ccn", "hospital_name")
-    result = merge_batches(
-        replace(HOSPITAL, scd_type=ScdType.OVERWRITE),
-        last_per_key(names, HOSPITAL.key, "hospital_id"),
-        _typed_feed(source, COST),
-        last_id=max_key(names, "hospital_id"),
-    )
-    table = Table.like("latest_hospital_names", names, snapshots=True)
-    stored = Warehouse.temporary(spark).save(table, result.after)
+    dimension = replace(HOSPITAL, scd_type=ScdType.OVERWRITE)
+    start = last_per_key(names, HOSPITAL.key, "hospital_id")
+    stored, result = _load_unversioned(source, dimension, names, start, COST)
     overwrites = result.outcomes.filter(F.col("outcome") == CHANGED).groupBy(*HOSPITAL.key).count()
     return lookup(stored, overwrites, HOSPITAL.key).select(
-        *table.columns, F.zeroifnull("count").alias("overwrites")
+        *names.columns, F.zeroifnull("count").alias("overwrites")
     )
 
 
@@ -70,14 +66,35 @@ def scd0_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = source.read(schema.OCCUPATIONAL_INFO).select(
         OCCUPATION.id_column, *OCCUPATION.key, *OCCUPATION.tracked
     )
-    result = merge_batches(
-        replace(OCCUPATION, scd_type=ScdType.INSERT_ONLY),
-        first_per_key(codes, OCCUPATION.key, OCCUPATION.id_column),
-        _typed_feed(source, schema.WAGE),
-        last_id=max_key(codes, OCCUPATION.id_column),
-    )
-    table = Table.like("original_occupation_codes", codes, snapshots=True)
-    return Warehouse.temporary(spark).save(table, result.after)
+    dimension = replace(OCCUPATION, scd_type=ScdType.INSERT_ONLY)
+    start = first_per_key(codes, OCCUPATION.key, OCCUPATION.id_column)
+    stored, _ = _load_unversioned(source, dimension, codes, start, schema.WAGE)
+    return stored
+
+
+def load_declared_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declare a dimension of sites, and load it batch by batch under each of the history types.
+
+    The last batch is loaded once more, without effect.
+    """
+    key = ("provider_ccn", *schema.PLACE_KEY)
+    tracked = ("hospital_name", "street_address", "number_of_beds")
+    raw = ParquetFolder(spark, data_dir).read(schema.COST_REPORTS)
+    sound = costs.screen_reports(raw).accepted().select("src_seq", "batch_year", *key, *tracked)
+    rows, warehouse = materialize(sound, ["batch_year"]), Warehouse.temporary(spark)
+    years = batch_years(rows)
+    columns = {"site_id": "bigint", **dict(rows.select(*key, *tracked).dtypes)}
+
+    def load(scd_type: ScdType) -> DataFrame:
+        sites = Dimension("site", "site_id", key, tracked, scd_type)
+        table = schema.dimension_table(f"sites_{scd_type.name.lower()}", columns)
+        warehouse.ensure(table)
+        for year in years + years[-1:]:
+            batch = rows.filter(F.col("batch_year") == year)
+            jobs.load_dimension(warehouse, sites, batch, datetime.date(year, 1, 1), table)
+        return labelled(warehouse.read(table), scd_type=scd_type.value)
+
+    return union_all(run_together(spark, (partial(load, scd_type) for scd_type in ScdType)))
 
 
 def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,6 +185,17 @@ def repair_hospital_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _load_unversioned(
+    source: ParquetFolder, dimension: Dimension, versions: DataFrame, start: DataFrame, feed: str
+) -> tuple[DataFrame, Merge]:
+    """Load a feed into a table that begins as ``start``, with ids above all ``versions``."""
+    warehouse, table = Warehouse.temporary(source.spark), Table.like(dimension.name, versions)
+    warehouse.save(table, start)
+    rows, last_id = _typed_feed(source, feed), max_key(versions, dimension.id_column)
+    result = jobs.load_dimension(warehouse, dimension, rows, table=table, last_id=last_id)
+    return warehouse.read(table), result
+
+
 def _typed_feed(source: ParquetFolder, feed: str) -> DataFrame:
     raw = source.read(schema.RAW_TABLES[feed])
     return costs.typed_reports(raw) if feed == COST else wages.typed_estimates(raw, figures=())

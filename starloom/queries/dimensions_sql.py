@@ -306,3 +306,28 @@ SELECT first_id AS hospital_id, provider_ccn, hospital_name, start AS effective_
 FROM runs
 WINDOW by_run AS (PARTITION BY provider_ccn ORDER BY run)
 """
+
+_SITE = "provider_ccn, state_code, county, city"
+
+SITES_BY_HISTORY_TYPE = f"""
+WITH sightings AS (
+    SELECT *, make_date(batch_year, 1, 1) AS effective_date,
+        row_number() OVER years > 1 AS known, held IS DISTINCT FROM lag(held) OVER years AS opens,
+        arg_max(held, batch_year) OVER (PARTITION BY {_SITE}) AS latest
+    FROM (
+        SELECT DISTINCT ON (batch_year, {_SITE}) src_seq, batch_year, {_SITE},
+            struct_pack(hospital_name, street_address, number_of_beds) AS held
+        FROM cost_reports SEMI JOIN ({CLEAN_COST_REPORTS}) USING (src_seq)
+        ORDER BY src_seq
+    )
+    WINDOW years AS (PARTITION BY {_SITE} ORDER BY batch_year)
+)
+SELECT scd_type,
+    row_number() OVER (PARTITION BY scd_type ORDER BY batch_year, known, src_seq) AS site_id,
+    {_SITE}, unnest(if(scd_type = 1, latest, held)), effective_date,
+    lead(effective_date, 1, DATE '9999-12-31') OVER versions AS expiration_date,
+    lead(effective_date) OVER versions IS NULL AS is_current
+FROM sightings CROSS JOIN unnest([0, 1, 2]) t (scd_type)
+WHERE if(scd_type = 2, opens, NOT known)
+WINDOW versions AS (PARTITION BY scd_type, {_SITE} ORDER BY batch_year)
+"""

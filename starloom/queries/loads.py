@@ -51,7 +51,7 @@ def cost_trend_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the yearly batches to a copy of the warehouse by the keyed rules; list the new facts."""
     source = ParquetFolder(spark, data_dir)
-    warehouse = _copy_of_star(source)
+    warehouse = loads.copy_of_star(source)
     loaded = loads.load_pending_rows(warehouse, *_raw_feeds(source))
     stored = union_all(fact_amounts(warehouse, fact, "src_seq") for fact in FACTS)
     return stored.filter(F.col("batch_year").isin(list(loaded)))
@@ -64,7 +64,7 @@ def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     then resumed from the stored state alone, and its last batch is submitted once more.
     """
     source = ParquetFolder(spark, data_dir)
-    warehouse, raw = _copy_of_star(source), _raw_feeds(source)
+    warehouse, raw = loads.copy_of_star(source), _raw_feeds(source)
     batches = prepare_rows(warehouse, *raw)
     begun = batches.years[:2]
     loads.load_batches(warehouse, replace(batches, years=begun[:-1]))
@@ -86,23 +86,16 @@ class _Stopped(Exception):
 class _StopsAfterHospitals(Warehouse):
     """A warehouse in which a load stores the hospital dimension and fails at every other table."""
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
+    def replace(self, table: Table, rows: DataFrame, notes: dict | None = None) -> None:
         if table.name != schema.HOSPITAL_INFO.name:
             raise _Stopped(table.name)
-        super().replace(table, rows)
+        super().replace(table, rows, notes)
 
 
 def _landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ParquetFolder(spark, data_dir).read(LANDING_FILES)
 
 
-def _copy_of_star(source: ParquetFolder) -> Warehouse:
-    warehouse = Warehouse.temporary(source.spark)
-    loads.ensure_star(warehouse, FactRules.KEYED)
-    warehouse.copy_from(source, *DIMENSION_TABLES.values(), schema.COST_FACTS, schema.WAGE_FACTS)
-    return warehouse
-
-
 def _raw_feeds(source: ParquetFolder) -> list[DataFrame]:
     return [source.read(schema.COST_REPORTS), source.read(schema.WAGE_ROWS)]
 

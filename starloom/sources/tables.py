@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Protocol
 
@@ -15,16 +15,17 @@ from starloom.functions.names import quoted
 class Table:
     """A table's name, SQL column types and storage choices.
 
-    ``defaults`` holds an SQL expression for each column that writers may omit. With ``snapshots``
-    every replacement goes to a new folder, which a table needs if its next state is computed from
-    its present one.
+    ``defaults`` holds an SQL expression for each column that writers may omit. ``hidden`` columns
+    are bookkeeping, which is stored with the rows but read only on request. A table that records
+    the progress of filling others names them in ``describes``, and is emptied when any of them is.
     """
 
     name: str
     columns: Mapping[str, str]
     defaults: Mapping[str, str] = field(default_factory=dict)
     partition_by: str | None = None
-    snapshots: bool = False
+    hidden: Mapping[str, str] = field(default_factory=dict)
+    describes: Sequence[str] = ()
 
     @classmethod
     def like(cls, name: str, rows: DataFrame, **storage) -> Table:

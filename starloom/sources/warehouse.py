@@ -4,7 +4,7 @@ Layout::
 
     <location>/<table>/definition.json    the declaration that the table was created with
     <location>/<table>/v000000/           its rows
-    <location>/<table>/v000001/           later snapshots, for tables that keep them
+    <location>/<table>/v000001/           later snapshots, one for each time it was replaced
 
 The folder is the only state, so any session can open it. There must be one writer at a time.
 """
@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable
-from dataclasses import asdict
+from dataclasses import asdict, fields
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -26,6 +26,7 @@ from starloom.sources.tables import Table, TableSource
 
 _DEFINITION = "definition.json"
 _COMPLETE = "_COMPLETE"
+_NOTES = "_notes"
 _FIRST_SNAPSHOT = "v000000"
 
 
@@ -53,7 +54,9 @@ class Warehouse:
         """The stored definition of a table, None if there is no such table."""
         path = f"{self.location}/{name}/{_DEFINITION}"
         if name not in self._definitions and self._files.exists(path):
-            self._definitions[name] = Table(**json.loads(self._files.read_text(path)))
+            stored = json.loads(self._files.read_text(path))
+            known = {field.name for field in fields(Table)} & stored.keys()
+            self._definitions[name] = Table(**{field: stored[field] for field in known})
         return self._definitions.get(name)
 
     def ensure(self, *tables: Table) -> list[str]:
@@ -66,34 +69,53 @@ class Warehouse:
             self._definitions[table.name] = table
         return [table.name for table in missing]
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's last complete state."""
+    def read(
+        self, table: Table, partitions: Iterable[int] | None = None, hidden: bool = False
+    ) -> DataFrame:
+        """The table's last complete state, on request with its ``hidden`` columns.
+
+        With ``partitions``, no other partition is read or even listed.
+        """
         table = self._stored(table)
-        rows = self.spark.read.schema(table.ddl).parquet(self._folder(table))
-        return rows if rows.columns == list(table.columns) else rows.select(*table.columns)
+        shown = table.with_columns(**table.hidden) if hidden else table
+        folders = [base := self.folder(table)]
+        if partitions is not None:
+            named = (f"{base}/{table.partition_by}={int(value)}" for value in partitions)
+            folders = list(filter(self._files.exists, named))
+        rows = self.spark.read.schema(shown.ddl).option("basePath", base).parquet(*folders)
+        return rows if rows.columns == list(shown.columns) else rows.select(*shown.columns)
 
     def partitions(self, table: Table) -> list[int]:
         """The stored values of the table's partition column, ascending."""
         table = self._stored(table)
-        prefix, names = f"{table.partition_by}=", self._files.names(self._folder(table))
+        prefix, names = f"{table.partition_by}=", self._files.names(self.folder(table))
         return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows without rewriting the stored ones."""
         table = self._stored(table)
-        _writer(table, rows).mode("append").parquet(self._folder(table))
+        _writer(table, rows).mode("append").parquet(self.folder(table))
+
+    def replace(self, table: Table, rows: DataFrame, notes: dict | None = None) -> None:
+        """Replace the whole content, and the table's notes with it.
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace the whole content. A snapshot takes over only once it is completely written."""
+        Both go to a new snapshot that takes over only once it is complete, so the rows may be
+        computed from the present ones, and a write that fails leaves those as they were.
+        """
         table = self._stored(table)
-        if not table.snapshots:
-            _writer(table, rows).mode("overwrite").parquet(self._folder(table))
-            return
-        number = int(self._snapshots(table)[-1][1:]) + 1
-        folder = f"{self.location}/{table.name}/v{number:06d}"
+        folder = self._next_snapshot(table)
         _writer(table, rows).parquet(folder)
-        self._files.write_text(f"{folder}/{_COMPLETE}", "")
-        self._own_snapshots.setdefault(table.name, []).append(folder)
+        self._complete(table, folder, notes)
+
+    def notes(self, table: Table) -> dict:
+        """What was last noted about the table's present content."""
+        folder = f"{self.folder(table)}/{_NOTES}"
+        names = list(filter(str.isdigit, self._files.names(folder)))
+        return json.loads(self._files.read_text(f"{folder}/{names[-1]}")) if names else {}
+
+    def annotate(self, table: Table, notes: dict) -> None:
+        """Replace the table's notes, which must be small, and leave its rows."""
+        self._write_notes(self.folder(table), notes)
 
     def replace_partitions(self, table: Table, rows: DataFrame, also: Iterable[int] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and leave the others untouched.
@@ -104,7 +126,7 @@ class Warehouse:
         table = self._stored(table)
         if not table.partition_by:
             raise ValueError(f"Table {table.name} has no partitions")
-        folder = self._folder(table)
+        folder = self.folder(table)
         partitions = [f"{folder}/{table.partition_by}={int(value)}" for value in also]
         old_files = {partition: self._files.any_data_file(partition) for partition in partitions}
         _writer(table, rows, "dynamic").mode("overwrite").parquet(folder)
@@ -123,9 +145,16 @@ class Warehouse:
         run_together(self.spark, (partial(self.save, t, source.read(t)) for t in tables))
 
     def truncate(self, *tables: Table) -> None:
-        """Empty the tables and keep their definitions."""
-        stored = [self._stored(table) for table in tables]
-        run_together(self.spark, (partial(self.replace, t, self._no_rows(t)) for t in stored))
+        """Empty the tables and keep their definitions.
+
+        Records of progress on them go first, so that no job takes an emptied table for filled.
+        """
+        emptied = {table.name: self._stored(table) for table in tables}
+        records = {t.name: t for t in self.tables() if emptied.keys() & set(t.describes)}
+        for table in (records | emptied).values():
+            folder = self._next_snapshot(table)
+            self._files.make_folder(folder)
+            self._complete(table, folder)
 
     def truncate_all(self) -> None:
         self.truncate(*self.tables())
@@ -150,9 +179,17 @@ class Warehouse:
         superseded = []
         for table in self.tables():
             folders = [f"{self.location}/{table.name}/{name}" for name in self._snapshots(table)]
-            superseded += folders[: folders.index(self._folder(table))]
+            superseded += folders[: folders.index(self.folder(table))]
         return superseded
 
+    def folder(self, table: Table) -> str:
+        """The folder of the table's last complete snapshot."""
+        home = f"{self.location}/{self._stored(table).name}"
+        for name in reversed(self._snapshots(table)):
+            if self._files.exists(f"{home}/{name}/{_COMPLETE}"):
+                return f"{home}/{name}"
+        return f"{home}/{_FIRST_SNAPSHOT}"
+
     def _stored(self, table: Table) -> Table:
         stored = self.definition(table.name)
         if not stored:
@@ -163,12 +200,18 @@ class Warehouse:
         names = self._files.names(f"{self.location}/{table.name}")
         return sorted((n for n in names if re.fullmatch(r"v\d+", n)), key=lambda n: int(n[1:]))
 
-    def _folder(self, table: Table) -> str:
-        home = f"{self.location}/{table.name}"
-        for name in reversed(self._snapshots(table)) if table.snapshots else ():
-            if self._files.exists(f"{home}/{name}/{_COMPLETE}"):
-                return f"{home}/{name}"
-        return f"{home}/{_FIRST_SNAPSHOT}"
+    def _next_snapshot(self, table: Table) -> str:
+        return f"{self.location}/{table.name}/v{int(self._snapshots(table)[-1][1:]) + 1:06d}"
+
+    def _complete(self, table: Table, folder: str, notes: dict | None = None) -> None:
+        if notes:
+            self._write_notes(folder, notes)
+        self._files.write_text(f"{folder}/{_COMPLETE}", "")
+        self._own_snapshots.setdefault(table.name, []).append(folder)
+
+    def _write_notes(self, snapshot: str, notes: dict) -> None:
+        folder = f"{snapshot}/{_NOTES}"
+        self._files.write_text(f"{folder}/{len(self._files.names(folder)):06d}", json.dumps(notes))
 
     def _no_rows(self, table: Table) -> DataFrame:
         nulls = dict.fromkeys(table.columns, "NULL")
@@ -176,6 +219,7 @@ class Warehouse:
 
 
 def _writer(table: Table, rows: DataFrame, overwrite: str = "static") -> DataFrameWriter:
-    writer = conform(rows, table.columns, table.defaults).write
+    defaults = {**dict.fromkeys(table.hidden, "NULL"), **table.defaults}
+    writer = conform(rows, {**table.columns, **table.hidden}, defaults).write
     writer = writer.option("partitionOverwriteMode", overwrite)
     return writer.partitionBy(table.partition_by) if table.partition_by else writer

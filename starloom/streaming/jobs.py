@@ -2,7 +2,8 @@
 
 Their results don't depend on how rows are split into portions, on their order or on restarts.
 Tables that only grow keep each portion in its own partition, which a repeated portion replaces.
-The others are written as snapshots, from values that are the same when computed again.
+The others are rewritten where a portion touches them, with values that are the same when computed
+again.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from starloom.plans.extract import EXTRACTED_ROWS, REJECTED_FILES, scan_feed
 from starloom.session import checkpoint, run_together
 from starloom.sources.tables import Table, TableSource
 from starloom.sources.warehouse import Warehouse
-from starloom.streaming.runtime import first_arrivals, start, upsert
+from starloom.streaming.runtime import bucketed, buckets_of, first_arrivals, start, upsert
 
 
 def _by_portion(table: Table) -> Table:
@@ -47,23 +48,19 @@ COST_TOTALS = Table(
     "cost_totals",
     {"state_code": "string", "cal_year": "int", "reports": "bigint"}
     | schema.typed("double", ["total_costs", "total_revenue"]),
-    snapshots=True,
 )
 YEARLY_NAMES = Table(
     "yearly_hospital_names",
     _columns_of(schema.COST_STAGING, "provider_ccn", "batch_year", "hospital_name", "src_seq"),
-    snapshots=True,
 )
 NAME_HISTORY = Table(
     "hospital_name_history",
     {name: kind for name, kind in schema.HOSPITAL_INFO.columns.items() if name != "hospital_id"},
-    snapshots=True,
 )
 LATEST_FIXES = Table(
     "latest_occupation_fixes",
     _columns_of(schema.OCCUPATION_FIXES, *OCCUPATION.key, "fix_id", "industry_group")
     | {"fixes": "bigint"},
-    snapshots=True,
 )
 
 
@@ -71,7 +68,6 @@ def ingest_files(
     warehouse: Warehouse, files: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append the complete rows of each delivered file to its feed's table, and list the rejects."""
-    warehouse.ensure(*STREAMED_ROWS.values(), *STREAMED_REJECTS.values())
 
     def store(delivered: DataFrame, portion: int) -> None:
         def store_feed(feed: str) -> None:
@@ -81,7 +77,8 @@ def ingest_files(
 
         run_together(warehouse.spark, (partial(store_feed, feed) for feed in STREAMED_ROWS))
 
-    return start(warehouse, "ingest_files", files, store, every=every)
+    tables = [*STREAMED_ROWS.values(), *STREAMED_REJECTS.values()]
+    return start(warehouse, "ingest_files", files, store, tables, every=every)
 
 
 def total_costs(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -89,7 +86,6 @@ def total_costs(warehouse: Warehouse, raw: DataFrame, every: str | None = None)
 
     A repeat may come at any time, so the state remembers every report, but only by its digest.
     """
-    warehouse.ensure(COST_TOTALS)
     reports = reports_with_digest(raw).select(
         "digest",
         "state_code",
@@ -108,7 +104,7 @@ def total_costs(warehouse: Warehouse, raw: DataFrame, every: str | None = None)
         warehouse.replace(COST_TOTALS, all_totals)
         warehouse.prune(COST_TOTALS)
 
-    return start(warehouse, "total_costs", totals, store, "complete", every)
+    return start(warehouse, "total_costs", totals, store, [COST_TOTALS], "complete", every)
 
 
 def track_hospital_names(
@@ -119,11 +115,11 @@ def track_hospital_names(
     One table holds each provider's first name per batch so far. The history of the providers in a
     portion is derived anew from it, which can split, merge or redate their versions.
     """
-    warehouse.ensure(YEARLY_NAMES, NAME_HISTORY)
 
     def store(reports: DataFrame, _: int) -> None:
         arrived = checkpoint(members(HOSPITAL, reports))
-        known = matched_rows(warehouse.read(YEARLY_NAMES), arrived, HOSPITAL.key)
+        nearby = warehouse.read(YEARLY_NAMES, buckets_of(warehouse, YEARLY_NAMES, arrived))
+        known = matched_rows(nearby, arrived, HOSPITAL.key)
         names = checkpoint(
             first_per_key(known.unionByName(arrived), [*HOSPITAL.key, "batch_year"], "src_seq")
         )
@@ -138,14 +134,14 @@ def track_hospital_names(
         )
 
     stream = typed_reports(raw).select(*YEARLY_NAMES.columns)
-    return start(warehouse, "track_hospital_names", stream, store, every=every)
+    tables = [bucketed(t, HOSPITAL.key, warehouse.spark) for t in (YEARLY_NAMES, NAME_HISTORY)]
+    return start(warehouse, "track_hospital_names", stream, store, tables, every=every)
 
 
 def track_occupation_fixes(
     warehouse: Warehouse, fixes: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep each occupation's most recently entered fix, and how many distinct fixes it has had."""
-    warehouse.ensure(LATEST_FIXES)
     latest = F.max(F.struct("entered_at", "fix_id", "industry_group"))
     winners = (
         first_arrivals(fixes, "fix_id")
@@ -157,7 +153,8 @@ def track_occupation_fixes(
     def store(updated: DataFrame, _: int) -> None:
         upsert(warehouse, LATEST_FIXES, checkpoint(updated), OCCUPATION.key)
 
-    return start(warehouse, "track_occupation_fixes", winners, store, "update", every)
+    tables = [bucketed(LATEST_FIXES, OCCUPATION.key, warehouse.spark)]
+    return start(warehouse, "track_occupation_fixes", winners, store, tables, "update", every)
 
 
 def append_cost_facts(
@@ -171,17 +168,18 @@ def append_cost_facts(
     Each portion looks up the dimensions of ``star``, by default the warehouse, as they then stand.
     Ids follow ``src_seq`` within a portion, so a repeated portion gives its rows the same ones.
     """
-    warehouse.ensure(STREAMED_COST_FACTS)
 
     def store(staged: DataFrame, portion: int) -> None:
-        earlier = [p for p in warehouse.partitions(STREAMED_COST_FACTS) if p < portion]
-        latest = warehouse.read(STREAMED_COST_FACTS).filter(F.col("portion").isin(earlier[-1:]))
-        numbered = number_rows(staged, "fact_id", ["src_seq"], after=max_key(latest, "fact_id"))
+        earlier = (warehouse.read(STREAMED_COST_FACTS, [n]) for n in reversed(range(portion)))
+        last_id = next((max_key(rows, "fact_id") for rows in earlier if rows.inputFiles()), 0)
+        numbered = number_rows(staged, "fact_id", ["src_seq"], after=last_id)
         facts = keyed_report_facts(numbered, star or warehouse)
         _append_once(warehouse, STREAMED_COST_FACTS, facts, portion)
 
-    return start(warehouse, "append_cost_facts", staging, store, every=every)
+    return start(warehouse, "append_cost_facts", staging, store, [STREAMED_COST_FACTS], every=every)
 
 
 def _append_once(warehouse: Warehouse, table: Table, rows: DataFrame, portion: int) -> None:
-    warehouse.replace_partitions(table, rows.withColumn("portion", F.lit(portion)))
+    """Store a portion's rows. The first portion also clears what a voided run has left."""
+    write = warehouse.replace_partitions if portion else warehouse.replace
+    write(table, rows.withColumn("portion", F.lit(portion)))

@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
+import logging
+import re
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.filesystem import FileSystem
+from starloom.functions.names import quoted
+from starloom.model.schema import FEED_COLUMNS
 from starloom.operators.joins import unmatched_rows
-from starloom.session import scratch_folder, useful_partitions
+from starloom.session import scratch_folder, shuffle_partitions, useful_partitions
+from starloom.sources.files import list_delivery
 from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 StreamJob = Callable[[Warehouse, DataFrame], StreamingQuery]
 
+_BUCKET = "bucket"
 _STARTING = threading.RLock()
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -36,7 +45,17 @@ def read_inbox(spark: SparkSession, folder: str, table: Table, **options: str) -
 
 
 def read_deliveries(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """Stream the CSV and XLSX files that arrive as ``<folder>/<feed>/<year>/<file>``."""
+    """Stream the CSV and XLSX files that arrive as ``<folder>/<feed>/<year>/<file>``.
+
+    A hidden or empty file may be an upload under way, so it can't be rejected, but the stream won't
+    take it either. Those that are there at the start, and files out of place, are named in the log.
+    """
+    sizes, passed_over = list_delivery(spark, str(folder))
+    base = FileSystem(spark, str(folder)).resolve(str(folder))
+    in_place = re.compile(rf"{re.escape(base)}/({'|'.join(FEED_COLUMNS)})/[0-9]{{4}}/[^/]+")
+    passed_over += [name for name, size in sizes.items() if not (size and in_place.fullmatch(name))]
+    for name in passed_over:
+        logger.warning("%s is hidden, empty or out of place, and will not be read", name)
     columns = "path string, modificationTime timestamp, length bigint, content binary"
     reader = spark.readStream.format("binaryFile").schema(columns).options(**options)
     return reader.load(f"{folder}/*/[0-9][0-9][0-9][0-9]").selectExpr(
@@ -66,6 +85,7 @@ def start(
     name: str,
     stream: DataFrame,
     store: Callable[[DataFrame, int], None],
+    tables: Sequence[Table],
     output_mode: str = "append",
     every: str | None = None,
 ) -> StreamingQuery:
@@ -75,11 +95,16 @@ def start(
     as "1 minute", it keeps running. A portion may be handed over again after a failure, so
     ``store`` must be idempotent. No job here drops late rows, so state never expires. It is kept
     in RocksDB and not on the heap, unless the session chooses a state store itself.
+
+    The ``tables`` that the job fills are created if missing. Emptying any of them voids the saved
+    progress, and the job then starts over from portion 0.
     """
+    progress = Table(f"{name}_progress", {"portion": "bigint"}, describes=[t.name for t in tables])
+    warehouse.ensure(*tables, progress)
     writer = (
         stream.writeStream.foreachBatch(store)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.location}/_streams/{name}")
+        .option("checkpointLocation", f"{warehouse.folder(progress)}/_stream")
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     spark = stream.sparkSession
@@ -88,11 +113,30 @@ def start(
         return writer.start()
 
 
+def bucketed(table: Table, key: Sequence[str], spark: SparkSession) -> Table:
+    """The table cut by a hash of the key into one bucket per shuffle partition, for ``upsert``.
+
+    As with a stream's state, the number that counts is that of the session that creates the table.
+    """
+    rule = f"pmod(xxhash64({', '.join(map(quoted, key))}), {shuffle_partitions(spark)})"
+    defaults = {**table.defaults, _BUCKET: rule}
+    return replace(table, defaults=defaults, partition_by=_BUCKET, hidden={_BUCKET: "int"})
+
+
+def buckets_of(warehouse: Warehouse, table: Table, rows: DataFrame) -> list[int]:
+    """The buckets of a ``bucketed`` table that hold the keys of the rows."""
+    return rows.agg(F.collect_set(_bucket(warehouse, table))).first()[0]
+
+
 def upsert(warehouse: Warehouse, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-    """Replace the stored rows of every key that occurs in ``rows``, which are read twice."""
-    untouched = unmatched_rows(warehouse.read(table), rows, key)
-    warehouse.replace(table, untouched.unionByName(rows))
-    warehouse.prune(table)
+    """Replace the stored rows of every key in ``rows``, which are read several times.
+
+    Only the buckets of those keys are read and rewritten.
+    """
+    if buckets := buckets_of(warehouse, table, rows):
+        staying = unmatched_rows(warehouse.read(table, buckets), rows, key)
+        content = staying.unionByName(rows).withColumn(_BUCKET, _bucket(warehouse, table))
+        warehouse.replace_partitions(table, content.hint("rebalance", _BUCKET))
 
 
 def replay(
@@ -118,6 +162,10 @@ def replay(
         query.awaitTermination()
 
 
+def _bucket(warehouse: Warehouse, table: Table) -> Column:
+    return F.expr(warehouse.definition(table.name).defaults[_BUCKET])
+
+
 @contextmanager
 def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change settings while a query starts. The query keeps a copy of those it saw."""

@@ -122,10 +122,10 @@ def test_upkeep_through_the_command_line(spark, warehouse, settings, tmp_path):
 
 def test_a_trial_load_takes_only_the_first_rows(spark, warehouse, first_delivery):
     files = delivery(spark, 2020, **first_delivery)
-    changes = loads.load_files(spark, files, 2020, new_year(2020), warehouse.location, head=1)
+    trial, changes = loads.try_files(warehouse, files, 2020, new_year(2020), head=1)
     assert rows_of(changes["hospital"].new_rows, "hospital_name") == [("LAKESIDE",)]
-    assert warehouse.read(schema.COST_FACTS).count() == 1
-    assert loads.finished_batches(warehouse) == {}
+    assert trial.read(schema.COST_FACTS).count() == 1
+    assert warehouse.tables() == []
 
 
 def test_extracting_again_replaces_rows_and_rejects(spark, warehouse, first_delivery):
@@ -154,9 +154,9 @@ def test_a_load_that_keeps_failing_ends_like_one_that_never_did(spark, warehouse
     class Failing(Warehouse):
         table_name = None
 
-        def replace(self, table, rows):
+        def replace(self, table, rows, notes=None):
             self.check(table)
-            super().replace(table, rows)
+            super().replace(table, rows, notes)
 
         def replace_partitions(self, table, rows, also=()):
             self.check(table)

@@ -7,8 +7,9 @@ import pytest
 
 from starloom.analytics import kpis, models
 from starloom.model import costs, schema, wages
-from starloom.model.dimensions import merge_batches, merge_fixes
+from starloom.model.dimensions import merge_batches
 from starloom.model.facts import COST_FACT, FINANCIAL_FACT, WAGE_FACT
+from starloom.plans.dimensions import correct_occupations
 from starloom.session import checkpoint
 from starloom.sources.tables import Frames
 from tests.builders import estimate, frame, report
@@ -169,11 +170,12 @@ def test_a_wage_year_without_dates_is_lost_or_unresolved(estimates, star):
     assert rows_of(WAGE_FACT.keyed(later, star), "date_id") == [(-1,)] * 5
 
 
-def test_a_fix_closes_its_own_occupation_and_no_other_of_its_industry(spark, star):
+def test_a_fix_closes_its_own_occupation_and_no_other_of_its_industry(spark, star, warehouse):
     entered_at = datetime.datetime(2022, 6, 1, 23, 59)
     fix = (1, entered_at, 0, "All Occupations", "Alabama", "AL", "99-9999")
     fixes = frame(spark, schema.OCCUPATION_FIXES, [fix, fix])
-    result = merge_fixes(star.read(schema.OCCUPATIONAL_INFO), fixes)
+    warehouse.copy_from(star, schema.OCCUPATIONAL_INFO)
+    result = correct_occupations(warehouse, fixes)
     assert rows_of(result.log, "outcome", "old_id", "new_id") == [("changed", 1, 6)]
     closed = rows_of(result.after.filter("NOT is_current"), "demographic_id", "expiration_date")
     assert closed == [(1, datetime.date(2022, 6, 1))]

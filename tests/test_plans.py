@@ -104,7 +104,16 @@ def test_joins_are_equi_joins_and_rows_stay_in_the_jvm(spark, tables, plan_of, j
     assert not re.search("Cartesian|NestedLoop|Python|InArrow", plan_of(job(spark, tables)))
 
 
-def test_only_dates_are_broadcast_without_a_size_check(spark, tables, many_partitions, plan_of):
+def test_only_dates_and_counted_places_are_broadcast(spark, tables, many_partitions, plan_of):
     plan = plan_of(facts.fact_reconciliation(spark, tables))
     first_keys = re.findall(r"BroadcastHashJoin \[(?:coalesce\()?(\w+)", plan)
-    assert set(first_keys) == {"cal_year", "batch_year"}
+    assert set(first_keys) == {"cal_year", "batch_year", "state_code"}
+
+
+def test_hospitals_stay_spread_while_they_fan_out(spark, tables, many_partitions, plan_of):
+    last_shuffle = re.search(r"Exchange (\w+\(\w+)", plan_of(facts.fact_financial(spark, tables)))
+    assert last_shuffle[1] == "hashpartitioning(hospital_id"
+
+
+def test_star_joins_compare_plain_ids(spark, tables, plan_of):
+    assert "coalesce(" not in plan_of(reports.approx_cost_percentiles(spark, tables))

@@ -1,6 +1,8 @@
 """Slowly changing dimensions, compared with loading row by row."""
 
+import datetime
 import random
+import re
 from dataclasses import replace
 
 import pytest
@@ -157,8 +159,42 @@ def test_repair_of_a_hot_key_leaves_nothing_more_to_repair(spark):
         survivors[row_id] = last[0]
 
     mended = history.repair(THING, frame(spark, STORED, stored))
-    facts = frame(spark, "fact bigint, id bigint", [(n, n) for n in (-1, 999, *survivors)])
-    assert dict(rows_of(mended.repoint(facts))) == {-1: -1, 999: 999, **survivors}
+    assert dict(rows_of(mended.merged_ids)) == {n: to for n, to in survivors.items() if n != to}
     versions = mended.versions.drop("merged_versions")
     assert history.damaged_keys(THING, versions).isEmpty()
     assert rows_of(history.repair(THING, versions).versions, *versions.columns) == rows_of(versions)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_key_of_many_versions_is_looked_up_by_all_tasks_without_a_range_join(spark, capsys):
+    rng = random.Random(7)
+
+    def day(offset):
+        return new_year(1970) + datetime.timedelta(offset)
+
+    stored = []
+    for n in range(1, 700):
+        start = rng.randint(-900, 900)
+        end = OPEN_END if n % 200 == 1 else day(start + rng.randint(-2, 40))
+        stored.append((n, 1 if n % 20 == 0 else None, "A", n, day(start), end, True))
+    asked = [(key, day(offset)) for key in (None, 1, 2) for offset in range(-950, 950)]
+    expected = [
+        (key, date, max(valid))
+        for key, date in asked
+        if (valid := [row[0] for row in stored if row[1] == key and row[4] <= date < row[5]])
+    ]
+    rows = frame(spark, "key int, day date", asked)
+    found = history.versions_as_of(THING, frame(spark, STORED, stored), rows, "day")
+    assert rows_of(found, "key", "day", "id") == in_order(expected)
+    found.explain()
+    assert re.search(r"SortMergeJoin \[.*_size.*_block.*\], Inner\n", capsys.readouterr().out)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_the_log_of_new_keys_is_spread_over_tasks(spark, capsys):
+    stored = [(1, 0, "A", 0, new_year(2015), OPEN_END, True)]
+    incoming = [(key, key, "B", 0, new_year(2020)) for key in range(200)]
+    log = merged(spark, ScdType.VERSIONED, stored, incoming).log
+    assert rows_of(log.groupBy("old_a").count()) == [(None, 199), ("A", 1)]
+    log.explain()
+    assert "isnull(_stored_id" not in re.sub(r".*Filter.*", "", capsys.readouterr().out)

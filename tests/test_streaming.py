@@ -109,6 +109,39 @@ def test_an_older_fix_never_overwrites_a_newer(warehouse, feed):
     ]
 
 
+def test_a_portion_rewrites_only_the_buckets_of_its_keys(warehouse, feed):
+    def files():
+        tables = (jobs.YEARLY_NAMES, jobs.NAME_HISTORY)
+        return {name for table in tables for name in warehouse.read(table).inputFiles()}
+
+    run = partial(feed, jobs.track_hospital_names, schema.COST_REPORTS)
+    run([report(n, provider_ccn=n) for n in range(100)])
+    before = files()
+    run([report(100, 2021, hospital_name="MERCY II")])
+    assert (len(before), len(before - files()), len(files() - before)) == (16, 2, 2)
+    assert warehouse.read(jobs.NAME_HISTORY).count() == 101
+
+
+def test_a_stream_refills_an_emptied_table_and_doubles_no_other(warehouse, feed):
+    content = csv_bytes(grid(schema.COST_COLUMNS, [report(0)]))
+    run = partial(feed, jobs.ingest_files, schema.LANDING_FILES)
+    run([("good.csv", "cost", 2020, content)])
+    run([("bad.csv", "cost", 2020, b"")])
+    warehouse.truncate(jobs.STREAMED_ROWS["cost"])
+    run([])
+    assert rows_of(warehouse.read(jobs.STREAMED_ROWS["cost"]), "file_name") == [("good.csv",)]
+    assert rows_of(warehouse.read(jobs.STREAMED_REJECTS["cost"]), "file_name") == [("bad.csv",)]
+
+
+def test_files_that_a_stream_cannot_take_are_named(spark, tmp_path, caplog):
+    names = ["cost/2020/_late.csv", "cost/2020/deep/a.csv", "cost/b.csv", "cost/2020/empty.csv"]
+    for name in (*names, "cost/2020/fine.csv", "cost/2020/_SUCCESS"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b"" if "empty" in name else b"a\n")
+    runtime.read_deliveries(spark, tmp_path)
+    assert {record.args[0] for record in caplog.records} == {f"file:{tmp_path}/{n}" for n in names}
+
+
 def test_facts_are_appended_once_and_keep_their_ids(spark, warehouse, feed):
     star = Frames({t.name: frame(spark, t, []) for t in schema.DIMENSION_TABLES.values()})
     run = partial(feed, partial(jobs.append_cost_facts, star=star), schema.COST_STAGING)
