@@ -43,9 +43,10 @@ class _OddRows:
         ids, pick = self.ids, self.pick
         fixes = [(i, self.moment(), *self.occupation(), self.code()) for i in ids(120)]
         occupations = self.versions(90, lambda: (*self.occupation(), self.code()))
+        reports, estimates = self.reports(500), self.estimates(400)
         return [
-            (schema.COST_REPORTS, self.reports(500)),
-            (schema.WAGE_ROWS, self.estimates(400)),
+            (schema.COST_REPORTS, reports),
+            (schema.WAGE_ROWS, estimates),
             (schema.LANDING_FILES, self.files() if self.size else []),
             (schema.OCCUPATION_FIXES, fixes + fixes[::4]),
             (schema.HOSPITAL_INFO, self.versions(50, lambda: (self.provider(), pick(NAMES)))),
@@ -56,8 +57,20 @@ class _OddRows:
             (schema.WAGE_STAGING, [self.staged_estimate(seq) for seq in self.positions(150)]),
             (schema.COST_FACTS, [self.fact(i, (20, 50, 9), 8) for i in ids(900)]),
             (schema.WAGE_FACTS, [self.fact(i, (90, 20), 7) for i in ids(300)]),
+            (schema.RESTATEMENTS["cost"], self.corrected(reports, {2020: 2020, 2023: 2018})),
+            (schema.RESTATEMENTS["wage"], self.corrected(estimates, {2023: 2023})),
         ]
 
+    def corrected(self, rows: list[dict], years: dict[int, int]) -> list[dict]:
+        """Rows of some years again, as the same or another year, with some cells exchanged."""
+        kept = [row for row in rows + rows[::7] if row["batch_year"] in years]
+        kept = self.random.sample(kept, len(kept) * 4 // 5)
+        for seq, row in enumerate(kept):
+            other = self.pick(rows)
+            cells = {name: other[name] for name in other if self.random.random() < 0.03}
+            kept[seq] = row | cells | {"src_seq": seq, "batch_year": years[row["batch_year"]]}
+        return kept
+
     def ids(self, count: int) -> list[int]:
         return self.random.sample(range(1, count * self.size * 5 // 4 + 1), count * self.size)
 
