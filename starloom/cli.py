@@ -13,8 +13,8 @@ from starloom.analytics.changes import batch_summary
 from starloom.model import schema
 from starloom.model.facts import FACTS
 from starloom.operators.joins import union_all
-from starloom.plans import dimensions, exports, loads
-from starloom.plans.extract import delivery
+from starloom.plans import dimensions, exports, loads, publishing, restatements
+from starloom.plans.extract import delivery, extract_feed
 from starloom.session import build_session
 from starloom.sources.database import Database
 from starloom.sources.warehouse import Warehouse
@@ -69,8 +69,14 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--wage", required=True, help="a file, glob or folder of wage tables")
     load.add_argument("--date", type=datetime.date.fromisoformat, help="default: today")
     load.add_argument("--rules", choices=[r.value for r in loads.FactRules], default="keyed")
-    load.add_argument("--head", type=int, help="load only this many cleaned rows per feed")
+    load.add_argument("--head", type=int, help="try this many rows per feed, and store nothing")
     load.add_argument("--audit", action="store_true", help="store the outcome of every key")
+    restate = command(_restate)
+    restate.add_argument("--year", type=int, required=True, help="the batch year to replace")
+    restate.add_argument("--feed", required=True, choices=schema.FEED_COLUMNS)
+    restate.add_argument("--files", required=True, help="a file, glob or folder: the correction")
+    restate.add_argument("--loaded", required=True, help="the path of each loaded {year}'s files")
+    restate.add_argument("--review", action="store_true", help="only store the differences")
     command(_fix).add_argument("fixes", help="a Parquet file or folder of corrections")
     command(_repair).add_argument("dimension", choices=_DIMENSIONS)
     report = command(_report)
@@ -79,7 +85,10 @@ def _parser() -> argparse.ArgumentParser:
     export = command(_export)
     export.add_argument("fact", choices=_FACTS)
     export.add_argument("--to", required=True, help="the folder to keep extracts in")
-    command(_publish).add_argument("tables", nargs="+", choices=[*_TABLES, "all"])
+    publish = command(_publish)
+    publish.add_argument("tables", nargs="+", choices=[*_TABLES, "all"])
+    publish.add_argument("--widths", action="store_true", help="give new tables bounded text")
+    command(_send).add_argument("--year", type=int, required=True, help="the batch year")
     command(_reset).add_argument("tables", nargs="+", choices=[*_TABLES, "all"])
     stream = command(_stream)
     stream.add_argument("job", choices=_STREAMS)
@@ -90,21 +99,37 @@ def _parser() -> argparse.ArgumentParser:
 
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Load one year's delivered files."""
-    spark = warehouse.spark
-    changes = loads.load_files(
-        spark,
-        delivery(spark, options.year, cost=options.cost, wage=options.wage),
-        options.year,
-        options.date or datetime.date.today(),
-        warehouse.location,
-        loads.FactRules(options.rules),
-        options.head,
-    )
+    spark, year, date = warehouse.spark, options.year, options.date or datetime.date.today()
+    files = delivery(spark, year, cost=options.cost, wage=options.wage)
+    rules = loads.FactRules(options.rules)
+    if options.head is None:
+        changes = loads.load_files(spark, files, year, date, warehouse.location, rules)
+    else:
+        warehouse, changes = loads.try_files(warehouse, files, year, date, options.head, rules)
     if options.audit:
         dimensions.record_audit(warehouse, changes.values())
     union_all(map(batch_summary, changes.values())).show()
 
 
+def _restate(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Replace an earlier year of one feed by a corrected delivery."""
+    spark, feed = warehouse.spark, options.feed
+
+    def raw_rows(paths: dict[int, str]) -> restatements.Feeds:
+        files = union_all(delivery(spark, year, **{feed: path}) for year, path in paths.items())
+        rows, rejected = extract_feed(files, feed)
+        rejected.show(truncate=False)
+        return {feed: rows}
+
+    years = {options.year, *loads.finished_batches(warehouse)}
+    corrected = raw_rows({options.year: options.files})
+    delivered = raw_rows({year: options.loaded.replace("{year}", str(year)) for year in years})
+    differences = restatements.store_differences(warehouse, corrected, delivered)
+    differences.groupBy("change_type").count().show()
+    if not options.review:
+        restatements.restate(warehouse, corrected, delivered)
+
+
 def _fix(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Apply hand corrections of occupation codes."""
     result = dimensions.correct_occupations(warehouse, warehouse.spark.read.parquet(options.fixes))
@@ -132,11 +157,23 @@ def _export(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _publish(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Copy tables to the SQL database named by spark.starloom.jdbc.url."""
-    database = Database.from_settings(warehouse.spark)
-    if not database:
-        raise SystemExit("Set spark.starloom.jdbc.url to the database to publish to")
-    names = _TABLES if "all" in options.tables else options.tables
-    database.copy_from(warehouse, *(_TABLES[name] for name in names))
+    database = _database(warehouse)
+    tables = [_TABLES[name] for name in (_TABLES if "all" in options.tables else options.tables)]
+    publishing.create_tables(database, tables, options.widths)
+    database.copy_from(warehouse, *tables)
+
+
+def _send(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Send only what one batch changed to that database."""
+    sent = publishing.publish_batch(warehouse, options.year, _database(warehouse))
+    for name, writes in sent.items():
+        print("{}: {} inserted, {} updated, {} deleted".format(name, *writes))
+
+
+def _database(warehouse: Warehouse) -> Database:
+    if database := Database.from_settings(warehouse.spark):
+        return database
+    raise SystemExit("Set spark.starloom.jdbc.url to the database to publish to")
 
 
 def _reset(warehouse: Warehouse, options: argparse.Namespace) -> None:

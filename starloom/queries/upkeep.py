@@ -1,4 +1,4 @@
-"""Creating, emptying, sizing, exporting and publishing warehouse tables."""
+"""Creating, emptying, sizing and exporting warehouse tables."""
 
 from __future__ import annotations
 
@@ -11,11 +11,10 @@ from starloom.analytics.integrity import table_sizes
 from starloom.model import costs, schema
 from starloom.model.schema import COST_FACTS, COST_STAGING, HOSPITAL_INFO
 from starloom.operators.columns import labelled
-from starloom.operators.joins import lookup, union_all
+from starloom.operators.joins import union_all
 from starloom.plans.exports import export_flat
 from starloom.plans.extract import batch_years
 from starloom.session import checkpoint, materialize, run_together, scratch_folder
-from starloom.sources.database import Database
 from starloom.sources.tables import ParquetFolder, Table, TableSource
 from starloom.sources.warehouse import Warehouse
 
@@ -94,21 +93,6 @@ def export_wage_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_flat(ParquetFolder(spark, data_dir), schema.WAGE_FACTS, folder)
 
 
-def database_roundtrip(
-    spark: SparkSession, data_dir: str, database: Database | None = None
-) -> DataFrame:
-    """Publish cost facts and hospitals to a SQL database, and return them joined as read back.
-
-    The database is the one given, else the one in the session's settings, else an embedded one.
-    """
-    database = database or Database.from_settings(spark) or Database.embedded(spark)
-    database.copy_from(ParquetFolder(spark, data_dir), COST_FACTS, HOSPITAL_INFO)
-    hospitals = database.read(HOSPITAL_INFO).select(
-        "hospital_id", "hospital_name", "expiration_date", "is_current"
-    )
-    return lookup(database.read(COST_FACTS), hospitals, ["hospital_id"])
-
-
 def _shape(source: TableSource, table: Table) -> DataFrame:
     rows = source.read(table)
     return rows.agg(

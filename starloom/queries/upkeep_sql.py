@@ -72,8 +72,3 @@ FROM wage_facts
 LEFT JOIN occupational_info USING (demographic_id)
 LEFT JOIN date_dimension USING (date_id)
 """
-
-COSTS_WITH_HOSPITALS = """
-SELECT f.*, hospital_name, expiration_date, is_current
-FROM cost_facts f LEFT JOIN hospital_info USING (hospital_id)
-"""

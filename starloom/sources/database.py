@@ -1,20 +1,75 @@
-"""Publishing tables to a SQL database over JDBC, and reading them from it."""
+"""Creating, changing and reading the tables of a SQL database over JDBC.
+
+Spark's tasks commit one by one, so a reader would see half a write, and a task that is lost just
+after its commit would write its rows twice. Rows therefore go in parallel to a staging table whose
+count is checked, and the database itself then moves them into place in one transaction.
+"""
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
 from functools import partial
-from urllib.parse import urlparse
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.operators.columns import conform
+from starloom.filesystem import FileSystem
+from starloom.functions.names import quoted
+from starloom.operators.columns import conform, names_where
 from starloom.session import run_together, scratch_folder
 from starloom.sources.tables import Table, TableSource
 
 _PREFIX = "spark.starloom.jdbc."
+_TUNING = {"connections": "connections", "batchSize": "batch_size"}
+
+# The JDBC codes of the text types that have a width: CHAR, VARCHAR, NCHAR and NVARCHAR.
+_BOUNDED_TEXT = {"1", "12", "-15", "-9"}
+
+
+class StoredColumn(NamedTuple):
+    """A column as the database itself defines it. Only bounded text has a ``width``."""
+
+    name: str
+    is_primary_key: bool
+    has_default: bool
+    width: int | None
+
+
+class Writes(NamedTuple):
+    inserted: int = 0
+    updated: int = 0
+    deleted: int = 0
+
+
+@dataclass(frozen=True)
+class Change:
+    """What to do to one table, in this order. A table's key is its first column.
+
+    ``delete`` removes the rows that have all of its integer values, so an empty mapping removes
+    all. ``update`` holds keys and the columns to set for them. ``insert`` adds rows; with
+    ``only_missing``, not those whose key is stored.
+    """
+
+    table: Table
+    delete: Mapping[str, int] | None = None
+    update: DataFrame | None = None
+    insert: DataFrame | None = None
+    only_missing: bool = False
+
+
+def stored_length(name: str) -> Column:
+    """A text's length as SQL widths count it, where characters beyond U+FFFF count twice."""
+    return (F.octet_length(F.encode(F.col(quoted(name)), "UTF-16BE")) / 2).cast("int")
+
+
+def overlong_columns(widths: Mapping[str, int]) -> Column:
+    """The names of a row's cells that exceed their width, joined by commas; empty if none does."""
+    return names_where({name: stored_length(name) > width for name, width in widths.items()})
 
 
 @dataclass(frozen=True)
@@ -34,7 +89,8 @@ class Database:
     def from_settings(cls, spark: SparkSession) -> Database | None:
         """The database named by ``spark.starloom.jdbc.url``, if any.
 
-        Other settings with that prefix become connection properties.
+        Under the same prefix, ``connections`` and ``batchSize`` say how each table is transferred,
+        and all other settings become connection properties.
         """
         settings = {
             name.removeprefix(_PREFIX): value
@@ -42,46 +98,86 @@ class Database:
             if name.startswith(_PREFIX)
         }
         url = settings.pop("url", None)
-        return cls(spark, url, settings) if url else None
+        tuning = {_TUNING[name]: int(settings.pop(name)) for name in _TUNING.keys() & settings}
+        return cls(spark, url, settings, **tuning) if url else None
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
-        """A new, temporary Derby database for trials. Only this process can see it."""
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise ValueError(f"Executors can't reach an embedded database; set {_PREFIX}url")
+        """A new, temporary Derby database on disk, for trials. Only this process can see it."""
+        folder = scratch_folder(spark, "database")
+        scheme, _, path = FileSystem(spark, folder).resolve(folder).partition(":")
+        if spark.sparkContext.master.partition("[")[0] != "local" or scheme != "file":
+            raise ValueError(f"Embedding needs one process with a local disk; set {_PREFIX}url")
         no_log_file = "java.io.OutputStream.nullOutputStream"
         spark._jvm.System.setProperty("derby.stream.error.method", no_log_file)
-        folder = scratch_folder(spark, "database").removeprefix("file:")
-        home = f"memory:{uuid.uuid4().hex}" if urlparse(folder).scheme else f"{folder}/derby"
-        return cls(spark, f"jdbc:derby:{home};create=true")
+        return cls(spark, f"jdbc:derby:{path}/derby;create=true")
 
-    def replace(self, table: Table, rows: DataFrame, attempts: int = 3) -> None:
-        """Replace a table's content, creating the table if it is missing.
+    def columns(self, table: Table) -> dict[str, StoredColumn]:
+        """The database's definitions of a table's columns by lower-case name, if it has any."""
+        with self._connect() as connection:
+            catalog, name = connection.getMetaData(), table.name
+            name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
+            place = connection.getCatalog(), connection.getSchema(), name
+            keys = {key for (key,) in _fetch(catalog.getPrimaryKeys(*place), "COLUMN_NAME")}
+            facts = "TABLE_NAME", "COLUMN_NAME", "DATA_TYPE", "COLUMN_SIZE", "COLUMN_DEF"
+            found = _fetch(catalog.getColumns(*place, "%"), *facts)
+        return {
+            column.lower(): StoredColumn(
+                column, column in keys, bool(default), int(size) if kind in _BOUNDED_TEXT else None
+            )
+            for owner, column, kind, size, default in found
+            if owner == name
+        }
 
-        Each task commits on its own, so one that is lost just after its commit runs again and
-        doubles its rows. The count is therefore checked, and the table rewritten if it is off.
+    def ensure(
+        self, table: Table, keyed: bool = False, widths: Mapping[str, int] | None = None
+    ) -> bool:
+        """Create the table with its defaults, unless the database has it. Says whether it did.
+
+        With ``keyed``, the first column is the primary key. Text is unbounded but for ``widths``.
         """
-        expected = rows.count()
-        writer = conform(rows, table.columns, table.defaults).write.options(
-            truncate=True, numPartitions=self.connections, batchsize=self.batch_size
-        )
-        for _ in range(attempts):
-            writer.jdbc(self.url, table.name, "overwrite", dict(self.properties))
-            if self._first(f"SELECT COUNT(*) AS n FROM {table.name}")[0] == expected:
-                return
-        raise RuntimeError(f"Table {table.name} doesn't hold the {expected} rows written to it")
+        if self.columns(table):
+            return False
+        columns = []
+        for name, kind in table.columns.items():
+            kind = f"VARCHAR({widths[name]})" if name in (widths or ()) else self._type(kind)
+            columns.append(f"{self.quote(name)} {kind}")
+            if name in table.defaults:
+                columns[-1] += f" DEFAULT {self.literal(table.defaults[name])}"
+        if keyed:
+            columns[0] += " NOT NULL PRIMARY KEY"
+        with self.transaction() as execute:
+            execute(f"CREATE TABLE {table.name} ({', '.join(columns)})")
+        return True
+
+    def apply(self, *changes: Change) -> list[Writes]:
+        """Make all the changes or none, and count each one's writes.
+
+        Text that exceeds its column's width is refused, since a database may cut off spaces.
+        """
+        with ExitStack() as staged:
+            steps = (partial(self._prepare, change, staged) for change in changes)
+            plans = run_together(self.spark, steps)
+            with self.transaction() as execute:
+                return [Writes(**{kind: execute(sql) for kind, sql in p.items()}) for p in plans]
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Replace a table's content. It keeps its definition, and is created if it is missing."""
+        self.ensure(table)
+        self.apply(Change(table, delete={}, insert=rows))
 
     def copy_from(self, source: TableSource, *tables: Table) -> None:
-        """Publish tables of another source, replacing what they held here."""
-        run_together(self.spark, (partial(self.replace, t, source.read(t)) for t in tables))
+        """Publish tables of another source all at once, replacing what they held here."""
+        for table in tables:
+            self.ensure(table)
+        self.apply(*(Change(table, delete={}, insert=source.read(table)) for table in tables))
 
     def read(self, table: Table) -> DataFrame:
         """Read a table over parallel connections, each taking a range of its first column."""
-        key = next(iter(table.columns))
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        column = dialect.quoteIdentifier(key)
-        bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table.name}"
-        lowest, highest = (bound or 0 for bound in self._first(bounds))
+        stored = self._stored(table)
+        key = stored[next(iter(table.columns))].name
+        bounds = f"MIN({self.quote(key)}) AS lowest, MAX({self.quote(key)}) AS highest"
+        lowest, highest = (bound or 0 for bound in self.first(f"SELECT {bounds} FROM {table.name}"))
         rows = self.spark.read.option("fetchsize", self.batch_size).jdbc(
             self.url,
             table.name,
@@ -91,8 +187,110 @@ class Database:
             numPartitions=self.connections,
             properties=dict(self.properties),
         )
-        return conform(rows, table.columns, table.defaults)
+        declared_names = {column.name: name for name, column in stored.items()}
+        return conform(rows.withColumnsRenamed(declared_names), table.columns, table.defaults)
 
-    def _first(self, query: str) -> Row:
+    def first(self, query: str) -> Row:
+        """The first row of a query that the database runs."""
         options = {**self.properties, "url": self.url, "query": query}
         return self.spark.read.format("jdbc").options(**options).load().first()
+
+    @contextmanager
+    def transaction(self) -> Iterator[Callable[[str], int]]:
+        """A function that runs a statement and counts its rows. All commit at the end, or none."""
+        with self._connect() as connection, closing(connection.createStatement()) as statement:
+            connection.setAutoCommit(False)
+            try:
+                yield statement.executeUpdate
+            except BaseException:
+                connection.rollback()
+                raise
+            connection.commit()
+
+    def quote(self, name: str) -> str:
+        return self._dialect().quoteIdentifier(name)
+
+    def literal(self, expression: str) -> str:
+        """The database's spelling of a Spark constant or of today's date."""
+        if expression in ("true", "false") and self._type("boolean") != "BOOLEAN":
+            return str(int(expression == "true"))
+        return re.sub(r"^DATE(?=')|(?<=^current_date)\(\)", "", expression)
+
+    def _prepare(self, change: Change, staged: ExitStack) -> dict[str, str]:
+        """Stage a change's rows, and return its statements by the kind of their writes."""
+        table, stored = change.table, self._stored(change.table)
+        names = {name: self.quote(column.name) for name, column in stored.items()}
+        key, target, statements = names[next(iter(table.columns))], table.name, {}
+        if change.delete is not None:
+            terms = (f"{names[name]} = {int(value)}" for name, value in change.delete.items())
+            statements["deleted"] = f"DELETE FROM {target} WHERE {' AND '.join(terms) or '1 = 1'}"
+        if change.update is not None and (source := self._stage(change.update, stored, staged)):
+            with self.transaction() as execute:
+                execute(f"CREATE UNIQUE INDEX {source}_key ON {source} ({key})")
+            twin = f"FROM {source} WHERE {source}.{key} = {target}.{key}"
+            columns = (names[name] for name in change.update.columns if names[name] != key)
+            values = ", ".join(f"{name} = (SELECT {name} {twin})" for name in columns)
+            statements["updated"] = f"UPDATE {target} SET {values} WHERE EXISTS (SELECT 1 {twin})"
+        if change.insert is not None:
+            rows = conform(change.insert, table.columns, table.defaults)
+            if source := self._stage(rows, stored, staged):
+                columns = ", ".join(names[name] for name in rows.columns)
+                sql = f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {source}"
+                twin = f"SELECT 1 FROM {target} WHERE {target}.{key} = {source}.{key}"
+                statements["inserted"] = sql + f" WHERE NOT EXISTS ({twin})" * change.only_missing
+        return statements
+
+    def _stage(
+        self, rows: DataFrame, stored: Mapping[str, StoredColumn], staged: ExitStack, tries: int = 3
+    ) -> str | None:
+        """Write rows, if there are any, to a new table that is dropped when ``staged`` closes."""
+        widths = {name: stored[name].width for name in rows.columns if stored[name].width}
+        expected, overlong = rows.agg(F.count("*"), F.max(overlong_columns(widths))).first()
+        if overlong:
+            raise ValueError(f"Text is too long for the database in {overlong}")
+        if not expected:
+            return None
+        table = Table(f"staged_{uuid.uuid4().hex[:16]}", {})
+        staged.callback(self._drop, table)
+        writer = rows.toDF(*(stored[name].name for name in rows.columns)).write.options(
+            numPartitions=self.connections, batchsize=self.batch_size
+        )
+        for _ in range(tries):
+            writer.jdbc(self.url, table.name, "overwrite", dict(self.properties))
+            if self.first(f"SELECT COUNT(*) AS n FROM {table.name}")[0] == expected:
+                return table.name
+        raise RuntimeError(f"The database doesn't hold the {expected} rows written to it")
+
+    def _drop(self, table: Table) -> None:
+        if self.columns(table):
+            with self.transaction() as execute:
+                execute(f"DROP TABLE {table.name}")
+
+    def _stored(self, table: Table) -> dict[str, StoredColumn]:
+        """The definitions of those of a table's declared columns that the database has."""
+        if not (found := self.columns(table)):
+            raise LookupError(f"The database has no table {table.name}")
+        return {name: found[name.lower()] for name in table.columns if name.lower() in found}
+
+    def _connect(self) -> closing:
+        properties = self.spark._jvm.PythonUtils.toScalaMap(dict(self.properties))
+        options = self._class("execution.datasources.jdbc.JDBCOptions")
+        connect = self._dialect().createConnectionFactory(options(self.url, "none", properties))
+        return closing(connect.apply(-1))
+
+    def _type(self, kind: str) -> str:
+        kind = self._class("types.DataType").fromDDL(kind)
+        utilities = self._class("execution.datasources.jdbc.JdbcUtils")
+        return utilities.getJdbcType(kind, self._dialect()).databaseTypeDefinition()
+
+    def _dialect(self):
+        return self._class("jdbc.JdbcDialects").get(self.url)
+
+    def _class(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.spark.sql.{name}")
+
+
+def _fetch(results, *columns: str) -> list[tuple[str | None, ...]]:
+    """Some columns of a small JDBC result, as text."""
+    with closing(results):
+        return [tuple(map(results.getString, columns)) for _ in iter(results.next, False)]

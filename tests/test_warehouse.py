@@ -1,24 +1,21 @@
-"""Stored tables, scratch space and publishing."""
+"""Stored tables and scratch space."""
 
-import datetime
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameWriter
 
-from starloom.session import run_together, scratch_folder, shared_folder
-from starloom.sources.database import Database
+from starloom.session import materialize, release, run_together, scratch_folder, shared_folder
 from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
-from tests.builders import OPEN_END, frame
+from tests.builders import frame
 from tests.helpers import rows_of
 
 PLAIN = Table("plain", {"year": "int", "name": "string"}, defaults={"name": "'unnamed'"})
 BY_YEAR = replace(PLAIN, name="by_year", partition_by="year")
-KEPT = replace(PLAIN, name="kept", snapshots=True)
+KEPT = replace(PLAIN, name="kept", hidden={"checked": "boolean"})
 
 
 def years(spark, *values, name="x"):
@@ -70,7 +67,8 @@ def test_only_the_given_partitions_are_rewritten(spark, warehouse):
 
 
 def test_a_failed_write_leaves_the_last_complete_state(spark, warehouse):
-    for table, write in [(KEPT, warehouse.replace), (BY_YEAR, warehouse.replace_partitions)]:
+    writes = [(table, warehouse.replace) for table in (PLAIN, BY_YEAR)]
+    for table, write in [*writes, (BY_YEAR, warehouse.replace_partitions)]:
         warehouse.save(table, years(spark, 1))
         with pytest.raises(Exception, match="made-up failure"):
             write(table, failing(spark))
@@ -120,38 +118,21 @@ def test_a_failure_is_raised_after_the_other_steps_have_ended(spark):
     assert counts == [9]
 
 
-def test_publishing_replaces_the_table_and_loses_nothing(spark, warehouse):
-    rows = [
-        (2**63 - 1, " Clínica\n\U0001f9ea " * 9_000, 0.1 + 0.2, OPEN_END, True),
-        (-(2**62), "", 1e-300, datetime.date(2020, 2, 29), False),
-        (5, None, None, None, None),
-    ]
-    things = frame(spark, "id bigint, name string, amount double, day date, flag boolean", rows)
-    database, table = Database.embedded(spark), Table.like("things", things)
-    for content in (things, things.filter("id = 5"), things.filter("false")):
-        database.replace(table, content)
-        warehouse.copy_from(database, table)
-        assert rows_of(warehouse.read(table)) == rows_of(content)
-
-
-def test_rows_doubled_by_a_repeated_task_are_published_again(spark, monkeypatch):
-    write, calls = DataFrameWriter.jdbc, []
-
-    def write_twice_at_first(writer, url, name, mode, properties):
-        calls.append(mode)
-        write(writer, url, name, mode, properties)
-        if len(calls) == 1:
-            write(writer, url, name, "append", properties)
-
-    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
-    database, table = Database.embedded(spark), Table("things", {"id": "bigint"})
-    database.replace(table, spark.range(3))
-    assert rows_of(database.read(table)) == [(0,), (1,), (2,)]
-
-
-def test_database_settings_are_read_and_never_shown(spark, settings):
-    # The address and the password are made up for the test.
-    settings({"spark.starloom.jdbc.url": "jdbc:x://db", "spark.starloom.jdbc.password": "sesame"})
-    database = Database.from_settings(spark)
-    assert (database.url, database.properties) == ("jdbc:x://db", {"password": "sesame"})
-    assert "sesame" not in repr(database)
+def test_hidden_columns_and_notes_are_stored_and_emptied_with_the_rows(spark, warehouse):
+    warehouse.ensure(KEPT)
+    warehouse.replace(KEPT, years(spark, 1).withColumn("checked", F.lit(True)), {"turn": 1})
+    assert rows_of(warehouse.read(KEPT)) == [(1, "x")]
+    assert rows_of(warehouse.read(KEPT, hidden=True)) == [(1, "x", True)]
+    assert warehouse.notes(KEPT) == {"turn": 1}
+    warehouse.annotate(KEPT, {"turn": 2})
+    assert Warehouse(spark, warehouse.location).notes(KEPT) == {"turn": 2}
+    warehouse.truncate(KEPT)
+    assert warehouse.notes(KEPT) == {}
+
+
+def test_only_what_was_materialized_is_released(spark, warehouse):
+    stored, scratch = warehouse.save(PLAIN, years(spark, 1)), materialize(years(spark, 1))
+    paths = [Path(rows.inputFiles()[0].removeprefix("file:")) for rows in (stored, scratch)]
+    release(stored)
+    release(scratch)
+    assert [path.exists() for path in paths] == [True, False]
