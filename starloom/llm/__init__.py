@@ -7,10 +7,3 @@ Nothing else in the library depends on this subpackage. All of its operators sha
 * Texts are processed whole. A null text counts as empty unless an operator says otherwise.
 * An empty table gives an empty result with the usual columns.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the job, so executors don't need the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

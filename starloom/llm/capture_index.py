@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.filesystem import FileSystem
-from starloom.llm.task_files import TaskFolder, attempt_name
+from starloom.task_files import TaskFolder, attempt_name
 
 BLOCK_LINES = 1_000
 GZIP = 31
@@ -43,7 +43,7 @@ _ROWS_AT_ONCE = 4096
 
 
 def url_key(url: Column) -> Column:
-    """The sort key of a URL: ``https://www.Example.org/a?y=2&x=1#top`` is ``org,example)/a?x=1&y=2``.
+    """The sort key: ``https://www.Example.org/a?y=2&x=1#top`` gives ``org,example)/a?x=1&y=2``.
 
     Case, scheme, user, ``www``, default ports, the order of parameters and the fragment don't
     count. Spaces and control characters become ``%20``. A null URL has the key of an empty one.

@@ -113,7 +113,8 @@ class _Sampler:
         for first, stop in cut(kinds.lengths, _LATTICE_CHARACTERS):
             lattice = _Lattice(self, chunk.units, kinds[first:stop])
             mine = np.flatnonzero((kind_of >= first) & (kind_of < stop))
-            lattice.sample_backward(fragments[mine], kind_of[mine] - first, streams[mine], ending_at)
+            occurrences = fragments[mine], kind_of[mine] - first, streams[mine]
+            lattice.sample_backward(*occurrences, ending_at)
         return self._id_lists(chunk, ending_at, texts.is_null())
 
     def _fragments(self, chunk: Texts) -> Spans:
@@ -214,4 +215,5 @@ def _decode(lists: pa.Array, vocabulary: PieceVocabulary) -> pa.Array:
     parts = spellings.take(np.where((ids < 0) | (ids > invalid), invalid, ids))
     lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
     joined = pc.binary_join(lists_of(parts, lengths, lists.is_null()), b"")
-    return pc.if_else(pc.starts_with(joined, " "), pc.binary_replace_slice(joined, 0, 1, ""), joined)
+    without_first = pc.binary_replace_slice(joined, 0, 1, "")
+    return pc.if_else(pc.starts_with(joined, " "), without_first, joined)

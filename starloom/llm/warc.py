@@ -25,9 +25,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from starloom.filesystem import FileSystem
 from starloom.llm.capture_index import BLOCK_LINES, GZIP, find_captures, url_key, write_index
 from starloom.llm.columns import column, cut, valid_text
-from starloom.llm.task_files import TaskFolder, attempt_name
 from starloom.operators.joins import broadcast_if_small, lookup
 from starloom.session import materialize
+from starloom.task_files import TaskFolder, attempt_name
 
 MIN_REVISIT_BYTES = 100
 FILE_BYTES = 1 << 30
