@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.llm import mixing, quality_rules, recipe, simhash, toxicity
 from starloom.llm.columns import rows_chosen_by
 from starloom.llm.piece_sampling import encode_pieces
-from starloom.session import materialize
+from starloom.session import materialize, release
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin documents to each source's target, null being a source. Copies share an id."""
+    """Repeat and thin documents to their source's target; null is a source. Copies share an id."""
     targets = recipe.mix_targets(docs, mixing.word_count())
     return rows_chosen_by(
         docs, ["doc_id", "source"], lambda rows: mixing.mix_sources(rows, targets)
@@ -47,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its sampled ``piece_ids``, with ``lossless``: they decode to it again."""
+    """Replace each text by its sampled ``piece_ids``, and say whether they are ``lossless``."""
     return encode_pieces(docs, recipe.piece_vocabulary(), verify=True).drop("text")
 
 
@@ -64,9 +64,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, and return what the last one made.
 
     Each result is written as Parquet under ``spark.checkpoint.dir`` and read back, so a lost
-    executor costs only the running stage's tasks.
+    executor costs only the running stage's tasks. It is removed once the next is complete.
     """
     docs = recipe.read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        used, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(used)
     return docs
