@@ -35,13 +35,13 @@ from starloom.llm.texts import DIGIT, SPACE, SpanHasher, Spans, Texts, lists_of
 from starloom.llm.training import labelled_sample, minimize, sigmoid, softplus
 
 # Stems are a word's first so many characters. They let one spelling vouch for its inflections.
-STEM_LENGTHS = (4, 5, 6, 8)
+STEM_LENGTHS = (3, 4, 5, 6, 8)
 
 # A sentence ends at these before white space, and at the ideographic ones and line feeds anywhere.
 SENTENCE_MARKS = ".!?"
 HARD_SENTENCE_MARKS = "\n。！？"
 
-_BIAS = -4.0
+_BIAS = -2.0
 _FILTER_SLOTS = 1 << 20
 _FIELDS = "score double, predicted int, offending array<struct<start long, end long, score double>>"
 
@@ -65,7 +65,7 @@ def fit_toxicity(
     max_bytes: int = 96 << 20,
     max_cues: int = 20_000,
     max_occurrences: int = 1_000_000,
-    penalty: float = 0.5,
+    penalty: float = 1.0,
 ) -> ToxicityModel:
     """Learn from documents whose ``label`` in ``labels`` is 0 or positive (toxic).
 
