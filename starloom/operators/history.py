@@ -155,7 +155,7 @@ def repair(dimension: Dimension, stored: DataFrame) -> Repair:
         F.count_if("_repeats").alias("_absorbed"),
         *(F.max(F.when(opens_run, F.col(given))).alias(name) for name, given in of_next.items()),
     )
-    versions = lookup(rows.filter(opens_run), runs, [id_column]).select(
+    versions = lookup(rows.filter(opens_run).drop("closed_by"), runs, [id_column]).select(
         id_column,
         *dimension.key,
         *dimension.tracked,
