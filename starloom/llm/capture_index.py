@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.filesystem import FileSystem
+from starloom.session import shuffle_partitions
 from starloom.task_files import TaskFolder, attempt_name
 
 BLOCK_LINES = 1_000
@@ -93,12 +94,14 @@ def find_captures(keys: DataFrame, folder: str, prefix: bool = False) -> DataFra
     wanted = keys.toDF("key").dropna().distinct().select(F.col("key").cast("binary")).orderBy("key")
     blocks = wanted.mapInArrow(
         partial(_locate_blocks, address=address, shards=shards, beyond=beyond),
-        "key binary, shard string, offset long, length long",
+        "turn long, key binary, shard string, offset long, length long",
     )
+    read = partial(_read_blocks, address=address, beyond=beyond)
     lines = (
-        blocks.hint("rebalance", "shard", "offset")
+        blocks.repartition(shuffle_partitions(spark), "shard", "offset", "turn")
         .sortWithinPartitions("shard", "offset")
-        .mapInArrow(partial(_read_blocks, address=address, beyond=beyond), "key binary, line binary")
+        .drop("turn")
+        .mapInArrow(read, "key binary, line binary")
     )
     parts = F.split(F.col("line").cast("string"), " ", 3)
     schema = ", ".join(f"{name} {kind}" for name, kind in CAPTURE_FIELDS.items())
@@ -149,6 +152,7 @@ def _overlapping(entries: Sequence[Sequence], low: bytes, high: bytes) -> Sequen
 def _locate_blocks(
     batches: Iterator[pa.RecordBatch], address: str, shards: Sequence[tuple], beyond: bytes
 ) -> Iterator[pa.RecordBatch]:
+    """The blocks of sorted keys. ``turn`` splits the keys of a block that very many ask for."""
     with TaskFolder(address) as folder:
 
         @lru_cache(maxsize=2)
@@ -156,12 +160,12 @@ def _locate_blocks(
             return [line.split(b" ") for line in folder.read(f"{shard}.idx").splitlines()]
 
         places = (
-            (key, shard, int(offset), int(length))
-            for (key,) in _rows(batches)
+            (number // _ROWS_AT_ONCE, key, shard, int(offset), int(length))
+            for number, (key,) in enumerate(_rows(batches))
             for _, _, shard in _overlapping(shards, key, key + beyond)
             for _, _, offset, length in _overlapping(directory(shard), key, key + beyond)
         )
-        yield from _batches(places, "key", "shard", "offset", "length")
+        yield from _batches(places, "turn", "key", "shard", "offset", "length")
 
 
 def _read_blocks(

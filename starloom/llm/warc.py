@@ -26,7 +26,7 @@ from starloom.filesystem import FileSystem
 from starloom.llm.capture_index import BLOCK_LINES, GZIP, find_captures, url_key, write_index
 from starloom.llm.columns import column, cut, valid_text
 from starloom.operators.joins import broadcast_if_small, lookup
-from starloom.session import materialize
+from starloom.session import materialize, shuffle_partitions
 from starloom.task_files import TaskFolder, attempt_name
 
 MIN_REVISIT_BYTES = 100
@@ -124,11 +124,13 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
     The columns are ``page_key`` (as text), ``url``, ``captured_at``, ``record_type``, ``refers_to``
     (the ``page_key`` of a revisit's response) and ``payload``, which is whole for revisits too.
     """
-    address = FileSystem(captures.sparkSession, folder).resolve(f"{folder}/records")
+    spark = captures.sparkSession
+    address = FileSystem(spark, folder).resolve(f"{folder}/records")
+    stretch = F.expr(f"offset DIV {_STRETCH_BYTES}")
+    # Captures are tiny beside their records. A fixed count keeps Spark from merging the tasks.
     records = (
         captures.select("filename", "offset", "length", "payload_bytes", "origin")
-        .withColumn("stretch", F.expr(f"offset DIV {_STRETCH_BYTES}"))
-        .hint("rebalance", "filename", "stretch")
+        .repartition(shuffle_partitions(spark), "filename", stretch)
         .sortWithinPartitions("filename", "offset")
         .mapInArrow(partial(_read_records, address=address), from_arrow_schema(_RECORDS))
     )
