@@ -49,8 +49,9 @@ def labelled_sample(
         .filter(F.col("size") <= max_bytes)
         .distinct()
     )
-    sizes = examples.select("draw", "size").toArrow().sort_by("draw")
-    fitting = np.searchsorted(np.cumsum(sizes["size"].to_numpy()), max_bytes, side="right")
+    sizes = examples.select("draw", "size").orderBy("draw").limit(max_rows + 1).toArrow()
+    totals = np.cumsum(sizes["size"].to_numpy()[:max_rows])
+    fitting = np.searchsorted(totals, max_bytes, side="right")
     if fitting < len(sizes):
         examples = examples.filter(F.col("draw") < sizes["draw"][fitting].as_py())
     return examples.drop("size")
