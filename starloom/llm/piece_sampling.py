@@ -7,7 +7,9 @@ with it. That samples a whole segmentation exactly, with probability proportiona
 its pieces' probabilities to the power ``alpha``.
 
 No path crosses two characters that are neighbours in no piece. Texts are cut there into fragments,
-mostly words, and a task builds each distinct fragment's lattice once for all its occurrences.
+mostly words, and a task builds each distinct fragment's lattice once for all its occurrences. A
+run with no such place, such as one letter repeated, is also cut every ``LONGEST_FRAGMENT``
+characters. That bounds a lattice's memory, and only rules out the pieces across those cuts.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from starloom.llm.columns import column, cut, in_chunks, valid_text, with_fields
 from starloom.llm.texts import Spans, Texts, lists_of, offsets_of, ranges, scramble
 from starloom.llm.vocabulary import PieceVocabulary
 
+LONGEST_FRAGMENT = 2048
+
 _POINT_BITS = 21
 _PAIR_SLOTS = 1 << 20
 _LATTICE_CHARACTERS = 1 << 17
@@ -123,7 +127,9 @@ class _Sampler:
         is_cut[1:-1] = ~self.joins[_pair_slots(chunk.units[:-1], chunk.units[1:])]
         is_cut[chunk.offsets] = is_cut[chunk.offsets[1:] - 1] = True
         cuts = np.flatnonzero(is_cut)
-        spans = chunk.spans(cuts[:-1], cuts[1:])
+        parts = -(-np.diff(cuts) // LONGEST_FRAGMENT)
+        starts = np.repeat(cuts[:-1], parts) + LONGEST_FRAGMENT * ranges(0, parts)
+        spans = chunk.spans(starts, np.append(starts[1:], cuts[-1]))
         return spans[spans.ends < chunk.offsets[spans.rows + 1]]
 
     def _id_lists(self, chunk: Texts, ending_at: np.ndarray, null: pa.Array) -> pa.Array:

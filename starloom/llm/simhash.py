@@ -149,7 +149,9 @@ def close_fingerprint_links(
     visits = tiles.withColumn("tile", F.explode(F.sequence("tile", F.col("tiles") - 1)))
     hosts = tiles.select(*bucket, "tile", F.col("own").alias("other"))
     meetings = visits.join(hosts.hint("shuffle_merge"), [*bucket, "tile"]).select("own", "other")
-    return meetings.mapInArrow(partial(_verify, max_distance=max_distance), "high long, low long")
+    links = meetings.mapInArrow(partial(_verify, max_distance=max_distance), "high long, low long")
+    # A retried task may pick another forest. Stored, the links of two attempts are never mixed.
+    return materialize(links)
 
 
 def block_masks(max_distance: int, key_blocks: int) -> list[int]:

@@ -63,7 +63,7 @@ def test_any_texts_decode_to_themselves(vocabulary, sampler, texts):
 
 
 def test_odd_and_long_texts_survive_and_the_model_itself_reads_the_ids(spark, vocabulary):
-    texts = [*ODD_TEXTS, long_text()]
+    texts = [*ODD_TEXTS, long_text(), "a" * 1_000_000 + " " * 100_000]
     encoded = encode_pieces(documents(spark, texts), vocabulary, verify=True)
     found = by_id(decode_pieces(encoded, vocabulary), "piece_ids", "decoded", "lossless")
     assert [row[1:] for row in found] == [(text, True) for text in texts]
