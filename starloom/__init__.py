@@ -7,4 +7,4 @@ from pyspark import cloudpickle
 # Task code travels with its job, so executors don't need the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

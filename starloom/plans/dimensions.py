@@ -29,7 +29,7 @@ from starloom.operators.ordering import max_key, number_rows
 from starloom.operators.scd import LOAD_DATE, UNCHANGED, UNDO_COLUMNS, Dimension, Merge, merge
 from starloom.plans.extract import batch_years
 from starloom.plans.facts import repoint_facts
-from starloom.plans.load_records import as_notes, loads_of, recorded_loads
+from starloom.plans.load_records import LoadRecord, as_notes, loads_of, recorded_loads
 from starloom.session import checkpoint, run_together
 from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
@@ -108,7 +108,7 @@ def load_dimension(
     loads = loads_of(result, turn=len(known))
     if early := [load for load in loads if known and load.date < known[-1].date]:
         if late := [load.date for load in early if not any(map(load.repeats, known))]:
-            raise ValueError(f"Load date {late[0]} is before that of the last load of {table.name}")
+            raise _too_early(late[0], table)
         result = apply(dimension, stored, rows.filter(F.lit(load_date) >= known[-1].date))
         loads = loads_of(result, turn=len(known))
 
@@ -162,14 +162,19 @@ def append_members(
     """Append rows to a dimension without comparing them or rewriting the stored ones.
 
     Ids continue in the order of ``position``. Omitted columns take their defaults, which open a
-    current version on ``load_date``.
+    current version on ``load_date``. That must not be before the table's latest load.
     """
     table = DIMENSION_TABLES[dimension]
+    known = recorded_loads(warehouse, table)
+    if known and load_date < known[-1].date:
+        raise _too_early(load_date, table)
+    load = LoadRecord(load_date, batch_year=None, digest=0, turn=len(known))
     last_id = max_key(warehouse.read(table), dimension.id_column)
     numbered = number_rows(rows, dimension.id_column, [position], after=last_id)
     if "effective_date" not in rows.columns:
         numbered = numbered.withColumn("effective_date", F.lit(load_date))
-    warehouse.append(table, numbered)
+    warehouse.annotate(table, as_notes([*known, load]))
+    warehouse.append(table, numbered.withColumn("opened_by", F.lit(load.stamp)))
 
 
 def repair_dimension(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
@@ -187,3 +192,7 @@ def repair_dimension(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     versions, _ = run_together(warehouse.spark, [partial(checkpoint, mended.versions), repoint])
     warehouse.replace(table, versions, warehouse.notes(table))
     return versions.drop(*UNDO_COLUMNS)
+
+
+def _too_early(load_date: datetime.date, table: Table) -> ValueError:
+    return ValueError(f"Load date {load_date} is before that of the last load of {table.name}")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starloom.model import costs, schema, wages
 from starloom.model.dimensions import FEED_OF, mentions
-from starloom.model.schema import COST, DIMENSION_TABLES, FEED_COLUMNS, WAGE
+from starloom.model.schema import COST, DATE_DIMENSION, DIMENSION_TABLES, FEED_COLUMNS, WAGE
 from starloom.operators.differences import row_differences
 from starloom.operators.history import current_ids
 from starloom.operators.joins import lookup, union_all
@@ -95,7 +95,9 @@ def restate(warehouse: Warehouse, corrected: Feeds, delivered: Feeds) -> None:
     Facts are written before the dimensions, so a run that stops is finished by running it again.
     """
     spark = warehouse.spark
-    if not warehouse.read(LOAD_LOG).filter(F.col("fact_rules") != FactRules.KEYED.value).isEmpty():
+    rules = F.max_by("fact_rules", "finished_at").alias("rules")
+    batches = warehouse.read(LOAD_LOG).groupBy("batch_year").agg(rules).collect()
+    if any(batch.rules != FactRules.KEYED for batch in batches):
         raise ValueError("Only batches that were loaded by the keyed rules can be restated")
     years = {feed: batch_years(raw) for feed, raw in corrected.items()}
     steps = (partial(prepare_feed, warehouse, f, raw, years[f]) for f, raw in corrected.items())
@@ -110,9 +112,8 @@ def restate(warehouse: Warehouse, corrected: Feeds, delivered: Feeds) -> None:
         return _FeedRestatement(warehouse, feed, dates, cleaned[feed], delivered[feed])
 
     planned = run_together(spark, (partial(plan, feed) for feed in corrected))
-    if COST in cleaned:
-        loads = recorded_loads(warehouse, schema.DATE_DIMENSION)
-        latest = max([datetime.date.min, *finished.values(), *(load.date for load in loads)])
+    if COST in cleaned and (dates := [*finished.values(), *unseen.values()]):
+        latest = max(dates + [load.date for load in recorded_loads(warehouse, DATE_DIMENSION)])
         load_dimension(warehouse, schema.DATE, cleaned[COST], latest)
     run_together(spark, (restatement.store for restatement in planned))
     log_batches(warehouse, unseen, FactRules.KEYED.value)

@@ -1,10 +1,12 @@
-"""Comparing results, and opening a folder of tables in DuckDB."""
+"""Comparing results, finding and opening folders of tables, and losing shuffle output."""
 
 from __future__ import annotations
 
 import math
 import os
+import threading
 from collections.abc import Iterable
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -60,6 +62,29 @@ def assert_matches_sql(frame: DataFrame, duck: duckdb.DuckDBPyConnection, sql: s
     assert_same_rows(rows_of(frame), result.fetchall())
 
 
+@contextmanager
+def losing_shuffle_output(spark):
+    """Make Spark forget all shuffle output again and again, as it does for a lost executor.
+
+    The pauses grow, so that a job gets through on a machine of any speed.
+    """
+    environment, done = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def forget():
+        pause = 0.2
+        while not done.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.15
+
+    thread = threading.Thread(target=forget)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()
+
+
 def _same_cell(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, (int, float)):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)

@@ -224,3 +224,6 @@ def test_appending_members_rewrites_no_stored_file(spark, warehouse):
         (8, 2, "A", new_year(2020), OPEN_END, True),
         (9, 3, "B", new_year(2020), OPEN_END, True),
     ]
+    renamed = frame(spark, schema.COST_REPORTS, [report(1, 2019, provider_ccn=2)])
+    with pytest.raises(ValueError, match="before that of the last load"):
+        dimensions.load_dimension(warehouse, schema.HOSPITAL, renamed)

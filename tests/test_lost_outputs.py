@@ -1,12 +1,9 @@
 """Jobs that hand out ids or depend on order give the same result when shuffle output is lost."""
 
-import threading
-from contextlib import contextmanager
-
 import pytest
 
 from starloom.queries import cleaning, cleaning_sql, dimensions, dimensions_sql, facts, facts_sql
-from tests.helpers import assert_matches_sql, open_duckdb
+from tests.helpers import assert_matches_sql, losing_shuffle_output, open_duckdb
 from tests.odd_tables import write_odd_tables
 
 CASES = [
@@ -17,29 +14,6 @@ CASES = [
 ]
 
 
-@contextmanager
-def losing_shuffle_output(spark):
-    """Make Spark forget all shuffle output again and again, as it does for a lost executor.
-
-    The pauses grow, so that a job gets through on a machine of any speed.
-    """
-    environment, done = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
-
-    def forget():
-        pause = 0.2
-        while not done.wait(pause):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            pause *= 1.15
-
-    thread = threading.Thread(target=forget)
-    thread.start()
-    try:
-        yield
-    finally:
-        done.set()
-        thread.join()
-
-
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("job, sql", CASES, ids=[job.__name__ for job, _ in CASES])
 def test_result_survives_recomputed_stages(spark, tmp_path, job, sql):
