@@ -19,8 +19,17 @@ MAX_REPEATS = 2
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
+ARROW_BATCH_BYTES = "7m"
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table, and keep the session's Arrow batches small unless it has chosen their size.
+
+    Spark's default of ten thousand rows suits narrow tables. Of documents it makes batches that an
+    executor and its Python workers each hold several copies of, outside the heap.
+    """
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, ARROW_BATCH_BYTES))
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
