@@ -1,4 +1,5 @@
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
+from functools import cache
 
 import pytest
 
@@ -23,6 +24,12 @@ def pytest_generate_tests(metafunc):
         metafunc.parametrize("data_dir", names, indirect=True, scope="session")
 
 
+@pytest.hookimpl(trylast=True)
+def pytest_collection_modifyitems(items):
+    """Tests that wait for the whole jobs go last, so that the others run meanwhile."""
+    items.sort(key=lambda item: ("alone" in item.fixturenames, "result" in item.fixturenames))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -42,32 +49,53 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir(request, tmp_path_factory):
-    name = request.param
-    if name != "empty" and not name.startswith("made-up"):
-        return given_tables(name)
-    folder = tmp_path_factory.mktemp("tables")
-    if name == "empty":
-        write_odd_tables(folder, size=0)
-    else:
-        write_odd_tables(folder, seed=int(name.removeprefix("made-up") or 0))
-    return str(folder)
+def folder_of(tmp_path_factory):
+    """A function that finds a table set's folder, and writes it first if it is made up."""
+
+    @cache
+    def find(name):
+        if name != "empty" and not name.startswith("made-up"):
+            return given_tables(name)
+        folder = tmp_path_factory.mktemp("tables")
+        if name == "empty":
+            write_odd_tables(folder, size=0)
+        else:
+            write_odd_tables(folder, seed=int(name.removeprefix("made-up") or 0))
+        return str(folder)
+
+    return find
 
 
 @pytest.fixture(scope="session")
-def pending_results(request, spark, data_dir):
-    """The jobs of the selected tests, started a few at once, since one leaves most cores idle."""
+def data_dir(request, folder_of):
+    return folder_of(request.param)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def pending_results(request, folder_of):
+    """The whole jobs of the selected tests, which run beside the other tests from the start.
+
+    One job leaves most cores idle. They get a session of their own, whose settings no test changes.
+    """
     items = (item for item in request.session.items if "result" in item.fixturenames)
-    jobs = dict.fromkeys(item.callspec.params["job"] for item in items)
+    cases = [(item.callspec.params["job"], item.callspec.params["data_dir"]) for item in items]
+    session = request.getfixturevalue("spark").newSession() if cases else None
+    runs = dict.fromkeys((job, folder_of(name)) for job, name in cases)
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {job: pool.submit(lambda run: checkpoint(run(spark, data_dir)), job) for job in jobs}
+    yield {run: pool.submit(lambda job, at: checkpoint(job(session, at)), *run) for run in runs}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def result(pending_results, job):
+def result(pending_results, job, data_dir):
     """What the test's ``job`` returns for the tables in ``data_dir``."""
-    return pending_results[job].result()
+    return pending_results[job, data_dir].result()
+
+
+@pytest.fixture
+def alone(pending_results):
+    """Wait for the whole jobs, before a test breaks something that they would notice."""
+    wait(pending_results.values())
 
 
 @pytest.fixture

@@ -14,7 +14,7 @@ CASES = [
 ]
 
 
-@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.usefixtures("many_partitions", "alone")
 @pytest.mark.parametrize("job, sql", CASES, ids=[job.__name__ for job, _ in CASES])
 def test_result_survives_recomputed_stages(spark, tmp_path, job, sql):
     write_odd_tables(tmp_path)

@@ -30,12 +30,13 @@ def feed(spark, warehouse, tmp_path, monkeypatch):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
-    def start_and_crash(warehouse, name, stream, store, *arguments, **options):
+    def start_and_crash(target, name, stream, store, *arguments, **options):
         def store_and_crash(rows, portion):
             store(rows, portion)
-            raise OSError("made-up crash")
+            if target is warehouse:
+                raise OSError("made-up crash")
 
-        return runtime.start(warehouse, name, stream, store_and_crash, *arguments, **options)
+        return runtime.start(target, name, stream, store_and_crash, *arguments, **options)
 
     def deliver(job, table, rows, crash=False):
         pq.write_table(arrow_table(table, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
