@@ -11,7 +11,7 @@ from tests.llm.samples import documents, prose
 
 
 @pytest.fixture
-def texts(many_partitions):
+def texts(many_partitions, alone):
     rng = random.Random(1)
     return [prose(rng) for _ in range(40)] * 3
 
