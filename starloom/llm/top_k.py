@@ -13,7 +13,8 @@ and an item's score is the sum of its entries.
 
 Queries and items are cut into blocks, and one task holds the lists of one pair of blocks. A query's
 lists for an item lie in the same task, so lookups cost no shuffle, and no task hands on more than
-``k`` rows per query however many scores tie.
+``k`` rows per query however many scores tie. A vector is sent once for each block of the other side,
+so blocks are as large as a task's memory allows, and components travel in their narrowest type.
 """
 
 from __future__ import annotations
@@ -21,11 +22,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starloom.llm.columns import column
@@ -33,15 +35,26 @@ from starloom.operators.joins import broadcast_if_small
 from starloom.operators.ordering import top_rows
 from starloom.session import materialize
 
-BLOCK_ROWS = 4096
+# The components of all vectors in a block, which take 16 MB as doubles.
+BLOCK_CELLS = 1 << 21
 
+_SMALLEST_BLOCK_ROWS = 2048
 _ENTRIES_AT_ONCE = 1 << 20
+_INTEGER_BITS = {"tinyint": 7, "smallint": 15, "int": 31, "bigint": 63}
 _NO_CUTOFF = -(1 << 63)
 _HITS = pa.schema([("query_id", pa.int64()), ("item_id", pa.int64()), ("score", pa.int64())])
 
 Choice = Callable[[np.ndarray, pa.Table], tuple[np.ndarray, np.ndarray]]
 
 
+class _Side(NamedTuple):
+    """The stored queries or items, their number and the length of their longest vector."""
+
+    rows: DataFrame
+    size: int
+    width: int
+
+
 def quantized(vector: str, scale: float = 256) -> Column:
     """``floor(scale * x)`` for each component, as longs.
 
@@ -60,20 +73,25 @@ def exact_top_k(
     vector: str = "vector",
     exclude_self: bool = True,
     lists: int = 2,
-    block_rows: int = BLOCK_ROWS,
+    block_cells: int = BLOCK_CELLS,
 ) -> DataFrame:
     """Each query's ``k`` best items: ``query_id``, ``rank`` from 1, ``item_id`` and ``score``.
 
     Both tables have an integer ``key`` and a ``vector`` of integers. Ties go to the smaller item,
     and a query with fewer candidates gets them all. With ``exclude_self`` an item is no candidate
-    for the query of the same key. Rows with a null key, vector or component take no part. A key
-    that repeats counts once, with its greatest vector. A shorter vector is padded with zeros. A
-    result beyond a long is an error. ``lists`` and ``block_rows`` don't change the result.
+    for the query of the same key. Rows with a null key, vector or component take no part. Every
+    other item row is a candidate, repeated ones too, while a query key that repeats is asked once,
+    with its greatest vector. A shorter vector is padded with zeros. A result beyond a long is an
+    error. ``lists`` and ``block_cells`` don't change the result.
     """
-    if min(k, lists, block_rows) < 1:
-        raise ValueError("k, lists and block_rows must be positive")
-    queries, items = _usable(queries, key, vector), _usable(items, key, vector)
-    blocks = [max(1, math.ceil(rows.count() / block_rows)) for rows in (queries, items)]
+    if min(k, lists, block_cells) < 1:
+        raise ValueError("k, lists and block_cells must be positive")
+    asked_once = _usable(queries, key, vector).groupBy("id").agg(F.max("vector").alias("vector"))
+    sides = _stored(asked_once), _stored(_usable(items, key, vector))
+    queries, items = (side.rows for side in sides)
+    block_rows = max(1, block_cells // max(k, lists, *(side.width for side in sides)))
+    cores = items.sparkSession.sparkContext.defaultParallelism
+    blocks = _block_counts(*(side.size for side in sides), block_rows, cores)
     order = [F.desc("score"), "item_id"]
 
     def search(asking: DataFrame, choose: Choice) -> DataFrame:
@@ -91,17 +109,33 @@ def exact_top_k(
 
 
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
-    typed = rows.select(
-        column(key).cast("long").alias("id"), column(vector).cast("array<long>").alias("vector")
-    )
-    whole = typed.dropna().filter(F.forall("vector", lambda x: x.isNotNull()))
-    return materialize(whole.groupBy("id").agg(F.max("vector").alias("vector")))
+    fields = column(key).cast("long"), column(vector).cast("array<long>")
+    # Behind a generator, a computed vector isn't computed again for each condition on it.
+    typed = rows.select(F.inline(F.array(F.struct(*fields))).alias("id", "vector"))
+    return typed.dropna().filter(F.forall("vector", lambda x: x.isNotNull()))
+
+
+def _stored(rows: DataFrame) -> _Side:
+    """Write the rows with a ``lot`` each, which deals them to blocks evenly whatever their keys."""
+    stored = materialize(rows.withColumn("lot", F.hash(F.monotonically_increasing_id())))
+    magnitude = F.greatest(F.array_max("vector"), F.bitwise_not(F.array_min("vector")))
+    size, width, peak = stored.agg(F.count("*"), F.max(F.size("vector")), F.max(magnitude)).first()
+    kind = next(kind for kind, bits in _INTEGER_BITS.items() if (peak or 0) < 1 << bits)
+    narrow = stored.withColumn("vector", F.col("vector").cast(f"array<{kind}>"))
+    return _Side(narrow, size, width or 0)
+
+
+def _block_counts(queries: int, items: int, block_rows: int, cores: int) -> list[int]:
+    """The fewest blocks of queries and of items that fit in memory and give each core a tile."""
+    query_blocks, item_blocks = (max(1, math.ceil(rows / block_rows)) for rows in (queries, items))
+    for_cores = min(math.ceil(cores / query_blocks), items // _SMALLEST_BLOCK_ROWS)
+    return [query_blocks, max(item_blocks, for_cores)]
 
 
-def _tiles(rows: DataFrame, blocks: list[int], own: int):
+def _tiles(rows: DataFrame, blocks: list[int], own: int) -> GroupedData:
     """Group one side's rows by tile: each row is in one block, which meets every opposite one."""
     numbers = [
-        F.pmod(F.hash("id"), F.lit(count))
+        F.pmod("lot", F.lit(count))
         if side == own
         else F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
         for side, count in enumerate(blocks)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.llm.top_k import _contenders, exact_top_k, quantized
+from starloom.llm.top_k import _block_counts, _contenders, _stored, exact_top_k, quantized
 from tests.helpers import rows_of
 
 
@@ -29,16 +29,14 @@ def every_pair(queries, items, k, exclude_self=True):
     return found
 
 
-@pytest.mark.parametrize("lists, block_rows, spread", [(2, 4096, 100), (3, 17, 100), (9, 40, 1)])
-def test_the_result_is_exact_with_ties_and_a_third_of_the_rows_alike(
-    spark, lists, block_rows, spread
-):
+@pytest.mark.parametrize("lists, cells, spread", [(2, 4096, 100), (3, 119, 100), (9, 360, 1)])
+def test_the_result_is_exact_with_ties_and_a_third_of_the_rows_alike(spark, lists, cells, spread):
     rng = random.Random(lists)
     items = [(n, [rng.randint(-spread, spread) for _ in range(7)]) for n in range(-50, 250)]
     items = [(n, [spread] * 7 if n % 3 == 0 else vector) for n, vector in items]
     queries = items[::7]
     found = exact_top_k(
-        vectors(spark, queries), vectors(spark, items), 5, lists=lists, block_rows=block_rows
+        vectors(spark, queries), vectors(spark, items), 5, lists=lists, block_cells=cells
     )
     assert rows_of(found) == every_pair(queries, items, 5)
 
@@ -57,10 +55,32 @@ def test_the_threshold_prunes_what_cannot_reach_the_cutoff():
 
 def test_odd_rows_and_scores_too_large_for_doubles(spark):
     sound = [(1, [2**31 + 1, 3]), (2, [2**31 - 1, -1]), (3, []), (4, [1]), (5, [-1, -1, 7])]
-    odd = [(None, [9, 9]), (6, None), (7, [1, None]), (4, [1]), (4, [0, 5])]
-    rows = vectors(spark, sound + odd)
-    rows = rows.withColumns(dict.fromkeys(["id", "score", "cutoff", "rank"], F.lit("mine")))
-    assert rows_of(exact_top_k(rows, rows, 9)) == every_pair(sound, sound, 9)
+    repeats, unusable = [(4, [1]), (4, [0, 5])], [(None, [9, 9]), (6, None), (7, [1, None])]
+    rows = vectors(spark, sound + repeats + unusable)
+    rows = rows.withColumns(dict.fromkeys(["id", "lot", "score", "cutoff", "rank"], F.lit("mine")))
+    assert rows_of(exact_top_k(rows, rows, 9)) == every_pair(sound, sound + repeats, 9)
+
+
+@pytest.mark.parametrize(
+    "vector, kind",
+    [([127, -128], "tinyint"), ([128], "smallint"), ([-32769], "int"), ([-(2**63)], "bigint")],
+)
+def test_components_travel_in_the_narrowest_type_that_holds_them(spark, vector, kind):
+    stored = _stored(vectors(spark, [(1, vector), (2, [])])).rows
+    assert dict(stored.dtypes)["vector"] == f"array<{kind}>"
+    assert rows_of(stored, "vec_id", "vector") == [(1, vector), (2, [])]
+
+
+def test_the_rows_of_one_key_are_dealt_to_all_blocks(spark):
+    stored = _stored(vectors(spark, [(7, [1])] * 4000)).rows
+    sizes = [size for _, size in stored.groupBy(F.pmod("lot", F.lit(4))).count().collect()]
+    assert sizes == pytest.approx([1000] * 4, rel=0.15)
+
+
+def test_blocks_are_as_few_as_memory_and_the_cores_allow():
+    assert _block_counts(60_000, 3_000_000, block_rows=32_768, cores=8) == [2, 92]
+    assert _block_counts(1_000, 50_000, block_rows=32_768, cores=8) == [1, 8]
+    assert _block_counts(0, 100, block_rows=32_768, cores=8) == [1, 1]
 
 
 def test_no_queries_or_no_candidates(spark):
