@@ -53,6 +53,11 @@ _CLAUSES = {
     "bsd-endorsement": "be used to endorse or promote products derived from this software",
     "zlib-grant": "permission is granted to anyone to use this software for any purpose",
     "zlib-origin": "the origin of this software must not be misrepresented",
+    "apache-title": "apache license version 2 0 january 2004",
+    "apache-terms": "terms and conditions for use reproduction and distribution",
+    "gnu-verbatim": "everyone is permitted to copy and distribute verbatim copies of this license",
+    "psf-parties": "this license agreement is between the python software foundation",
+    "psf-grant": "psf hereby grants licensee a nonexclusive royalty free world wide license",
     "no-warranty": "software is provided as is without warranty of any kind",
     "unlicense-grant": "this is free and unencumbered software released into the public domain",
     "public-domain": "(?:dedicated to|placed in|released into|work is in) the public domain",
@@ -68,24 +73,32 @@ _VERSION = "(?:version |v ?)?"
 
 # The names by which notices call licences, and those licences' terms.
 _NAMES = {
+    "MIT-0": ("mit 0|mit no attribution", "permissive"),
     "MIT": ("mit (?:style )?license|mit(?= *$| copyright)", "permissive"),
     "Apache-2.0": (f"apache (?:software )?(?:license )?{_VERSION}2(?: 0)?", "permissive"),
     "BSD-2-Clause": ("bsd 2 clause|2 clause bsd|simplified bsd", "permissive"),
     "BSD-3-Clause": ("bsd 3 clause|3 clause bsd|new bsd|modified bsd", "permissive"),
     "ISC": ("isc license|isc(?= *$| copyright)", "permissive"),
-    "BSL-1.0": (f"boost software license {_VERSION}1 0", "permissive"),
+    "0BSD": ("0bsd|zero clause bsd", "permissive"),
+    "Zlib": ("zlib license|zlib(?= *$| copyright)", "permissive"),
+    "BSL-1.0": (f"(?:boost software license|bsl) {_VERSION}1 0", "permissive"),
+    "Artistic-2.0": (f"artistic (?:license )?{_VERSION}2(?: 0)?", "copyleft"),
+    "MPL-1.1": (f"(?:mozilla public license|mpl) {_VERSION}1 1", "copyleft"),
     "MPL-2.0": (f"(?:mozilla public license|mpl) {_VERSION}2(?: 0)?", "copyleft"),
+    "EPL-1.0": (f"(?:eclipse public license|epl) {_VERSION}1(?: 0)?", "copyleft"),
     "EPL-2.0": (f"(?:eclipse public license|epl) {_VERSION}2(?: 0)?", "copyleft"),
     "CC0-1.0": ("(?:creative commons )?cc0|creative commons zero", "public_domain"),
     "Unlicense": ("unlicense", "public_domain"),
 }
 
-# The GNU licences: the word that tells them apart, and their versions.
+# The GNU licences: their full names and their versions.
 _GNU = {
-    "AGPL": ("affero ", ["3.0"]),
-    "LGPL": ("(?:lesser|library) ", ["3.0", "2.1", "2.0"]),
-    "GPL": ("", ["3.0", "2.0"]),
+    "AGPL": ("affero general public license", ["3.0"]),
+    "LGPL": ("(?:lesser|library) general public license", ["3.0", "2.1", "2.0"]),
+    "GPL": ("general public license", ["3.0", "2.0", "1.0"]),
+    "GFDL": ("free documentation license", ["1.3", "1.2"]),
 }
+_DATE = r"(?:\d\d? )?[a-z]+ \d{4}"
 
 # The Creative Commons licences, the longest first, and the words for their conditions.
 _COMMONS = {
@@ -116,6 +129,8 @@ _TEXT_RULES = [
         "ISC": "isc-grant isc-notice",
         "0BSD": "isc-grant",
         "Zlib": "zlib-grant zlib-origin",
+        "Apache-2.0": "apache-title apache-terms",
+        "PSF-2.0": "psf-parties psf-grant",
     }.items()
 ]
 _LAST_RULES = [
@@ -127,9 +142,11 @@ _LAST_RULES = [
 _CUES = (
     "licen",
     "under",
+    "subject",
+    "governed",
     "right",
     "permission",
-    "redistribution",
+    "distribution",
     "advertising",
     "endorse",
     "misrepresented",
@@ -149,15 +166,18 @@ def _default_catalog() -> Catalog:
     for name, (pattern, terms) in _NAMES.items():
         rules.append(Rule(name, terms, notice(name, pattern)))
 
-    for family, (word, versions) in _GNU.items():
+    for family, (full_name, versions) in _GNU.items():
         short = family.lower()
-        title = f"(?:gnu )?(?:{word}general public license(?: {short})?|{short})"
+        title = f"(?:gnu )?(?:{full_name}(?: {short})?|{short})"
         publisher = "(?: as published by the free software foundation)?(?: either)?"
         for version in versions:
             number = version.replace(".0", "(?: 0)?").replace(".", " ")
             named = notice(f"{family}-{version}", f"{title}{publisher} ?{_VERSION}{number}")
             rules.append(Rule(f"{family}-{version}-or-later", "copyleft", f"{named} or-later"))
             rules.append(Rule(f"{family}-{version}-only", "copyleft", named))
+            heading = f"{short}-{version}-title"
+            sentences[heading] = f"gnu {full_name} version {number} {_DATE}"
+            rules.append(Rule(f"{family}-{version}-only", "copyleft", f"{heading} gnu-verbatim"))
         rules.append(Rule(family, "copyleft", notice(family, title)))
 
     for kind, terms in _COMMONS.items():

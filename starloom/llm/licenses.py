@@ -27,6 +27,12 @@ _SENTENCE_END = (
 )
 _UNKNOWN = "?"
 
+# A licence in an SPDX tag, without its exception: the first, or one joined to the match before.
+_TAG = "spdx-license-identifier:"
+_TAGGED_LICENSE = (
+    rf"(?:{_TAG}|\G(?!^)[ \t)]+(?:or|and)\b)[ \t(]*([\w.+-]+)(?:[ \t]+with[ \t]+[\w.-]+)?"
+)
+
 
 def scan_licenses(
     documents: DataFrame, text: str = "text", catalog: Catalog = DEFAULT_CATALOG, max_gap: int = 2
@@ -41,8 +47,9 @@ def scan_licenses(
         the identifiers of all known sentences in order, also those that no rule used
 
     Up to ``max_gap`` unknown sentences may stand between two sentences of a rule. Notices on
-    neighbouring lines without a full stop are each found. A null or empty text has no licences, and
-    repeated rows get equal results.
+    neighbouring lines without a full stop are each found, and so is every licence of an SPDX tag,
+    be it joined by AND or by OR. A null or empty text has no licences, and repeated rows get equal
+    results.
     """
     lowered = F.lower(column(text).cast("string"))
     sequence = _given(lowered, lambda whole: _identifier_sequence(whole, catalog))
@@ -58,6 +65,12 @@ def _has_cue(lowered: Column, catalog: Catalog) -> Column:
     return reduce(operator.or_, (lowered.contains(cue) for cue in catalog.cues))
 
 
+def _sentences(lowered: Column) -> Column:
+    """A text's sentences. Each licence of an SPDX tag becomes a notice of its own."""
+    as_notices = F.regexp_replace(lowered, _TAGGED_LICENSE, "\n\nlicense $1\n\n")
+    return F.split(F.when(lowered.contains(_TAG), as_notices).otherwise(lowered), _SENTENCE_END)
+
+
 def _identifier_sequence(lowered: Column, catalog: Catalog) -> Column:
     """An array with the identifiers of a text's sentences, ``?`` for each unknown one."""
     any_known = F.lit(rf"\b(?:{'|'.join(catalog.sentences.values())})\b")
@@ -67,7 +80,8 @@ def _identifier_sequence(lowered: Column, catalog: Catalog) -> Column:
         return F.coalesce(*(F.when(phrase.rlike(f"^(?:{p})$"), name) for name, p in patterns))
 
     def identifiers(sentence: Column) -> Column:
-        plain = F.trim(F.regexp_replace(sentence, "[^a-z0-9]+", " "))
+        spelt_out = F.regexp_replace(sentence, r"(gpl[ v-]{0,2}[\d.]{1,3})\+", "$1 or later")
+        plain = F.trim(F.regexp_replace(spelt_out, "[^a-z0-9]+", " "))
         normalized = F.replace(plain, F.lit("licence"), F.lit("license"))
         known = F.transform(F.regexp_extract_all(normalized, any_known, 0), identify)
         return _given(
@@ -75,7 +89,7 @@ def _identifier_sequence(lowered: Column, catalog: Catalog) -> Column:
             lambda found: F.when(F.size(found) > 0, found).otherwise(F.lit([_UNKNOWN])),
         )
 
-    sequence = F.flatten(F.transform(F.split(lowered, _SENTENCE_END), identifiers))
+    sequence = F.flatten(F.transform(_sentences(lowered), identifiers))
     return F.when(_has_cue(lowered, catalog), sequence).otherwise(F.array().cast("array<string>"))
 
 

@@ -28,6 +28,13 @@ published by the Free Software Foundation; either version {} of the License, or
 your option) any later version."""
 ISC = """Permission to use, copy, modify, and/or distribute this software for any
 purpose with or without fee is hereby granted"""
+APACHE = """    Apache License
+  Version 2.0, January 2004
+
+TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"""
+LGPL_TITLE = "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n"
+VERBATIM = """Everyone is permitted to copy and distribute verbatim copies
+of this license document, but changing it is not allowed."""
 
 CASES = {
     "Words.\nReleased under the MIT License.": ["MIT"],
@@ -37,7 +44,19 @@ CASES = {
     "Shared under a Creative Commons Attribution-ShareAlike 3.0 licence": ["CC-BY-SA-3.0"],
     "It is under CC-BY-NC-ND": ["CC-BY-NC-ND"],
     "// SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0-or-later"],
+    "// SPDX-License-Identifier: MIT\nimport this or that": ["MIT"],
+    "/* SPDX-License-Identifier: GPL-2.0+ */\nint main": ["GPL-2.0-or-later"],
+    "# SPDX-License-Identifier: (MIT OR Apache-2.0) AND Zlib": ["MIT", "Apache-2.0", "Zlib"],
+    "SPDX-License-Identifier: GPL-2.0 WITH Some-exception OR MIT-0": ["GPL-2.0-only", "MIT-0"],
+    " or ISC\nSPDX-License-Identifier: 0BSD\nor MIT": ["0BSD"],
     "License: GPLv3": ["GPL-3.0-only"],
+    "License: LGPLv2.1+": ["LGPL-2.1-or-later"],
+    "This work is subject to CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+    "Use is governed by the GPL v3.": ["GPL-3.0-only"],
+    "Under the GNU Free Documentation License, Version 1.3 or any later": ["GFDL-1.3-or-later"],
+    APACHE: ["Apache-2.0"],
+    LGPL_TITLE + VERBATIM: ["LGPL-3.0-only"],
+    LGPL_TITLE: [],
     "This is subject to the terms of the Mozilla Public\n * License, v. 2.0.": ["MPL-2.0"],
     "ALL RIGHTS RESERVED\nCode under the MIT license": ["All-Rights-Reserved", "MIT"],
     "Under the MIT License. Again: under the MIT License.": ["MIT"],
