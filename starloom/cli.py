@@ -71,12 +71,14 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--rules", choices=[r.value for r in loads.FactRules], default="keyed")
     load.add_argument("--head", type=int, help="try this many rows per feed, and store nothing")
     load.add_argument("--audit", action="store_true", help="store the outcome of every key")
+    load.add_argument("--force", action="store_true", help="let a damaged delivery replace facts")
     restate = command(_restate)
     restate.add_argument("--year", type=int, required=True, help="the batch year to replace")
     restate.add_argument("--feed", required=True, choices=schema.FEED_COLUMNS)
     restate.add_argument("--files", required=True, help="a file, glob or folder: the correction")
     restate.add_argument("--loaded", required=True, help="the path of each loaded {year}'s files")
     restate.add_argument("--review", action="store_true", help="only store the differences")
+    restate.add_argument("--force", action="store_true", help="go on despite rejected files")
     command(_fix).add_argument("fixes", help="a Parquet file or folder of corrections")
     command(_repair).add_argument("dimension", choices=_DIMENSIONS)
     report = command(_report)
@@ -103,7 +105,8 @@ def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
     files = delivery(spark, year, cost=options.cost, wage=options.wage)
     rules = loads.FactRules(options.rules)
     if options.head is None:
-        changes = loads.load_files(spark, files, year, date, warehouse.location, rules)
+        location = warehouse.location
+        changes = loads.load_files(spark, files, year, date, location, rules, options.force)
     else:
         warehouse, changes = loads.try_files(warehouse, files, year, date, options.head, rules)
     if options.audit:
@@ -115,14 +118,16 @@ def _restate(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Replace an earlier year of one feed by a corrected delivery."""
     spark, feed = warehouse.spark, options.feed
 
-    def raw_rows(paths: dict[int, str]) -> restatements.Feeds:
+    def raw_rows(paths: dict[int, str], whole: bool = False) -> restatements.Feeds:
         files = union_all(delivery(spark, year, **{feed: path}) for year, path in paths.items())
         rows, rejected = extract_feed(files, feed)
         rejected.show(truncate=False)
+        if whole and not rejected.isEmpty():
+            raise SystemExit("Rows of rejected files would be withdrawn; mend them or use --force")
         return {feed: rows}
 
     years = {options.year, *loads.finished_batches(warehouse)}
-    corrected = raw_rows({options.year: options.files})
+    corrected = raw_rows({options.year: options.files}, not (options.review or options.force))
     delivered = raw_rows({year: options.loaded.replace("{year}", str(year)) for year in years})
     differences = restatements.store_differences(warehouse, corrected, delivered)
     differences.groupBy("change_type").count().show()

@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.cli import main
 from starloom.model import schema
 from starloom.operators.scd import Dimension, ScdType
 from starloom.plans import dimensions, loads
@@ -53,6 +54,33 @@ def test_a_trial_load_sees_the_warehouse_and_leaves_it_alone(spark, loaded):
     assert loads.finished_batches(warehouse) == {year: new_year(year) for year in NAMES}
 
 
+def test_a_damaged_delivery_does_not_replace_a_loaded_year(spark, warehouse):
+    sound = landing_files(spark)
+    loads.load_files(spark, sound, 2022, new_year(2022), warehouse.location)
+    before = contents(warehouse)
+    one_report = csv_bytes(grid(schema.COST_COLUMNS, [report(0, 2022)]))
+    # The second file is deliberately not UTF-8.
+    parts = [("a.csv", "cost", 2022, one_report), ("b.csv", "cost", 2022, b"\xff")]
+    damaged = sound.filter("feed = 'wage'").union(frame(spark, schema.LANDING_FILES, parts))
+    for files, feed in [(damaged, "cost"), (sound.filter("feed = 'cost'"), "wage")]:
+        with pytest.raises(ValueError, match=f"would replace the 2 {feed} facts of 2022"):
+            loads.load_files(spark, files, 2022, new_year(2022), warehouse.location)
+    assert contents(warehouse) == before
+
+    loads.load_files(spark, damaged, 2022, new_year(2022), warehouse.location, force=True)
+    assert warehouse.read(schema.COST_FACTS, [2022]).count() == 1
+
+
+def test_a_correction_with_a_rejected_file_withdraws_nothing(loaded, tmp_path):
+    warehouse, before = loaded
+    (tmp_path / "a.csv").write_bytes(csv_bytes(grid(schema.COST_COLUMNS, [report(0, 2022)])))
+    (tmp_path / "b.csv").write_bytes(b"")
+    options = ["--year=2022", "--feed=cost", f"--files={tmp_path}", f"--loaded={tmp_path}"]
+    with pytest.raises(SystemExit, match="rejected files"):
+        main(["--warehouse", warehouse.location, "restate", *options])
+    assert contents(warehouse) == before
+
+
 def test_staging_and_facts_survive_a_failed_replacement(loaded):
     warehouse, before = loaded
     for table in (*schema.STAGING_TABLES, *schema.FACT_TABLES):
