@@ -8,6 +8,10 @@ document is toxic if any of its sentences is, so its score is their noisy-or:
 Fitting that to document labels finds the cues without any sentence being labelled. The leak stands
 for toxic documents that no cue explains. Sentence scores are shifted so that one without cues
 scores exactly 0, or else every long enough document would be toxic.
+
+A sentence's prior odds fall with the length of its document, since a long one has more chances to
+use an ambiguous word innocently. They stop falling at a few pages, so that one clear insult is
+found in a text of any length.
 """
 
 from __future__ import annotations
@@ -41,7 +45,13 @@ STEM_LENGTHS = (3, 4, 5, 6, 8)
 SENTENCE_MARKS = ".!?"
 HARD_SENTENCE_MARKS = "\n。！？"
 
-_BIAS = -2.0
+# A sentence's prior odds are this over its document's characters, counted within the bounds.
+_PRIOR_CHARACTERS = 270
+_LENGTH_BOUNDS = (200, 8_000)
+
+# Some labels are always wrong. Without room for them, their rare words would be taken for cues.
+_LEAST_LEAK = 0.005
+
 _FILTER_SLOTS = 1 << 20
 _FIELDS = "score double, predicted int, offending array<struct<start long, end long, score double>>"
 
@@ -79,9 +89,8 @@ def fit_toxicity(
     sample = labelled_sample(documents, labels, label, key, text, max_rows, max_bytes)
     sample = sample.withColumn("label", F.col("label") > 0)
     cues, precisions = _candidate_cues(sample, max_cues, max_occurrences)
-    found = in_chunks(
-        partial(_bags, cues=cues), "sentences array<int>, cues array<int>", F.col("text")
-    )
+    fields = "sentences array<int>, cues array<int>, prior double"
+    found = in_chunks(partial(_bags, cues=cues), fields, F.col("text"))
     bags = with_fields(sample, found).drop("text").toArrow().sort_by("draw").combine_chunks()
     weights, leak = _fit_noisy_or(bags, precisions, penalty)
     used = weights > 0.01
@@ -113,11 +122,15 @@ def offending_sentences(scored: DataFrame, key: str = "doc_id", text: str = "tex
 
 
 class _Sentences:
-    """A chunk of texts cut into sentences, with the hashed words and stems of each."""
+    """A chunk of texts cut into sentences, with the hashed words and stems of each.
+
+    ``priors`` has, for each text, the log odds of its sentences before any cue is seen.
+    """
 
     def __init__(self, texts: pa.Array):
         # Arrow lower-cases one code point to one, so positions hold for the original too.
         self.chunk = Texts.of_characters(pc.utf8_lower(texts))
+        self.priors = np.log(_PRIOR_CHARACTERS / np.diff(self.chunk.offsets).clip(*_LENGTH_BOUNDS))
         classes = self.chunk.classes()
         self.spans = _sentence_spans(self.chunk, classes == SPACE)
         words = self.chunk.runs(classes <= DIGIT)
@@ -150,9 +163,9 @@ def _sentence_spans(chunk: Texts, is_space: np.ndarray) -> Spans:
     return chunk.spans(visible[cuts[:-1]], visible[cuts[1:] - 1] + 1)
 
 
-def _hazards(logits: np.ndarray) -> np.ndarray:
+def _hazards(priors: np.ndarray, logits: np.ndarray) -> np.ndarray:
     """``-log(1 - score)`` of sentences whose cue weights sum to ``logits``. Noisy-or adds these."""
-    return softplus(_BIAS + logits) - softplus(np.float64(_BIAS))
+    return softplus(priors + logits) - softplus(priors)
 
 
 def _candidate_cues(
@@ -199,14 +212,14 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             )
 
 
-def _bags(texts: pa.Array, cues: np.ndarray) -> list[pa.Array]:
-    """For each text, the cues in it and the number of the sentence that holds each."""
+def _bags(texts: pa.Array, cues: np.ndarray) -> list:
+    """For each text, the cues in it, the number of the sentence that holds each, and its prior."""
     sentences = _Sentences(texts)
     sentence, cue = sentences.find(cues)
     rows = sentences.spans.rows[sentence]
     lengths = sentences.chunk.per_text(rows)
     within_text = sentence - np.searchsorted(sentences.spans.rows, rows)
-    return [lists_of(within_text, lengths), lists_of(cue, lengths)]
+    return [lists_of(within_text, lengths), lists_of(cue, lengths), sentences.priors]
 
 
 def _fit_noisy_or(
@@ -215,29 +228,31 @@ def _fit_noisy_or(
     """The cue weights and the leak of the greatest penalized likelihood.
 
     Weights are squares of the free parameters, which keeps them positive and the penalty smooth.
-    Half a toxic and a whole clean example without cues keep the leak away from 0 and 1.
+    Half a toxic and a whole clean example without cues keep the leak defined for any sample.
     """
     cue = pc.list_flatten(bags["cues"]).to_numpy().astype(np.int64)
     bag = pc.list_parent_indices(bags["cues"]).to_numpy()
     within_bag = pc.list_flatten(bags["sentences"]).to_numpy()
     places, sentence = np.unique(bag << 32 | within_bag, return_inverse=True)
     bag_of_sentence = places >> 32
+    priors = bags["prior"].to_numpy()[bag_of_sentence]
     is_toxic = bags["label"].to_numpy().astype(float)
     toxic, clean = np.append(is_toxic, 0.5), np.append(1 - is_toxic, 1.0)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         roots, background = point[:-1], np.exp(point[-1].clip(-30, 5))
         logits = np.bincount(sentence, (roots**2)[cue], len(places))
-        hazard = background + np.bincount(bag_of_sentence, _hazards(logits), len(toxic))
+        explained = np.bincount(bag_of_sentence, _hazards(priors, logits), len(toxic))
+        hazard = _LEAST_LEAK + background + explained
         score = -np.expm1(-hazard)
         loss = clean @ hazard - toxic @ np.log(score) + penalty * roots @ roots
         by_hazard = clean - toxic * np.exp(-hazard) / score
-        by_logit = by_hazard[bag_of_sentence] * sigmoid(_BIAS + logits)
+        by_logit = by_hazard[bag_of_sentence] * sigmoid(priors + logits)
         by_weight = np.bincount(cue, by_logit[sentence], len(roots)) + penalty
         return loss, np.append(2 * roots * by_weight, background * by_hazard.sum())
 
     point = minimize(objective, np.append(precisions, np.log(0.01)), steps=300)
-    return point[:-1] ** 2, float(-np.expm1(-np.exp(point[-1])))
+    return point[:-1] ** 2, float(-np.expm1(-_LEAST_LEAK - np.exp(point[-1])))
 
 
 def _score(texts: pa.Array, model: ToxicityModel, threshold: float) -> list:
@@ -245,7 +260,7 @@ def _score(texts: pa.Array, model: ToxicityModel, threshold: float) -> list:
     sentence, cue = sentences.find(model.cues)
     with_cues, place = np.unique(sentence, return_inverse=True)
     spans = sentences.spans[with_cues]
-    hazards = _hazards(np.bincount(place, model.weights[cue]))
+    hazards = _hazards(sentences.priors[spans.rows], np.bincount(place, model.weights[cue]))
     scores = 1 - (1 - model.leak) * np.exp(-np.bincount(spans.rows, hazards, len(texts)))
     flagged = scores >= threshold
 
