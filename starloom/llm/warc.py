@@ -1,8 +1,9 @@
 """Writing pages to WARC 1.1 archives with a capture index, and reading them back through it.
 
 An archive is a folder. ``records`` holds ``.warc.gz`` files in which every record is its own gzip
-member, so that it can be read by byte range, and ``index`` holds the capture index. A payload that
-several pages share is stored once, in a response record; the others get revisit records.
+member, so that it can be read by byte range. ``files`` lists them, and ``index`` holds the capture
+index. A payload that several pages share is stored once, in a response record; the others get
+revisit records.
 """
 
 from __future__ import annotations
@@ -14,11 +15,11 @@ import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from itertools import batched
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -105,10 +106,21 @@ def write_archive(
     address = files.resolve(f"{folder}/records")
     write = partial(_write_records, address=address, file_bytes=file_bytes)
     captures = materialize(records.mapInArrow(write, from_arrow_schema(_CAPTURES)))
+    contents = F.count("*").alias("pages"), F.max(F.expr("offset + length")).alias("file_bytes")
+    captures.groupBy("filename").agg(*contents).write.parquet(f"{folder}/files")
     keyed = _with_origins(captures).withColumn("url_key", url_key(F.col("url")))
     write_index(keyed, f"{folder}/index", block_lines)
 
 
+def archive_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``filename``, ``pages`` and ``file_bytes`` of each WARC file that belongs to an archive.
+
+    A task that was lost or ran twice may have left a partial or duplicate file in ``records``. So
+    copy an archive, or hand it to another tool, by this list and not by listing that folder.
+    """
+    return spark.read.parquet(f"{folder}/files")
+
+
 def read_pages(urls: DataFrame, folder: str, url: str = "url") -> DataFrame:
     """Read every capture of the given URLs through the index, each once, as ``read_records`` does.
 
@@ -204,6 +216,15 @@ def _header_value(text: str | None) -> str | None:
     return text and re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), text)
 
 
+def _written_key(key: str | None) -> str | None:
+    """A key as a header value. Unlike in a URL, a percent sign in it is no escape yet."""
+    return _header_value(key and key.replace("%", "%25"))
+
+
+def _read_key(value: str | None) -> str | None:
+    return value and unquote(value)
+
+
 def _info_record(name: str) -> bytes:
     fields = {
         "WARC-Type": "warcinfo",
@@ -222,7 +243,7 @@ def _page_record(page: dict, date: str) -> bytes:
         "WARC-Date": date,
         "WARC-Target-URI": _header_value(page["url"]),
         "WARC-Payload-Digest": f"sha256:{page['digest']}",
-        "WARC-Page-Key": _header_value(page["page"]),
+        "WARC-Page-Key": _written_key(page["page"]),
         "Content-Type": "application/http;msgtype=response",
     }
     head = _HTTP_HEAD % len(page["payload"]) + _BREAK
@@ -232,7 +253,7 @@ def _page_record(page: dict, date: str) -> bytes:
         "WARC-Type": "revisit",
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(page["refers_to"], page["digest"]),
-        "WARC-Refers-To-Page-Key": _header_value(page["refers_to"]),
+        "WARC-Refers-To-Page-Key": _written_key(page["refers_to"]),
     }
     return _pack(fields, head)
 
@@ -263,11 +284,11 @@ def _read_records(batches: Iterator[pa.RecordBatch], address: str) -> Iterator[p
         def record(member: bytes, origin: dict | None) -> dict:
             fields, payload = _unpack(member)
             return {
-                "page_key": fields.get("WARC-Page-Key"),
+                "page_key": _read_key(fields.get("WARC-Page-Key")),
                 "url": fields["WARC-Target-URI"],
                 "captured_at": fields["WARC-Date"],
                 "record_type": fields["WARC-Type"],
-                "refers_to": fields.get("WARC-Refers-To-Page-Key"),
+                "refers_to": _read_key(fields.get("WARC-Refers-To-Page-Key")),
                 "payload": stored_payload(**origin) if origin else payload,
             }
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm.capture_index import find_captures, url_key
-from starloom.llm.warc import read_pages, read_records, write_archive
+from starloom.llm.warc import archive_files, read_pages, read_records, write_archive
 from tests.builders import frame
 from tests.helpers import rows_of
 from tests.llm.samples import long_text
@@ -137,6 +137,25 @@ def test_a_lookup_reads_only_its_own_block_and_record(spark, tmp_path):
     assert rows_of(found, "page_key", "payload") == [("150", b"<p>150</p>" * 20)]
 
 
+def test_the_list_of_files_leaves_out_what_a_lost_task_wrote(spark, tmp_path):
+    write_archive(frame(spark, COLUMNS, PAGES[:120]), str(tmp_path), file_bytes=4_000)
+    written = sorted(tmp_path.glob("records/*.warc.gz"))
+    # A made-up leftover: the beginning of a file, as a task that died would leave it.
+    (tmp_path / "records/00000-lost.warc.gz").write_bytes(written[0].read_bytes()[:500])
+    names, pages, sizes = zip(*rows_of(archive_files(spark, str(tmp_path))))
+    assert list(zip(names, sizes)) == [(path.name, path.stat().st_size) for path in written]
+    assert sum(pages) == 120
+
+
+def test_text_keys_come_back_unchanged(spark, tmp_path):
+    first, *others = ["a b", "a%20b", "b\r\nWARC-Type: response", "é 100%"]
+    rows = [(key, "http://example.org", SHARED) for key in (first, *others)] + [("", None, "")]
+    pages = frame(spark, "page_id string, url string, html string", rows)
+    write_archive(pages, str(tmp_path))
+    found = rows_of(read_pages(pages, str(tmp_path)), "page_key", "refers_to")
+    assert found == [("", None), (first, None), *((key, first) for key in others)]
+
+
 def test_url_keys(spark):
     expected = {
         "https://user:pw@WWW.Example.org:443/A/b?y=2&x=1#top": "org,example)/a/b?x=1&y=2",
