@@ -72,15 +72,13 @@ def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", "piece_ids", count, "lossless")
 
 
-def graded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade every document as junk (0), sound but toxic (1) or sound (2), and keep from 1 on.
+def graded_documents(spark: SparkSession, data_dir: str, ratings: DataFrame) -> DataFrame:
+    """Grade every document as ``ratings`` (doc_id, grade) grade some, and keep from grade 1 on.
 
-    The two labels give the grades. The model never sees those of ``held_out`` documents.
+    The model never sees the ratings of ``held_out`` documents, so those measure it.
     """
-    documents, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels")
-    grade = F.expr("CASE WHEN quality = 0 THEN 0 WHEN quality = 1 THEN 2 - toxic END AS grade")
-    ratings = labels.filter(~is_held_out()).select("doc_id", grade)
-    model = quality_grades.fit_grades(documents, ratings)
+    documents = read_documents(spark, data_dir)
+    model = quality_grades.fit_grades(documents, ratings.filter(~is_held_out()))
     rows = documents.select("doc_id", is_held_out().alias("held_out"), "text")
     return quality_grades.grade_documents(rows, model, min_grade=1).drop("text")
 

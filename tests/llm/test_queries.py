@@ -54,7 +54,8 @@ def test_toxicity_is_found_in_held_out_documents(spark, folder, texts, labels):
 
 
 def test_grades_and_rules_agree_with_the_quality_labels(spark, folder, texts, labels):
-    graded = queries.graded_documents(spark, folder).filter("held_out")
+    ratings = labels.selectExpr("doc_id", "quality * (2 - toxic) AS grade")
+    graded = queries.graded_documents(spark, folder, ratings).filter("held_out")
     assert share_equal(by_id(graded.join(labels, "doc_id"), "kept", "quality")) > 0.96
     verdicts = queries.quality_verdicts(spark, folder)
     assert by_id(verdicts, *BASE) == list(map(plain_measures, texts))
