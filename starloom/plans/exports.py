@@ -2,19 +2,33 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame
 
 from starloom.analytics.star import flatten
+from starloom.filesystem import FileSystem
 from starloom.sources.tables import Table, TableSource
 
 
 def export_flat(star: TableSource, facts: Table, folder: str) -> DataFrame:
     """Write facts with their dimensions' columns by batch year, and return what was written.
 
-    The extract is ``<folder>/flat_<table>``. It replaces an earlier one and touches nothing else
-    in the folder.
+    The extract is ``<folder>/flat_<table>``. It takes that name only once it is complete, so an
+    earlier one stays readable during the write and after a failed one. The earlier one then moves
+    to ``<folder>/_superseded``, where removing it is left to a retention policy.
     """
-    rows, extract = flatten(star, facts), f"{folder}/flat_{facts.name}"
-    writer = rows.write.partitionBy("batch_year").option("partitionOverwriteMode", "static")
-    writer.parquet(extract, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(extract).select(rows.columns)
+    rows, name = flatten(star, facts), f"flat_{facts.name}"
+    spark, run = rows.sparkSession, f"{name}-{int(time.time())}-{uuid.uuid4().hex}"
+    files, extract, draft = FileSystem(spark, folder), f"{folder}/{name}", f"{folder}/_{run}"
+    try:
+        rows.write.partitionBy("batch_year").parquet(draft)
+    except Exception:
+        files.remove_folder(draft)
+        raise
+    if files.exists(extract):
+        files.make_folder(f"{folder}/_superseded")
+        files.rename(extract, f"{folder}/_superseded/{run}")
+    files.rename(draft, extract)
+    return spark.read.schema(rows.schema).parquet(extract).select(rows.columns)

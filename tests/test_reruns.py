@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from starloom.cli import main
 from starloom.model import schema
 from starloom.operators.scd import Dimension, ScdType
-from starloom.plans import dimensions, loads
+from starloom.plans import dimensions, exports, loads
+from starloom.sources.tables import Frames
 from starloom.sources.warehouse import Warehouse
 from tests.builders import OPEN_END, csv_bytes, estimate, frame, grid, new_year, report
 from tests.helpers import rows_of
@@ -65,6 +66,10 @@ def test_a_damaged_delivery_does_not_replace_a_loaded_year(spark, warehouse):
     for files, feed in [(damaged, "cost"), (sound.filter("feed = 'cost'"), "wage")]:
         with pytest.raises(ValueError, match=f"would replace the 2 {feed} facts of 2022"):
             loads.load_files(spark, files, 2022, new_year(2022), warehouse.location)
+    warehouse.truncate(loads.LOAD_LOG)
+    for load_many_years in (loads.load_pending_files, loads.backfill_costs):
+        with pytest.raises(ValueError, match="would replace the 2 cost facts of 2022"):
+            load_many_years(warehouse, damaged)
     assert contents(warehouse) == before
 
     loads.load_files(spark, damaged, 2022, new_year(2022), warehouse.location, force=True)
@@ -90,6 +95,25 @@ def test_staging_and_facts_survive_a_failed_replacement(loaded):
     assert contents(warehouse) == before
 
 
+def test_an_extract_survives_a_failed_export_and_is_kept_when_replaced(spark, loaded, tmp_path):
+    warehouse, _ = loaded
+    facts = warehouse.read(schema.COST_FACTS)
+
+    def export(rows):
+        star = Frames({schema.COST_FACTS.name: rows}, fallback=warehouse)
+        return exports.export_flat(star, schema.COST_FACTS, str(tmp_path))
+
+    first = rows_of(export(facts), "fact_id")
+    with pytest.raises(Exception, match="made-up failure"):
+        export(facts.withColumn("total_costs", F.raise_error("made-up failure").cast("double")))
+    (extract,) = tmp_path.iterdir()
+    assert rows_of(spark.read.parquet(str(extract)), "fact_id") == first
+
+    assert rows_of(export(facts.filter("batch_year = 2021")), "batch_year") == [(2021,)] * 2
+    (earlier,) = tmp_path.glob("_superseded/*")
+    assert rows_of(spark.read.parquet(str(earlier)), "fact_id") == first
+
+
 def test_loading_again_restores_emptied_tables_with_the_keys_of_their_time(spark, loaded):
     warehouse, before = loaded
     warehouse.truncate(schema.COST_FACTS, schema.WAGE_FACTS, schema.OCCUPATIONAL_INFO)
