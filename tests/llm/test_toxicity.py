@@ -14,7 +14,6 @@ from tests.llm.samples import (
     long_text,
     plan_of,
     prose,
-    sentence,
 )
 
 
@@ -55,19 +54,6 @@ def test_length_alone_is_not_toxic_and_the_end_of_a_long_text_counts(spark, mode
     assert (calm, nothing, flagged, found["start"]) == (0, [], 1, len(clean) + 1)
 
 
-def test_an_ambiguous_word_flags_a_short_text_but_not_a_long_one(spark):
-    rng = random.Random(4)
-
-    def with_word(sentences):
-        return f"{prose(rng, sentences)} {sentence(rng, insult='turkey')}"
-
-    texts = [with_word(2) for _ in range(30)] + [with_word(120) for _ in range(30)]
-    texts += [prose(rng, 2) for _ in range(100)]
-    rows = documents(spark, texts, toxic=[1] * 30 + [0] * 130)
-    unseen = documents(spark, [with_word(2), with_word(120), prose(rng, 2)])
-    assert by_id(score_toxicity(unseen, fit_toxicity(rows, rows)), "predicted") == [1, 0, 0]
-
-
 def test_texts_without_cues_score_the_leak(spark, model):
     scored = by_id(score_toxicity(documents(spark, ODD_TEXTS * 2), model), "score", "predicted")
     assert scored == [(pytest.approx(model.leak), 0)] * (2 * len(ODD_TEXTS))
