@@ -12,7 +12,7 @@ scores exactly 0, or else every long enough document would be toxic.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -33,6 +33,7 @@ from starloom.llm.columns import (
 )
 from starloom.llm.texts import DIGIT, SPACE, SpanHasher, Spans, Texts, lists_of
 from starloom.llm.training import labelled_sample, minimize, sigmoid, softplus
+from starloom.session import checkpoint, materialize, release
 
 # Stems are a word's first so many characters. They let one spelling vouch for its inflections.
 STEM_LENGTHS = (3, 4, 5, 6, 8)
@@ -43,6 +44,7 @@ HARD_SENTENCE_MARKS = "\n。！？"
 
 _BIAS = -2.0
 _FILTER_SLOTS = 1 << 20
+_PAIRS_PER_TASK = 1_000_000
 _FIELDS = "score double, predicted int, offending array<struct<start long, end long, score double>>"
 
 
@@ -63,27 +65,30 @@ def fit_toxicity(
     text: str = "text",
     max_rows: int = 30_000,
     max_bytes: int = 96 << 20,
-    max_cues: int = 20_000,
-    max_occurrences: int = 1_000_000,
     penalty: float = 1.0,
+    local_pairs: int = 4_000_000,
 ) -> ToxicityModel:
     """Learn from documents whose ``label`` in ``labels`` is 0 or positive (toxic).
 
     The fit uses a ``labelled_sample`` of at most ``max_rows`` and ``max_bytes``. Spark counts its
-    words and stems and keeps the ``max_cues`` that lean most towards toxic documents, as far as
-    they occur ``max_occurrences`` times in all. Only those occurrences reach the optimizer, where
-    an L1 ``penalty`` leaves the few cues that explain the labels. Nothing but the text is an input.
+    words and stems, and each that is in two toxic documents and twice as common among them as among
+    clean ones is a cue. All cues are fitted on the whole sample, and an L1 ``penalty`` leaves the
+    few that explain the labels. Nothing but the text is an input.
+
+    Up to ``local_pairs`` pairs of a sentence and a cue are collected for the optimizer. With more,
+    each of its steps is a Spark job that sums the same likelihood where the pairs are stored.
 
     Without any toxic example the model has no cues and flags nothing.
     """
     sample = labelled_sample(documents, labels, label, key, text, max_rows, max_bytes)
     sample = sample.withColumn("label", F.col("label") > 0)
-    cues, precisions = _candidate_cues(sample, max_cues, max_occurrences)
+    cues, precisions = _candidate_cues(sample)
     found = in_chunks(
         partial(_bags, cues=cues), "sentences array<int>, cues array<int>", F.col("text")
     )
-    bags = with_fields(sample, found).drop("text").toArrow().sort_by("draw").combine_chunks()
-    weights, leak = _fit_noisy_or(bags, precisions, penalty)
+    bags = materialize(with_fields(sample, found).drop("text"))
+    weights, leak = _fit_noisy_or(_sample_loss(bags, local_pairs), precisions, penalty)
+    release(bags)
     used = weights > 0.01
     return ToxicityModel(cues[used], weights[used], leak)
 
@@ -155,31 +160,21 @@ def _hazards(logits: np.ndarray) -> np.ndarray:
     return softplus(_BIAS + logits) - softplus(np.float64(_BIAS))
 
 
-def _candidate_cues(
-    sample: DataFrame, max_cues: int, max_occurrences: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The features most typical of toxic documents, ascending, and how often each is right."""
+def _candidate_cues(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All features that lean towards toxic documents, ascending, and how often each is right."""
     toxic, clean = sample.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
     counts = (
         sample.select("text", "label")
-        .mapInArrow(_count_features, "feature long, toxic long, holders long, occurrences long")
+        .mapInArrow(_count_features, "feature long, toxic long, holders long")
         .groupBy("feature")
-        .agg(*(F.sum(name).alias(name) for name in ("toxic", "holders", "occurrences")))
+        .agg(*(F.sum(name).alias(name) for name in ("toxic", "holders")))
     )
     among_toxic = F.col("toxic") / max(toxic, 1)
     among_clean = (F.col("holders") - F.col("toxic") + 0.5) / (clean + 1)
-    lift = among_toxic / among_clean
-    best = (
-        counts.filter((F.col("toxic") >= 2) & (lift >= 2))
-        .orderBy(F.desc(among_toxic * F.log(lift) - among_toxic + among_clean), "feature")
-        .limit(max_cues)
-        .toArrow()
-    )
-    best = best.filter(pc.less_equal(best["occurrences"], max_occurrences))
-    best = best.filter(np.cumsum(best["occurrences"].to_numpy()) <= max_occurrences)
-    cues = best["feature"].to_numpy().view(np.uint64)
+    leaning = counts.filter((F.col("toxic") >= 2) & (among_toxic / among_clean >= 2)).toArrow()
+    cues = leaning["feature"].to_numpy().view(np.uint64)
     order = np.argsort(cues)
-    return cues[order], (best["toxic"].to_numpy() / (best["holders"].to_numpy() + 2))[order]
+    return cues[order], (leaning["toxic"].to_numpy() / (leaning["holders"].to_numpy() + 2))[order]
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,10 +188,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             code, row = np.divmod(held[np.diff(held, prepend=-1) > 0], CHUNK_ROWS)
             is_toxic = batch["label"][start:stop].to_numpy(zero_copy_only=False)[row]
             size = len(coded.dictionary)
-            tallies = [np.bincount(x, minlength=size) for x in (code[is_toxic], code, codes)]
-            yield pa.record_batch(
-                [coded.dictionary, *tallies], ["feature", "toxic", "holders", "occurrences"]
-            )
+            tallies = [np.bincount(x, minlength=size) for x in (code[is_toxic], code)]
+            yield pa.record_batch([coded.dictionary, *tallies], ["feature", "toxic", "holders"])
 
 
 def _bags(texts: pa.Array, cues: np.ndarray) -> list[pa.Array]:
@@ -209,32 +202,77 @@ def _bags(texts: pa.Array, cues: np.ndarray) -> list[pa.Array]:
     return [lists_of(within_text, lengths), lists_of(cue, lengths)]
 
 
+class _Loss:
+    """The negative log-likelihood of some labelled bags. Those of disjoint bags add up."""
+
+    def __init__(self, bags: pa.Table):
+        bags = bags.combine_chunks()
+        self.cue = pc.list_flatten(bags["cues"]).to_numpy().astype(np.int64)
+        bag = pc.list_parent_indices(bags["cues"]).to_numpy()
+        places = bag << 32 | pc.list_flatten(bags["sentences"]).to_numpy()
+        is_first = np.diff(places, prepend=-1) > 0
+        self.sentence, self.bag_of_sentence = np.cumsum(is_first) - 1, bag[is_first]
+        self.toxic = bags["label"].to_numpy().astype(float)
+
+    def __call__(self, weights: np.ndarray, background: float) -> np.ndarray:
+        """The loss, then its derivatives by the ``background`` hazard and by each weight."""
+        logits = np.bincount(self.sentence, weights[self.cue], len(self.bag_of_sentence))
+        hazard = background + np.bincount(self.bag_of_sentence, _hazards(logits), len(self.toxic))
+        losses, by_hazard = _label_losses(hazard, self.toxic, 1 - self.toxic)
+        by_logit = by_hazard[self.bag_of_sentence] * sigmoid(_BIAS + logits)
+        by_weight = np.bincount(self.cue, by_logit[self.sentence], len(weights))
+        return np.concatenate([[losses.sum(), by_hazard.sum()], by_weight])
+
+
+def _label_losses(hazard: np.ndarray, toxic, clean) -> tuple[np.ndarray, np.ndarray]:
+    """The loss of so many toxic and clean examples at each hazard, and its derivative."""
+    score = -np.expm1(-hazard)
+    return clean * hazard - toxic * np.log(score), clean - toxic * np.exp(-hazard) / score
+
+
+def _sample_loss(bags: DataFrame, local_pairs: int) -> Callable[[np.ndarray, float], np.ndarray]:
+    """The ``_Loss`` of all the bags: computed here if they are small, and else summed by tasks."""
+    pairs = bags.agg(F.sum(F.array_size("cues"))).first()[0] or 0
+    if pairs <= local_pairs:
+        return _Loss(bags.toArrow().sort_by("draw"))
+    parts = bags.repartition(1 + pairs // _PAIRS_PER_TASK, "draw").sortWithinPartitions("draw")
+    parts = checkpoint(parts)
+
+    def summed(weights: np.ndarray, background: float) -> np.ndarray:
+        kernel = partial(_partition_loss, weights=weights, background=background)
+        terms = parts.mapInArrow(kernel, "place long, amount double").toArrow()
+        return np.bincount(terms["place"].to_numpy(), terms["amount"].to_numpy(), len(weights) + 2)
+
+    return summed
+
+
+def _partition_loss(
+    batches: Iterator[pa.RecordBatch], weights: np.ndarray, background: float
+) -> Iterator[pa.RecordBatch]:
+    """The terms of a partition's ``_Loss`` that aren't zero, with their places."""
+    terms = np.zeros(len(weights) + 2)
+    for batch in batches:
+        terms += _Loss(pa.table(batch))(weights, background)
+    places = np.flatnonzero(terms)
+    yield pa.record_batch([places, terms[places]], ["place", "amount"])
+
+
 def _fit_noisy_or(
-    bags: pa.Table, precisions: np.ndarray, penalty: float
+    sample_loss: Callable[[np.ndarray, float], np.ndarray], precisions: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, float]:
     """The cue weights and the leak of the greatest penalized likelihood.
 
     Weights are squares of the free parameters, which keeps them positive and the penalty smooth.
     Half a toxic and a whole clean example without cues keep the leak away from 0 and 1.
     """
-    cue = pc.list_flatten(bags["cues"]).to_numpy().astype(np.int64)
-    bag = pc.list_parent_indices(bags["cues"]).to_numpy()
-    within_bag = pc.list_flatten(bags["sentences"]).to_numpy()
-    places, sentence = np.unique(bag << 32 | within_bag, return_inverse=True)
-    bag_of_sentence = places >> 32
-    is_toxic = bags["label"].to_numpy().astype(float)
-    toxic, clean = np.append(is_toxic, 0.5), np.append(1 - is_toxic, 1.0)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         roots, background = point[:-1], np.exp(point[-1].clip(-30, 5))
-        logits = np.bincount(sentence, (roots**2)[cue], len(places))
-        hazard = background + np.bincount(bag_of_sentence, _hazards(logits), len(toxic))
-        score = -np.expm1(-hazard)
-        loss = clean @ hazard - toxic @ np.log(score) + penalty * roots @ roots
-        by_hazard = clean - toxic * np.exp(-hazard) / score
-        by_logit = by_hazard[bag_of_sentence] * sigmoid(_BIAS + logits)
-        by_weight = np.bincount(cue, by_logit[sentence], len(roots)) + penalty
-        return loss, np.append(2 * roots * by_weight, background * by_hazard.sum())
+        weights = roots**2
+        terms = sample_loss(weights, background)
+        loss, by_background = terms[:2] + _label_losses(background, toxic=0.5, clean=1.0)
+        gradient = np.append(2 * roots * (terms[2:] + penalty), background * by_background)
+        return loss + penalty * weights.sum(), gradient
 
     point = minimize(objective, np.append(precisions, np.log(0.01)), steps=300)
     return point[:-1] ** 2, float(-np.expm1(-np.exp(point[-1])))

@@ -2,11 +2,13 @@
 
 import math
 import random
+import string
 
 import pytest
 
 from starloom.llm.toxicity import fit_toxicity, offending_sentences, score_toxicity
 from tests.llm.samples import (
+    INSULTS,
     ODD_TEXTS,
     assert_adds_columns,
     by_id,
@@ -37,6 +39,38 @@ def test_unseen_documents_are_told_apart(spark, model):
     assert sum(label == predicted for label, predicted in scored) >= 396
 
 
+def near_copies(count, words):
+    rng = random.Random(4)
+    rant = " ".join("".join(rng.choices(string.ascii_lowercase, k=8)) for _ in range(words))
+    return [f"You buffoon. {rant} {n}" for n in range(count)]
+
+
+@pytest.mark.parametrize(
+    "flood",
+    [
+        pytest.param(lambda: near_copies(800, words=244), id="many near copies"),
+        pytest.param(lambda: near_copies(40, words=4_000), id="near copies of many words"),
+        pytest.param(lambda: ["dimwit " * 1_000_001], id="one long repetitive text"),
+    ],
+)
+def test_a_flood_of_toxic_text_crowds_out_no_insult(spark, flood):
+    texts = flood()
+    extra = documents(spark, texts, doc_id=range(-len(texts), 0), toxic=[1] * len(texts))
+    rows = labelled(spark, seed=1, count=300).union(extra)
+    unseen = documents(spark, [f"The {word}." for word in (*INSULTS, "moke")])
+    scored = score_toxicity(unseen, fit_toxicity(rows, rows))
+    assert by_id(scored, "predicted") == [1] * len(INSULTS) + [0]
+
+
+def test_a_fit_summed_by_tasks_gives_the_same_model(spark, monkeypatch):
+    monkeypatch.setattr("starloom.llm.toxicity._PAIRS_PER_TASK", 1_000)
+    rows = labelled(spark, seed=1, count=80)
+    local, spread = fit_toxicity(rows, rows), fit_toxicity(rows, rows, local_pairs=0)
+    assert len(local.cues) and spread.cues.tolist() == local.cues.tolist()
+    assert spread.weights == pytest.approx(local.weights, abs=1e-3)
+    assert spread.leak == pytest.approx(local.leak, rel=1e-3)
+
+
 def test_offending_sentences_are_located_without_sentence_labels(spark, model):
     text = "İ \U0001f9ea is fine.  You BUFFOON, v1.2 of the moke!\nAlso fine\n 你好。the nitwit "
     scored = score_toxicity(documents(spark, [text]), model)
