@@ -24,10 +24,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, short, repetitive or unlike every language of these documents."""
+    """Drop texts that are null, short, repetitive or unlike every language of these documents.
+
+    Texts of a language with too few words here for a reference face only the first three tests.
+    """
     references = quality_rules.fit_references(docs)
     return rows_chosen_by(
-        docs, ["text"], lambda rows: quality_rules.assess_quality(rows, references).filter("kept")
+        docs,
+        ["text", "lang"],
+        lambda rows: quality_rules.assess_quality(rows, references).filter("kept"),
     )
 
 

@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.columns import (
@@ -133,6 +133,7 @@ def assess_quality(
     references: Sequence[LanguageReference],
     text: str = "text",
     limits: Limits = Limits(),
+    language: str | None = None,
 ) -> DataFrame:
     """Add each document's measures and verdict, in one pass without a shuffle.
 
@@ -153,10 +154,21 @@ def assess_quality(
         the verdict; if false, the first of ``too_short``, ``repetitive``, ``character_classes``
         and ``common_words`` that applies
 
+    Both divergence rules abstain for a document whose ``language`` has no reference, as when it
+    had too little text for one: being unlike other languages is no fault. The base rules still
+    apply. The column defaults to ``lang``; in a table without it, every document is compared.
+
     Rows are judged alone, so repeated rows get equal results.
     """
-    kernel = partial(_assess, references=tuple(references), limits=limits)
-    return with_fields(documents, in_chunks(kernel, _FIELDS, valid_text(text)))
+    references = tuple(references)
+    if language is None and "lang" in documents.columns:
+        language = "lang"
+    known = F.lit(True) if language is None else _has_reference(language, references)
+
+    def kernel(texts: pa.Array, comparable: pa.Array) -> list:
+        return _assess(texts, references, limits, comparable.to_numpy(zero_copy_only=False))
+
+    return with_fields(documents, in_chunks(kernel, _FIELDS, valid_text(text), known))
 
 
 def jensen_shannon(shares: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -291,7 +303,17 @@ def _bins_of_ranks(count: int) -> np.ndarray:
     return np.searchsorted(RANK_BINS, np.arange(1, count + 1))
 
 
-def _assess(texts: pa.Array, references: Sequence[LanguageReference], limits: Limits) -> list:
+def _has_reference(language: str, references: Sequence[LanguageReference]) -> Column:
+    name, known = column(language).cast("string"), {reference.language for reference in references}
+    return F.when(name.isNull(), None in known).otherwise(name.isin(sorted(known - {None})))
+
+
+def _assess(
+    texts: pa.Array,
+    references: Sequence[LanguageReference],
+    limits: Limits,
+    comparable: np.ndarray | bool = True,
+) -> list:
     profile = _Profile(texts, limits)
     nearest = np.full(len(texts), len(references))
     distances, strains = np.full((2, 2, len(texts)), np.nan)
@@ -299,7 +321,7 @@ def _assess(texts: pa.Array, references: Sequence[LanguageReference], limits: Li
     for number, reference in enumerate(references):
         distance, strain = _compare(profile, reference, limits)
         worst = np.fmax(*strain)
-        better = worst < least_strain
+        better = comparable & (worst < least_strain)
         nearest[better], least_strain[better] = number, worst[better]
         distances[:, better], strains[:, better] = distance[:, better], strain[:, better]
 

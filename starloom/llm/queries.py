@@ -62,7 +62,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by the base rules and by its distance from the corpus's languages."""
     documents = read_documents(spark, data_dir)
     references = quality_rules.fit_references(documents)
-    return quality_rules.assess_quality(documents.select("doc_id", "text"), references).drop("text")
+    rows = documents.select("doc_id", "text", "lang")
+    return quality_rules.assess_quality(rows, references).drop("text", "lang")
 
 
 def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starloom.llm.piece_sampling import decode_pieces
+from starloom.llm.queries import quality_verdicts
 from starloom.session import materialize
 from tests.helpers import rows_of
-from tests.llm.samples import documents, long_text, prose
+from tests.llm.samples import by_id, documents, long_text, prose
 
 CLEAN, TOXIC, JUNK, COPIES = range(0, 150), range(150, 210), range(210, 220), range(220, 240)
 
@@ -65,6 +66,14 @@ def test_each_stage_drops_its_own_cases_among_odd_rows_and_keeps_every_column(sp
     assert rows_of(encoded.groupBy("lossless").count()) == [(True, left[-1].total())]
 
 
+def test_sound_text_of_a_rare_language_is_kept_by_the_stage_and_the_job(spark, tmp_path):
+    rng, languages = random.Random(3), ["de"] * 3 + ["en"] * 20
+    docs = documents(spark, [prose(rng, 30, language) for language in languages], lang=languages)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert by_id(corpus_pipeline.drop_low_quality(spark, docs, str(tmp_path)), "lang") == languages
+    assert by_id(quality_verdicts(spark, str(tmp_path)), "kept") == [True] * len(languages)
+
+
 def test_every_stage_takes_an_empty_table(spark, corpus):
     folder, _ = corpus
     empty = materialize(spark.read.parquet(f"{folder}/documents.parquet").filter("doc_id < 0"))

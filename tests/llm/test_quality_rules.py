@@ -120,5 +120,20 @@ def test_without_references_only_the_base_rules_judge(spark):
     assert by_id(judged, "kept", "char_distance") == [(True, None), (False, None)]
 
 
+@pytest.mark.parametrize(("common", "rare"), [("en", "de"), ("en", None), (None, "de")])
+def test_only_the_base_rules_judge_a_language_with_too_little_text(spark, common, rare):
+    rng = random.Random(5)
+    texts = [prose(rng, 30, "de"), "Der die und.", prose(rng, 3, "de") * 4, prose(rng).upper()]
+    texts += [prose(rng) for _ in range(40)]
+    rows = documents(spark, texts, lang=[rare] * 3 + [common] * 41)
+    references = fit_references(rows)
+    assert [reference.language for reference in references] == [common]
+    judged = by_id(assess_quality(rows, references), "reason", "char_distance", "word_distance")
+    assert judged[:3] == [(reason, None, None) for reason in (None, "too_short", "repetitive")]
+    assert judged[3][0] == "character_classes"
+    renamed = assess_quality(rows.withColumnRenamed("lang", "a.b"), references, language="a.b")
+    assert by_id(renamed, "reason") == [reason for reason, *_ in judged]
+
+
 def test_other_columns_and_empty_tables(spark, references):
     assert_adds_columns(spark, lambda rows: assess_quality(rows, references))
