@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.names import quoted
+from starloom.functions.names import key_hash, quoted
 from starloom.session import checkpoint, useful_partitions
 
 # The most rows to broadcast: of any summary, and of a list of files (a few hundred megabytes).
@@ -17,6 +17,9 @@ BROADCAST_FILES = 1_000_000
 
 PARTNERS_PER_BLOCK = 1_000
 
+# Types in which equal values are sure to have equal hashes.
+_HASHED_TYPES = {"string", "int", "bigint", "date"}
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", null_safe: bool = True
@@ -27,10 +30,15 @@ def lookup(
     It only splits when both sides come straight from a shuffle, and a table just aggregated by the
     key doesn't under plain equality. The null-safe comparison gives it that shuffle. For the ids of
     a stored table, which are never null, plain equality is faster.
+
+    A composite key with text is compared by its hash first, which sorts faster; see ``key_hash``.
     """
     twins, equals = {name: f"_joined_{name}" for name in on}, "<=>" if null_safe else "="
     same = " AND ".join(f"{quoted(name)} {equals} {quoted(twin)}" for name, twin in twins.items())
-    return rows.join(table.withColumnsRenamed(twins), F.expr(same), how).drop(*twins.values())
+    matches = F.expr(same)
+    if len(on) > 1 and _is_text_key_of_both(rows, table, on):
+        matches = (key_hash(twins) == key_hash(twins.values())) & matches
+    return rows.join(table.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
 def unmatched_rows(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -86,3 +94,9 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> Da
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, with columns matched by name."""
     return reduce(lambda left, right: left.unionByName(right), frames)
+
+
+def _is_text_key_of_both(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> bool:
+    """Whether the key holds text and hashes alike on both sides, as an int and a bigint don't."""
+    left, right = (list(map(dict(side.dtypes).get, on)) for side in (rows, table))
+    return left == right and "string" in left and _HASHED_TYPES.issuperset(left)

@@ -46,7 +46,17 @@ def number_rows(
 
     With ``where``, a condition that is never null, the other rows get null and aren't sorted.
     """
-    rows = checkpoint(rows)
+    return number_checkpointed_rows(checkpoint(rows), name, order_by, after, where)
+
+
+def number_checkpointed_rows(
+    rows: DataFrame,
+    name: str,
+    order_by: Sequence[str | Column],
+    after: int = 0,
+    where: Column | None = None,
+) -> DataFrame:
+    """``number_rows`` for rows that come from checkpoints without a shuffle, and need no copy."""
     chosen = rows if where is None else rows.filter(where)
     if rows.rdd.getNumPartitions() <= 1:
         number = F.monotonically_increasing_id() + (after + 1)

@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import open_end
-from starloom.functions.names import key_hash, record
+from starloom.functions.names import key_hash, quoted, record
 from starloom.operators.columns import differing_columns
-from starloom.operators.dedup import first_per_key
-from starloom.operators.joins import lookup
-from starloom.operators.ordering import max_key, number_rows
+from starloom.operators.dedup import distinct_rows, first_per_key
+from starloom.operators.joins import broadcast_if_small, lookup
+from starloom.operators.ordering import max_key, number_checkpointed_rows
+from starloom.session import checkpoint, estimated_bytes
 
 LOAD_DATE = "load_date"
 NEW, CHANGED, UNCHANGED = "new", "changed", "unchanged"
@@ -29,6 +30,9 @@ NEW, CHANGED, UNCHANGED = "new", "changed", "unchanged"
 UNDO_COLUMNS = {"opened_by": "bigint", "closed_by": "bigint", "open_until": "date"}
 TURNS_PER_DAY = 10**9
 
+# A load above this many bytes for a dimension below it is mostly repeats. They go before the sort.
+_SMALL_DIMENSION = 1 << 20
+
 _WORKING_COLUMNS = ("_in_force", "_stored_id", "_touched", "_superseded")
 
 
@@ -139,19 +143,22 @@ def merge(
     if last_id is None:
         last_id = max_key(stored, dimension.id_column)
     if isinstance(load_date, datetime.date):
-        firsts = first_per_key(incoming, dimension.key, position)
-        judged = _judge_one_load(_with_stored_state(dimension, firsts, stored), load_date)
+        firsts = _firsts_with_stored_state(dimension, incoming, stored, position)
+        judged = _judge_one_load(firsts, load_date)
     else:
         dated = incoming.withColumn(LOAD_DATE, load_date)
         firsts = first_per_key(dated, [*dimension.key, LOAD_DATE], position)
-        judged = _judge_loads(dimension, _with_stored_state(dimension, firsts, stored))
+        judged = checkpoint(_judge_loads(dimension, _with_stored_state(dimension, firsts, stored)))
 
     outcome = F.col("outcome")
     takes_id = outcome != UNCHANGED if dimension.versioned else outcome == NEW
     order = [LOAD_DATE, outcome != NEW, position]
-    steps = number_rows(judged, "new_id", order, after=last_id, where=takes_id)
-    apply = _open_versions if dimension.versioned else _overwrite
-    after = apply(dimension, stored, steps.filter(outcome != UNCHANGED), turn)
+    steps = number_checkpointed_rows(judged, "new_id", order, after=last_id, where=takes_id)
+    if dimension.versioned:
+        # Asking for the rows with an id lets Spark leave the unchanged ones unread.
+        after = _open_versions(dimension, stored, steps.filter("new_id IS NOT NULL"), turn)
+    else:
+        after = _overwrite(dimension, stored, steps.filter(outcome != UNCHANGED), turn)
     return Merge(dimension, stored, after, steps)
 
 
@@ -181,15 +188,91 @@ def _with_stored_state(dimension: Dimension, loads: DataFrame, stored: DataFrame
     ``_in_force`` counts the key's rows in force, and ``_stored_id`` is the latest of them. A
     damaged history can have several, or none.
     """
-    key, tracked, current = dimension.key, dimension.tracked, _is_in_force(stored)
+    key, current = dimension.key, _is_in_force(stored)
     members = stored.groupBy(*key).agg(
         F.count_if(current).alias("_in_force"),
         F.max(F.when(current, F.col(dimension.id_column))).alias("_stored_id"),
     )
-    loads, outcome = lookup(loads, members, key), F.when(F.isnull("_in_force"), NEW)
+    loads = lookup(loads, members, key)
+    if _can_change(dimension):
+        loads = _with_held(dimension, loads, stored)
+    return _with_outcome(dimension, loads)
+
+
+def _firsts_with_stored_state(
+    dimension: Dimension, incoming: DataFrame, stored: DataFrame, position: str
+) -> DataFrame:
+    """``_with_stored_state`` for each key's first row in a single load, read from a checkpoint.
+
+    Incoming and stored rows meet in one aggregate, whose state per key has a fixed size. Each task
+    reduces its own rows before the shuffle, so no key is too frequent on either side.
+    """
+    key, tracked = dimension.key, dimension.tracked if _can_change(dimension) else ()
+    if incoming.select(*key, *tracked).dtypes != stored.select(*key, *tracked).dtypes:
+        # A union would change the types of the incoming rows, and with them their digest.
+        firsts = first_per_key(incoming, key, position)
+        return checkpoint(_with_stored_state(dimension, firsts, stored))
+
+    others = [name for name in incoming.columns if name not in key]
+    is_repetitive = 0 < estimated_bytes(stored) < _SMALL_DIMENSION < estimated_bytes(incoming)
+    if is_repetitive and position in others:
+        incoming = distinct_rows(incoming, position)
+    values = F.col(quoted(*tracked)) if len(tracked) == 1 else record(tracked)
+    current = _is_in_force(stored)
+    versions = stored.select(
+        *key,
+        F.when(current, 1).otherwise(0).alias("_in_force"),
+        F.when(current, F.col(dimension.id_column)).alias("_stored_id"),
+        F.when(current, values).alias("_values"),
+    )
+    mentions = incoming.withColumn("_comes", F.lit(True))
+    both = mentions.unionByName(versions, allowMissingColumns=True)
+    members = both.groupBy(key_hash(key), *key).agg(
+        *(F.min_by(quoted(name), position).alias(name) for name in others),
+        F.max("_comes").alias("_comes"),
+        F.sum("_in_force").alias("_in_force"),
+        F.max("_stored_id").alias("_stored_id"),
+        F.count("_values").alias("_filled"),
+        F.min("_values").alias("_lowest"),
+        F.max("_values").alias("_highest"),
+    )
+    firsts = members.filter("_comes")
+    shown = [*key, *map(quoted, others), "_in_force", "_stored_id"]
+    if not tracked:
+        return _with_outcome(dimension, checkpoint(firsts.select(shown)))
+
+    lowest, highest = F.col("_lowest"), F.col("_highest")
+    held = values.isin(lowest, highest) | (values.isNull() & F.expr("_filled < _in_force"))
+    between = (F.col("_filled") > 2) & (lowest < values) & (values < highest)
+    firsts = firsts.select(*shown, F.when(held, True).when(between, False).alias("_held"))
+    return _with_outcome(dimension, _settle_doubts(dimension, checkpoint(firsts), stored))
+
+
+def _settle_doubts(dimension: Dimension, loads: DataFrame, stored: DataFrame) -> DataFrame:
+    """Look up the rows whose ``_held`` is false, and make it true or null.
+
+    Their values lie between the lowest and the highest of three or more rows in force, which only
+    a damaged history has.
+    """
+    doubtful = checkpoint(loads.filter("_held IS FALSE").drop("_held"))
+    if doubtful.isEmpty():
+        return loads
+    on = [*dimension.key, *dimension.tracked]
+    asked = lookup(stored, broadcast_if_small(doubtful.select(on)), on, "left_semi")
+    settled = checkpoint(_with_held(dimension, doubtful, asked))
+    return loads.filter("_held IS NOT FALSE").unionByName(settled)
+
+
+def _with_held(dimension: Dimension, loads: DataFrame, stored: DataFrame) -> DataFrame:
+    on = [*dimension.key, *dimension.tracked]
+    held = stored.filter(_is_in_force(stored)).select(*on, F.lit(True).alias("_held"))
+    return lookup(loads, held.distinct(), on)
+
+
+def _with_outcome(dimension: Dimension, loads: DataFrame) -> DataFrame:
+    """Judge by ``_in_force``, null for an unknown key, and ``_held``, null for other values."""
+    outcome = F.when(F.isnull("_in_force"), NEW)
     if _can_change(dimension):
-        held = stored.filter(current).select(*key, *tracked, F.lit(True).alias("_held"))
-        loads = lookup(loads, held.distinct(), [*key, *tracked])
         has_effect = F.lit(dimension.versioned) | (F.col("_in_force") > 0)
         outcome = outcome.when(F.isnull("_held") & has_effect, CHANGED)
     return loads.withColumn("outcome", outcome.otherwise(UNCHANGED)).drop("_held")
@@ -240,7 +323,7 @@ def _open_versions(
         "closed_by": _stamp(F.col("_closed"), turn),
         "open_until": F.col("expiration_date"),
     }
-    kept = lookup(stored, first_changes, dimension.key).withColumns(
+    kept = lookup(stored, broadcast_if_small(first_changes), dimension.key).withColumns(
         {n: F.when(closes, closed[n]).otherwise(F.col(n)) for n in stored.columns if n in closed}
     )
     opened = _new_rows(dimension, stored, changes, F.col("_superseded"), turn)

@@ -198,3 +198,43 @@ def test_the_log_of_new_keys_is_spread_over_tasks(spark, capsys):
     assert rows_of(log.groupBy("old_a").count()) == [(None, 199), ("A", 1)]
     log.explain()
     assert "isnull(_stored_id" not in re.sub(r".*Filter.*", "", capsys.readouterr().out)
+
+
+def test_one_load_is_judged_in_one_pass_over_the_stored_rows(spark, many_partitions):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        reads.add(1)
+        return True
+
+    versions = [(n, n, "a", 1, new_year(2019), OPEN_END, True) for n in range(1, 21)]
+    stored = frame(spark, STORED, versions).filter(counted.asNondeterministic()("id"))
+    rows = [(1, 1, "a", 1, None), (2, 2, "b", 1, None), (3, 99, "a", 1, None)]
+    incoming = frame(spark, INCOMING, rows).drop("load_date")
+    result = merge(THING, stored, incoming, "seq", new_year(2020), last_id=20)
+    assert rows_of(result.outcomes, "key", "outcome", "new_id") == [
+        (1, "unchanged", None),
+        (2, "changed", 22),
+        (99, "new", 21),
+    ]
+    assert reads.value == len(versions)
+
+
+@pytest.mark.parametrize("tracked", [("a",), ("a", "b")])
+def test_any_of_many_rows_in_force_can_hold_the_values_of_one_load(spark, tracked):
+    brought = ["a", "b", "c", "d", "e", "f", "g", None]
+    in_force = {"b": True, "c": False, "d": True, "f": True, None: True}
+    versions = [
+        (10 * key + n, key, value, 1, new_year(2019), OPEN_END, current)
+        for key in range(len(brought))
+        for n, (value, current) in enumerate(in_force.items(), 1)
+    ]
+    rows = [(key, key, value, 1, None) for key, value in enumerate(brought)]
+    stored, incoming = frame(spark, STORED, versions), frame(spark, INCOMING, rows)
+    dimension = replace(THING, tracked=tracked)
+    result = merge(dimension, stored, incoming.drop("load_date"), "seq", new_year(2020))
+    assert rows_of(result.outcomes, "key", "outcome", "closed_rows") == [
+        (key, "unchanged", 0) if in_force.get(value) else (key, "changed", 4)
+        for key, value in enumerate(brought)
+    ]
