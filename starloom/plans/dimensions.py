@@ -30,7 +30,7 @@ from starloom.operators.scd import LOAD_DATE, UNCHANGED, UNDO_COLUMNS, Dimension
 from starloom.plans.extract import batch_years
 from starloom.plans.facts import repoint_facts
 from starloom.plans.load_records import LoadRecord, as_notes, loads_of, recorded_loads
-from starloom.session import checkpoint, run_together
+from starloom.session import checkpoint, materialize, run_together
 from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
 
@@ -52,16 +52,18 @@ LOAD_AUDIT = Table(
 )
 
 
-def dimension_feed(feed: str, raw: DataFrame) -> DataFrame:
+def dimension_feed(feed: str, raw: DataFrame, by_year: bool = False) -> DataFrame:
     """What the dimensions need of a raw feed: the keys and values of its sound rows.
 
-    Reports supply three dimensions, so they are parsed once and checkpointed.
+    Reports supply three dimensions, so they are parsed once and checkpointed, or with ``by_year``
+    stored so that each batch is read alone.
     """
     if feed == WAGE:
         return typed_estimates(raw, figures=())
     needed = ["src_seq", "batch_year", "provider_ccn", "hospital_name", *PLACE_KEY]
     needed += ["rural_versus_urban", "fiscal_year_begin_date"]
-    return checkpoint(typed_reports(raw).select(needed))
+    reports = typed_reports(raw).select(needed)
+    return materialize(reports, ["batch_year"]) if by_year else checkpoint(reports)
 
 
 def dimension_feeds(cost_rows: DataFrame, wage_rows: DataFrame) -> dict[str, DataFrame]:

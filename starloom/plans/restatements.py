@@ -20,8 +20,7 @@ from starloom.model import costs, schema, wages
 from starloom.model.dimensions import FEED_OF, mentions
 from starloom.model.schema import COST, DATE_DIMENSION, DIMENSION_TABLES, FEED_COLUMNS, WAGE
 from starloom.operators.differences import row_differences
-from starloom.operators.history import current_ids
-from starloom.operators.joins import lookup, union_all
+from starloom.operators.joins import broadcast_if_small, lookup, union_all
 from starloom.operators.ordering import max_key, number_rows
 from starloom.operators.scd import Dimension, merge, rolled_back
 from starloom.plans.batches import prepare_feed
@@ -30,7 +29,7 @@ from starloom.plans.extract import batch_years
 from starloom.plans.facts import refresh_keyed_facts, repoint_facts
 from starloom.plans.load_records import LoadRecord, as_notes, loads_of, recorded_loads
 from starloom.plans.loads import LOAD_LOG, FactRules, finished_batches, log_batches
-from starloom.session import checkpoint, materialize, run_together
+from starloom.session import materialize, run_together
 from starloom.sources.tables import Frames, Table
 from starloom.sources.warehouse import Warehouse
 
@@ -56,6 +55,9 @@ _STAGING = {
     WAGE: (schema.WAGE_STAGING, wages.wage_staging),
 }
 
+# The most moved ids to broadcast. Each is a row of three numbers.
+_BROADCAST_MOVES = 1_000_000
+
 Feeds = Mapping[str, DataFrame]
 
 
@@ -138,10 +140,11 @@ class _History:
         """The ids that a batch's facts were given, where they now belong to a ``new_id``."""
         name, key = self.dimension.id_column, self.dimension.key
         old, new = (
-            current_ids(self.dimension, rolled_back(rows, self.stamps[year]))
+            rolled_back(rows, self.stamps[year]).filter("is_current").select(*key, name)
             for rows in (self.stored, self.corrected)
         )
-        paired = lookup(old, new.withColumnRenamed(name, "new_id"), key, "inner")
+        both = old.unionByName(new.withColumnRenamed(name, "new_id"), allowMissingColumns=True)
+        paired = both.groupBy(*key).agg(*(F.max(side).alias(side) for side in (name, "new_id")))
         moved = paired.filter(F.col(name) != F.col("new_id"))
         return moved.select(F.lit(year).alias("batch_year"), name, "new_id")
 
@@ -161,7 +164,7 @@ class _FeedRestatement:
         self._cleaned, self._histories = cleaned, []
         if load_dates:
             others = delivered.filter(~F.col("batch_year").isin(list(load_dates)))
-            self._delivered = dimension_feed(feed, others)
+            self._delivered = dimension_feed(feed, others, by_year=True)
             supplied = (d for d in schema.VERSIONED_DIMENSIONS if FEED_OF[d] == feed)
             steps = (partial(self._replay, dimension) for dimension in supplied)
             self._histories = run_together(warehouse.spark, steps)
@@ -178,7 +181,9 @@ class _FeedRestatement:
             refresh_keyed_facts(warehouse, [year], star, [self._feed])
 
         moves = {
-            history.dimension.id_column: checkpoint(union_all(map(history.moves, later)))
+            history.dimension.id_column: broadcast_if_small(
+                union_all(map(history.moves, later)), _BROADCAST_MOVES
+            )
             for history in self._histories
             if (later := history.stamps.keys() - self._dates.keys())
         }
@@ -205,12 +210,13 @@ class _FeedRestatement:
                 rows = mentions(dimension, rows.filter(F.col("batch_year") == load.batch_year))
             else:
                 rows = _opened_by(dimension, stored, load)
+            state = materialize(state) if replayed else state
             result = merge(dimension, state, rows, "src_seq", load.date, turn=load.turn)
             digest = next((found.digest for found in loads_of(result, load.turn)), 0)
             if is_delivered and not is_restated and digest != load.digest:
                 raise ValueError(f"Batch {load.batch_year} was loaded from other {self._feed} rows")
             replayed.append(load._replace(digest=digest) if is_restated else load)
-            state = materialize(result.after)
+            state = result.after
 
         corrected = materialize(_with_stored_ids(dimension, state, stored, loads[first].stamp))
         return _History(dimension, stored, corrected, loads[:first], replayed)

@@ -91,3 +91,20 @@ def test_equal_rows_cancel_one_for_one_and_the_rest_pair_off_in_order(spark, man
         ("amended", 4, 4, "a,b"),
         ("withdrawn", 3, None, None),
     ]
+
+
+def test_facts_of_later_batches_are_repointed_without_a_shuffle(spark, warehouse, settings):
+    delivered = named(spark, (2020, 1, "A"), (2021, 1, "A"))
+    loads.load_pending_rows(warehouse, delivered["cost"], frame(spark, schema.WAGE_ROWS, []))
+    plans = {}
+
+    class KeepsLastPlans(Warehouse):
+        def replace_partitions(self, table, rows, also=()):
+            plans[table.name] = rows._jdf.queryExecution().executedPlan().toString()
+            super().replace_partitions(table, rows, also)
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    restate(KeepsLastPlans(spark, warehouse.location), named(spark, (2020, 1, "B")), delivered)
+    for table in (schema.COST_FACTS, schema.FINANCIAL_FACTS):
+        assert rows_of(warehouse.read(table), "batch_year", "hospital_id") == [(2020, 2), (2021, 3)]
+        assert "Exchange hashpartitioning" not in plans[table.name]
